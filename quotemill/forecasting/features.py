@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.forecasting.inputs import (
@@ -13,9 +13,10 @@ from quotemill.forecasting.inputs import (
     WARM_UP_BARS,
 )
 from quotemill.functions.rules import first_label
-from quotemill.functions.windows import by_date, preceding, whole_series
+from quotemill.functions.windows import BY_DATE, by_date, whole_series
 from quotemill.operators import checks
 from quotemill.operators.merge import latest_per_key
+from quotemill.operators.rolling import with_preceding_moments
 from quotemill.operators.selection import Symbols, only_symbols
 from quotemill.operators.smoothing import with_bar_number
 from quotemill.schemas import BAR_KEY
@@ -117,23 +118,20 @@ def with_model_inputs(series: DataFrame) -> DataFrame:
     Adjusted prices keep a split from looking like a crash. Rolling statistics leave the current
     bar out and are null until their window is full, unlike the moving averages on show.
     """
-    ordered = by_date()
-    windowed: dict[str, Column] = {
-        "target": F.lead("close").over(ordered),
-        "_number": F.row_number().over(ordered),
+    rolling = with_preceding_moments(fill_adjusted_close(series), "adj_close", ROLLING_WINDOWS)
+    earlier = {k: f"lag(adj_close, {k}) OVER ({BY_DATE})" for k in (*LAGS, *RETURN_PERIODS)}
+    derived = {
+        **{f"lag_close_{k}": earlier[k] for k in LAGS},
+        **{f"ret_{k}": f"try_divide(adj_close, {earlier[k]}) - 1" for k in RETURN_PERIODS},
+        "dow": "weekday(date)",
+        "month": "month(date)",
+        "log_volume": "log1p(volume)",
     }
-    for lag in sorted({*LAGS, *RETURN_PERIODS}):
-        windowed[f"lag_close_{lag}"] = F.lag("adj_close", lag).over(ordered)
-    derived = {f"ret_{k}": f"try_divide(adj_close, lag_close_{k}) - 1" for k in RETURN_PERIODS}
-    for n in ROLLING_WINDOWS:
-        frame = preceding(n)
-        for name, statistic in ((f"roll_mean_{n}", F.avg), (f"roll_std_{n}", F.stddev_samp)):
-            windowed[name] = statistic("adj_close").over(frame)
-            derived[name] = f"if(_number > {n}, {name}, NULL)"
-    derived |= {"dow": "weekday(date)", "month": "month(date)", "log_volume": "log1p(volume)"}
-    kept = (f"`{name}`" for name in series.columns if name not in ("target", *INPUTS))
-    inputs = (f"{derived.get(name, name)} AS {name}" for name in INPUTS)
-    return fill_adjusted_close(series).withColumns(windowed).selectExpr(*kept, "target", *inputs)
+    return rolling.selectExpr(
+        *(f"`{name}`" for name in series.columns if name not in ("target", *INPUTS)),
+        f"lead(close) OVER ({BY_DATE}) AS target",
+        *(f"{derived.get(name, name)} AS {name}" for name in INPUTS),
+    )
 
 
 def model_features(series: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from quotemill.forecasting.paths import floored
 from quotemill.functions.windows import by_date
 from quotemill.operators.checks import require_rows
 from quotemill.schemas import BAR_KEY
+from quotemill.sources.scratch import cached
 
 # Relative changes are held within this, or a few splits and bad prices would dominate the fit.
 LARGEST_CHANGE = 0.5
@@ -40,10 +41,12 @@ def predict_with_shared_model(
             *(f"{_scale_free(name)} AS {name}" for name in INPUTS),
         )
     )
-    assembled = VectorAssembler(inputCols=list(INPUTS), outputCol="features").transform(rows)
-    learned = require_rows(assembled.where(F.col("target_date") < cut), f"the bars before {cut}")
-    model = (estimator or LinearRegression(regParam=0.001, solver="normal")).fit(learned)
-    predicted = model.transform(assembled.where(F.col("date") >= cut))
+    assembler = VectorAssembler(inputCols=list(INPUTS), outputCol="features")
+    known = assembler.transform(rows.where(F.col("target_date") < cut))
+    with cached(known.select("features", "label")) as learned:
+        require_rows(learned, f"the bars before {cut}")
+        model = (estimator or LinearRegression(regParam=0.001, solver="normal")).fit(learned)
+    predicted = model.transform(assembler.transform(rows.where(F.col("date") >= cut)))
     price = floored(F.expr("close * (1 + prediction)"))
     return predicted.select(*BAR_KEY, "target", price.alias("prediction"))
 

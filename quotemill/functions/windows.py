@@ -7,6 +7,9 @@ and however often the symbol was downloaded. They are not for the raw log, which
 
 from pyspark.sql import Window, WindowSpec
 
+BY_DATE = "PARTITION BY symbol ORDER BY date"
+"""``by_date`` as SQL text."""
+
 
 def whole_series() -> WindowSpec:
     """All bars of the row's symbol."""

@@ -4,7 +4,8 @@ Spark's own readers apply one schema to all files, while here every file names a
 fields in its own way. So files are read as lines, and fields are looked up by normalised name.
 Each parser gives one row per data line; ``refusal`` says why a line or file cannot be used.
 
-A file's name says what was requested and when it arrived, with interval and symbol URL-encoded::
+A file's name says what was requested and when it arrived. Interval and symbol are URL-encoded, and
+``*`` is written ``%2A``::
 
     <file id>,<arrival in microseconds since 1970>,<interval>,<symbol>.<csv or json>
 """
@@ -26,7 +27,7 @@ def delivery_name() -> Column:
     """The name under which a row of archived downloads is landed."""
     parts = ("file_id", "unix_micros(landed_ts)", "source_interval", "symbol")
     encoded = ", ".join(f"url_encode(string({part}))" for part in parts)
-    return F.expr(f"concat_ws(',', {encoded}) || '.' || file_format")
+    return F.expr(f"replace(concat_ws(',', {encoded}), '*', '%2A') || '.' || file_format")
 
 
 def _delivery() -> list[Column]:

@@ -91,7 +91,7 @@ def version_history(raw: DataFrame) -> DataFrame:
     A bar that is polled all day has no bound on its readings, so no window spans them all. Changes
     are found within each ingestion day, and a summary of each day then links a bar's days.
     """
-    dated = clean.valid_rows(clean.classify_log(raw)).where("ingestion_ts IS NOT NULL")
+    dated = _dated_valid_rows(raw)
     reading_key, tie_order = [*BAR_KEY, "ingestion_ts"], ["ingestion_run_id", *BAR_VALUES]
     readings = latest_per_key(dated.select(*reading_key, *tie_order), reading_key, tie_order)
     day_key = [*BAR_KEY, "day"]
@@ -103,6 +103,8 @@ def version_history(raw: DataFrame) -> DataFrame:
             F.col("ingestion_ts").alias("valid_from"),
             F.struct(*BAR_VALUES).alias("reading"),
         )
+        # The join below would add this test to one side only, and the two could not share a scan.
+        .where("symbol IS NOT NULL AND date IS NOT NULL AND day IS NOT NULL")
         .withColumn("previous", F.lag("reading").over(in_day))
         .where("reading IS DISTINCT FROM previous")
         .withColumns(
@@ -204,12 +206,15 @@ def weekly_versions(raw: DataFrame) -> DataFrame:
 
     ``deliveries`` counts the week's valid rows for the bar; ``is_new`` marks its first week.
     """
-    dated = clean.valid_rows(clean.classify_log(raw)).where("ingestion_ts IS NOT NULL")
     versions = latest_per_key(
-        dated.withColumn("week_start", F.trunc(utc_day("ingestion_ts"), "week")),
+        _dated_valid_rows(raw).withColumn("week_start", F.trunc(utc_day("ingestion_ts"), "week")),
         [*BAR_KEY, "week_start"],
         clean.VERSION_ORDER,
         F.count("*").alias("deliveries"),
     )
     first_week = F.min("week_start").over(Window.partitionBy(*BAR_KEY))
     return versions.withColumn("is_new", F.col("week_start") == first_week)
+
+
+def _dated_valid_rows(raw: DataFrame) -> DataFrame:
+    return clean.valid_rows(clean.classify_log(raw)).where("ingestion_ts IS NOT NULL")

@@ -136,3 +136,17 @@ ORDER BY ingestion_ts DESC, date DESC, source_symbol DESC, source_interval DESC,
     source_system DESC, ingestion_date DESC
 LIMIT 20
 """
+
+EXACT_DAILY_GROWTH = """
+WITH keyed AS (
+    SELECT ingestion_date, source_symbol, (source_symbol, source_interval, date) AS bar
+    FROM raw_bars
+    WHERE ingestion_date IS NOT NULL AND source_symbol IS NOT NULL
+        AND source_interval IS NOT NULL AND date IS NOT NULL
+)
+SELECT ingestion_date, count(*) AS row_count, count(DISTINCT source_symbol) AS symbols,
+    count(DISTINCT bar) AS bars,
+    (SELECT count(DISTINCT bar) FROM keyed WHERE ingestion_date <= k.ingestion_date) AS bars_to_date
+FROM keyed k
+GROUP BY ingestion_date
+"""

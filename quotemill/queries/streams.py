@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.operators import lineage
-from quotemill.queries.snapshot import load, warehouse_with
-from quotemill.schemas import BAR_KEY, BAR_VALUES
+from quotemill.queries.snapshot import TABLES, load, table_path, warehouse_with
+from quotemill.schemas import BAR_VALUES
 from quotemill.sources import catalog, feeds, landing
 from quotemill.sources.tables import TableSpec
 from quotemill.sources.warehouse import Warehouse
@@ -32,57 +32,53 @@ def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the clean table and the rejects from the streaming log; return the clean table."""
-    return _replay_log(spark, data_dir, raw_log.upsert_clean_bars).read(catalog.DAILY_BARS)
+    warehouse = _replay(spark, data_dir, "raw_bars", raw_log.upsert_clean_bars)
+    return warehouse.read(catalog.DAILY_BARS)
 
 
 def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each different reading of a bar once, without the re-deliveries of overlapping downloads."""
-    warehouse = _replay_log(spark, data_dir, raw_log.append_distinct_readings)
+    warehouse = _replay(spark, data_dir, "raw_bars", raw_log.append_distinct_readings)
     return warehouse.read(catalog.DISTINCT_READINGS).select(*lineage.RAW_BAR_KEY, *BAR_VALUES)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of valid rows and of each quality issue in the streaming log."""
-    return _replay_log(spark, data_dir, raw_log.count_quality_issues).read(catalog.QUALITY_COUNTS)
+    warehouse = _replay(spark, data_dir, "raw_bars", raw_log.count_quality_issues)
+    return warehouse.read(catalog.QUALITY_COUNTS)
 
 
 def stream_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bars from the streaming log, revised whenever one of their days is restated."""
-    return _replay_log(spark, data_dir, raw_log.upsert_monthly_bars).read(catalog.MONTHLY_BARS)
+    warehouse = _replay(spark, data_dir, "raw_bars", raw_log.upsert_monthly_bars)
+    return warehouse.read(catalog.MONTHLY_BARS)
 
 
 def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators of each symbol's newest bar, kept current as clean bars stream in."""
-    warehouse = _replay_bars(spark, data_dir, clean_bars.upsert_latest_indicators)
+    warehouse = _replay(spark, data_dir, "daily_bars", clean_bars.upsert_latest_indicators)
     return warehouse.read(catalog.LATEST_INDICATORS).drop("recent_bars")
 
 
 def stream_price_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for daily moves of over 10% that still stand once all bars have arrived."""
-    warehouse = _replay_bars(spark, data_dir, clean_bars.upsert_price_alerts)
+    warehouse = _replay(spark, data_dir, "daily_bars", clean_bars.upsert_price_alerts)
     return warehouse.read(catalog.PRICE_ALERTS).where("NOT withdrawn").drop("withdrawn")
 
 
 def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published forecasts, scored as the actual closes stream in."""
     job = clean_bars.append_forecast_scores
-    warehouse = _replay_bars(spark, data_dir, job, catalog.FORECAST_HISTORY)
+    warehouse = _replay(spark, data_dir, "daily_bars", job, catalog.FORECAST_HISTORY)
     return warehouse.read(catalog.FORECAST_SCORES)
 
 
-def _replay_log(spark: SparkSession, data_dir: str, job: StreamingJob) -> Warehouse:
-    return _replay(job, warehouse_with(spark, data_dir), load(spark, data_dir, "raw_bars"))
-
-
-def _replay_bars(
-    spark: SparkSession, data_dir: str, job: StreamingJob, *stored: TableSpec
+def _replay(
+    spark: SparkSession, data_dir: str, name: str, job: StreamingJob, *stored: TableSpec
 ) -> Warehouse:
-    bars = load(spark, data_dir, "daily_bars").select(*BAR_KEY, "close", "volume", "ingestion_ts")
-    return _replay(job, warehouse_with(spark, data_dir, *stored), bars)
-
-
-def _replay(job: StreamingJob, warehouse: Warehouse, rows: DataFrame) -> Warehouse:
-    _run_to_end(job, warehouse, feeds.replay(rows, str(warehouse.root / "feed"), BATCHES))
+    warehouse = warehouse_with(spark, data_dir, *stored)
+    path, scratch = table_path(data_dir, name), str(warehouse.root / "feed")
+    _run_to_end(job, warehouse, feeds.replay(spark, path, TABLES[name], BATCHES, scratch))
     return warehouse
 
 

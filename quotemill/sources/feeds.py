@@ -1,5 +1,7 @@
 """Folders of Parquet files read as streams."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,11 +14,17 @@ def stream_folder(
     return reader.parquet(folder)
 
 
-def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:
-    """Send stored rows through a streaming job, in ``batches`` batches and no particular order.
+def replay(
+    spark: SparkSession, path: str, schema: StructType, batches: int, scratch_folder: str
+) -> DataFrame:
+    """Stream stored Parquet files in about ``batches`` batches, to backfill a streaming job.
 
-    Each batch has as many files as the rows' scan has tasks, so it is read just as widely.
+    A stream takes whole files, so if there are too few, they are first split in ``scratch_folder``.
     """
-    files_per_batch = max(1, rows.rdd.getNumPartitions())
-    rows.repartition(batches * files_per_batch).write.parquet(folder)
-    return stream_folder(rows.sparkSession, folder, rows.schema, files_per_batch)
+    rows = spark.read.schema(schema).parquet(path)
+    if len(rows.inputFiles()) < max(batches, 2):
+        pieces = batches * max(1, rows.rdd.getNumPartitions())
+        rows_per_file = math.ceil(rows.count() / pieces)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(scratch_folder)
+        path, rows = scratch_folder, spark.read.schema(schema).parquet(scratch_folder)
+    return stream_folder(spark, path, schema, math.ceil(len(rows.inputFiles()) / batches))

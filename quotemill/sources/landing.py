@@ -5,13 +5,19 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.text import trimmed
 from quotemill.operators.downloads import FORMATS, delivery_name
 from quotemill.sources.folders import StoragePath
 
+# Most downloads are a few hundred bytes. Spark's usual allowance of 4 MB for opening a file would
+# start a task for every 32 of them.
+READ_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
+# The characters * ? [ \ ] { } as they stand in a URI, which is how Spark reports file names.
+_WILDCARD = "[*]|%(3F|5B|5C|5D|7B|7D)"
+
 
 def deliver(downloads: DataFrame, folder: str, formats: tuple[str, ...] = FORMATS) -> None:
     """Put archived downloads into a landing folder, one file per row with a ``file_text``.
@@ -33,30 +39,32 @@ def deliver(downloads: DataFrame, folder: str, formats: tuple[str, ...] = FORMAT
         return iter(())
 
     files = downloads.where(F.isnotnull("file_text") & F.col("file_format").isin(*formats))
-    named = files.select(delivery_name().alias("name"), "file_text")
+    named = files.select(delivery_name().alias("name"), "file_text").hint("rebalance", "name")
     named.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
 
 
 def read_lines(spark: SparkSession, folder: str, formats: tuple[str, ...] = FORMATS) -> DataFrame:
     """The non-blank lines of the landed files, each with its file's name and its split's start."""
-    return _located(spark.read.options(**_options(formats)).text(folder))
+    lines = spark.read.options(**_options(formats)).text(folder)
+    return _located(lines, F.col("_metadata.file_name"))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The same as ``read_lines``, as a stream of the files as they land."""
     reader = spark.readStream.options(**_options(FORMATS), maxFilesPerTrigger=files_per_batch)
-    return _located(reader.text(folder))
+    # Spark reads every file of a batch twice if the name of one of them looks like a pattern.
+    name = F.col("_metadata.file_name")
+    unsafe = F.raise_error(F.concat(F.lit("Wildcards must be URL-encoded in the name "), name))
+    return _located(reader.text(folder), F.when(name.rlike(_WILDCARD), unsafe).otherwise(name))
 
 
 def _options(formats: tuple[str, ...]) -> dict[str, str]:
     return {"pathGlobFilter": f"*,*,*,*.{{{','.join(formats)}}}", "lineSep": "\n"}
 
 
-def _located(lines: DataFrame) -> DataFrame:
-    # Spark reports a file's name as it stands in a URI, where each "%" is escaped once more.
-    named = lines.selectExpr(
-        "value AS line",
-        "replace(_metadata.file_name, '%25', '%') AS file_name",
-        "_metadata.file_block_start AS split_start",
+def _located(lines: DataFrame, name_in_uri: Column) -> DataFrame:
+    return lines.where(trimmed("value") != "").select(
+        F.col("value").alias("line"),
+        F.replace(name_in_uri, F.lit("%25"), F.lit("%")).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
     )
-    return named.where(trimmed("line") != "")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -13,9 +13,10 @@ from quotemill.errors import MissingTableError, QuotemillError, UnfinishedWriteE
 from quotemill.operators.layout import spread_by_range
 from quotemill.operators.merge import merge_if_newer, merge_replace, replace_groups
 from quotemill.sources.folders import PARQUET_OPTIONS, StoragePath
-from quotemill.sources.scratch import cached
 from quotemill.sources.staging import TableFolder, WriteMode
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -61,6 +62,7 @@ class Table:
         self.name = f"{namespace}.{spec.name}"
         self._namespace_folder = namespace_folder
         self._folder = TableFolder(namespace_folder / spec.name)
+        self._listing_is_current = False
 
     def exists(self) -> bool:
         """Whether the table is in the catalog, or in storage from an earlier session."""
@@ -121,10 +123,10 @@ class Table:
             return
         rows = self._typed(rows)
         if self._has_own_files():
-            self._write(self._clustered(rows), WriteMode.APPEND, once)
+            self._folder.write(self._writer(self._clustered(rows)).parquet, WriteMode.APPEND, once)
+            self._announce_files()
         else:
-            everything = self._typed(self.read()).unionByName(rows)
-            self._write(self._clustered(everything), WriteMode.REPLACE_ALL, once)
+            self._replace_all(self._clustered(self._typed(self.read()).unionByName(rows)), once)
 
     def append_row(self, values: Mapping[str, object], once: str | None = None) -> None:
         """Add a single row, such as a note of progress."""
@@ -134,29 +136,41 @@ class Table:
     def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace rows and schema. ``arranged`` rows keep the tasks and order they come in."""
         self.recover()
-        rows = self.with_partition(rows) if arranged else self._clustered(rows)
-        self._write(rows, WriteMode.REPLACE_ALL)
+        self._replace_all(rows if arranged else self._clustered(rows))
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
+        """Replace those of ``partitions`` that ``rows`` fall into; rows keep their tasks and order.
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into, keeping the rows' tasks and order."""
+        A row that falls elsewhere would wipe out a partition unasked, and so fails the write.
+        """
         if not (self.spec.partition_by and self.recover()._has_own_files()):
             raise QuotemillError(f"Table {self.name} has no partitions of its own")
-        self._write(self.with_partition(rows), WriteMode.REPLACE_PARTITIONS)
+        values = (_NULL_PARTITION if value is None else value for value in partitions)
+        expected = {f"{self.spec.partition_by}={value}" for value in values}
+
+        def save(path: str) -> None:
+            self._writer(rows).parquet(path)
+            if strays := set(StoragePath.of(self.spark, path).names()) - expected:
+                raise QuotemillError(f"Rows for {self.name} fell into {sorted(strays)}")
+
+        self._folder.write(save, WriteMode.REPLACE_PARTITIONS)
+        self._announce_files()
 
     def upsert(self, rows: DataFrame, version: Column | str | None = None) -> None:
         """Insert new keys and replace stored rows; with ``version``, only by rows as new or newer.
 
-        Only the partitions that ``rows`` fall into are read and written.
+        Only the partitions that ``rows`` fall into are read and written. ``rows`` are computed more
+        than once, so cache them if they are few and costly.
         """
-        rows = self._typed(rows)
-        if not (self.spec.partition_by and self.create()._folder.data.names()):
-            self.overwrite(self._merged(self.create().read(), rows, version), arranged=True)
+        self.create()
+        rows = self.with_partition(self._typed(rows))
+        if not self._partition_folders():
+            self.overwrite(self._merged(self.read(), rows, version), arranged=True)
             return
-        with cached(rows):
-            touched = self.with_partition(rows).select(self.spec.partition_by).distinct()
-            partitions = [value for (value,) in touched.collect()]
-            if partitions:
-                self.replace_partitions(self._merged(self.read(partitions), rows, version))
+        column = self.spec.partition_by
+        touched = [value for (value,) in rows.select(column).distinct().collect()]
+        if touched:
+            self.replace_partitions(self._merged(self.read(touched), rows, version), touched)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows that match a row of ``groups``."""
@@ -182,16 +196,27 @@ class Table:
     def _scan(self) -> DataFrame:
         if self._folder.pending():
             raise UnfinishedWriteError(f"Run the job that writes {self.name} again to finish it")
+        if not self._listing_is_current:
+            self._catch_up()
+        return self.spark.table(self.name)
+
+    def _catch_up(self) -> None:
+        """See what others have written. Done once, as it drops every cache built on the table."""
         if self._is_registered():
             self.spark.catalog.refreshTable(self.name)
         elif self._has_own_files():
             self._register(self._stored_schema())
         else:
             raise MissingTableError(f"Table {self.name} does not exist")
-        return self.spark.table(self.name)
+        self._listing_is_current = True
 
     def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.spec.schema.names).to(self.spec.schema)
+        return rows.selectExpr(
+            *(
+                f"cast({column.name} AS {column.dataType.simpleString()}) AS {column.name}"
+                for column in self.spec.schema
+            )
+        )
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         if not self.spec.file_order:
@@ -202,21 +227,29 @@ class Table:
         if not self.spec.key:
             raise QuotemillError(f"Table {self.name} has no key to merge on")
         key = list(dict.fromkeys([*self.spec.partition_columns, *self.spec.key]))
-        stored, rows = self.with_partition(self._typed(stored)), self.with_partition(rows)
+        stored = self.with_partition(self._typed(stored))
         if version is None:
             return self.in_file_order(merge_replace(stored, rows, key))
         return self.in_file_order(merge_if_newer(stored, rows, key, version))
 
-    def _write(self, rows: DataFrame, mode: WriteMode, label: str | None = None) -> None:
-        writer = rows.write.options(**PARQUET_OPTIONS).partitionBy(*self.spec.partition_columns)
-        partitions_before = self._partition_folders()
-        self._folder.write(writer.parquet, mode, label)
-        if mode is WriteMode.REPLACE_ALL or not self._is_registered():
-            self._register(rows.schema)
-        elif self._partition_folders() != partitions_before:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = self.with_partition(rows).write.options(**PARQUET_OPTIONS)
+        return writer.partitionBy(*self.spec.partition_columns)
+
+    def _replace_all(self, rows: DataFrame, label: str | None = None) -> None:
+        self._require_own_name()
+        self._folder.write(self._writer(rows).parquet, WriteMode.REPLACE_ALL, label)
+        self._register(rows.schema)
+
+    def _announce_files(self) -> None:
+        """Make the catalog see the files that were just moved in."""
+        self._catch_up()
+        if self.spec.partition_by:
             self.spark.catalog.recoverPartitions(self.name)
-        else:
-            self.spark.catalog.refreshTable(self.name)
+
+    def _require_own_name(self) -> None:
+        if self._is_registered() and self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise QuotemillError(f"The name {self.name} belongs to a managed table or a view")
 
     def _has_own_files(self) -> bool:
         return self._folder.data.exists()
@@ -233,11 +266,9 @@ class Table:
         return self.spark.read.parquet(str(self._folder.data)).schema
 
     def _register(self, schema: StructType) -> None:
-        if self._is_registered():
-            # Dropping an external table forgets its definition and leaves its files alone.
-            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise QuotemillError(f"The name {self.name} belongs to a managed table or a view")
-            self.spark.sql(f"DROP TABLE {self.name}")
+        self._require_own_name()
+        # Dropping an external table forgets its definition and leaves its files alone.
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self._create_in_catalog(schema, self._folder.data, bool(self.spec.partition_by))
         if self._partition_folders():
             self.spark.catalog.recoverPartitions(self.name)

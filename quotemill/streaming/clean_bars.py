@@ -1,16 +1,19 @@
 """Streams of clean bars, which may arrive in any order and be restated later."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.functions.numbers import percent_change
 from quotemill.functions.windows import by_date
 from quotemill.operators import indicators
 from quotemill.operators.accuracy import scored_forecasts
 from quotemill.operators.merge import latest_per_key
 from quotemill.schemas import BAR_KEY, INDICATORS
 from quotemill.sources import catalog
-from quotemill.sources.scratch import cached
+from quotemill.sources.scratch import cached, written_out
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.runner import StreamRunner
 
@@ -30,13 +33,13 @@ def upsert_latest_indicators(
     bar = ("date", "ingestion_ts", "close", "volume")
 
     def update(batch: DataFrame, _: str) -> None:
-        touched = table.read().join(batch.select("symbol").distinct(), "symbol", "left_semi")
-        known = touched.selectExpr("symbol", "inline(recent_bars)").unionByName(batch)
-        current = latest_per_key(known, BAR_KEY, ["ingestion_ts"])
-        recent = indicators.newest_bars(current, indicators.LONG_WINDOW)
+        known = _with_batch(table.read().selectExpr("symbol", "inline(recent_bars)"), batch)
+        recent = indicators.newest_bars(known, indicators.LONG_WINDOW)
         newest = (F.max_by(name, "date").alias(name) for name in ("date", "close", *INDICATORS))
         kept = F.sort_array(F.collect_list(F.struct(*bar))).alias("recent_bars")
-        table.upsert(indicators.daily_indicators(recent).groupBy("symbol").agg(*newest, kept))
+        rows = indicators.daily_indicators(recent).groupBy("symbol").agg(*newest, kept)
+        with cached(rows):
+            table.upsert(rows)
 
     return runner.for_each_batch(bars.select("symbol", *bar), update)
 
@@ -55,62 +58,61 @@ def upsert_price_alerts(
     """
     closes = warehouse.table(catalog.YEARLY_CLOSES).create()
     alerts = warehouse.table(catalog.PRICE_ALERTS).create()
-    year_key = ["symbol", "year"]
 
     def update(batch: DataFrame, _: str) -> None:
-        with cached(batch.select(*year_key).distinct()) as touched:
-            years = [year for (year,) in touched.select("year").distinct().collect()]
-
-            def touched_closes() -> DataFrame:
-                stored = closes.read(years).join(touched, year_key, "left_semi")
-                return stored.selectExpr(*year_key, "inline(closes)")
-
-            closes.upsert(_by_year(touched_closes().unionByName(batch)))
-            neighbours = (
-                closes.read()
-                .join(touched, "symbol", "left_semi")
-                .join(touched, year_key, "left_anti")
-                .selectExpr(*year_key, "inline(outer_closes)")
-            )
-            moves = _moves(touched_closes(), neighbours)
-            alerts.upsert(_alert_changes(moves, alerts.read(), threshold_pct))
+        years = [year for (year,) in batch.select("year").distinct().collect()]
+        if not years:
+            return
+        is_touched, stored = F.col("year").isin(years), closes.read()
+        whole = stored.where(is_touched).selectExpr("symbol", "year", "inline(closes)")
+        ends = stored.where(~is_touched).selectExpr("symbol", "year", "inline(outer_closes)")
+        timeline = _with_batch(whole.unionByName(ends), batch)
+        with written_out(_touched_years(timeline, is_touched, threshold_pct)) as touched:
+            since = alerts.read().where(F.col("date") >= date(min(years), 1, 1))
+            alerts.upsert(_alert_changes(touched, since))
+            closes.upsert(touched.where(is_touched))
 
     dated = bars.selectExpr("symbol", "year(date) AS year", "date", "ingestion_ts", "close")
     return runner.for_each_batch(dated, update)
 
 
-def _by_year(closes: DataFrame) -> DataFrame:
-    return (
-        latest_per_key(closes, BAR_KEY, ["ingestion_ts"])
-        .groupBy("symbol", "year")
-        .agg(F.expr("sort_array(collect_list(struct(date, ingestion_ts, close))) AS closes"))
-        .selectExpr("*", "array_distinct(array(closes[0], element_at(closes, -1))) AS outer_closes")
-    )
+def _with_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The newest version of each stored or arriving bar of the batch's symbols, split by symbol."""
+    relevant = stored.join(batch.select("symbol").distinct(), "symbol", "left_semi")
+    known = relevant.unionByName(batch).repartition("symbol")
+    return latest_per_key(known, BAR_KEY, ["ingestion_ts"])
 
 
-def _moves(touched: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """The moves into and out of the touched bars."""
-    timeline = touched.withColumn("touched", F.lit(True)).unionByName(
-        neighbours.withColumn("touched", F.lit(False))
-    )
+def _touched_years(timeline: DataFrame, is_touched: Column, threshold_pct: float) -> DataFrame:
+    """Per symbol and year: the touched closes, or the one after them, and their large moves."""
     previous = {
-        f"previous_{name}": F.lag(name).over(by_date()) for name in ("date", "close", "touched")
+        "previous_date": F.lag("date").over(by_date()),
+        "previous_close": F.lag("close").over(by_date()),
+        "follows_touched": F.lag(is_touched).over(by_date()),
     }
-    moves = indicators.with_daily_return(timeline.withColumns(previous))
-    return moves.where("touched OR previous_touched")
-
-
-def _alert_changes(moves: DataFrame, alerts: DataFrame, threshold_pct: float) -> DataFrame:
-    """The large moves, and as withdrawn those that have an alert but are large no longer."""
     is_large = F.abs("daily_return_pct") - threshold_pct > _ROUNDING_ALLOWANCE
-    standing = alerts.where("NOT withdrawn").selectExpr(*BAR_KEY, "true AS has_alert")
+    move = F.struct("date", "previous_date", "close", "previous_close", "daily_return_pct")
     return (
-        moves.withColumn("withdrawn", ~F.coalesce(is_large, F.lit(False)))
-        .join(standing, list(BAR_KEY), "left")
-        .where("has_alert OR NOT withdrawn")
+        timeline.withColumns(previous)
+        .where(is_touched | F.col("follows_touched"))
+        .withColumn("daily_return_pct", percent_change("close", "previous_close"))
+        .groupBy("symbol", "year")
+        .agg(
+            F.expr("sort_array(collect_list(struct(date, ingestion_ts, close))) AS closes"),
+            F.collect_list(F.when(is_large, move)).alias("large_moves"),
+        )
+        .selectExpr("*", "array(closes[0], element_at(closes, -1)) AS outer_closes")
     )
 
 
+def _alert_changes(touched: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The large moves, and as withdrawn the alerts of touched bars that are large no longer."""
+    raised = touched.selectExpr("symbol", "inline(large_moves)", "false AS withdrawn")
+    calm = touched.selectExpr("symbol", "explode(array_except(closes.date, large_moves.date)) date")
+    withdrawn = alerts.where("NOT withdrawn").join(calm, list(BAR_KEY))
+    return raised.unionByName(withdrawn.withColumn("withdrawn", F.lit(True)))
+
+
 def append_forecast_scores(
     warehouse: Warehouse, bars: DataFrame, runner: StreamRunner
 ) -> StreamingQuery:

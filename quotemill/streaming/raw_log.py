@@ -10,7 +10,8 @@ from quotemill.operators.ingest import DEFAULT_SOURCE_SYSTEM
 from quotemill.operators.lineage import RAW_BAR_KEY
 from quotemill.plans.ingestion import append_lines
 from quotemill.schemas import BAR_VALUES, PRICES
-from quotemill.sources import catalog
+from quotemill.session import default_settings
+from quotemill.sources import catalog, landing
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.runner import StreamRunner
 
@@ -29,7 +30,8 @@ def ingest_landed_lines(
         append_lines(warehouse, batch, batch_id, source_system=source_system)
 
     warehouse.table(catalog.RAW_BARS).create()
-    return runner.for_each_batch(lines, append)
+    with default_settings(warehouse.spark, landing.READ_SETTINGS):
+        return runner.for_each_batch(lines, append)
 
 
 def upsert_clean_bars(warehouse: Warehouse, raw: DataFrame, runner: StreamRunner) -> StreamingQuery:
@@ -88,9 +90,8 @@ def upsert_monthly_bars(
         .groupBy("symbol", month_start("date"))
         .agg(F.expr(f"array_compact(array({', '.join(newest)})) AS days"))
     )
-    table = warehouse.table(catalog.MONTHLY_BARS).create()
 
-    def roll_up(touched: DataFrame, _: str) -> None:
-        table.upsert(resample.monthly_bars(touched.selectExpr("symbol", "inline(days)")))
+    def roll_up(changed: DataFrame) -> DataFrame:
+        return resample.monthly_bars(changed.selectExpr("symbol", "inline(days)"))
 
-    return runner.for_each_batch(months, roll_up, mode="update")
+    return runner.upsert_into(months, warehouse.table(catalog.MONTHLY_BARS), roll_up)

@@ -1,12 +1,12 @@
 """Starting a stream into a function or a table."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.session import default_settings
 from quotemill.sources.scratch import cached
 from quotemill.sources.tables import Table
 
@@ -38,13 +38,11 @@ class StreamRunner:
 
         def handle_with_id(batch: DataFrame, number: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # Writing reads a batch more than once, which must not update any state again.
-            with cached(batch):
-                handle(batch, f"{stream_id or self.checkpoint}-{number}")
+            handle(batch, f"{stream_id or self.checkpoint}-{number}")
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with _state_settings(rows.sparkSession):
+        with default_settings(rows.sparkSession, STATE_SETTINGS):
             return writer.outputMode(mode).foreachBatch(handle_with_id).start()
 
     def append_to(self, rows: DataFrame, table: Table) -> StreamingQuery:
@@ -60,20 +58,18 @@ class StreamRunner:
         table.create()
         return self.for_each_batch(rows, append)
 
-    def upsert_into(self, aggregated: DataFrame, table: Table) -> StreamingQuery:
-        """Keep a table equal to an aggregation, by upserting the groups that each batch changes."""
+    def upsert_into(
+        self,
+        aggregated: DataFrame,
+        table: Table,
+        finish: Callable[[DataFrame], DataFrame] = lambda groups: groups,
+    ) -> StreamingQuery:
+        """Upsert the groups of an aggregation that each batch changes, after ``finish``."""
+
+        def upsert(changed: DataFrame, _: str) -> None:
+            # An upsert reads its rows twice, which must not update the state twice.
+            with cached(finish(changed)) as rows:
+                table.upsert(rows)
+
         table.create()
-        return self.for_each_batch(aggregated, lambda batch, _: table.upsert(batch), mode="update")
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, for as long as a stream starts."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+        return self.for_each_batch(aggregated, upsert, mode="update")
