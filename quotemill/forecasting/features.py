@@ -166,7 +166,7 @@ def training_matrix(training: DataFrame) -> DataFrame:
 
 
 def expand_folds(training: DataFrame, folds: range) -> DataFrame:
-    """Copy each row into every one of ``folds`` that learns from it or, if ``held_out``, tests it."""
+    """Copy each row into each of ``folds`` that learns from it or, if ``held_out``, tests it."""
     first, last = folds[0], folds[-1]
     return (
         training.withColumnRenamed("fold", "_own_fold")

@@ -113,10 +113,10 @@ def test_each_step_is_predicted_from_the_series_extended_by_the_steps_before(spa
     path = paths.predict_paths(table, training.fit_models(rows, candidate), sessions)
     path = spark.createDataFrame(path.toArrow())
     extended = records(features.model_features(paths.extend_series(table, path)), "date")
-    inputs, predicted = sample_of(extended[319:-1])
+    steps = sample_of(extended[319:-1])
     (model,) = candidate.fit([sample_of(records(rows, "date"))])
-    assert len(predicted) == 30
-    np.testing.assert_allclose(predicted, model.predict(inputs), rtol=1e-9)
+    assert len(steps.target) == 30
+    np.testing.assert_allclose(steps.target, model.predict(steps.inputs), rtol=1e-9)
 
 
 def test_a_falling_forecast_stops_at_the_floor(spark):
@@ -149,7 +149,8 @@ def test_a_tie_goes_to_the_earlier_candidate(spark):
 
 def test_held_back_bars_do_not_affect_the_backtests_predictions(spark):
     rows = bar_rows(random_walk(331, seed=3))
-    altered = rows[:301] + [bar | {"close": 1.0, "adj_close": 2.0, "volume": 3} for bar in rows[301:]]
+    change = {"close": 1.0, "adj_close": 2.0, "volume": 3}
+    altered = rows[:301] + [bar | change for bar in rows[301:]]
     too_short = bar_rows(random_walk(330, seed=3), "SHORT")
     results = [paths.backtest(bars(spark, own, too_short)) for own in (rows, altered)]
     first, second = (records(result.select("date", "pred_close"), "date") for result in results)
@@ -157,13 +158,13 @@ def test_held_back_bars_do_not_affect_the_backtests_predictions(spark):
     assert [row["date"] for row in first] == [bar["date"] for bar in rows[301:]]
 
 
-@pytest.mark.parametrize("make_estimator", [lambda: None, lambda: DecisionTreeRegressor(maxDepth=2)])
-def test_the_shared_model_covers_short_series_without_looking_ahead(spark, make_estimator):
+@pytest.mark.parametrize("kind", [None, DecisionTreeRegressor])
+def test_the_shared_model_covers_short_series_without_looking_ahead(spark, kind):
     long, short = bar_rows(random_walk(300, seed=4)), random_walk(60, seed=5, start=3.0)
     cut, end = long[200]["date"], long[280]["date"]
     table = bars(spark, long, bar_rows(short, "NEW", first=cut))
     whole, truncated = (
-        shared.predict_with_shared_model(rows, cut, make_estimator())
+        shared.predict_with_shared_model(rows, cut, kind and kind(maxDepth=2))
         for rows in (table, table.where(F.col("date") <= end))
     )
     assert whole.where("symbol = 'NEW'").count() == 9
