@@ -27,14 +27,25 @@ from quotemill.queries import (
 )
 from quotemill.runs import Run
 from quotemill.session import build_session
-from quotemill.sources import catalog, landing, price_files
+from quotemill.sources import feeds, landing, price_files
 from quotemill.sources.warehouse import Namespaces, Warehouse
-from quotemill.streaming.raw_log import ingest_landed_lines
+from quotemill.streaming import clean_bars, raw_log
 from quotemill.streaming.runner import StreamRunner
 
 log = logging.getLogger(__name__)
 
 CANDIDATES = {candidate.name: candidate for candidate in (*DEFAULT_CANDIDATES, STOCHASTIC_BOOSTING)}
+# Each streaming job, with the schema of the Parquet files that it reads; downloads have none.
+STREAMS = {
+    "landed-files": (raw_log.ingest_landed_lines, None),
+    "clean-bars": (raw_log.upsert_clean_bars, schemas.RAW_BARS),
+    "distinct-readings": (raw_log.append_distinct_readings, schemas.RAW_BARS),
+    "quality-counts": (raw_log.count_quality_issues, schemas.RAW_BARS),
+    "monthly-bars": (raw_log.upsert_monthly_bars, schemas.RAW_BARS),
+    "latest-indicators": (clean_bars.upsert_latest_indicators, schemas.DAILY_BARS),
+    "price-alerts": (clean_bars.upsert_price_alerts, schemas.DAILY_BARS),
+    "forecast-scores": (clean_bars.append_forecast_scores, schemas.DAILY_BARS),
+}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -92,10 +103,14 @@ def _run_stages(spark: SparkSession, options: argparse.Namespace) -> None:
     ).execute(options.stages)
 
 
-def _load_landed_files(spark: SparkSession, options: argparse.Namespace) -> None:
-    lines = landing.stream_lines(spark, options.folder, options.files_per_batch)
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    job, schema = STREAMS[options.job]
+    if schema is None:
+        rows = landing.stream_lines(spark, options.folder, options.files_per_batch)
+    else:
+        rows = feeds.stream_folder(spark, options.folder, schema, options.files_per_batch)
     runner = StreamRunner(options.checkpoint, options.every)
-    ingest_landed_lines(_warehouse(spark, options), lines, runner).awaitTermination()
+    job(_warehouse(spark, options), rows, runner).awaitTermination()
 
 
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -146,9 +161,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--stored-models", action="store_true", help="forecast without training again")
     option("--enforce", action="store_true", help="fail if the quality report has a failure")
 
-    option = on_warehouse("land", _load_landed_files, "load newly landed downloads into the log")
-    option("--folder", required=True, help="the landing folder")
-    option("--checkpoint", required=True, help="where to remember which files are loaded")
+    option = on_warehouse("stream", _stream, "run a streaming job on the files that reach a folder")
+    option("job", choices=STREAMS)
+    option("--folder", required=True, help="the folder to watch")
+    option("--checkpoint", required=True, help="where the stream keeps its progress")
     option("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
     option("--files-per-batch", type=int, default=100_000)
 

@@ -16,6 +16,8 @@ from quotemill.operators.quantiles import approx_quantiles
 from quotemill.operators.serving import is_sound_forecast
 from quotemill.schemas import BAR_KEY
 
+MIN_SCORED_ROWS = 30
+
 
 def scored_forecasts(history: DataFrame, bars: DataFrame) -> DataFrame:
     """The sound forecasts whose day has a bar, with ``actual_close``, ``error`` and ``in_band``.
@@ -54,6 +56,25 @@ def relative_error_quantiles(history: DataFrame, bars: DataFrame) -> DataFrame:
     return approx_quantiles(errors, "horizon_day", "relative_error", quantiles, "scored_rows")
 
 
+def calibrated_bands(batch: DataFrame, history: DataFrame, bars: DataFrame) -> DataFrame:
+    """The batch's sound rows with 80% bands from the errors actually made at their horizon.
+
+    A model's own band comes from one-step errors and is too narrow further out. It is kept, with
+    ``is_calibrated`` false, at horizons that have been scored too rarely.
+    """
+    errors = relative_error_quantiles(history, bars).where(f"scored_rows >= {MIN_SCORED_ROWS}")
+    sound = batch.where(is_sound_forecast())
+    return join_summary(sound, errors, ["horizon_day"], "left").selectExpr(
+        "symbol",
+        "horizon_day",
+        "forecast_date",
+        "pred_close",
+        "coalesce(pred_close * (1 + q10), pred_low_80) AS pred_low_80",
+        "coalesce(pred_close * (1 + q90), pred_high_80) AS pred_high_80",
+        "scored_rows IS NOT NULL AS is_calibrated",
+    )
+
+
 def closes_before(days: DataFrame, bars: DataFrame) -> DataFrame:
     """As-of join: for each distinct symbol and date in ``days``, the last close strictly before.
 

@@ -107,7 +107,7 @@ def classify(bars: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
 def classify_log(
     raw: DataFrame, interval: str = DAILY, extra_rules: Sequence[Rule] = ()
 ) -> DataFrame:
-    """Conform and classify the log's rows of one interval, so no weekly bar poses as a daily one."""
+    """Conform and classify the log's rows of one interval, so no weekly bar poses as daily."""
     return classify(conform_bars(raw).where(F.col("source_interval") == interval), extra_rules)
 
 

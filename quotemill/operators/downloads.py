@@ -69,7 +69,7 @@ def parse_csv(lines: DataFrame) -> DataFrame:
 
 
 def parse_json(lines: DataFrame) -> DataFrame:
-    """Read JSON lines. A line is refused unless it is one whole object whose keys do not collide."""
+    """Read JSON lines. A line is refused unless it is one whole object with distinct keys."""
     # from_json stops after the first value. Only if the line is exactly one value does the parser
     # get to a second element that closes an array around it, and that the line cannot imitate.
     seal = "string(xxhash64(line))"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows, whose key may be hot, to a summary that has one row per key.
+    """Join rows, whose key may be hot, to a summary that has one or a few rows per key.
 
     Adaptive execution broadcasts the summary if it measures small, and otherwise splits a hot
     key's rows over many tasks. It can only split when both sides come straight out of a shuffle,

@@ -165,7 +165,7 @@ def change_feed(raw: DataFrame, stored: DataFrame) -> DataFrame:
     differs = {name: f"new.{name} IS DISTINCT FROM old.{name}" for name in BAR_VALUES}
     is_update = f"new.ingestion_ts >= old.ingestion_ts AND ({' OR '.join(differs.values())})"
     names = ", ".join(
-        f"if(old IS NOT NULL AND {condition}, '{name}', NULL)" for name, condition in differs.items()
+        f"if(old IS NOT NULL AND {test}, '{name}', NULL)" for name, test in differs.items()
     )
     return pairs.where(f"old IS NULL OR {is_update}").selectExpr(
         *BAR_KEY,

@@ -69,7 +69,8 @@ def merge_replace(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) ->
 
 def replace_groups(stored: DataFrame, incoming: DataFrame, groups: DataFrame) -> DataFrame:
     """Remove the stored rows that match a row of ``groups``, and add the incoming ones."""
-    return join_summary(stored, groups, groups.columns, "left_anti").unionByName(incoming)
+    kept = join_summary(stored, groups, groups.columns, "left_anti")
+    return kept.select(*stored.columns).unionByName(incoming)
 
 
 def rows_not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -35,12 +35,11 @@ def with_preceding_moments(bars: DataFrame, value: str, windows: Sequence[int])
         own_means, within = means[: n // block], " + ".join(squares[: n // block])
         variance = f"({within} + {block} * {_squared_deviations(own_means)}) / {n - 1}"
         moments += [f"{_mean(own_means)} AS roll_mean_{n}", f"sqrt({variance}) AS roll_std_{n}"]
-    return (
-        bars.selectExpr(*kept, *lagged(value, values, 1, 1))
-        .selectExpr(*kept, f"{_mean(values)} AS _mean", f"{_squared_deviations(values)} AS _squares")
-        .selectExpr(*kept, *lagged("_mean", means, 0, block), *lagged("_squares", squares, 0, block))
-        .selectExpr(*kept, *moments)
-    )
+    summary = [f"{_mean(values)} AS _mean", f"{_squared_deviations(values)} AS _squares"]
+    earlier = [*lagged("_mean", means, 0, block), *lagged("_squares", squares, 0, block)]
+    for added in (lagged(value, values, 1, 1), summary, earlier, moments):
+        bars = bars.selectExpr(*kept, *added)
+    return bars
 
 
 def _offsets(columns: list[str]) -> list[str]:

@@ -35,6 +35,11 @@ def forecast_history(warehouse: Warehouse, symbols: Symbols = None) -> DataFrame
     return history.drop("run_id").orderBy("forecast_date", "symbol", "horizon_day")
 
 
+def earliest_forecasts(warehouse: Warehouse, symbols: Symbols = None, count: int = 30) -> DataFrame:
+    """The published forecasts for the earliest days, found without sorting the whole history."""
+    return forecast_history(warehouse, symbols).limit(count)
+
+
 def forecast_metrics(warehouse: Warehouse, symbols: Symbols = None) -> DataFrame:
     """The model on show for each symbol, with its validation error."""
     metrics = only_symbols(warehouse.read(catalog.SERVING_METRICS), symbols)
@@ -55,7 +60,9 @@ def forecast_paths(warehouse: Warehouse, symbols: Symbols = None, steps: int = 3
     return nearest.orderBy("symbol", "forecast_date", "horizon_day")
 
 
-def price_range(warehouse: Warehouse, first: date, last: date, symbols: Symbols = None) -> DataFrame:
+def price_range(
+    warehouse: Warehouse, first: date, last: date, symbols: Symbols = None
+) -> DataFrame:
     """Close, volume and adjusted close from ``first`` through ``last``, by symbol and date."""
     bars = warehouse.table(catalog.DAILY_BARS).read(range(first.year, last.year + 1))
     in_range = only_symbols(bars, symbols).where(F.col("date").between(first, last))

@@ -11,7 +11,7 @@ from quotemill.sources import catalog
 
 
 def clean_and_merge_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the log's newest valid bars into the clean table, keep the rejects; return the table."""
+    """Merge the log's newest valid bars into the clean table and return it; keep the rejects."""
     warehouse = warehouse_with(spark, data_dir, catalog.DAILY_BARS)
     # The log keeps the column names of its files, which cleaning resolves.
     warehouse.table(catalog.RAW_BARS).attach(table_path(data_dir, "raw_bars"))
@@ -61,7 +61,9 @@ def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next merge would insert or change, with values before and after."""
-    return lineage.change_feed(load(spark, data_dir, "raw_bars"), load(spark, data_dir, "daily_bars"))
+    return lineage.change_feed(
+        load(spark, data_dir, "raw_bars"), load(spark, data_dir, "daily_bars")
+    )
 
 
 def unrepaired_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

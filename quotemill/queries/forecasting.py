@@ -132,7 +132,9 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.train_models(warehouse_with(spark, data_dir), series)
 
 
-def fit_shared_model(spark: SparkSession, data_dir: str, cut: date = date(2025, 10, 1)) -> DataFrame:
+def fit_shared_model(
+    spark: SparkSession, data_dir: str, cut: date = date(2025, 10, 1)
+) -> DataFrame:
     """Next closes from ``cut`` on, predicted by one model that learned from all symbols before."""
     return shared.predict_with_shared_model(load(spark, data_dir, "daily_bars"), cut)
 

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.forecasting import features
-from quotemill.operators import checks, serving, sessions
+from quotemill.operators import checks, reconcile, serving, sessions
 from quotemill.plans import publishing
 from quotemill.queries.snapshot import CLOCK, load, new_run, warehouse_with
 
@@ -35,6 +35,18 @@ def bar_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def find_stale_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols whose stored adjusted closes miss a split or dividend that the source knows."""
+    return reconcile.stale_adjustments(
+        load(spark, data_dir, "source_bars"), load(spark, data_dir, "daily_bars")
+    )
+
+
+def reconcile_intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each day's minute and hour bars stay within the range and volume of its daily bar."""
+    return reconcile.intraday_against_daily(load(spark, data_dir, "raw_bars"))
+
+
 def check_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each symbol's series may be modelled, and if not, why."""
     return features.check_series(load(spark, data_dir, "daily_bars"))

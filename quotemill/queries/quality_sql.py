@@ -1,6 +1,7 @@
 """The results of the quality checks, stated in DuckDB SQL."""
 
-from quotemill.queries.common_sql import CLOCK, IS_SOUND, PATHS, SESSIONS
+from quotemill.queries.analytics_sql import INTRADAY_ROLLUP
+from quotemill.queries.common_sql import CLOCK, IS_SOUND, PATHS, SESSIONS, WINNERS, utc_day
 
 SERVING_VERDICTS = f"""
 WITH symbols AS (
@@ -66,6 +67,36 @@ FROM daily_bars b LEFT JOIN sessions USING (date)
 GROUP BY symbol
 """
 
+STALE_ADJUSTMENTS = f"""
+WITH evidence AS (
+    SELECT b.symbol, b.date AS restated_date,
+        s.adj_close / nullif(b.adj_close, 0) AS adjustment_ratio
+    FROM source_bars s JOIN daily_bars b
+        ON b.symbol = s.symbol AND b.date = {utc_day("s.date")} AND b.close = s.close
+    WHERE s.source_interval = '1d' AND isfinite(s.adj_close)
+        AND adjustment_ratio > 0 AND abs(adjustment_ratio - 1) > 0.001
+    QUALIFY row_number() OVER (
+        PARTITION BY b.symbol ORDER BY b.date DESC, adjustment_ratio DESC
+    ) = 1
+)
+SELECT *,
+    (SELECT count(adj_close) FROM daily_bars WHERE symbol = e.symbol AND date <= e.restated_date)
+        AS stale_bars
+FROM evidence e
+"""
+
+INTRADAY_CONFLICTS = f"""
+WITH {WINNERS}
+SELECT symbol, date, i.source_interval, i.high, i.low, i.volume, bar_count, w.high AS daily_high,
+    w.low AS daily_low, w.volume AS daily_volume, CASE
+        WHEN w.close IS NULL THEN 'no_daily_bar'
+        WHEN i.high > w.high THEN 'high_exceeded'
+        WHEN i.low < w.low THEN 'low_exceeded'
+        WHEN i.volume > w.volume THEN 'volume_exceeded'
+    END AS conflict
+FROM ({INTRADAY_ROLLUP}) i LEFT JOIN winners w USING (symbol, date)
+"""
+
 MODEL_INPUT_FINDINGS = """
 WITH marked AS (
     SELECT *, lag(date, 50) OVER series IS NOT NULL AND lead(date) OVER series IS NOT NULL

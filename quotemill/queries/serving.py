@@ -90,6 +90,12 @@ def approx_forecast_error_quantiles(spark: SparkSession, data_dir: str) -> DataF
     return accuracy.relative_error_quantiles(*_history_and_bars(spark, data_dir))
 
 
+def calibrate_forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting forecasts with bands that widen with the horizon, as past errors have."""
+    batch = load(spark, data_dir, "forecast_batch")
+    return accuracy.calibrated_bands(batch, *_history_and_bars(spark, data_dir))
+
+
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's prediction changed from one publish to the next."""
     return accuracy.revisions(load(spark, data_dir, "forecast_history"))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill.operators import lineage
 from quotemill.queries.snapshot import TABLES, load, table_path, warehouse_with
 from quotemill.schemas import BAR_VALUES
+from quotemill.session import default_settings
 from quotemill.sources import catalog, feeds, landing
 from quotemill.sources.tables import TableSpec
 from quotemill.sources.warehouse import Warehouse
@@ -83,4 +84,8 @@ def _replay(
 
 
 def _run_to_end(job: StreamingJob, warehouse: Warehouse, stream: DataFrame) -> None:
-    job(warehouse, stream, StreamRunner(str(warehouse.root / "checkpoint"))).awaitTermination()
+    # Each shuffle partition gets a state store of its own, and nothing merges small ones.
+    cores = str(warehouse.spark.sparkContext.defaultParallelism)
+    with default_settings(warehouse.spark, {"spark.sql.shuffle.partitions": cores}):
+        query = job(warehouse, stream, StreamRunner(str(warehouse.root / "checkpoint")))
+    query.awaitTermination()

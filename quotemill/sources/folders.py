@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+from contextlib import closing
 
-# A row may hold a model of megabytes, so writers gauge their buffer from the first row on rather
-# than from the hundredth.
-PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+from pyspark.sql import DataFrame, SparkSession
 
 
 class StoragePath:
@@ -48,9 +47,15 @@ class StoragePath:
         """Create this folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._path)
 
-    def touch(self) -> None:
-        """Create an empty file; fail if there is one."""
-        self._file_system.create(self._path, False).close()
+    def write_text(self, text: str) -> None:
+        """Create a small file; fail if there is one."""
+        with closing(self._file_system.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The contents of a small file."""
+        with closing(self._file_system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def move_to(self, target: StoragePath) -> None:
         """Rename this file or folder to ``target``, which must not exist."""
@@ -61,3 +66,11 @@ class StoragePath:
     def remove(self) -> None:
         """Delete this folder with its contents. Only for a folder that the caller has just made."""
         self._file_system.delete(self._path, True)
+
+
+def write_parquet(rows: DataFrame, folder: StoragePath, partition_by: Sequence[str] = ()) -> None:
+    """Write rows to a folder that does not exist yet."""
+    # A row may hold a model of megabytes, so the writer gauges its buffer from the first row on
+    # rather than from the hundredth.
+    writer = rows.write.option("parquet.page.size.row.check.min", 1)
+    writer.partitionBy(*partition_by).parquet(str(folder))

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.errors import QuotemillError
-from quotemill.sources.folders import PARQUET_OPTIONS, StoragePath
+from quotemill.sources.folders import StoragePath, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -43,7 +43,7 @@ def written_out(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, folder: StoragePath, partition_by: Sequence[str]) -> DataFrame:
-    rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(str(folder))
+    write_parquet(rows, folder, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 

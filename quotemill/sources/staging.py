@@ -6,7 +6,7 @@ leaves such a folder half done. So a table's folder is laid out like this::
     data/       the live files, where the catalog points
     staged/     one folder per write, filled by Spark
     pending/    a marker for a write that is staged completely and is being moved in
-    finished/   the same marker once the write is live
+    finished/   the same marker once the write is live and the catalog knows of it
     replaced/   the files that each write superseded
 
 A job that stops before the marker exists has changed nothing. After that only renames are left,
@@ -16,20 +16,14 @@ file system that renames folders atomically.
 """
 
 import hashlib
+import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
-from enum import Enum
 
 from quotemill.sources.folders import StoragePath
 
-
-class WriteMode(Enum):
-    """What staged files do to the live ones."""
-
-    APPEND = "append"
-    REPLACE_PARTITIONS = "partitions"
-    REPLACE_ALL = "all"
+ALL_FILES = None
 
 
 class TableFolder:
@@ -39,42 +33,51 @@ class TableFolder:
         self._root = root
         self.data = root / "data"
 
-    def write(self, save: Callable[[str], None], mode: WriteMode, label: str | None = None) -> None:
-        """Have ``save`` fill a new staging folder, then make its files live."""
+    def write(
+        self,
+        save: Callable[[StoragePath], None],
+        superseded: Sequence[str] | None,
+        announce: Callable[[], None],
+        label: str | None = None,
+    ) -> None:
+        """Have ``save`` fill a new staging folder, move its files in, then call ``announce``.
+
+        They take the place of the ``superseded`` paths within ``data``, or of ``ALL_FILES``.
+        """
         write_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        staged = self._root / f"staged/{write_id}"
-        save(str(staged))
-        marker = f"{write_id}.{mode.value}.{_file_name(label or write_id)}"
-        (self._root / f"pending/{marker}").touch()
-        self._move_in(marker)
+        staged, marker = self._root / f"staged/{write_id}", _marker_name(label or write_id)
+        save(staged)
+        (staged / "_marker").write_text(json.dumps([write_id, superseded]))
+        (staged / "_marker").move_to(self._root / f"pending/{marker}")
+        self._move_in(marker, announce)
         staged.remove()
 
     def has_finished(self, label: str) -> bool:
         """Whether a write with this label is live."""
-        return (self._root / f"finished/{_file_name(label)}").exists()
+        return (self._root / f"finished/{_marker_name(label)}").exists()
 
     def pending(self) -> list[str]:
         """The markers of writes that were cut short while being moved in."""
         return (self._root / "pending").names()
 
-    def finish_pending(self) -> bool:
-        """Complete the writes that were cut short, and say whether there were any."""
-        markers = self.pending()
-        for marker in markers:
-            self._move_in(marker)
-        return bool(markers)
+    def finish_pending(self, announce: Callable[[], None]) -> None:
+        """Complete the writes that were cut short."""
+        for marker in self.pending():
+            self._move_in(marker, announce)
 
-    def _move_in(self, marker: str) -> None:
-        write_id, mode, label = marker.split(".")
+    def _move_in(self, marker: str, announce: Callable[[], None]) -> None:
+        pending = self._root / f"pending/{marker}"
+        write_id, superseded = json.loads(pending.read_text())
         staged, replaced = self._root / f"staged/{write_id}", self._root / f"replaced/{write_id}"
-        if WriteMode(mode) is WriteMode.APPEND:
+        if superseded is not ALL_FILES:
+            for path in superseded:
+                _move_if_there(self.data / path, replaced / path)
             _add(staged, self.data)
-        elif WriteMode(mode) is WriteMode.REPLACE_PARTITIONS:
-            for partition in staged.names():
-                _swap(staged / partition, self.data / partition, replaced / partition)
         elif staged.exists():
-            _swap(staged, self.data, replaced)
-        (self._root / f"pending/{marker}").move_to(self._root / f"finished/{label}")
+            _move_if_there(self.data, replaced)
+            staged.move_to(self.data)
+        announce()
+        pending.move_to(self._root / f"finished/{marker}")
 
 
 def _add(staged: StoragePath, live: StoragePath) -> None:
@@ -86,11 +89,10 @@ def _add(staged: StoragePath, live: StoragePath) -> None:
             (staged / name).move_to(live / name)
 
 
-def _swap(staged: StoragePath, live: StoragePath, replaced: StoragePath) -> None:
-    if live.exists():
-        live.move_to(replaced)
-    staged.move_to(live)
+def _move_if_there(source: StoragePath, target: StoragePath) -> None:
+    if source.exists():
+        source.move_to(target)
 
 
-def _file_name(label: str) -> str:
+def _marker_name(label: str) -> str:
     return hashlib.sha256(label.encode()).hexdigest()[:32]

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quotemill.errors import MissingTableError, QuotemillError, UnfinishedWriteError
 from quotemill.operators.layout import spread_by_range
 from quotemill.operators.merge import merge_if_newer, merge_replace, replace_groups
-from quotemill.sources.folders import PARQUET_OPTIONS, StoragePath
-from quotemill.sources.staging import TableFolder, WriteMode
+from quotemill.sources.folders import StoragePath, write_parquet
+from quotemill.sources.registration import CatalogEntry
+from quotemill.sources.staging import ALL_FILES, TableFolder
 
+# Up to this many files, an upsert rewrites all that might hold its keys, which also keeps them
+# compact. Beyond, it pays to look up which of them do.
+FEW_FILES = 100
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -49,6 +53,36 @@ class TableSpec:
         """The same table in a single folder."""
         return replace(self, partition_by=None, partition_sql=None)
 
+    def as_stored(self, schema: StructType) -> StructType:
+        """``schema`` as the catalog shows it, with the partition column last."""
+        if not self.partition_by:
+            return schema
+        kind = IntegerType() if self.partition_sql else self.schema[self.partition_by].dataType
+        others = [column for column in schema if column.name != self.partition_by]
+        return StructType([*others, StructField(self.partition_by, kind)])
+
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows`` in the table's types, and the partition column."""
+        kinds = ((column.name, column.dataType.simpleString()) for column in self.schema)
+        casts = (f"cast({name} AS {kind}) AS {name}" for name, kind in kinds)
+        return self.with_partition(rows.selectExpr(*casts))
+
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """Add the derived partition column, if the table has one and the rows lack it."""
+        if not self.partition_sql or self.partition_by in rows.columns:
+            return rows
+        return rows.withColumn(self.partition_by, F.expr(self.partition_sql))
+
+    def in_file_order(self, rows: DataFrame) -> DataFrame:
+        """Sort each task's rows as this table's files are sorted, without a shuffle."""
+        return self.with_partition(rows).sortWithinPartitions(*self.file_order)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle and sort rows so that the files written from them cover separate ranges."""
+        if not self.file_order:
+            return rows
+        return self.in_file_order(spread_by_range(self.with_partition(rows), self.file_order))
+
 
 class Table:
     """One table in the catalog. A write either takes effect whole or not at all."""
@@ -56,30 +90,28 @@ class Table:
     def __init__(
         self, spark: SparkSession, spec: TableSpec, namespace: str, namespace_folder: StoragePath
     ) -> None:
+        self._entry = CatalogEntry(spark, namespace, namespace_folder, spec.name)
+        self._folder = TableFolder(namespace_folder / spec.name)
+        self._entry_is_current = False
         self.spark = spark
         self.spec = spec
         self.namespace = namespace
-        self.name = f"{namespace}.{spec.name}"
-        self._namespace_folder = namespace_folder
-        self._folder = TableFolder(namespace_folder / spec.name)
-        self._listing_is_current = False
+        self.name = self._entry.name
 
     def exists(self) -> bool:
         """Whether the table is in the catalog, or in storage from an earlier session."""
-        return self._has_own_files() or self._is_registered() or bool(self._folder.pending())
+        return self._has_own_files() or self._entry.exists() or bool(self._folder.pending())
 
     def create(self) -> Table:
         """Create the namespace and the typed table if absent, and finish an interrupted write."""
-        self.recover()
-        if not self.exists():
+        if not self.recover().exists():
             self._folder.data.make_folder()
             self._register(self.spec.schema)
         return self
 
     def recover(self) -> Table:
         """Finish a write that was cut short. Only the table's writer may call this."""
-        if self._folder.finish_pending():
-            self._register(self._stored_schema())
+        self._folder.finish_pending(lambda: self._register(self._schema_of_files()))
         return self
 
     def attach(self, path: str, schema: StructType | None = None) -> Table:
@@ -90,14 +122,12 @@ class Table:
         """
         if not self.exists():
             schema = schema or self.spark.read.parquet(path).schema
-            self._create_in_catalog(schema, StoragePath.of(self.spark, path), partitioned=False)
+            self._entry.define(schema, StoragePath.of(self.spark, path))
         return self
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The table's current rows, or only those with the given partition values."""
-        rows = self._scan()
-        if partitions is not None:
-            rows = self.with_partition(rows).where(_is_any_of(self.spec.partition_by, partitions))
+        rows = self._scan(partitions)
         return rows.drop(self.spec.partition_by) if self.spec.partition_sql else rows
 
     def files(self) -> DataFrame:
@@ -106,7 +136,7 @@ class Table:
             "*", "_metadata.file_path", "_metadata.file_size AS file_bytes"
         )
         columns = ["file_path", "file_bytes", *self.spec.partition_columns]
-        return self.with_partition(described).select(*columns).distinct()
+        return self.spec.with_partition(described).select(*columns).distinct()
 
     def stored_bytes(self) -> int:
         """The size of all data files."""
@@ -121,182 +151,138 @@ class Table:
         self.create()
         if once is not None and self._folder.has_finished(once):
             return
-        rows = self._typed(rows)
-        if self._has_own_files():
-            self._folder.write(self._writer(self._clustered(rows)).parquet, WriteMode.APPEND, once)
-            self._announce_files()
-        else:
-            self._replace_all(self._clustered(self._typed(self.read()).unionByName(rows)), once)
+        rows, superseded = self.spec.typed(rows), []
+        if not self._has_own_files():
+            rows, superseded = self.spec.typed(self.read()).unionByName(rows), ALL_FILES
+        self._write(self.spec.clustered(rows), superseded, once)
 
     def append_row(self, values: Mapping[str, object], once: str | None = None) -> None:
         """Add a single row, such as a note of progress."""
         row = self.spark.range(1, numPartitions=1)
-        self.append(row.select(*(F.lit(value).alias(name) for name, value in values.items())), once)
+        self.append(row.withColumns({name: F.lit(value) for name, value in values.items()}), once)
 
     def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace rows and schema. ``arranged`` rows keep the tasks and order they come in."""
         self.recover()
-        self._replace_all(rows if arranged else self._clustered(rows))
+        self._write(rows if arranged else self.spec.clustered(rows), ALL_FILES)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
-        """Replace those of ``partitions`` that ``rows`` fall into; rows keep their tasks and order.
-
-        A row that falls elsewhere would wipe out a partition unasked, and so fails the write.
-        """
+        """Put ``rows``, in the tasks and order they come in, in place of the given partitions."""
         if not (self.spec.partition_by and self.recover()._has_own_files()):
             raise QuotemillError(f"Table {self.name} has no partitions of its own")
-        values = (_NULL_PARTITION if value is None else value for value in partitions)
-        expected = {f"{self.spec.partition_by}={value}" for value in values}
-
-        def save(path: str) -> None:
-            self._writer(rows).parquet(path)
-            if strays := set(StoragePath.of(self.spark, path).names()) - expected:
-                raise QuotemillError(f"Rows for {self.name} fell into {sorted(strays)}")
-
-        self._folder.write(save, WriteMode.REPLACE_PARTITIONS)
-        self._announce_files()
+        self._write(rows, self._paths_in(partitions))
 
     def upsert(self, rows: DataFrame, version: Column | str | None = None) -> None:
         """Insert new keys and replace stored rows; with ``version``, only by rows as new or newer.
 
-        Only the partitions that ``rows`` fall into are read and written. ``rows`` are computed more
-        than once, so cache them if they are few and costly.
+        Of a large table, only the files that hold one of the keys are rewritten. ``rows`` are
+        computed more than once, so they must be repeatable; cache them if they are few and costly.
         """
-        self.create()
-        rows = self.with_partition(self._typed(rows))
-        if not self._partition_folders():
-            self.overwrite(self._merged(self.read(), rows, version), arranged=True)
+        # The files that are read must be the very ones that are then replaced.
+        self._entry_is_current = False
+        rows = self.spec.typed(rows)
+        if not self.create()._folder.data.names():
+            self._write(self._merged(self.read(), rows, version), ALL_FILES)
             return
-        column = self.spec.partition_by
-        touched = [value for (value,) in rows.select(column).distinct().collect()]
-        if touched:
-            self.replace_partitions(self._merged(self.read(touched), rows, version), touched)
+        if self.spec.partition_by:
+            touched = rows.select(self.spec.partition_by).distinct()
+            partitions = [value for (value,) in touched.collect()]
+            stored, paths = self._scan(partitions), self._paths_in(partitions)
+        else:
+            stored, paths = self._scan(), self._folder.data.names()
+        if len(paths) > FEW_FILES:
+            depth = len(self.spec.partition_columns) + 1
+            path_in_table = F.substring_index("_metadata.file_path", "/", -depth)
+            stored = stored.withColumn("_path", path_in_table)
+            matched = stored.join(rows, list(self.spec.key), "left_semi").select("_path").distinct()
+            paths = [path for (path,) in matched.collect()]
+            stored = stored.where(F.col("_path").isin(paths))
+        self._write(self._merged(stored, rows, version), paths)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows that match a row of ``groups``."""
-        self.overwrite(replace_groups(self.create().read(), self._typed(rows), groups))
+        stored = self.spec.typed(self.create().read())
+        self.overwrite(replace_groups(stored, self.spec.typed(rows), groups))
 
-    def expose_view(self, view: str) -> str:
-        """Create or replace a view of all columns beside the table, and return its full name."""
-        name = f"{self.namespace}.{view}"
+    def expose_view(self, view: str) -> None:
+        """Create or replace a view of all columns, in the table's namespace."""
         columns = ", ".join(f"`{column}`" for column in self.read().columns)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {self.name}")
-        return name
-
-    def with_partition(self, rows: DataFrame) -> DataFrame:
-        """Add the derived partition column, if the table has one and the rows lack it."""
-        if not self.spec.partition_sql or self.spec.partition_by in rows.columns:
-            return rows
-        return rows.withColumn(self.spec.partition_by, F.expr(self.spec.partition_sql))
-
-    def in_file_order(self, rows: DataFrame) -> DataFrame:
-        """Sort each task's rows as this table's files are sorted, without a shuffle."""
-        return self.with_partition(rows).sortWithinPartitions(*self.spec.file_order)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.namespace}.{view} AS SELECT {columns} FROM {self.name}"
+        )
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, partitions: Collection | None = None) -> DataFrame:
         if self._folder.pending():
             raise UnfinishedWriteError(f"Run the job that writes {self.name} again to finish it")
-        if not self._listing_is_current:
-            self._catch_up()
-        return self.spark.table(self.name)
-
-    def _catch_up(self) -> None:
-        """See what others have written. Done once, as it drops every cache built on the table."""
-        if self._is_registered():
-            self.spark.catalog.refreshTable(self.name)
-        elif self._has_own_files():
-            self._register(self._stored_schema())
-        else:
-            raise MissingTableError(f"Table {self.name} does not exist")
-        self._listing_is_current = True
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *(
-                f"cast({column.name} AS {column.dataType.simpleString()}) AS {column.name}"
-                for column in self.spec.schema
-            )
-        )
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        if not self.spec.file_order:
+        # Refreshing drops every cache built on the table, so it is done only on first use.
+        if not self._entry_is_current:
+            if self._entry.exists():
+                self._refresh()
+            elif self._has_own_files():
+                self._register(self._schema_of_files())
+            else:
+                raise MissingTableError(f"Table {self.name} does not exist")
+        rows, column = self.spark.table(self.name), self.spec.partition_by
+        if partitions is None:
             return rows
-        return self.in_file_order(spread_by_range(self.with_partition(rows), self.spec.file_order))
-
-    def _merged(self, stored: DataFrame, rows: DataFrame, version: Column | str | None) -> DataFrame:
-        if not self.spec.key:
+        wanted = F.col(column).isin([value for value in partitions if value is not None])
+        if None in partitions:
+            wanted |= F.isnull(column)
+        return self.spec.with_partition(rows).where(wanted)
+
+    def _merged(
+        self, stored: DataFrame, rows: DataFrame, version: Column | str | None
+    ) -> DataFrame:
+        spec = self.spec
+        if not spec.key:
             raise QuotemillError(f"Table {self.name} has no key to merge on")
-        key = list(dict.fromkeys([*self.spec.partition_columns, *self.spec.key]))
-        stored = self.with_partition(self._typed(stored))
+        key = list(dict.fromkeys([*spec.partition_columns, *spec.key]))
         if version is None:
-            return self.in_file_order(merge_replace(stored, rows, key))
-        return self.in_file_order(merge_if_newer(stored, rows, key, version))
+            return spec.in_file_order(merge_replace(spec.typed(stored), rows, key))
+        return spec.in_file_order(merge_if_newer(spec.typed(stored), rows, key, version))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self.with_partition(rows).write.options(**PARQUET_OPTIONS)
-        return writer.partitionBy(*self.spec.partition_columns)
+    def _write(
+        self, rows: DataFrame, superseded: Sequence[str] | None, label: str | None = None
+    ) -> None:
+        keeps_entry = superseded is not ALL_FILES or (
+            self._has_own_files() and self._entry.has_columns(self.spec.as_stored(rows.schema))
+        )
+        if not keeps_entry:
+            self._entry.require_replaceable()
 
-    def _replace_all(self, rows: DataFrame, label: str | None = None) -> None:
-        self._require_own_name()
-        self._folder.write(self._writer(rows).parquet, WriteMode.REPLACE_ALL, label)
-        self._register(rows.schema)
+        def save(staged: StoragePath) -> None:
+            write_parquet(self.spec.with_partition(rows), staged, self.spec.partition_columns)
 
-    def _announce_files(self) -> None:
-        """Make the catalog see the files that were just moved in."""
-        self._catch_up()
-        if self.spec.partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
+        def announce() -> None:
+            if keeps_entry and self._entry.exists():
+                self._refresh()
+            else:
+                self._register(rows.schema)
 
-    def _require_own_name(self) -> None:
-        if self._is_registered() and self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise QuotemillError(f"The name {self.name} belongs to a managed table or a view")
+        self._folder.write(save, superseded, announce, label)
+
+    def _register(self, schema: StructType) -> None:
+        self._entry.define(self.spec.as_stored(schema), self._folder.data, self.spec.partition_by)
+        self._refresh()
+
+    def _refresh(self) -> None:
+        self._entry.refresh(self._partition_folders())
+        self._entry_is_current = True
 
     def _has_own_files(self) -> bool:
         return self._folder.data.exists()
 
-    def _is_registered(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+    def _partition_folders(self) -> list[str] | None:
+        is_partitioned = self.spec.partition_by and self._has_own_files()
+        return self._folder.data.names() if is_partitioned else None
 
-    def _partition_folders(self) -> list[str]:
-        return self._folder.data.names() if self.spec.partition_by else []
+    def _paths_in(self, partitions: Collection) -> list[str]:
+        values = (_NULL_PARTITION if value is None else value for value in partitions)
+        folders = (f"{self.spec.partition_by}={value}" for value in values)
+        data = self._folder.data
+        return [f"{folder}/{name}" for folder in folders for name in (data / folder).names()]
 
-    def _stored_schema(self) -> StructType:
+    def _schema_of_files(self) -> StructType:
         if not self._folder.data.names():
             return self.spec.schema
         return self.spark.read.parquet(str(self._folder.data)).schema
-
-    def _register(self, schema: StructType) -> None:
-        self._require_own_name()
-        # Dropping an external table forgets its definition and leaves its files alone.
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self._create_in_catalog(schema, self._folder.data, bool(self.spec.partition_by))
-        if self._partition_folders():
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def _create_in_catalog(self, schema: StructType, path: StoragePath, partitioned: bool) -> None:
-        partitioning = ""
-        if partitioned:
-            name = self.spec.partition_by
-            kind = IntegerType() if self.spec.partition_sql else self.spec.schema[name].dataType
-            others = [column for column in schema if column.name != name]
-            schema = StructType([*others, StructField(name, kind)])
-            partitioning = f"PARTITIONED BY ({name})"
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}"
-            f" LOCATION {_sql_string(self._namespace_folder)}"
-        )
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet"
-            f" {partitioning} LOCATION {_sql_string(path)}"
-        )
-
-
-def _is_any_of(column: str, values: Collection) -> Column:
-    """Like ``isin``, except that None among the values matches null."""
-    matches = F.col(column).isin([value for value in values if value is not None])
-    return matches | F.col(column).isNull() if None in values else matches
-
-
-def _sql_string(path: StoragePath) -> str:
-    escaped = str(path).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

@@ -116,6 +116,9 @@ def _alert_changes(touched: DataFrame, alerts: DataFrame) -> DataFrame:
 def append_forecast_scores(
     warehouse: Warehouse, bars: DataFrame, runner: StreamRunner
 ) -> StreamingQuery:
-    """Score the published forecasts that each arriving close settles."""
+    """Score the forecasts that each arriving close settles; a restated close scores them again.
+
+    The history is taken as it is at the start, so start the stream again after each publish.
+    """
     scores = scored_forecasts(warehouse.read(catalog.FORECAST_HISTORY), bars)
     return runner.append_to(scores, warehouse.table(catalog.FORECAST_SCORES))

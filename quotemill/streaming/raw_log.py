@@ -9,7 +9,7 @@ from quotemill.operators import clean, resample
 from quotemill.operators.ingest import DEFAULT_SOURCE_SYSTEM
 from quotemill.operators.lineage import RAW_BAR_KEY
 from quotemill.plans.ingestion import append_lines
-from quotemill.schemas import BAR_VALUES, PRICES
+from quotemill.schemas import BAR_VALUES
 from quotemill.session import default_settings
 from quotemill.sources import catalog, landing
 from quotemill.sources.warehouse import Warehouse
@@ -52,12 +52,21 @@ def upsert_clean_bars(warehouse: Warehouse, raw: DataFrame, runner: StreamRunner
 def append_distinct_readings(
     warehouse: Warehouse, raw: DataFrame, runner: StreamRunner
 ) -> StreamingQuery:
-    """Pass on each different reading of a bar once, however far apart its copies arrive."""
+    """Pass on each different reading of a bar once, however far apart its copies arrive.
+
+    ``dropDuplicates`` would send every copy of a reading to one task. An aggregation merges them
+    before the shuffle, and a reading is new while only one batch has brought it.
+    """
     readings = clean.conform_readings(raw).withColumnRenamed("symbol", "source_symbol")
-    # State compares keys by their bytes; adding zero makes -0.0 the same key as 0.0.
-    prices = (f"{name} + 0D AS {name}" for name in PRICES)
-    keyed = readings.dropna(subset=RAW_BAR_KEY).selectExpr(*RAW_BAR_KEY, *prices, "volume")
-    return runner.append_to(keyed.dropDuplicates(), warehouse.table(catalog.DISTINCT_READINGS))
+    new = (
+        readings.dropna(subset=RAW_BAR_KEY)
+        # In a stream this is the time of the batch, and is the same if the batch is replayed.
+        .withColumn("batch_ts", F.current_timestamp())
+        .groupBy(*RAW_BAR_KEY, *BAR_VALUES)
+        .agg(F.expr("min(batch_ts) = max(batch_ts) AS is_new"))
+        .where("is_new")
+    )
+    return runner.append_to(new, warehouse.table(catalog.DISTINCT_READINGS), mode="update")
 
 
 def count_quality_issues(

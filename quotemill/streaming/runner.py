@@ -45,7 +45,7 @@ class StreamRunner:
         with default_settings(rows.sparkSession, STATE_SETTINGS):
             return writer.outputMode(mode).foreachBatch(handle_with_id).start()
 
-    def append_to(self, rows: DataFrame, table: Table) -> StreamingQuery:
+    def append_to(self, rows: DataFrame, table: Table, mode: str = "append") -> StreamingQuery:
         """Append each batch to a table, exactly once."""
 
         def append(batch: DataFrame, batch_id: str) -> None:
@@ -56,7 +56,7 @@ class StreamRunner:
                 table.append(batch, once=batch_id)
 
         table.create()
-        return self.for_each_batch(rows, append)
+        return self.for_each_batch(rows, append, mode)
 
     def upsert_into(
         self,

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, so that any result that leans on the session's zone comes out wrong.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "4g",
         # The queries are too short for the JVM's optimising compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

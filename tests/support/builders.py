@@ -84,8 +84,8 @@ def source_row(day: date | str, symbol: str | None = "AAA", **changes) -> dict:
 def bar_rows(closes: Iterable[float], symbol: str = "AAA", first: date = FIRST_DAY) -> list[dict]:
     """Clean bars on consecutive weekdays, in which all prices equal the close."""
     return [
-        {"symbol": symbol, "date": day, "volume": 1000} | dict.fromkeys(schemas.PRICES, float(close))
-        for day, close in zip(weekdays(first), closes)
+        {"symbol": symbol, "date": day, "volume": 1000} | dict.fromkeys(schemas.PRICES, close)
+        for day, close in zip(weekdays(first), map(float, closes))
     ]
 
 

@@ -1,13 +1,12 @@
 """Stopping a job at a chosen moment, as a crash would."""
 
+import itertools
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
 
-
-class Stopped(Exception):
-    """Stands in for the process dying."""
+MESSAGE = "stopped on purpose"
 
 
 @contextmanager
@@ -15,18 +14,16 @@ def stop_at(
     owner, method: str, call: int = 1, after: bool = False, when: Callable = lambda *_: True
 ) -> Iterator[None]:
     """Expect the block to be stopped before, or ``after``, the n-th matching call of a method."""
-    original, seen = getattr(owner, method), []
+    original, calls = getattr(owner, method), itertools.count(1)
 
     def interrupted(*arguments, **options):
-        is_due = when(*arguments) and not seen.append(True) and len(seen) == call
-        if is_due and not after:
-            raise Stopped("stopped on purpose")
-        result = original(*arguments, **options)
-        if is_due:
-            raise Stopped("stopped on purpose")
-        return result
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        if not (when(*arguments) and next(calls) == call):
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise RuntimeError(MESSAGE)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=MESSAGE):
         patch.setattr(owner, method, interrupted)
         yield
 

@@ -8,10 +8,11 @@ from quotemill.operators import clean, lineage
 from quotemill.operators.ingest import normalize_columns
 from tests.support.builders import at, column, raw_log, raw_row, records
 
+REQUIRED = ("date", "open", "high", "low", "close", "volume")
 ISSUES = [
     ({}, None),
     ({"source_symbol": None}, "symbol_null"),
-    *(({name: None}, f"{name}_null") for name in ("date", "open", "high", "low", "close", "volume")),
+    *(({name: None}, f"{name}_null") for name in REQUIRED),
     ({"high": 8.0}, "high_lt_low"),
     ({"volume": -1}, "volume_negative"),
     ({"open": None, "volume": -1}, "open_null"),
@@ -50,9 +51,7 @@ def test_newer_invalid_and_weekly_rows_do_not_hide_a_valid_one(spark):
 
 
 def test_a_column_comes_from_its_first_accepted_name_for_the_whole_table(spark):
-    raw = spark.sql(
-        "SELECT * FROM VALUES (string(NULL), 5D, '7.5', 'x') AS t(Close, close, `adj close`, Volume)"
-    )
+    raw = spark.sql("VALUES (string(NULL), 5D, '7.5', 'x') AS t(Close, close, `adj close`, Volume)")
     conformed = clean.conform_bars(raw)
     assert conformed.dtypes == [(f.name, f.dataType.simpleString()) for f in schemas.DAILY_BARS]
     assert records(conformed) == [dict.fromkeys(conformed.columns) | {"adj_close": 7.5}]

@@ -4,8 +4,17 @@ import math
 
 import pytest
 
-from quotemill.queries import analytics, analytics_sql, ingestion, ingestion_sql, serving, serving_sql
-from tests.support.builders import records
+from quotemill import schemas
+from quotemill.operators import accuracy
+from quotemill.queries import (
+    analytics,
+    analytics_sql,
+    ingestion,
+    ingestion_sql,
+    serving,
+    serving_sql,
+)
+from tests.support.builders import bar_rows, bars, forecast_rows, frame, records
 from tests.support.compare import run_sql
 
 
@@ -42,3 +51,18 @@ def test_quantiles_are_within_one_percent_in_rank(spark, data_dir, query, sorted
             lowest = max(1, math.floor((quantile - 0.01) * count))
             highest = min(count, math.ceil((quantile + 0.01) * count) + 1)
             assert values[lowest - 1] <= estimate <= values[highest - 1]
+
+
+def test_calibrated_bands_hold_four_fifths_of_past_errors_at_each_horizon(spark):
+    misses = {f"S{n}": (n - 50) / 1000 for n in range(1, 101)}
+    closes = [bar_rows([101 * (1 + miss), 102 * (1 + 3 * miss)], s) for s, miss in misses.items()]
+    history = [row for symbol in misses for row in forecast_rows(symbol, steps=3)]
+    bands = accuracy.calibrated_bands(
+        frame(spark, schemas.FORECAST_BATCH, forecast_rows(steps=3)),
+        frame(spark, schemas.FORECAST_HISTORY, history),
+        bars(spark, *closes),
+    )
+    rows = records(bands, "horizon_day")
+    assert [row["is_calibrated"] for row in rows] == [True, True, False]
+    assert [row["pred_low_80"] for row in rows] == pytest.approx([101 * 0.96, 102 * 0.88, 98])
+    assert [row["pred_high_80"] for row in rows] == pytest.approx([101 * 1.04, 102 * 1.12, 108])

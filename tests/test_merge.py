@@ -53,9 +53,13 @@ def test_each_key_keeps_its_greatest_row(spark, rows):
 @given(ROWS, ROWS)
 def test_merging_twice_equals_merging_once(spark, stored, incoming):
     stored, incoming = ({row[0]: row for row in rows}.values() for rows in (stored, incoming))
-    once = bag(merge.merge_if_newer(table(spark, stored), table(spark, incoming), ["key"], "version"))
-    twice = merge.merge_if_newer(table(spark, once), table(spark, incoming), ["key"], "version")
-    assert bag(twice) == once
+
+    def merged(rows):
+        sides = table(spark, rows), table(spark, incoming)
+        return bag(merge.merge_if_newer(*sides, ["key"], "version"))
+
+    once = merged(stored)
+    assert merged(once) == once
 
 
 @few_examples

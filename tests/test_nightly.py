@@ -82,21 +82,22 @@ def test_a_run_for_some_symbols_replaces_only_their_forecasts(spark, warehouse):
 
     before = forecast(RUN, None, QUICK)
     table.upsert(bars(spark, second[-1:]))
-    after = forecast(NEXT_RUN, ["BBB"], replace(QUICK, retrain=False))
+    after = forecast(NEXT_RUN, ["BBB", "ZZZ"], replace(QUICK, retrain=False))
 
     assert [row["symbol"] for row in after] == ["AAA", "BBB"]
     assert after[0] == before[0] and after[1]["forecast_date"] > before[1]["forecast_date"]
     metrics = warehouse.read(catalog.BATCH_METRICS).select("symbol", "train_rows", "run_id")
     assert sorted(metrics.collect()) == [("AAA", 259, RUN.run_id), ("BBB", 259, NEXT_RUN.run_id)]
     skipped = warehouse.read(catalog.SKIPPED_SYMBOLS).select("symbol", "reason")
-    assert sorted(skipped.collect()) == [("FLAT", "flat"), ("NEW", "short_history")]
+    assert dict(skipped.collect()) == {"FLAT": "flat", "NEW": "short_history", "ZZZ": "no_bars"}
     logged = warehouse.read(catalog.RUN_LOG).where("name = 'cv_mae_random_forest'")
     assert column(logged, "symbol") == ["AAA", "BBB", "BBB", "FLAT"]
 
 
 def test_the_command_line_loads_cleans_and_maintains_a_warehouse(spark, warehouse, tmp_path):
     def run(command, *options):
-        namespaces = (f"--{layer}-namespace={name}" for layer, name in vars(warehouse.namespaces).items())
+        layers = vars(warehouse.namespaces)
+        namespaces = (f"--{layer}-namespace={name}" for layer, name in layers.items())
         return cli.main([command, f"--warehouse={warehouse.root}", *namespaces, *options], spark)
 
     header = "Date,Open,High,Low,Close,Volume"
@@ -105,7 +106,8 @@ def test_the_command_line_loads_cleans_and_maintains_a_warehouse(spark, warehous
     (tmp_path / "landing" / "1,0,1d,B%2FB.csv").write_text(f"{header}\n2024-01-02,1,3,1,3,9\n")
 
     assert run("nightly", "--stages", "clean") == 1
-    assert run("land", f"--folder={tmp_path}/landing", f"--checkpoint={tmp_path}/progress") == 0
+    folders = (f"--folder={tmp_path}/landing", f"--checkpoint={tmp_path}/progress")
+    assert run("stream", "landed-files", *folders) == 0
     source = (f"--source={tmp_path}/prices.csv", "--source-format=csv")
     assert run("nightly", *source, "--stages", "ingest", "clean") == 0
     assert run("maintain") == 0

@@ -49,6 +49,8 @@ def test_history_grows_with_each_new_forecast_but_not_with_a_repeat(spark, wareh
     for _ in range(2):
         assert column(publishing.report_quality(warehouse, NEXT_RUN), "history_rows") == [60]
     assert column(warehouse.read(catalog.SERVING_STATUS), "history_rows") == [30]
+    earliest = consumers.earliest_forecasts(warehouse, count=3).collect()
+    assert [row.horizon_day for row in earliest] == [1, 1, 2]
     reports = consumers.newest_quality_reports(warehouse).collect()
     assert [report.run_id for report in reports] == [NEXT_RUN.run_id, RUN.run_id]
     view = spark.sql(f"SELECT * FROM {warehouse.namespaces.serving}.{catalog.LATEST_VIEW}")
@@ -74,7 +76,8 @@ def test_an_empty_batch_fails_before_anything_is_written(warehouse):
 
 
 def test_the_report_names_a_missing_table_and_records_a_failure_before_raising(spark, warehouse):
-    publishing.publish_history(warehouse, frame(spark, schemas.FORECAST_BATCH, forecast_rows()), RUN)
+    batch = frame(spark, schemas.FORECAST_BATCH, forecast_rows())
+    publishing.publish_history(warehouse, batch, RUN)
     with pytest.raises(MissingTableError, match="forecast_latest"):
         publishing.report_quality(warehouse, RUN)
     for spec in publishing.SERVING_TABLES:
@@ -96,7 +99,8 @@ def test_the_report_names_a_missing_table_and_records_a_failure_before_raising(s
     ],
 )
 def test_enforcing_the_batch_check(spark, steps, change, passes):
-    batch = frame(spark, schemas.FORECAST_BATCH, (row | change for row in forecast_rows("A", steps)))
+    rows = (row | change for row in forecast_rows("A", steps))
+    batch = frame(spark, schemas.FORECAST_BATCH, rows)
     metrics = frame(spark, schemas.BATCH_METRICS, [metrics_row("A")])
     if passes:
         serving.check_batch(batch, metrics, enforce=True)

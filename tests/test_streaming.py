@@ -146,7 +146,8 @@ def test_late_bars_revise_and_withdraw_alerts(warehouse, stream_of, run_interrup
 
 
 def test_each_forecast_is_scored_once(spark, warehouse, stream_of, run_interrupted):
-    publishing.publish_history(warehouse, frame(spark, schemas.FORECAST_BATCH, forecast_rows()), RUN)
+    batch = frame(spark, schemas.FORECAST_BATCH, forecast_rows())
+    publishing.publish_history(warehouse, batch, RUN)
     stream = stream_of(schemas.DAILY_BARS, *([bar] for bar in bar_rows([106, 90, 103])))
     scores = run_interrupted(clean_bars.append_forecast_scores, stream, catalog.FORECAST_SCORES)
     assert sorted(scores.select("horizon_day", "error", "in_band").collect()) == [
