@@ -14,9 +14,9 @@ def join_summary(
 
     Adaptive execution broadcasts the summary if it measures small, and otherwise splits a hot
     key's rows over many tasks. It can only split when both sides come straight out of a shuffle,
-    which an aggregation by the same key does not; rebalancing the summary sees to that.
+    which an aggregation by the same key does not; partitioning it differently sees to that.
     """
-    return rows.join(summary.hint("rebalance"), list(key), how)
+    return rows.join(summary.repartition(F.xxhash64(*key)), list(key), how)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

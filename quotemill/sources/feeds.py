@@ -3,15 +3,20 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file; Spark would skip those dated over a week back."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
     """The rows of the Parquet files in ``folder``, and of each that is added later."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(folder)
 
 
 def replay(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.text import trimmed
 from quotemill.operators.downloads import FORMATS, delivery_name
+from quotemill.sources.feeds import file_stream
 from quotemill.sources.folders import StoragePath
 
 # Most downloads are a few hundred bytes. Spark's usual allowance of 4 MB for opening a file would
@@ -51,7 +52,7 @@ def read_lines(spark: SparkSession, folder: str, formats: tuple[str, ...] = FORM
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The same as ``read_lines``, as a stream of the files as they land."""
-    reader = spark.readStream.options(**_options(FORMATS), maxFilesPerTrigger=files_per_batch)
+    reader = file_stream(spark, files_per_batch).options(**_options(FORMATS))
     # Spark reads every file of a batch twice if the name of one of them looks like a pattern.
     name = F.col("_metadata.file_name")
     unsafe = F.raise_error(F.concat(F.lit("Wildcards must be URL-encoded in the name "), name))

@@ -70,6 +70,18 @@ def test_landed_files_are_loaded_once(spark, tmp_path, run_interrupted):
     assert column(log, "file_id") == [0, 0, 1, 1, 2, 2]
 
 
+def test_a_file_that_lands_with_an_old_date_is_not_skipped(warehouse, tmp_path, stream_of):
+    stream = stream_of(schemas.RAW_BARS, [raw_row()])
+    first, late = tmp_path / "feed" / "0.parquet", tmp_path / "feed" / "late.parquet"
+    first.touch()
+    runner = StreamRunner(str(tmp_path / "checkpoint"))
+    raw_log.count_quality_issues(warehouse, stream, runner).awaitTermination()
+    late.write_bytes(first.read_bytes())
+    os.utime(late, (1, 1))
+    raw_log.count_quality_issues(warehouse, stream, runner).awaitTermination()
+    assert column(warehouse.read(catalog.QUALITY_COUNTS), "row_count") == [2]
+
+
 def test_a_wildcard_in_a_file_name_fails_rather_than_doubles_rows(spark, warehouse, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "1,0,1d,A*.csv").write_text("Close\n1\n")
