@@ -105,12 +105,14 @@ def _run_stages(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job, schema = STREAMS[options.job]
+    warehouse, runner = _warehouse(spark, options), StreamRunner(options.checkpoint, options.every)
     if schema is None:
-        rows = landing.stream_lines(spark, options.folder, options.files_per_batch)
+        lines = landing.stream_lines(spark, options.folder, options.files_per_batch)
+        with landing.small_file_settings(spark):
+            job(warehouse, lines, runner).awaitTermination()
     else:
         rows = feeds.stream_folder(spark, options.folder, schema, options.files_per_batch)
-    runner = StreamRunner(options.checkpoint, options.every)
-    job(_warehouse(spark, options), rows, runner).awaitTermination()
+        job(warehouse, rows, runner).awaitTermination()
 
 
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -151,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--holidays", help="Parquet files with the exchange's holidays in the column 'date'")
     option("--symbols", nargs="+", help="default: all")
     option("--interval", help="ingest only bars of this interval, such as 1d")
-    option("--ingested-since", type=date.fromisoformat, help="clean only the log from this date on")
+    option("--ingested-since", type=date.fromisoformat, help="clean and refresh from this day on")
     option("--run-id")
     option("--clock", type=datetime.fromisoformat, help="the run's time; default: now")
     option("--horizon", type=int, default=defaults.horizon, help="sessions to forecast")

@@ -5,9 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from quotemill import schemas
 from quotemill.operators import lineage
-from quotemill.queries.snapshot import TABLES, load, table_path, warehouse_with
+from quotemill.queries.snapshot import load, table_path, warehouse_with
 from quotemill.schemas import BAR_VALUES
 from quotemill.session import default_settings
 from quotemill.sources import catalog, feeds, landing
@@ -17,6 +19,13 @@ from quotemill.streaming import clean_bars, raw_log
 from quotemill.streaming.runner import StreamRunner
 
 BATCHES = 3
+# The columns that the streaming jobs need of each table.
+FEEDS = {
+    "raw_bars": schemas.RAW_BARS,
+    "daily_bars": StructType(
+        [schemas.DAILY_BARS[name] for name in ("symbol", "date", "close", "volume", "ingestion_ts")]
+    ),
+}
 
 StreamingJob = Callable[[Warehouse, DataFrame, StreamRunner], StreamingQuery]
 
@@ -27,7 +36,8 @@ def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     downloads, folder = load(spark, data_dir, "landed_files"), str(warehouse.root / "landing")
     landing.deliver(downloads, folder)
     lines = landing.stream_lines(spark, folder, max(1, math.ceil(downloads.count() / BATCHES)))
-    _run_to_end(raw_log.ingest_landed_lines, warehouse, lines)
+    with landing.small_file_settings(spark):
+        _run_to_end(raw_log.ingest_landed_lines, warehouse, lines)
     return lineage.file_audit(warehouse.read(catalog.RAW_BARS))
 
 
@@ -79,7 +89,7 @@ def _replay(
 ) -> Warehouse:
     warehouse = warehouse_with(spark, data_dir, *stored)
     path, scratch = table_path(data_dir, name), str(warehouse.root / "feed")
-    _run_to_end(job, warehouse, feeds.replay(spark, path, TABLES[name], BATCHES, scratch))
+    _run_to_end(job, warehouse, feeds.replay(spark, path, FEEDS[name], BATCHES, scratch))
     return warehouse
 
 

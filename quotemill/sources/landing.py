@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -10,12 +11,10 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.text import trimmed
 from quotemill.operators.downloads import FORMATS, delivery_name
+from quotemill.session import default_settings
 from quotemill.sources.feeds import file_stream
 from quotemill.sources.folders import StoragePath
 
-# Most downloads are a few hundred bytes. Spark's usual allowance of 4 MB for opening a file would
-# start a task for every 32 of them.
-READ_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
 # The characters * ? [ \ ] { } as they stand in a URI, which is how Spark reports file names.
 _WILDCARD = "[*]|%(3F|5B|5C|5D|7B|7D)"
 
@@ -44,6 +43,20 @@ def deliver(downloads: DataFrame, folder: str, formats: tuple[str, ...] = FORMAT
     named.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
 
 
+def small_file_settings(spark: SparkSession) -> AbstractContextManager:
+    """Settings to read landed files under; a stream needs them for as long as it runs.
+
+    Most downloads are a few hundred bytes. By default Spark would start a task to look up each of
+    a stream's files, and one to read every 32.
+    """
+    cores = str(spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    return default_settings(spark, settings)
+
+
 def read_lines(spark: SparkSession, folder: str, formats: tuple[str, ...] = FORMATS) -> DataFrame:
     """The non-blank lines of the landed files, each with its file's name and its split's start."""
     lines = spark.read.options(**_options(formats)).text(folder)

@@ -18,37 +18,38 @@ class CatalogEntry:
         self._spark = spark
         self._namespace = namespace
         self._namespace_folder = namespace_folder
+        self._comment = f"Maintained by quotemill in {namespace_folder / table}"
+        self._is_ours = False
         self.name = f"{namespace}.{table}"
 
     def exists(self) -> bool:
-        """Whether the catalog knows the name."""
-        return self._spark.catalog.tableExists(self.name)
+        """Whether the catalog knows the name; fails if it stands for someone else's table."""
+        catalog = self._spark.catalog
+        if not catalog.tableExists(self.name):
+            return False
+        if not self._is_ours and catalog.getTable(self.name).description != self._comment:
+            raise QuotemillError(f"The name {self.name} is taken by a table outside this warehouse")
+        self._is_ours = True
+        return True
 
     def has_columns(self, schema: StructType) -> bool:
-        """Whether the entry exists with exactly these column names and types."""
-        if not self.exists():
-            return False
+        """Whether the entry has exactly these column names and types."""
         return self._spark.table(self.name).schema.simpleString() == schema.simpleString()
 
-    def require_replaceable(self) -> None:
-        """Fail if the name belongs to something that ``define`` must not drop."""
-        if self.exists() and self._spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise QuotemillError(f"The name {self.name} belongs to a managed table or a view")
-
     def define(
         self, schema: StructType, path: StoragePath, partition_by: str | None = None
     ) -> None:
         """Create the namespace if absent, and create or replace the entry."""
-        self.require_replaceable()
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
         self._spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {self._namespace}"
             f" LOCATION {_sql_string(self._namespace_folder)}"
         )
-        self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if self.exists():
+            self._spark.sql(f"DROP TABLE {self.name}")
         self._spark.sql(
             f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet"
-            f" {partitioning} LOCATION {_sql_string(path)}"
+            f" {partitioning} LOCATION {_sql_string(path)} COMMENT {_sql_string(self._comment)}"
         )
 
     def refresh(self, partition_folders: Collection[str] | None) -> None:
@@ -60,6 +61,6 @@ class CatalogEntry:
                 self._spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
 
 
-def _sql_string(path: StoragePath) -> str:
-    escaped = str(path).replace("\\", "\\\\").replace("'", "\\'")
+def _sql_string(text: StoragePath | str) -> str:
+    escaped = str(text).replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

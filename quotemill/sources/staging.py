@@ -46,7 +46,11 @@ class TableFolder:
         """
         write_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         staged, marker = self._root / f"staged/{write_id}", _marker_name(label or write_id)
-        save(staged)
+        try:
+            save(staged)
+        except Exception:
+            staged.remove()
+            raise
         (staged / "_marker").write_text(json.dumps([write_id, superseded]))
         (staged / "_marker").move_to(self._root / f"pending/{marker}")
         self._move_in(marker, announce)

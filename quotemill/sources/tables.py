@@ -244,17 +244,15 @@ class Table:
     def _write(
         self, rows: DataFrame, superseded: Sequence[str] | None, label: str | None = None
     ) -> None:
-        keeps_entry = superseded is not ALL_FILES or (
-            self._has_own_files() and self._entry.has_columns(self.spec.as_stored(rows.schema))
-        )
-        if not keeps_entry:
-            self._entry.require_replaceable()
+        keeps_entry = self._entry.exists() and self._has_own_files()
+        if keeps_entry and superseded is ALL_FILES:
+            keeps_entry = self._entry.has_columns(self.spec.as_stored(rows.schema))
 
         def save(staged: StoragePath) -> None:
             write_parquet(self.spec.with_partition(rows), staged, self.spec.partition_columns)
 
         def announce() -> None:
-            if keeps_entry and self._entry.exists():
+            if keeps_entry:
                 self._refresh()
             else:
                 self._register(rows.schema)
