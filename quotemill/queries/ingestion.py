@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import ingest, lineage
 from quotemill.plans import consumers, ingestion
-from quotemill.queries.snapshot import load, new_run, warehouse_with
+from quotemill.queries.snapshot import load, new_run, table_path, warehouse_with
 from quotemill.schemas import BAR_VALUES
-from quotemill.sources import catalog, landing
+from quotemill.sources import catalog, landing, price_files
 
 
 def ingest_incremental_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the source's new bars and a week of overlap to the log; return the appended rows."""
     warehouse = warehouse_with(spark, data_dir, catalog.RAW_BARS)
-    source = load(spark, data_dir, "source_bars")
+    source = price_files.read_bars(spark, table_path(data_dir, "source_bars"))
     return ingestion.ingest_source(warehouse, source, new_run(spark)).drop("file_id")
 
 

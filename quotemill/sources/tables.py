@@ -73,6 +73,11 @@ class TableSpec:
             return rows
         return rows.withColumn(self.partition_by, F.expr(self.partition_sql))
 
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions that ``rows`` fall into; these are spans of time, so they are few."""
+        values = self.with_partition(rows).select(self.partition_by).distinct()
+        return [value for (value,) in values.collect()]
+
     def in_file_order(self, rows: DataFrame) -> DataFrame:
         """Sort each task's rows as this table's files are sorted, without a shuffle."""
         return self.with_partition(rows).sortWithinPartitions(*self.file_order)
@@ -185,8 +190,7 @@ class Table:
             self._write(self._merged(self.read(), rows, version), ALL_FILES)
             return
         if self.spec.partition_by:
-            touched = rows.select(self.spec.partition_by).distinct()
-            partitions = [value for (value,) in touched.collect()]
+            partitions = self.spec.partitions_of(rows)
             stored, paths = self._scan(partitions), self._paths_in(partitions)
         else:
             stored, paths = self._scan(), self._folder.data.names()

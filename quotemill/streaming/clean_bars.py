@@ -60,7 +60,7 @@ def upsert_price_alerts(
     alerts = warehouse.table(catalog.PRICE_ALERTS).create()
 
     def update(batch: DataFrame, _: str) -> None:
-        years = [year for (year,) in batch.select("year").distinct().collect()]
+        years = closes.spec.partitions_of(batch)
         if not years:
             return
         is_touched, stored = F.col("year").isin(years), closes.read()
@@ -118,7 +118,13 @@ def append_forecast_scores(
 ) -> StreamingQuery:
     """Score the forecasts that each arriving close settles; a restated close scores them again.
 
-    The history is taken as it is at the start, so start the stream again after each publish.
+    Each batch reads the history as it is then, and only the months that its bars fall into.
     """
-    scores = scored_forecasts(warehouse.read(catalog.FORECAST_HISTORY), bars)
-    return runner.append_to(scores, warehouse.table(catalog.FORECAST_SCORES))
+    scores = warehouse.table(catalog.FORECAST_SCORES).create()
+
+    def score(batch: DataFrame, batch_id: str) -> None:
+        history = warehouse.table(catalog.FORECAST_HISTORY)
+        months = history.spec.partitions_of(batch.selectExpr("date AS forecast_date"))
+        scores.append(scored_forecasts(history.read(months), batch), once=batch_id)
+
+    return runner.for_each_batch(bars.select(*BAR_KEY, "close"), score)

@@ -64,7 +64,7 @@ def append_distinct_readings(
         .agg(F.expr("min(batch_ts) = max(batch_ts) AS is_new"))
         .where("is_new")
     )
-    return runner.append_to(new, warehouse.table(catalog.DISTINCT_READINGS), mode="update")
+    return runner.append_to(new, warehouse.table(catalog.DISTINCT_READINGS))
 
 
 def count_quality_issues(

@@ -45,8 +45,8 @@ class StreamRunner:
         with default_settings(rows.sparkSession, STATE_SETTINGS):
             return writer.outputMode(mode).foreachBatch(handle_with_id).start()
 
-    def append_to(self, rows: DataFrame, table: Table, mode: str = "append") -> StreamingQuery:
-        """Append each batch to a table, exactly once."""
+    def append_to(self, aggregated: DataFrame, table: Table) -> StreamingQuery:
+        """Append the groups of an aggregation that each batch changes, exactly once."""
 
         def append(batch: DataFrame, batch_id: str) -> None:
             if table.has_appended(batch_id):
@@ -56,7 +56,7 @@ class StreamRunner:
                 table.append(batch, once=batch_id)
 
         table.create()
-        return self.for_each_batch(rows, append, mode)
+        return self.for_each_batch(aggregated, append, mode="update")
 
     def upsert_into(
         self,
