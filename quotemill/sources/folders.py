@@ -67,6 +67,10 @@ class StoragePath:
         """Delete this folder with its contents. Only for a folder that the caller has just made."""
         self._file_system.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        """As ``remove``, but only once the application ends."""
+        self._file_system.deleteOnExit(self._path)
+
 
 def write_parquet(rows: DataFrame, folder: StoragePath, partition_by: Sequence[str] = ()) -> None:
     """Write rows to a folder that does not exist yet."""

@@ -28,8 +28,11 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> StoragePath:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` by writing them to the shared folder, where they stay."""
-    return _write_and_read(rows, new_scratch_folder(rows.sparkSession, "rows"), ())
+    """Cut the lineage of ``rows`` by keeping them in the shared folder until Spark's JVM exits."""
+    folder = new_scratch_folder(rows.sparkSession, "rows")
+    stored = _write_and_read(rows, folder, ())
+    folder.remove_at_exit()
+    return stored
 
 
 @contextmanager
