@@ -8,7 +8,7 @@ import pyarrow as pa
 from quotemill.llm.block_max import BlockMaxIndex
 
 # A neighbour's vote weighs its cosine squared; the background rate votes with this weight.
-BACKGROUND_WEIGHT = 0.5
+BACKGROUND_WEIGHT = 0.25
 
 
 class Voters:

@@ -18,11 +18,10 @@ from quotemill.llm.logistic import fit_calibration, logit
 from quotemill.llm.neighbour_votes import Voters
 from quotemill.sources.scratch import checkpointed
 
-LETTER = r"[\p{L}\p{M}\p{N}]"
-WORD, STEM = f"({LETTER}+)", f"({LETTER}{{4}}){LETTER}+"
-# A term matters if the examples that have it are, by this many standard errors, at least so many
-# times as likely to be toxic as examples in general, in odds.
-STANDARD_ERRORS, MIN_ODDS_RATIO = 3.0, 2.0
+TERM = r"[\p{L}\p{M}\p{N}]+"
+# A term matters if the odds that an example with it is toxic are so many times those of any
+# example, even when taken so many standard errors lower than they were counted.
+MIN_ODDS_RATIO, STANDARD_ERRORS = 8.0, 2.0
 # One example in so many is held back from a trial run, whose votes on them calibrate the scores.
 HOLD_BACK_ONE_IN = 4
 CALIBRATION_PENALTY = 1.0
@@ -87,9 +86,7 @@ def _examples(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -
 
 
 def _terms(text: Column) -> Column:
-    """Each lower-cased word, and the first letters of each as a stem that its other forms share."""
-    words, stems = (F.regexp_extract_all(F.lower(text), F.lit(it), 1) for it in (WORD, STEM))
-    return F.concat(words, stems)
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
 
 
 def _vocabulary(texts: DataFrame, examples: DataFrame, max_terms: int) -> DataFrame:
