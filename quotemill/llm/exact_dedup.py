@@ -16,8 +16,9 @@ from quotemill.operators.joins import join_summary
 from quotemill.sources.scratch import checkpointed
 
 MIN_CHUNK_BYTES, MAX_CHUNK_BYTES = 512, 8192
-# The rolling hash is the two lowest bits of each of the last four bytes; this value ends a chunk.
-BOUNDARY_HASH = (3, 0, 2, 1)
+# A chunk ends where two bytes repeat the two that stand six places earlier. Unlike a fixed marker,
+# that happens every few hundred bytes in any script.
+BOUNDARY, BOUNDARY_BYTES = r"(..)....\1", 8
 # Gives each byte the character of the same number, so that a regular expression can read bytes.
 BYTES_AS_TEXT = "ISO-8859-1"
 
@@ -80,12 +81,8 @@ def content_chunks(text: Column) -> Column:
 
     A cut depends only on the bytes just before it, so an edit leaves later chunks as they were.
     """
-    boundary = "".join(
-        "[" + "".join(rf"\x{byte:02x}" for byte in range(bits, 256, 4)) + "]"
-        for bits in BOUNDARY_HASH
-    )
-    least, slack = MIN_CHUNK_BYTES - len(BOUNDARY_HASH), MAX_CHUNK_BYTES - MIN_CHUNK_BYTES
-    pattern = rf"(?s).{{1,{least}}}+.{{0,{slack}}}?(?:{boundary}|\z)|.{{1,{MAX_CHUNK_BYTES}}}"
+    least, slack = MIN_CHUNK_BYTES - BOUNDARY_BYTES, MAX_CHUNK_BYTES - MIN_CHUNK_BYTES
+    pattern = rf"(?s).{{1,{least}}}+.{{0,{slack}}}?(?:{BOUNDARY}|\z)|.{{1,{MAX_CHUNK_BYTES}}}"
     return F.regexp_extract_all(F.decode(text.cast("binary"), BYTES_AS_TEXT), F.lit(pattern), 0)
 
 
