@@ -134,9 +134,10 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     resolved = resolve_revisits(read_archives(spark, path, payloads=False))
     revisits = checkpointed(resolved.where("record_type = 'revisit'"))
     responses = read_archives(spark, path).where("record_type = 'response'")
+    key = ["refers_to_record"]
     stored = responses.selectExpr("record_id AS refers_to_record", "payload")
-    needed = stored.join(revisits, "refers_to_record", "semi").dropDuplicates(["refers_to_record"])
-    restored = join_summary(revisits, needed, ["refers_to_record"], "left")
+    needed = stored.join(revisits.select(key).distinct(), key, "semi").dropDuplicates(key)
+    restored = join_summary(revisits, needed, key, "left")
     columns = (*CAPTURE, "http_headers", "payload")
     return responses.select(*columns).unionByName(restored.select(*columns))
 
@@ -155,4 +156,4 @@ def deduplicate_archives(
 
 def _revisits(headers: DataFrame, content: list[str]) -> DataFrame:
     originals = headers.groupBy(content).agg(F.max("capture").alias("original"))
-    return join_summary(headers, originals, content).where("capture != original").distinct()
+    return join_summary(headers.distinct(), originals, content).where("capture != original")

@@ -9,7 +9,8 @@ from tests.support.builders import column
 
 def test_chunks_add_up_to_the_text_and_keep_within_their_bounds(spark):
     texts = [prose(1, 9000), "é" * 20_000, "漢字かな交じり文" * 3000, "a", "a" * 8192, "a" * 8193]
-    chunked = documents(spark, texts).withColumn("chunks", exact_dedup.content_chunks(F.col("text")))
+    cut = exact_dedup.content_chunks(F.col("text"))
+    chunked = documents(spark, texts).withColumn("chunks", cut)
     for text, chunks in zip(texts, column(chunked, "chunks", "doc_id")):
         assert "".join(chunks).encode("latin-1").decode() == text
         assert max(map(len, chunks)) <= exact_dedup.MAX_CHUNK_BYTES

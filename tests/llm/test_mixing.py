@@ -39,7 +39,8 @@ def test_each_source_comes_near_its_target(spark, corpus_dir):
     ordered = sorted(sizes, key=lambda source: (source is None, source))
     targets = reshared_targets(sizes, dict(zip(ordered, itertools.cycle([1, 2, 3]))))
     for row in mix:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
     for source, target in targets.items():
         largest = max(row.size for row in mix if row.source == source)
         assert abs(taken[source] - target) <= largest / 2 + 1

@@ -56,7 +56,8 @@ def test_insults_are_caught_anywhere_in_a_text_with_true_evidence(spark, setting
     vectors = counts * (1 + np.log(601 / (1 + np.count_nonzero(counts, axis=0))))
     units = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
     voters = [(row["doc_id"], voter) for row in scored for voter in row["evidence"]]
-    assert np.count_nonzero(counts[list({it["doc_id"] for _, it in voters})]) <= settings.max_postings
+    indexed = list({voter["doc_id"] for _, voter in voters})
+    assert np.count_nonzero(counts[indexed]) <= settings.max_postings
     for doc_id, voter in voters:
         assert voter["doc_id"] < 400 and voter["label"] == 1
         assert voter["cosine"] == pytest.approx(units[doc_id] @ units[voter["doc_id"]])

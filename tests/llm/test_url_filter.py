@@ -43,7 +43,8 @@ def test_the_starter_model_judges_hosts_that_it_has_not_seen(spark):
 
 
 def test_a_model_learns_from_paths_too(spark):
-    rows = [(f"http://site{i // 2}.org/{['story', 'checkout'][i % 2]}/{i}", i % 2) for i in range(80)]
+    sections = ["story", "checkout"]
+    rows = [(f"http://site{i // 2}.org/{sections[i % 2]}/{i}", i % 2) for i in range(80)]
     model = train_url_model(table(spark, "url string, label int", rows[:40]), 2**12, steps=5)
     judged = judge_urls(pages(spark, (url for url, _ in rows[40:])), model)
     assert column(judged, "verdict", "page_id") == ["allow", "block"] * 20
