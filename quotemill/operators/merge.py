@@ -27,14 +27,29 @@ def latest_per_key(
     return winners.select(*key, "_winner.*", *extra).select(*rows.columns, *extra)
 
 
+def effective_rows(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: Column | str | None = None
+) -> DataFrame:
+    """The incoming rows by which ``merge_if_newer`` would change anything."""
+
+    def described(rows: DataFrame, side: str) -> DataFrame:
+        whole = F.struct(*stored.columns).alias("row")
+        return rows.select(F.struct(whole, _version(version).alias("version")).alias(side))
+
+    same_key = F.expr(" AND ".join(f"new.row.{name} <=> old.row.{name}" for name in key))
+    paired = described(incoming, "new").join(described(stored, "old"), same_key, "left")
+    changes = "old IS NULL OR (new.version >= old.version AND new.row != old.row)"
+    return paired.where(changes).select("new.row.*")
+
+
 def merge_if_newer(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: Column | str
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: Column | str | None
 ) -> DataFrame:
     """Upsert: an incoming row replaces its key's stored row whole if its version is no lower.
 
-    A null version on either side keeps the stored row. New keys are inserted and nothing is
-    deleted. The query fails if one side holds a key twice. Both sides are shuffled once, into
-    ranges of the key, so the result is already laid out for writing.
+    A null version on either side keeps the stored row; without ``version``, all are equal. New
+    keys are inserted and nothing is deleted. The query fails if one side holds a key twice. Both
+    sides are shuffled once, into ranges of the key, so the result is already laid out for writing.
     """
     pair = Window.partitionBy(*key).orderBy("_incoming")
     both = stored.withColumn("_incoming", F.lit(False)).unionByName(
@@ -42,7 +57,7 @@ def merge_if_newer(
     )
     paired = (
         both.repartitionByRange(*key)
-        .withColumn("_version", F.col(version) if isinstance(version, str) else version)
+        .withColumn("_version", _version(version))
         .withColumns(
             {
                 "_previous_side": F.lag("_incoming").over(pair),
@@ -64,7 +79,7 @@ def merge_if_newer(
 
 def merge_replace(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Upsert: an incoming row replaces its key's stored row whole, whatever their ages."""
-    return merge_if_newer(stored, incoming, key, version="_incoming")
+    return merge_if_newer(stored, incoming, key, version=None)
 
 
 def replace_groups(stored: DataFrame, incoming: DataFrame, groups: DataFrame) -> DataFrame:
@@ -73,14 +88,14 @@ def replace_groups(stored: DataFrame, incoming: DataFrame, groups: DataFrame) ->
     return kept.select(*stored.columns).unionByName(incoming)
 
 
-def rows_not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows, with as many copies of each, that ``stored`` lacks.
+def rows_not_stored(rows: DataFrame, stored: DataFrame, copies: Column | int = 1) -> DataFrame:
+    """The rows, each taken ``copies`` times, that ``stored`` lacks, and as often as it lacks them.
 
     The same as ``exceptAll``, which however builds all copies of a row in one task's memory.
     Here they are made in chunks that a shuffle spreads over the cluster.
     """
-    columns = rows.columns
-    signed = rows.withColumn("_copies", F.lit(1)).unionByName(
+    columns = stored.columns
+    signed = rows.select(*columns, F.lit(copies).alias("_copies")).unionByName(
         stored.withColumn("_copies", F.lit(-1))
     )
     missing = signed.groupBy(*columns).agg(F.sum("_copies").alias("_copies")).where("_copies > 0")
@@ -89,3 +104,9 @@ def rows_not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     ).repartition(*columns, "_first")
     copies = f"explode(sequence(1, least(_copies - _first, {COPIES_PER_CHUNK})))"
     return chunks.selectExpr("*", copies).select(*columns)
+
+
+def _version(version: Column | str | None) -> Column:
+    if version is None:
+        return F.lit(0)
+    return F.col(version) if isinstance(version, str) else version

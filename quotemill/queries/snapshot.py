@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
 from quotemill.runs import Run
-from quotemill.sources.tables import TableSpec
+from quotemill.sources.specs import TableSpec
 from quotemill.sources.warehouse import Warehouse
 
 CLOCK = datetime(2026, 2, 20, 23, tzinfo=timezone.utc)
@@ -24,6 +24,7 @@ TABLES = {
     "forecast_latest": schemas.FORECAST_LATEST,
     "serving_metrics": schemas.SERVING_METRICS,
     "serving_status": schemas.SERVING_STATUS,
+    "stored_models": schemas.STORED_MODELS,
 }
 
 

@@ -65,6 +65,8 @@ REFUSED_DOWNLOADS = _schema(
     line=STRING,
     ingestion_run_id=STRING,
 )
+LOADED_FILES = _schema(file_name=STRING, ingestion_run_id=STRING)
+LOAD_MARKS = _schema(symbol=STRING, source_interval=STRING, last_date=DATE, last_append=LONG)
 FINISHED_STAGES = _schema(run_id=STRING, clock=TIMESTAMP, stage=STRING)
 
 DAILY_BARS = _schema(
@@ -83,6 +85,7 @@ DAILY_BARS = _schema(
     ingestion_run_id=STRING,
 )
 REJECTED_BARS = _schema(DAILY_BARS, quality_issue=STRING, is_valid=BOOLEAN)
+CLEANED_APPENDS = _schema(scope=STRING, last_append=LONG)
 REPLAYED_WEEKS = _schema(
     week_start=DATE,
     batch_rows=LONG,
@@ -134,7 +137,10 @@ FOLD_PREDICTIONS = _schema(
     target=DOUBLE,
     prediction=DOUBLE,
 )
-PREDICTED_PATHS = _schema(symbol=STRING, horizon_day=LONG, forecast_date=DATE, pred_close=DOUBLE)
+PREDICTED_PATHS = _schema(
+    symbol=STRING, horizon_day=LONG, forecast_date=DATE, pred_close=DOUBLE, overflowed=BOOLEAN
+)
+MODEL_ERRORS = _schema(symbol=STRING, error=DOUBLE)
 MODEL_SCORES = _schema(
     symbol=STRING,
     model_name=STRING,
@@ -147,19 +153,26 @@ MODEL_SCORES = _schema(
     q_high=DOUBLE,
     selected=BOOLEAN,
 )
+_TREE_NODE = _schema(feature=INT, threshold=DOUBLE, left_child=INT, right_child=INT, value=DOUBLE)
+MODEL_PARAMETERS = _schema(
+    intercept=DOUBLE,
+    coefficients=ArrayType(DOUBLE),
+    tree_weight=DOUBLE,
+    trees=ArrayType(ArrayType(_TREE_NODE)),
+)
 FITTED_MODELS = _schema(
+    _schema(symbol=STRING, model_name=STRING, train_rows=LONG, train_mae=DOUBLE), MODEL_PARAMETERS
+)
+_MODEL_FACTS = _schema(
     symbol=STRING,
     model_name=STRING,
+    trained_through=DATE,
     train_rows=LONG,
-    train_mae=DOUBLE,
-    intercept=DOUBLE,
-    coefficients=ArrayType(DOUBLE),
-    roots=ArrayType(INT),
-    split_input=ArrayType(INT),
-    threshold=ArrayType(DOUBLE),
-    left_child=ArrayType(INT),
-    value=ArrayType(DOUBLE),
+    cv_mae=DOUBLE,
+    q_low=DOUBLE,
+    q_high=DOUBLE,
 )
+STORED_MODELS = _schema(_MODEL_FACTS, MODEL_PARAMETERS, run_id=STRING)
 _PATH_STEP = _schema(
     symbol=STRING,
     forecast_date=DATE,
@@ -188,6 +201,7 @@ RUN_LOG = _schema(
     number_value=DOUBLE,
     text_value=STRING,
     logged_ts=TIMESTAMP,
+    logged_by=STRING,
 )
 
 FORECAST_HISTORY = _schema(_PATH_STEP, forecast_ts=TIMESTAMP, run_id=STRING)
@@ -233,6 +247,7 @@ FORECAST_SCORES = _schema(
     actual_close=DOUBLE,
     error=DOUBLE,
     in_band=BOOLEAN,
+    ingestion_ts=TIMESTAMP,
 )
 QUALITY_COUNTS = _schema(window_start=TIMESTAMP, quality_issue=STRING, row_count=LONG)
 LATEST_INDICATORS = _schema(

@@ -1,15 +1,34 @@
 """Every table of the warehouse, with its layer, key and layout.
 
-Tables that grow with time and are merged into are partitioned by time, so a nightly write touches
-only the newest partitions. Symbols are too many to partition by; files cover ranges of them.
+Tables that grow with time are partitioned by it, so a nightly write touches only the newest
+partitions. Symbols are too many to partition by: files cover ranges of them, and tables that are
+replaced symbol by symbol are partitioned into buckets of them.
 """
 
+from datetime import date
+
 from quotemill import schemas
 from quotemill.schemas import BAR_KEY
-from quotemill.sources.tables import TableSpec
+from quotemill.sources.specs import TableSpec
+
+SYMBOL_BUCKETS = 16
+
+
+def month_of(day: date) -> int:
+    """The partition of a day in the tables that are partitioned by month."""
+    return day.year * 100 + day.month
+
+
+def _by_month(partition: str, day: str) -> dict[str, str]:
+    return {"partition_by": partition, "partition_sql": f"year({day}) * 100 + month({day})"}
+
 
 _SYMBOL = ("symbol",)
-_BY_YEAR_OF_DATE = {"partition_by": "bar_year", "partition_sql": "year(date)"}
+_FORECAST_KEY = ("symbol", "forecast_date", "horizon_day")
+_BY_BAR_MONTH = _by_month("bar_month", "date")
+_BY_FORECAST_MONTH = _by_month("forecast_month", "forecast_date")
+_BY_BAR_YEAR = {"partition_by": "bar_year", "partition_sql": "year(date)"}
+_BY_BUCKET = {"partition_by": "bucket", "partition_sql": f"pmod(hash(symbol), {SYMBOL_BUCKETS})"}
 
 RAW_BARS = TableSpec(
     "raw",
@@ -21,20 +40,27 @@ RAW_BARS = TableSpec(
 REFUSED_DOWNLOADS = TableSpec(
     "raw", "refused_downloads", schemas.REFUSED_DOWNLOADS, cluster_by=("file_id",)
 )
+LOADED_FILES = TableSpec("raw", "loaded_files", schemas.LOADED_FILES)
+LOAD_MARKS = TableSpec("raw", "load_marks", schemas.LOAD_MARKS, key=("symbol", "source_interval"))
 DISTINCT_READINGS = TableSpec("raw", "distinct_readings", schemas.DISTINCT_READINGS)
 FINISHED_STAGES = TableSpec("raw", "finished_stages", schemas.FINISHED_STAGES)
 
-DAILY_BARS = TableSpec("clean", "daily_bars", schemas.DAILY_BARS, key=BAR_KEY, **_BY_YEAR_OF_DATE)
+DAILY_BARS = TableSpec("clean", "daily_bars", schemas.DAILY_BARS, key=BAR_KEY, **_BY_BAR_MONTH)
 REJECTED_BARS = TableSpec(
-    "clean", "rejected_bars", schemas.REJECTED_BARS, cluster_by=("quality_issue", "ingestion_date")
+    "clean",
+    "rejected_bars",
+    schemas.REJECTED_BARS,
+    cluster_by=("quality_issue", "ingestion_date"),
+    **_by_month("ingestion_month", "ingestion_date"),
 )
+CLEANED_APPENDS = TableSpec("clean", "cleaned_appends", schemas.CLEANED_APPENDS)
 REPLAYED_WEEKS = TableSpec("clean", "replayed_weeks", schemas.REPLAYED_WEEKS)
 QUALITY_COUNTS = TableSpec(
     "clean", "quality_counts", schemas.QUALITY_COUNTS, key=("window_start", "quality_issue")
 )
 
 DAILY_INDICATORS = TableSpec(
-    "analytics", "daily_indicators", schemas.DAILY_INDICATORS, key=BAR_KEY, **_BY_YEAR_OF_DATE
+    "analytics", "daily_indicators", schemas.DAILY_INDICATORS, key=BAR_KEY, **_BY_BAR_MONTH
 )
 MONTHLY_BARS = TableSpec(
     "analytics", "monthly_bars", schemas.MONTHLY_BARS, key=("symbol", "month_start")
@@ -49,26 +75,23 @@ YEARLY_CLOSES = TableSpec(
     "analytics", "yearly_closes", schemas.YEARLY_CLOSES, key=("symbol", "year"), partition_by="year"
 )
 PRICE_ALERTS = TableSpec(
-    "analytics", "price_alerts", schemas.PRICE_ALERTS, key=BAR_KEY, **_BY_YEAR_OF_DATE
+    "analytics", "price_alerts", schemas.PRICE_ALERTS, key=BAR_KEY, **_BY_BAR_YEAR
 )
 MODEL_SCORES = TableSpec(
-    "analytics", "model_scores", schemas.MODEL_SCORES, key=("symbol", "model_name")
+    "analytics", "model_scores", schemas.MODEL_SCORES, ("symbol", "model_name"), **_BY_BUCKET
+)
+STORED_MODELS = TableSpec(
+    "analytics", "stored_models", schemas.STORED_MODELS, key=_SYMBOL, **_BY_BUCKET
 )
-FITTED_MODELS = TableSpec("analytics", "fitted_models", schemas.FITTED_MODELS, key=_SYMBOL)
 FORECAST_BATCH = TableSpec(
-    "analytics", "forecast_batch", schemas.FORECAST_BATCH, key=("symbol", "horizon_day")
+    "analytics", "forecast_batch", schemas.FORECAST_BATCH, ("symbol", "horizon_day"), **_BY_BUCKET
 )
 BATCH_METRICS = TableSpec("analytics", "batch_metrics", schemas.BATCH_METRICS, key=_SYMBOL)
 SKIPPED_SYMBOLS = TableSpec("analytics", "skipped_symbols", schemas.SKIPPED_SYMBOLS, key=_SYMBOL)
 RUN_LOG = TableSpec("analytics", "run_log", schemas.RUN_LOG, cluster_by=_SYMBOL)
 
 FORECAST_HISTORY = TableSpec(
-    "serving",
-    "forecast_history",
-    schemas.FORECAST_HISTORY,
-    key=("symbol", "forecast_date", "horizon_day"),
-    partition_by="forecast_month",
-    partition_sql="year(forecast_date) * 100 + month(forecast_date)",
+    "serving", "forecast_history", schemas.FORECAST_HISTORY, key=_FORECAST_KEY, **_BY_FORECAST_MONTH
 )
 FORECAST_LATEST = TableSpec("serving", "forecast_latest", schemas.FORECAST_LATEST, key=_SYMBOL)
 SERVING_METRICS = TableSpec("serving", "serving_metrics", schemas.SERVING_METRICS, key=_SYMBOL)
@@ -76,7 +99,10 @@ SERVING_STATUS = TableSpec("serving", "serving_status", schemas.SERVING_STATUS,
 REFUSED_FORECASTS = TableSpec(
     "serving", "refused_forecasts", schemas.SKIPPED_SYMBOLS, cluster_by=_SYMBOL
 )
-FORECAST_SCORES = TableSpec("serving", "forecast_scores", schemas.FORECAST_SCORES)
+FORECAST_SCORES = TableSpec(
+    "serving", "forecast_scores", schemas.FORECAST_SCORES, key=_FORECAST_KEY, **_BY_FORECAST_MONTH
+)
 QUALITY_REPORT = TableSpec("serving", "quality_report", schemas.QUALITY_REPORT, cluster_by=_SYMBOL)
 
+ALL_TABLES = tuple(spec for spec in list(globals().values()) if isinstance(spec, TableSpec))
 LATEST_VIEW = "current_forecasts"

@@ -27,9 +27,13 @@ def replay(
     A stream takes whole files, so if there are too few, they are first split in ``scratch_folder``.
     """
     rows = spark.read.schema(schema).parquet(path)
-    if len(rows.inputFiles()) < max(batches, 2):
+    if (files := _count_files(spark, path)) < max(batches, 2):
         pieces = batches * max(1, rows.rdd.getNumPartitions())
         rows_per_file = math.ceil(rows.count() / pieces)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(scratch_folder)
-        path, rows = scratch_folder, spark.read.schema(schema).parquet(scratch_folder)
-    return stream_folder(spark, path, schema, math.ceil(len(rows.inputFiles()) / batches))
+        path, files = scratch_folder, _count_files(spark, scratch_folder)
+    return stream_folder(spark, path, schema, math.ceil(files / batches))
+
+
+def _count_files(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).count()

@@ -28,6 +28,11 @@ class StoragePath:
     def __str__(self) -> str:
         return self._path.toString()
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
     def uri(self) -> str:
         """The path with its special characters escaped."""
         return self._path.toUri().toASCIIString()
@@ -36,8 +41,13 @@ class StoragePath:
         """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The entries of this folder, without those that Spark treats as hidden."""
+    def names(self, depth: int = 1) -> list[str]:
+        """The paths that lie ``depth`` levels down, without those that Spark treats as hidden.
+
+        Each costs a call to the JVM, so this is for folders; Spark itself lists data files.
+        """
+        if depth > 1:
+            return [f"{it}/{rest}" for it in self.names() for rest in (self / it).names(depth - 1)]
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._path))

@@ -1,6 +1,7 @@
 """A table's entry in the session's catalog."""
 
-from collections.abc import Collection
+import json
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -18,39 +19,53 @@ class CatalogEntry:
         self._spark = spark
         self._namespace = namespace
         self._namespace_folder = namespace_folder
-        self._comment = f"Maintained by quotemill in {namespace_folder / table}"
-        self._is_ours = False
+        self._table = table
+        self._comment = f"Maintained by quotemill in {namespace_folder}"
         self.name = f"{namespace}.{table}"
 
-    def exists(self) -> bool:
-        """Whether the catalog knows the name; fails if it stands for someone else's table."""
-        catalog = self._spark.catalog
-        if not catalog.tableExists(self.name):
-            return False
-        if not self._is_ours and catalog.getTable(self.name).description != self._comment:
-            raise QuotemillError(f"The name {self.name} is taken by a table outside this warehouse")
-        self._is_ours = True
-        return True
+    def sibling(self, suffix: str) -> "CatalogEntry":
+        """Another entry in the same namespace, named after this one."""
+        name = f"{self._table}_{suffix}"
+        return CatalogEntry(self._spark, self._namespace, self._namespace_folder, name)
 
-    def has_columns(self, schema: StructType) -> bool:
-        """Whether the entry has exactly these column names and types."""
-        return self._spark.table(self.name).schema.simpleString() == schema.simpleString()
+    def points_to(self, path: StoragePath) -> bool:
+        """Whether the entry stands for the folder of this name."""
+        return self._description().get("location", "").endswith(f"/{path.name}")
 
-    def define(
-        self, schema: StructType, path: StoragePath, partition_by: str | None = None
+    def point_to(
+        self, path: StoragePath, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
-        """Create the namespace if absent, and create or replace the entry."""
-        partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        """Make the entry stand for the files at ``path``; a reader never sees only some of them.
+
+        Where just the location changes, that is one step, so the name is never missing either.
+        """
+        is_table = self._description().get("type") == "EXTERNAL"
+        if is_table and not partition_by and self._has_columns(schema):
+            self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_sql_string(path)}")
+            return
+        successor = self.sibling("next")
+        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self._spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {self._namespace}"
             f" LOCATION {_sql_string(self._namespace_folder)}"
         )
-        if self.exists():
-            self._spark.sql(f"DROP TABLE {self.name}")
+        successor._drop()
         self._spark.sql(
-            f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet"
+            f"CREATE TABLE {successor.name} ({schema.toNullable().toDDL()}) USING parquet"
             f" {partitioning} LOCATION {_sql_string(path)} COMMENT {_sql_string(self._comment)}"
         )
+        if partition_by:
+            self._spark.sql(f"REPAIR TABLE {successor.name}")
+        self._drop()
+        self._spark.sql(f"ALTER TABLE {successor.name} RENAME TO {self._two_part_name()}")
+
+    def define_as(self, query: str) -> None:
+        """Make the entry a view."""
+        if self._description().get("type") == "EXTERNAL":
+            self._drop()
+        self._spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name} COMMENT {_sql_string(self._comment)} AS {query}"
+        )
 
     def refresh(self, partition_folders: Collection[str] | None) -> None:
         """Forget cached file listings, and make the partitions, if any, those of the folders."""
@@ -60,6 +75,25 @@ class CatalogEntry:
             if known != set(partition_folders):
                 self._spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
 
+    def _description(self) -> dict:
+        """What the catalog knows of the name; fails if it stands for someone else's table."""
+        if not self._spark.catalog.tableExists(self.name):
+            return {}
+        described = json.loads(self._spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+        if described.get("comment") != self._comment:
+            raise QuotemillError(f"The name {self.name} is taken by a table outside this warehouse")
+        return described
+
+    def _has_columns(self, schema: StructType) -> bool:
+        return self._spark.table(self.name).schema.simpleString() == schema.simpleString()
+
+    def _two_part_name(self) -> str:
+        return f"{self._namespace.rpartition('.')[2]}.{self._table}"
+
+    def _drop(self) -> None:
+        if kind := self._description().get("type"):
+            self._spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.name}")
+
 
 def _sql_string(text: StoragePath | str) -> str:
     escaped = str(text).replace("\\", "\\\\").replace("'", "\\'")

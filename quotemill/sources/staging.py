@@ -1,18 +1,18 @@
-"""Write to a staging folder first, then move the finished files into the table.
+"""A table's folder, which changes only by renaming whole folders that Spark has finished.
 
 Spark cannot overwrite a Parquet folder that the same query reads, and a write that is cut short
 leaves such a folder half done. So a table's folder is laid out like this::
 
-    data/       the live files, where the catalog points
     staged/     one folder per write, filled by Spark
-    pending/    a marker for a write that is staged completely and is being moved in
-    finished/   the same marker once the write is live and the catalog knows of it
-    replaced/   the files that each write superseded
-
-A job that stops before the marker exists has changed nothing. After that only renames are left,
-and the next writer completes them. Superseded files are kept, so a bad write can be undone; how
-long they stay is up to whoever runs the storage. This needs one writer per table at a time and a
-file system that renames folders atomically.
+    versions/   the whole table, each time that it was written whole; the last is live
+    pending/    a marker for a write of some partitions that is being swapped in
+    finished/   the same marker once they are live and the catalog knows of them
+    replaced/   the partitions that each such write superseded
+
+A whole table goes live in one rename, and the version before it stays where readers have it. For
+partitions, a job that stops before the marker exists has changed nothing; after that the next
+writer completes the swaps. Nothing superseded is deleted. This needs one writer per table at a
+time and a file system that renames folders atomically.
 """
 
 import hashlib
@@ -23,7 +23,8 @@ from datetime import datetime, timezone
 
 from quotemill.sources.folders import StoragePath
 
-ALL_FILES = None
+Save = Callable[[StoragePath], Sequence[str] | None]
+"""Fills a new folder. For a swap, it returns the paths of the folders in there to swap in."""
 
 
 class TableFolder:
@@ -31,29 +32,31 @@ class TableFolder:
 
     def __init__(self, root: StoragePath) -> None:
         self._root = root
-        self.data = root / "data"
-
-    def write(
-        self,
-        save: Callable[[StoragePath], None],
-        superseded: Sequence[str] | None,
-        announce: Callable[[], None],
-        label: str | None = None,
-    ) -> None:
-        """Have ``save`` fill a new staging folder, move its files in, then call ``announce``.
-
-        They take the place of the ``superseded`` paths within ``data``, or of ``ALL_FILES``.
-        """
-        write_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+    def live(self) -> StoragePath | None:
+        """The folder of the current version, if there is one."""
+        versions = (self._root / "versions").names()
+        return self._root / f"versions/{versions[-1]}" if versions else None
+
+    def superseded(self) -> list[StoragePath]:
+        """The folders that the table no longer reads, each kind oldest first."""
+        old = [f"versions/{name}" for name in (self._root / "versions").names()[:-1]]
+        old += [f"replaced/{name}" for name in (self._root / "replaced").names()]
+        return [self._root / path for path in old]
+
+    def add_version(self, save: Save) -> None:
+        """Make what ``save`` writes the whole table."""
+        write_id, _ = self._stage(save)
+        number = int(max((self._root / "versions").names(), default=0)) + 1
+        (self._root / f"staged/{write_id}").move_to(self._root / f"versions/{number:09}")
+
+    def swap_in(self, save: Save, announce: Callable[[], None], label: str | None = None) -> None:
+        """Put the folders that ``save`` writes in place of their namesakes, then ``announce``."""
+        write_id, folders = self._stage(save)
         staged, marker = self._root / f"staged/{write_id}", _marker_name(label or write_id)
-        try:
-            save(staged)
-        except Exception:
-            staged.remove()
-            raise
-        (staged / "_marker").write_text(json.dumps([write_id, superseded]))
+        (staged / "_marker").write_text(json.dumps([write_id, folders]))
         (staged / "_marker").move_to(self._root / f"pending/{marker}")
-        self._move_in(marker, announce)
+        self._swap(marker, announce)
         staged.remove()
 
     def has_finished(self, label: str) -> bool:
@@ -61,41 +64,34 @@ class TableFolder:
         return (self._root / f"finished/{_marker_name(label)}").exists()
 
     def pending(self) -> list[str]:
-        """The markers of writes that were cut short while being moved in."""
+        """The markers of writes that were cut short while being swapped in."""
         return (self._root / "pending").names()
 
     def finish_pending(self, announce: Callable[[], None]) -> None:
         """Complete the writes that were cut short."""
         for marker in self.pending():
-            self._move_in(marker, announce)
-
-    def _move_in(self, marker: str, announce: Callable[[], None]) -> None:
-        pending = self._root / f"pending/{marker}"
-        write_id, superseded = json.loads(pending.read_text())
-        staged, replaced = self._root / f"staged/{write_id}", self._root / f"replaced/{write_id}"
-        if superseded is not ALL_FILES:
-            for path in superseded:
-                _move_if_there(self.data / path, replaced / path)
-            _add(staged, self.data)
-        elif staged.exists():
-            _move_if_there(self.data, replaced)
-            staged.move_to(self.data)
-        announce()
-        pending.move_to(self._root / f"finished/{marker}")
-
-
-def _add(staged: StoragePath, live: StoragePath) -> None:
-    # File names are unique to a write, so a name that exists on both sides is a partition.
-    for name in staged.names():
-        if (live / name).exists():
-            _add(staged / name, live / name)
-        else:
-            (staged / name).move_to(live / name)
+            self._swap(marker, announce)
 
+    def _stage(self, save: Save) -> tuple[str, Sequence[str] | None]:
+        write_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        staged = self._root / f"staged/{write_id}"
+        try:
+            return write_id, save(staged)
+        except Exception:
+            staged.remove()
+            raise
 
-def _move_if_there(source: StoragePath, target: StoragePath) -> None:
-    if source.exists():
-        source.move_to(target)
+    def _swap(self, marker: str, announce: Callable[[], None]) -> None:
+        pending, live = self._root / f"pending/{marker}", self.live()
+        write_id, folders = json.loads(pending.read_text())
+        for folder in folders:
+            new, old = self._root / f"staged/{write_id}/{folder}", live / folder
+            if new.exists():
+                if old.exists():
+                    old.move_to(self._root / f"replaced/{write_id}/{folder}")
+                new.move_to(old)
+        announce()
+        pending.move_to(self._root / f"finished/{marker}")
 
 
 def _marker_name(label: str) -> str:

@@ -2,95 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+import json
+import time
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from quotemill.errors import MissingTableError, QuotemillError, UnfinishedWriteError
-from quotemill.operators.layout import spread_by_range
-from quotemill.operators.merge import merge_if_newer, merge_replace, replace_groups
+from quotemill.operators import merge
 from quotemill.sources.folders import StoragePath, write_parquet
 from quotemill.sources.registration import CatalogEntry
-from quotemill.sources.staging import ALL_FILES, TableFolder
-
-# Up to this many files, an upsert rewrites all that might hold its keys, which also keeps them
-# compact. Beyond, it pays to look up which of them do.
-FEW_FILES = 100
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """What a table holds and how it is laid out.
-
-    ``key`` identifies a row; logs have none. Files cover ranges of ``cluster_by``, by default of
-    the key. ``partition_by`` is a column of the schema or, with ``partition_sql``, an integer that
-    is derived on writing and hidden on reading. In a keyed table it must follow from the key.
-    """
-
-    layer: str
-    name: str
-    schema: StructType
-    key: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
-    partition_by: str | None = None
-    partition_sql: str | None = None
-
-    @property
-    def partition_columns(self) -> list[str]:
-        """The partition column as a list, which is empty for an unpartitioned table."""
-        return [self.partition_by] if self.partition_by else []
-
-    @property
-    def file_order(self) -> list[str]:
-        """The columns by which rows are ordered across and within files."""
-        return list(dict.fromkeys([*self.partition_columns, *(self.cluster_by or self.key)]))
-
-    def unpartitioned(self) -> TableSpec:
-        """The same table in a single folder."""
-        return replace(self, partition_by=None, partition_sql=None)
-
-    def as_stored(self, schema: StructType) -> StructType:
-        """``schema`` as the catalog shows it, with the partition column last."""
-        if not self.partition_by:
-            return schema
-        kind = IntegerType() if self.partition_sql else self.schema[self.partition_by].dataType
-        others = [column for column in schema if column.name != self.partition_by]
-        return StructType([*others, StructField(self.partition_by, kind)])
-
-    def typed(self, rows: DataFrame) -> DataFrame:
-        """The table's columns of ``rows`` in the table's types, and the partition column."""
-        kinds = ((column.name, column.dataType.simpleString()) for column in self.schema)
-        casts = (f"cast({name} AS {kind}) AS {name}" for name, kind in kinds)
-        return self.with_partition(rows.selectExpr(*casts))
-
-    def with_partition(self, rows: DataFrame) -> DataFrame:
-        """Add the derived partition column, if the table has one and the rows lack it."""
-        if not self.partition_sql or self.partition_by in rows.columns:
-            return rows
-        return rows.withColumn(self.partition_by, F.expr(self.partition_sql))
-
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` fall into; these are spans of time, so they are few."""
-        values = self.with_partition(rows).select(self.partition_by).distinct()
-        return [value for (value,) in values.collect()]
-
-    def in_file_order(self, rows: DataFrame) -> DataFrame:
-        """Sort each task's rows as this table's files are sorted, without a shuffle."""
-        return self.with_partition(rows).sortWithinPartitions(*self.file_order)
-
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle and sort rows so that the files written from them cover separate ranges."""
-        if not self.file_order:
-            return rows
-        return self.in_file_order(spread_by_range(self.with_partition(rows), self.file_order))
+from quotemill.sources.scratch import cached
+from quotemill.sources.specs import APPEND_NUMBER, Partition, TableSpec
+from quotemill.sources.staging import TableFolder
+
+# Notes in a version's folder: the schema of its files, and the path and schema of attached files.
+_SCHEMA, _BASE = "_schema", "_base"
 
 
 class Table:
-    """One table in the catalog. A write either takes effect whole or not at all."""
+    """One table in the catalog. ``read`` sees a write whole or not at all, or else raises."""
 
     def __init__(
         self, spark: SparkSession, spec: TableSpec, namespace: str, namespace_folder: StoragePath
@@ -104,62 +37,92 @@ class Table:
         self.name = self._entry.name
 
     def exists(self) -> bool:
-        """Whether the table is in the catalog, or in storage from an earlier session."""
-        return self._has_own_files() or self._entry.exists() or bool(self._folder.pending())
+        """Whether the table is in storage, from this session or an earlier one."""
+        return self._folder.live() is not None
 
     def create(self) -> Table:
         """Create the namespace and the typed table if absent, and finish an interrupted write."""
         if not self.recover().exists():
-            self._folder.data.make_folder()
-            self._register(self.spec.schema)
+            self._folder.add_version(StoragePath.make_folder)
+            self._announce()
         return self
 
     def recover(self) -> Table:
         """Finish a write that was cut short. Only the table's writer may call this."""
-        self._folder.finish_pending(lambda: self._register(self._schema_of_files()))
+        self._folder.finish_pending(self._announce)
         return self
 
     def attach(self, path: str, schema: StructType | None = None) -> Table:
-        """Start the table from existing Parquet files without copying them.
+        """Start the table from existing Parquet files, which are never copied or changed.
 
-        The files are never changed: the first write moves the table to its own folder and layout.
-        A table that exists already is left as it is.
+        Appends go beside them. Any other write moves the table to its own folder and layout. A
+        table that exists already is left as it is.
         """
         if not self.exists():
             schema = schema or self.spark.read.parquet(path).schema
-            self._entry.define(schema, StoragePath.of(self.spark, path))
+            base = json.dumps([str(StoragePath.of(self.spark, path)), schema.jsonValue()])
+            self._folder.add_version(lambda staged: (staged / _BASE).write_text(base))
         return self
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The table's current rows, or only those with the given partition values."""
-        rows = self._scan(partitions)
-        return rows.drop(self.spec.partition_by) if self.spec.partition_sql else rows
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The table's current rows, or only those in the given partitions."""
+        rows = self._scan()
+        if partitions is not None:
+            rows = self.spec.with_partition(rows).where(self._lies_in(partitions))
+        return rows.drop(*self.spec.hidden_columns)
+
+    def read_between(self, first: Partition, last: Partition) -> DataFrame:
+        """The rows in the partitions from ``first`` through ``last``."""
+        wanted = F.col(self.spec.partition_by).between(first, last)
+        return self.spec.with_partition(self._scan()).where(wanted).drop(*self.spec.hidden_columns)
 
     def files(self) -> DataFrame:
-        """The path, size and partition of each data file that holds rows."""
-        described = self._scan().selectExpr(
-            "*", "_metadata.file_path", "_metadata.file_size AS file_bytes"
+        """The ``file_path``, ``file_bytes`` and ``partition`` of the table's own files.
+
+        They come from a listing; no file is opened.
+        """
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        folder = F.regexp_extract("path", f".*/{self.spec.partition_by}=([^/]*)/", 1)
+        return reader.load(str(self._live())).select(
+            F.col("path").alias("file_path"),
+            F.col("length").alias("file_bytes"),
+            folder.try_cast(self.spec.partition_type).alias("partition"),
         )
-        columns = ["file_path", "file_bytes", *self.spec.partition_columns]
-        return self.spec.with_partition(described).select(*columns).distinct()
 
     def stored_bytes(self) -> int:
-        """The size of all data files."""
+        """The size of the table's own files."""
         return self.files().agg(F.sum("file_bytes")).first()[0] or 0
 
+    def superseded_folders(self) -> list[str]:
+        """Old versions and partitions. They are never deleted here; a retention rule may."""
+        return [str(folder) for folder in self._folder.superseded()]
+
     def has_appended(self, label: str) -> bool:
         """Whether rows were appended with ``once=label``."""
         return self.recover()._folder.has_finished(label)
 
+    def last_append(self) -> int:
+        """A number that rises with each append of rows, from 0."""
+        return max((number for _, number in self._appends()), default=0)
+
+    def appended_after(self, last_seen: int) -> set[Partition]:
+        """The partitions that have got rows since ``last_append`` was ``last_seen``."""
+        return {partition for partition, number in self._appends() if number > last_seen}
+
     def append(self, rows: DataFrame, once: str | None = None) -> None:
-        """Add rows. Of all appends with the same ``once`` label, only the first takes effect."""
-        self.create()
-        if once is not None and self._folder.has_finished(once):
-            return
-        rows, superseded = self.spec.typed(rows), []
-        if not self._has_own_files():
-            rows, superseded = self.spec.typed(self.read()).unionByName(rows), ALL_FILES
-        self._write(self.spec.clustered(rows), superseded, once)
+        """Add rows to a log. Of all appends with the same ``once`` label, only the first counts."""
+        if self.spec.key:
+            raise QuotemillError(f"Table {self.name} has a key, so rows must be upserted")
+        base = self.create()._base()
+        if base and not set(base[1].names) <= set(self.spec.schema.names):
+            raise QuotemillError(f"The files attached to {self.name} have columns that it lacks")
+
+        def save(staged: StoragePath) -> list[str]:
+            self._save(self.spec.clustered(self.spec.typed(rows)), staged, self._next_append())
+            return staged.names(depth=len(self.spec.folder_columns))
+
+        if once is None or not self._folder.has_finished(once):
+            self._folder.swap_in(save, self._announce, once)
 
     def append_row(self, values: Mapping[str, object], once: str | None = None) -> None:
         """Add a single row, such as a note of progress."""
@@ -168,45 +131,69 @@ class Table:
 
     def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace rows and schema. ``arranged`` rows keep the tasks and order they come in."""
-        self.recover()
-        self._write(rows if arranged else self.spec.clustered(rows), ALL_FILES)
+        number = self.recover()._next_append()
+
+        def save(staged: StoragePath) -> None:
+            self._save(rows if arranged else self.spec.clustered(rows), staged, number)
+            (staged / _SCHEMA).write_text(rows.schema.json())
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
-        """Put ``rows``, in the tasks and order they come in, in place of the given partitions."""
-        if not (self.spec.partition_by and self.recover()._has_own_files()):
-            raise QuotemillError(f"Table {self.name} has no partitions of its own")
-        self._write(rows, self._paths_in(partitions))
+        self._folder.add_version(save)
+        self._announce()
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Put ``rows``, in the tasks and order they come in, in place of ``own_rows(partitions)``.
+
+        In a log this does not count as an append, so there it must only rearrange the rows.
+        """
+        if not self.spec.partition_by:
+            self.overwrite(rows, arranged=True)
+            return
+
+        def save(staged: StoragePath) -> list[str]:
+            self._save(rows, staged, self.last_append())
+            folders = [self.spec.folder_of(partition) for partition in partitions]
+            for emptied in set(folders) - set(staged.names()):
+                (staged / emptied).make_folder()
+            return folders
+
+        self.recover()._folder.swap_in(save, self._announce)
+
+    def own_rows(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of some partitions that are in the table's own files, not in attached ones."""
+        live, spec = self._live(), self.spec
+        folders = [live / spec.folder_of(it) for it in partitions] if spec.partition_by else [live]
+        schema = spec.as_stored(spec.schema if self._base() else self._scan().schema)
+        reader = self.spark.read.schema(schema).option("basePath", str(live))
+        return reader.parquet(*map(str, folders)).drop(APPEND_NUMBER)
 
     def upsert(self, rows: DataFrame, version: Column | str | None = None) -> None:
         """Insert new keys and replace stored rows; with ``version``, only by rows as new or newer.
 
-        Of a large table, only the files that hold one of the keys are rewritten. ``rows`` are
-        computed more than once, so they must be repeatable; cache them if they are few and costly.
+        Only the partitions in which that changes a row are rewritten.
         """
+        spec = self.spec
+        if not spec.key:
+            raise QuotemillError(f"Table {self.name} has no key to merge on")
+        key = list(dict.fromkeys([*spec.partition_columns, *spec.key]))
         # The files that are read must be the very ones that are then replaced.
-        self._entry_is_current = False
-        rows = self.spec.typed(rows)
-        if not self.create()._folder.data.names():
-            self._write(self._merged(self.read(), rows, version), ALL_FILES)
-            return
-        if self.spec.partition_by:
-            partitions = self.spec.partitions_of(rows)
-            stored, paths = self._scan(partitions), self._paths_in(partitions)
-        else:
-            stored, paths = self._scan(), self._folder.data.names()
-        if len(paths) > FEW_FILES:
-            depth = len(self.spec.partition_columns) + 1
-            path_in_table = F.substring_index("_metadata.file_path", "/", -depth)
-            stored = stored.withColumn("_path", path_in_table)
-            matched = stored.join(rows, list(self.spec.key), "left_semi").select("_path").distinct()
-            paths = [path for (path,) in matched.collect()]
-            stored = stored.where(F.col("_path").isin(paths))
-        self._write(self._merged(stored, rows, version), paths)
+        self.create()._announce()
+        with cached(spec.typed(rows)) as rows:
+            stored = self._to_change(spec.partitions_of(rows))
+            changed = spec.partitions_of(merge.effective_rows(stored, rows, key, version))
+            if changed:
+                relevant = rows.where(self._lies_in(changed))
+                merged = merge.merge_if_newer(self._to_change(changed), relevant, key, version)
+                self._store_changed(spec.in_file_order(merged), changed)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
-        """Put ``rows`` in place of all stored rows that match a row of ``groups``."""
-        stored = self.spec.typed(self.create().read())
-        self.overwrite(replace_groups(stored, self.spec.typed(rows), groups))
+        """Put ``rows`` in place of all stored rows that match a row of ``groups``.
+
+        ``rows`` must belong to these groups, and a group to one partition; no other is rewritten.
+        """
+        self.create()._announce()
+        if changed := self.spec.partitions_of(groups):
+            result = merge.replace_groups(self._to_change(changed), self.spec.typed(rows), groups)
+            self._store_changed(self.spec.gathered(result), changed)
 
     def expose_view(self, view: str) -> None:
         """Create or replace a view of all columns, in the table's namespace."""
@@ -215,76 +202,87 @@ class Table:
             f"CREATE OR REPLACE VIEW {self.namespace}.{view} AS SELECT {columns} FROM {self.name}"
         )
 
-    def _scan(self, partitions: Collection | None = None) -> DataFrame:
+    def _to_change(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows that a change to ``partitions`` rewrites: of attached files, that is all."""
+        return self.spec.typed(self.read(None if self._base() else partitions))
+
+    def _store_changed(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Put ``rows`` in place of ``_to_change(partitions)``."""
+        if self._base():
+            self.overwrite(rows, arranged=True)
+        else:
+            self.replace_partitions(rows, partitions)
+
+    def _lies_in(self, partitions: Collection[Partition]) -> Column:
+        if not (column := self.spec.partition_by):
+            return F.lit(bool(partitions))
+        listed = F.col(column).isin([value for value in partitions if value is not None])
+        return listed | F.isnull(column) if None in partitions else listed
+
+    def _save(self, rows: DataFrame, folder: StoragePath, append_number: int) -> None:
+        if not self.spec.key:
+            rows = rows.withColumn(APPEND_NUMBER, F.lit(append_number))
+        write_parquet(self.spec.with_partition(rows), folder, self.spec.folder_columns)
+
+    def _appends(self) -> list[tuple[Partition, int]]:
+        if self.spec.key or not self.exists():
+            return []
+        paths = self._live().names(depth=len(self.spec.folder_columns))
+        return [(self.spec.partition_in(path), int(path.rpartition("=")[2])) for path in paths]
+
+    def _next_append(self) -> int:
+        # Going by the clock as well, numbers are not used again after a log has been emptied.
+        return max(self.last_append() + 1, time.time_ns() // 1000)
+
+    def _live(self) -> StoragePath:
         if self._folder.pending():
             raise UnfinishedWriteError(f"Run the job that writes {self.name} again to finish it")
-        # Refreshing drops every cache built on the table, so it is done only on first use.
+        if (live := self._folder.live()) is None:
+            raise MissingTableError(f"Table {self.name} does not exist")
+        return live
+
+    def _base(self) -> tuple[StoragePath, StructType] | None:
+        note = self._folder.live() / _BASE
+        if not note.exists():
+            return None
+        path, schema = json.loads(note.read_text())
+        return StoragePath.of(self.spark, path), StructType.fromJson(schema)
+
+    def _scan(self) -> DataFrame:
+        self._live()
+        # Announcing drops every cache built on the table, so a reader does it only on first use.
         if not self._entry_is_current:
-            if self._entry.exists():
-                self._refresh()
-            elif self._has_own_files():
-                self._register(self._schema_of_files())
-            else:
-                raise MissingTableError(f"Table {self.name} does not exist")
-        rows, column = self.spark.table(self.name), self.spec.partition_by
-        if partitions is None:
-            return rows
-        wanted = F.col(column).isin([value for value in partitions if value is not None])
-        if None in partitions:
-            wanted |= F.isnull(column)
-        return self.spec.with_partition(rows).where(wanted)
-
-    def _merged(
-        self, stored: DataFrame, rows: DataFrame, version: Column | str | None
-    ) -> DataFrame:
-        spec = self.spec
-        if not spec.key:
-            raise QuotemillError(f"Table {self.name} has no key to merge on")
-        key = list(dict.fromkeys([*spec.partition_columns, *spec.key]))
-        if version is None:
-            return spec.in_file_order(merge_replace(spec.typed(stored), rows, key))
-        return spec.in_file_order(merge_if_newer(spec.typed(stored), rows, key, version))
-
-    def _write(
-        self, rows: DataFrame, superseded: Sequence[str] | None, label: str | None = None
-    ) -> None:
-        keeps_entry = self._entry.exists() and self._has_own_files()
-        if keeps_entry and superseded is ALL_FILES:
-            keeps_entry = self._entry.has_columns(self.spec.as_stored(rows.schema))
-
-        def save(staged: StoragePath) -> None:
-            write_parquet(self.spec.with_partition(rows), staged, self.spec.partition_columns)
-
-        def announce() -> None:
-            if keeps_entry:
-                self._refresh()
-            else:
-                self._register(rows.schema)
-
-        self._folder.write(save, superseded, announce, label)
-
-    def _register(self, schema: StructType) -> None:
-        self._entry.define(self.spec.as_stored(schema), self._folder.data, self.spec.partition_by)
-        self._refresh()
-
-    def _refresh(self) -> None:
-        self._entry.refresh(self._partition_folders())
+            self._announce()
+        return self.spark.table(self.name)
+
+    def _announce(self) -> None:
+        """Bring the catalog in line with storage."""
+        base = self._base()
+        if not base:
+            self._register_own_files(self._entry)
+        elif not self._folder.live().names():
+            self._entry.point_to(*base)
+        else:
+            attached, appended = self._entry.sibling("attached"), self._entry.sibling("appended")
+            attached.point_to(*base)
+            self._register_own_files(appended)
+            self._entry.define_as(self._union_query(appended.name, attached.name, base[1]))
         self._entry_is_current = True
 
-    def _has_own_files(self) -> bool:
-        return self._folder.data.exists()
-
-    def _partition_folders(self) -> list[str] | None:
-        is_partitioned = self.spec.partition_by and self._has_own_files()
-        return self._folder.data.names() if is_partitioned else None
-
-    def _paths_in(self, partitions: Collection) -> list[str]:
-        values = (_NULL_PARTITION if value is None else value for value in partitions)
-        folders = (f"{self.spec.partition_by}={value}" for value in values)
-        data = self._folder.data
-        return [f"{folder}/{name}" for folder in folders for name in (data / folder).names()]
-
-    def _schema_of_files(self) -> StructType:
-        if not self._folder.data.names():
-            return self.spec.schema
-        return self.spark.read.parquet(str(self._folder.data)).schema
+    def _register_own_files(self, entry: CatalogEntry) -> None:
+        live, columns = self._folder.live(), self.spec.folder_columns
+        if entry.points_to(live):
+            entry.refresh(live.names(depth=len(columns)) if columns else None)
+            return
+        note, schema = live / _SCHEMA, self.spec.schema
+        if note.exists():
+            schema = StructType.fromJson(json.loads(note.read_text()))
+        entry.point_to(live, self.spec.as_stored(schema), columns)
+
+    def _union_query(self, appended: str, attached: str, attached_schema: StructType) -> str:
+        names = self.spec.schema.names
+        padded = (name if name in attached_schema.names else "NULL" for name in names)
+        return (
+            f"SELECT {', '.join(names)} FROM {appended}"
+            f" UNION ALL SELECT {', '.join(padded)} FROM {attached}"
+        )

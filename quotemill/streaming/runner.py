@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.session import default_settings
-from quotemill.sources.scratch import cached
 from quotemill.sources.tables import Table
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -67,9 +66,7 @@ class StreamRunner:
         """Upsert the groups of an aggregation that each batch changes, after ``finish``."""
 
         def upsert(changed: DataFrame, _: str) -> None:
-            # An upsert reads its rows twice, which must not update the state twice.
-            with cached(finish(changed)) as rows:
-                table.upsert(rows)
+            table.upsert(finish(changed))
 
         table.create()
         return self.for_each_batch(aggregated, upsert, mode="update")

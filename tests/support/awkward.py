@@ -17,6 +17,7 @@ from tests.support.builders import (
     bar_rows,
     forecast_rows,
     metrics_row,
+    model_row,
     random_walk,
     raw_row,
     source_row,
@@ -94,6 +95,7 @@ def write_awkward_tables(folder: str) -> None:
             for day in ("2025-12-25", "2025-12-25", "2025-12-27", "2026-01-01", "2026-01-19")
         ],
         **_forecast_tables(chance),
+        "stored_models": _stored_models(),
     }
     for name, rows in tables.items():
         chance.shuffle(rows)
@@ -174,6 +176,21 @@ def _daily_bars(chance: random.Random) -> list[dict]:
     return sound + messy
 
 
+def _stored_models() -> list[dict]:
+    def split(feature: int, threshold: float, left: int, right: int) -> dict:
+        return dict(feature=feature, threshold=threshold, left_child=left, right_child=right)
+
+    by_weekday = [split(16, 2.0, 4, 1), split(6, 0.0, 3, 2), *({"value": v} for v in (80, 90, 99))]
+    return [
+        model_row("SPLIT", {0: 0.6, 8: 0.4, 9: 0.1}, intercept=0.5),
+        model_row("JUST", tree_weight=0.5, trees=[by_weekday, [{"value": 100.0}]]),
+        model_row("SHORT", {0: 1e40}),
+        model_row("FLAT", {0: 1.0}, trained_through=date(2030, 1, 1)),
+        model_row("PENNY", intercept=-3.0, trained_through=date(2020, 1, 1), q_low=0.5),
+        *(model_row(symbol) for symbol in ("ZERO", "ONE", "AAA", "GONE")),
+    ]
+
+
 def _forecast_tables(chance: random.Random) -> dict[str, list[dict]]:
     symbols = [*SYMBOLS, "SPLIT", "FLAT", "ONE", "RARE", *(f"S{index}" for index in range(14))]
     published = [at("2025-09-01 03:00"), at("2025-12-01 03:00"), at("2025-12-03 23:00")]

@@ -131,3 +131,21 @@ def metrics_row(symbol: str = "AAA") -> dict:
         "train_rows": 250,
         "run_id": "model-run",
     }
+
+
+def model_row(symbol: str = "AAA", weights: dict[int, float] | None = None, **changes) -> dict:
+    """A stored model with the given ``weights`` on its inputs, by position, and other changes."""
+    return {
+        "symbol": symbol,
+        "model_name": "elastic_net" if weights else "random_forest",
+        "trained_through": date(2025, 10, 1),
+        "train_rows": 250,
+        "cv_mae": 1.5,
+        "q_low": -1.0,
+        "q_high": 2.0,
+        "intercept": 0.0,
+        "coefficients": [weights.get(position, 0.0) for position in range(19)] if weights else [],
+        "tree_weight": 1.0,
+        "trees": [],
+        "run_id": "model-run",
+    } | changes
