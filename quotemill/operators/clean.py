@@ -126,6 +126,16 @@ def current_versions(classified: DataFrame) -> DataFrame:
     return latest_per_key(valid_rows(classified), BAR_KEY, VERSION_ORDER)
 
 
+def winners_and_rejects(classified: DataFrame) -> DataFrame:
+    """``current_versions`` and each different rejected row, from a single pass and shuffle.
+
+    ``deliveries`` counts the classified rows that each stands for.
+    """
+    marked = classified.withColumn("_reject", F.when(~F.col("is_valid"), F.struct("*")))
+    deliveries = F.count("*").alias("deliveries")
+    return latest_per_key(marked, (*BAR_KEY, "_reject"), VERSION_ORDER, deliveries).drop("_reject")
+
+
 def bars_as_of(raw: DataFrame, instant: datetime) -> DataFrame:
     """The clean bars as they were known at ``instant``, for reproducible research."""
     known = classify_log(raw).where(F.col("ingestion_ts") <= F.lit(as_utc(instant)))

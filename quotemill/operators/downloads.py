@@ -8,6 +8,8 @@ A file's name says what was requested and when it arrived. Interval and symbol a
 ``*`` is written ``%2A``::
 
     <file id>,<arrival in microseconds since 1970>,<interval>,<symbol>.<csv or json>
+
+A file with any other name is refused whole.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,7 @@ from quotemill.schemas import PRICES
 
 FORMATS = ("csv", "json")
 FIELD_READERS = {"date": read_timestamp, **dict.fromkeys(PRICES, read_price), "volume": read_volume}
+_DELIVERY_NAME = rf"^([^,]*),([^,]*),([^,]*),([^,]*)\.(?:{'|'.join(FORMATS)})$"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NAMES_COLLIDE = "size(array_distinct(names)) < size(names)"
 
@@ -30,15 +33,24 @@ def delivery_name() -> Column:
     return F.expr(f"replace(concat_ws(',', {encoded}), '*', '%2A') || '.' || file_format")
 
 
-def _delivery() -> list[Column]:
-    """What ``file_name`` says."""
-    symbol = "regexp_replace(split_part(file_name, ',', 4), '[.][^.]*$', '')"
-    return [
-        F.expr("bigint(split_part(file_name, ',', 1)) AS file_id"),
-        F.expr("timestamp_micros(bigint(split_part(file_name, ',', 2))) AS landed_ts"),
-        F.expr("url_decode(split_part(file_name, ',', 3)) AS source_interval"),
-        F.expr(f"url_decode({symbol}) AS symbol"),
-    ]
+def _delivery() -> dict[str, Column]:
+    """What ``file_name`` says; a part that cannot be read is null."""
+
+    def part(number: int) -> Column:
+        return F.regexp_extract("file_name", _DELIVERY_NAME, number)
+
+    return {
+        "file_id": part(1).try_cast("long"),
+        "landed_ts": F.timestamp_micros(part(2).try_cast("long")),
+        "source_interval": F.try_url_decode(part(3)),
+        "symbol": F.try_url_decode(part(4)),
+    }
+
+
+def is_for(formats: tuple[str, ...]) -> Column:
+    """Whether a load of ``formats`` answers for a file: for all but those of another format."""
+    others = [name for name in FORMATS if name not in formats]
+    return ~F.substring_index("file_name", ".", -1).isin(others)
 
 
 def numbered(lines: DataFrame) -> DataFrame:
@@ -90,11 +102,15 @@ def parse_json(lines: DataFrame) -> DataFrame:
 
 
 def parse_downloads(lines: DataFrame, formats: tuple[str, ...] = FORMATS) -> DataFrame:
-    """Read each numbered line by the parser of its file's format."""
+    """Read each numbered line by the parser of its file's format.
+
+    A file whose name cannot be read gives one row, refused.
+    """
     parsers = {"csv": parse_csv, "json": parse_json}
-    return union_all(
-        parsers[name](lines.where(F.col("file_name").endswith(f".{name}"))) for name in formats
-    )
+    readable = F.array_min(F.array(*map(F.isnotnull, _delivery().values())))
+    named, misnamed = lines.where(readable), lines.where(~readable).select("file_name").distinct()
+    parsed = (parsers[it](named.where(F.col("file_name").endswith(f".{it}"))) for it in formats)
+    return union_all([*parsed, misnamed.withColumn("refusal", F.lit("bad_file_name"))])
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
@@ -115,4 +131,5 @@ def _typed(rows: DataFrame) -> DataFrame:
     texts = rows.withColumns({name: text_of(name) for name in FIELD_READERS})
     values = (read(F.col(name)).alias(name) for name, read in FIELD_READERS.items())
     refused_line = F.expr("if(refusal IS NULL, NULL, line) AS line")
-    return texts.select("file_name", *_delivery(), *values, "refusal", refused_line)
+    delivery = (part.alias(name) for name, part in _delivery().items())
+    return texts.select("file_name", *delivery, *values, "refusal", refused_line)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -44,6 +47,12 @@ class Run:
         """Tells apart runs that share an id, as all interactive ones do."""
         return f"{self.run_id}-{self.clock:%Y%m%dT%H%M%S%fZ}"
 
+    def share_id(self, symbols: Collection[str] | None, interval: str | None = None) -> str:
+        """Tells apart the shares of a run that is split by symbols or by interval."""
+        if symbols is None and interval is None:
+            return self.unique_id
+        return f"{self.unique_id}-{scope_id(symbols, interval)}"
+
     def stamp(self, clock_column: str) -> dict[str, Column]:
         """The columns that mark a row as written by this run, for ``withColumns``."""
         return {"run_id": F.lit(self.run_id), clock_column: F.lit(self.clock)}
@@ -53,6 +62,12 @@ class Run:
         return (F.col("run_id") == self.run_id) & (F.col(clock_column) == self.clock)
 
 
+def scope_id(symbols: Collection[str] | None, *details: str | None) -> str:
+    """A short name for a choice of symbols, whatever their order, and of other settings."""
+    chosen = None if symbols is None else sorted(set(symbols))
+    return hashlib.sha256(json.dumps([chosen, *details]).encode()).hexdigest()[:16]
+
+
 def as_utc(instant: datetime) -> datetime:
     """The same instant in UTC; one without a time zone is taken to be in UTC already."""
     if instant.tzinfo is None:

@@ -57,28 +57,34 @@ def small_file_settings(spark: SparkSession) -> AbstractContextManager:
     return default_settings(spark, settings)
 
 
-def read_lines(spark: SparkSession, folder: str, formats: tuple[str, ...] = FORMATS) -> DataFrame:
+def file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each landed file, from a listing."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(_unescaped(F.col("_metadata.file_name")))
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The non-blank lines of the landed files, each with its file's name and its split's start."""
-    lines = spark.read.options(**_options(formats)).text(folder)
+    lines = spark.read.text(folder, lineSep="\n")
     return _located(lines, F.col("_metadata.file_name"))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The same as ``read_lines``, as a stream of the files as they land."""
-    reader = file_stream(spark, files_per_batch).options(**_options(FORMATS))
+    reader = file_stream(spark, files_per_batch).option("lineSep", "\n")
     # Spark reads every file of a batch twice if the name of one of them looks like a pattern.
     name = F.col("_metadata.file_name")
     unsafe = F.raise_error(F.concat(F.lit("Wildcards must be URL-encoded in the name "), name))
     return _located(reader.text(folder), F.when(name.rlike(_WILDCARD), unsafe).otherwise(name))
 
 
-def _options(formats: tuple[str, ...]) -> dict[str, str]:
-    return {"pathGlobFilter": f"*,*,*,*.{{{','.join(formats)}}}", "lineSep": "\n"}
+def _unescaped(name_in_uri: Column) -> Column:
+    return F.url_decode(F.replace(name_in_uri, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def _located(lines: DataFrame, name_in_uri: Column) -> DataFrame:
     return lines.where(trimmed("value") != "").select(
         F.col("value").alias("line"),
-        F.replace(name_in_uri, F.lit("%25"), F.lit("%")).alias("file_name"),
+        _unescaped(name_in_uri),
         F.col("_metadata.file_block_start").alias("split_start"),
     )

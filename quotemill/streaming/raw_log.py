@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.dates import month_start
-from quotemill.operators import clean, resample
+from quotemill.operators import clean, downloads, resample
 from quotemill.operators.ingest import DEFAULT_SOURCE_SYSTEM
 from quotemill.operators.lineage import RAW_BAR_KEY
 from quotemill.plans.ingestion import append_lines
@@ -26,7 +26,7 @@ def ingest_landed_lines(
     """Append the rows of each file that lands to the raw log, exactly once."""
 
     def append(batch: DataFrame, batch_id: str) -> None:
-        append_lines(warehouse, batch, batch_id, source_system=source_system)
+        append_lines(warehouse, downloads.numbered(batch), batch_id, source_system=source_system)
 
     warehouse.table(catalog.RAW_BARS).create()
     return runner.for_each_batch(lines, append)

@@ -9,8 +9,11 @@ from quotemill.plans import ingestion
 from quotemill.runs import JOB_RUN_ID_SETTING, Run
 from quotemill.session import default_settings
 from quotemill.sources import catalog, landing, price_files
+from quotemill.sources.tables import Table
 from tests.support.builders import NEXT_RUN, RUN, at, column, frame, records, source_row
 from tests.support.compare import assert_same
+from tests.support.faults import on_table, stop_at
+from tests.support.metrics import rows_read
 
 
 def source(spark, *rows):
@@ -45,6 +48,16 @@ def test_each_series_is_loaded_from_its_own_mark(spark, warehouse):
     ]
 
 
+def test_a_load_reads_only_the_days_that_its_marks_do_not_cover(spark, warehouse):
+    ingestion.ingest_source(warehouse, source(spark, *[source_row("2024-01-20")] * 5000), RUN)
+    offered = source(spark, source_row("2024-01-02"), source_row("2024-01-19"))
+    ingestion.ingest_source(warehouse, source(spark, source_row("2024-01-02", "NEW")), NEXT_RUN)
+    with rows_read(spark) as read:
+        loaded = ingestion.ingest_source(warehouse, offered, Run("third", at("2024-03-03")))
+        assert column(loaded, "date") == [at("2024-01-19")]
+    assert read() < 100
+
+
 def test_a_load_can_be_limited_to_symbols_and_an_interval(spark, warehouse):
     offered = source(
         spark,
@@ -89,6 +102,20 @@ def test_refused_files_and_lines_are_set_aside(warehouse):
     ]
 
 
+def test_misnamed_files_are_refused_and_no_file_is_loaded_twice(warehouse, tmp_path):
+    misnamed = ["1,0,1d,A%.csv", "1,0,1d,A.txt", "AAA 1.csv", "x,0,1d,A.json"]
+    for name in ["1,0,1d,A B.csv", *misnamed]:
+        (tmp_path / name).write_text("Close\n1\n")
+    with stop_at(Table, "append", when=on_table(catalog.REFUSED_DOWNLOADS)):
+        ingestion.ingest_landed_files(warehouse, str(tmp_path), RUN)
+    (tmp_path / "2,0,1d,A.csv").write_text("Close\n2\n")
+    for run, closes in ((RUN, [1]), (NEXT_RUN, [2]), (Run("third", RUN.clock), [])):
+        loaded = ingestion.ingest_landed_files(warehouse, str(tmp_path), run)
+        assert column(loaded, "close") == closes
+    refused = warehouse.read(catalog.REFUSED_DOWNLOADS).where("reason = 'bad_file_name'")
+    assert column(refused, "file_name") == misnamed
+
+
 def test_a_file_that_is_read_in_several_splits_keeps_its_header(spark, warehouse):
     text = "\n" * 3000 + "Volume,Close\n" + "".join(f"{n},1.5\n" for n in range(2000))
     folder = land(warehouse, ("csv", text))

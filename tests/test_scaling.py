@@ -72,8 +72,8 @@ def test_a_hot_symbol_is_split_when_the_marks_are_too_many_to_broadcast(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with default_settings(spark, scaled_down):
-        raw = source.withColumnRenamed("symbol", "source_symbol")
-        assert "skew=true" in final_plan(ingest.incremental_batch(source, raw))
+        marks = ingest.last_dates(source.withColumnRenamed("symbol", "source_symbol"))
+        assert "skew=true" in final_plan(ingest.incremental_batch(source, marks))
 
 
 def test_exact_copies_are_spread_over_several_ranges(spark):
