@@ -37,7 +37,7 @@ def test_a_run_stopped_after_every_stage_repeats_no_rows(spark, warehouse):
     source = source_of(spark, bar_rows(random_walk(310, seed=1)))
     job = NightlyJob(warehouse, RUN, source, holidays(spark), settings=QUICK, enforce_quality=True)
     for stage in STAGES:
-        with stop_at(Table, "append_row", when=lambda _, note: note["stage"] == stage):
+        with stop_at(Table, "append_row", when=lambda _, note: note.get("stage") == stage):
             job.execute()
     job.execute()
     expected_rows = [
@@ -49,7 +49,8 @@ def test_a_run_stopped_after_every_stage_repeats_no_rows(spark, warehouse):
         (catalog.RUN_LOG, 11),
         (catalog.FORECAST_HISTORY, 5),
         (catalog.QUALITY_REPORT, 1),
-        (catalog.FINISHED_STAGES, 6),
+        (catalog.TECHNICAL_FEATURES, 310),
+        (catalog.FINISHED_STAGES, 8),
     ]
     for spec, count in expected_rows:
         assert warehouse.read(spec).count() == count, spec.name
@@ -82,7 +83,9 @@ def test_a_run_for_some_symbols_replaces_only_their_forecasts(spark, warehouse):
 
     before = forecast(RUN, None, QUICK)
     table.upsert(bars(spark, second[-1:]))
+    files = set(warehouse.table(catalog.FORECAST_BATCH).files().collect())
     after = forecast(NEXT_RUN, ["BBB", "ZZZ"], replace(QUICK, retrain=False))
+    assert len(files & set(warehouse.table(catalog.FORECAST_BATCH).files().collect())) == 1
 
     assert [row["symbol"] for row in after] == ["AAA", "BBB"]
     assert after[0] == before[0] and after[1]["forecast_date"] > before[1]["forecast_date"]
@@ -90,8 +93,21 @@ def test_a_run_for_some_symbols_replaces_only_their_forecasts(spark, warehouse):
     assert sorted(metrics.collect()) == [("AAA", 259, RUN.run_id), ("BBB", 259, NEXT_RUN.run_id)]
     skipped = warehouse.read(catalog.SKIPPED_SYMBOLS).select("symbol", "reason")
     assert dict(skipped.collect()) == {"FLAT": "flat", "NEW": "short_history", "ZZZ": "no_bars"}
-    logged = warehouse.read(catalog.RUN_LOG).where("name = 'cv_mae_random_forest'")
-    assert column(logged, "symbol") == ["AAA", "BBB", "BBB", "FLAT"]
+    logged = warehouse.read(catalog.RUN_LOG)
+    assert column(logged.where("name = 'best_cv_mae'"), "symbol") == ["AAA", "BBB", "BBB", "FLAT"]
+    trained = logged.where(f"name = 'cv_mae_random_forest' AND run_id = '{RUN.run_id}'")
+    assert column(trained, "symbol") == ["AAA", "BBB", "FLAT"]
+
+
+def test_a_run_split_by_symbols_does_every_share(spark, warehouse):
+    series = (bar_rows(random_walk(302, seed), symbol) for seed, symbol in enumerate("AB"))
+    job = NightlyJob(warehouse, RUN, source_of(spark, sum(series, [])), holidays(spark))
+    for symbol in "AB":
+        replace(job, symbols=[symbol], settings=QUICK).execute()
+    assert warehouse.read(catalog.RAW_BARS).count() == 2 * 302
+    assert warehouse.table(catalog.RAW_BARS).files().count() == 1
+    for spec in (catalog.STORED_MODELS, catalog.RUN_LOG, catalog.QUALITY_REPORT):
+        assert set(column(warehouse.read(spec), "symbol")) == {"A", "B"}, spec.name
 
 
 def test_the_command_line_loads_cleans_and_maintains_a_warehouse(spark, warehouse, tmp_path):
