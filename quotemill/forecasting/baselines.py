@@ -78,7 +78,7 @@ def baseline_forecast(
         .join(future_sessions(series, holidays, horizon), ["symbol", "horizon_day"])
         .select("symbol", "horizon_day", "forecast_date", "pred_close")
     )
-    return with_band(dated, scores).drop("model_name")
+    return with_band(dated, scores.where("selected")).drop("model_name")
 
 
 def walk_forward_backtest(

@@ -16,17 +16,22 @@ from quotemill.operators.checks import require_rows
 from quotemill.schemas import BAR_KEY
 from quotemill.sources.scratch import cached
 
-# Relative changes are held within this, or a few splits and bad prices would dominate the fit.
 LARGEST_CHANGE = 0.5
 
 
 def predict_with_shared_model(
-    series: DataFrame, cut: date, estimator: Estimator | None = None
+    series: DataFrame,
+    cut: date,
+    estimator: Estimator | None = None,
+    largest_change: float | None = LARGEST_CHANGE,
 ) -> DataFrame:
     """Learn from the rows whose target was known before ``cut``; predict those from ``cut`` on.
 
     Prices are taken relative to the row's own, which puts all symbols on one scale without
     looking ahead. ``estimator`` is any MLlib regressor with its default column names.
+
+    The model sees relative changes, in its labels and inputs, only up to ``largest_change`` either
+    way, or a few splits and bad prices would dominate the fit. None leaves them as they are.
     """
     features = with_model_inputs(eligible_series(series, min_bars=1))
     rows = (
@@ -37,8 +42,8 @@ def predict_with_shared_model(
             "close",
             "target",
             "target_date",
-            f"{_limited('target / close - 1')} AS label",
-            *(f"{_scale_free(name)} AS {name}" for name in INPUTS),
+            f"{_limited('target / close - 1', largest_change)} AS label",
+            *(f"{_scale_free(name, largest_change)} AS {name}" for name in INPUTS),
         )
     )
     assembler = VectorAssembler(inputCols=list(INPUTS), outputCol="features")
@@ -51,13 +56,13 @@ def predict_with_shared_model(
     return predicted.select(*BAR_KEY, "target", price.alias("prediction"))
 
 
-def _scale_free(name: str) -> str:
+def _scale_free(name: str, largest: float | None) -> str:
     if name.startswith(("lag_close", "roll_mean")):
-        return _limited(f"{name} / adj_close - 1")
+        return _limited(f"{name} / adj_close - 1", largest)
     if name.startswith("roll_std"):
-        return _limited(f"{name} / adj_close")
-    return _limited(name) if name.startswith("ret") else name
+        return _limited(f"{name} / adj_close", largest)
+    return _limited(name, largest) if name.startswith("ret") else name
 
 
-def _limited(change: str) -> str:
-    return f"greatest(-{LARGEST_CHANGE}D, least({LARGEST_CHANGE}D, {change}))"
+def _limited(change: str, largest: float | None) -> str:
+    return change if largest is None else f"greatest(-{largest}D, least({largest}D, {change}))"

@@ -19,12 +19,12 @@ from quotemill.schemas import BAR_KEY
 MIN_SCORED_ROWS = 30
 
 
-def scored_forecasts(history: DataFrame, bars: DataFrame) -> DataFrame:
+def scored_forecasts(history: DataFrame, bars: DataFrame, *keep: str) -> DataFrame:
     """The sound forecasts whose day has a bar, with ``actual_close``, ``error`` and ``in_band``.
 
-    ``bars`` may be a stream.
+    ``bars`` may be a stream. Its columns named in ``keep`` are passed on.
     """
-    closes = bars.selectExpr("symbol", "date AS forecast_date", "close AS actual_close")
+    closes = bars.selectExpr("symbol", "date AS forecast_date", "close AS actual_close", *keep)
     return closes.join(history.where(is_sound_forecast()), ["symbol", "forecast_date"]).selectExpr(
         "*",
         "actual_close - pred_close AS error",
@@ -56,13 +56,15 @@ def relative_error_quantiles(history: DataFrame, bars: DataFrame) -> DataFrame:
     return approx_quantiles(errors, "horizon_day", "relative_error", quantiles, "scored_rows")
 
 
-def calibrated_bands(batch: DataFrame, history: DataFrame, bars: DataFrame) -> DataFrame:
+def calibrated_bands(
+    batch: DataFrame, history: DataFrame, bars: DataFrame, min_scored_rows: int = MIN_SCORED_ROWS
+) -> DataFrame:
     """The batch's sound rows with 80% bands from the errors actually made at their horizon.
 
     A model's own band comes from one-step errors and is too narrow further out. It is kept, with
-    ``is_calibrated`` false, at horizons that have been scored too rarely.
+    ``is_calibrated`` false, at horizons with fewer than ``min_scored_rows`` scored forecasts.
     """
-    errors = relative_error_quantiles(history, bars).where(f"scored_rows >= {MIN_SCORED_ROWS}")
+    errors = relative_error_quantiles(history, bars).where(f"scored_rows >= {min_scored_rows}")
     sound = batch.where(is_sound_forecast())
     return join_summary(sound, errors, ["horizon_day"], "left").selectExpr(
         "symbol",

@@ -1,11 +1,12 @@
 """Model inputs, baselines, learned models and forecasts."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.forecasting import baselines, features, paths, shared, training
+from quotemill.forecasting import baselines, drift, features, paths, shared, training
 from quotemill.forecasting.candidates import (
     DEFAULT_CANDIDATES,
     STOCHASTIC_BOOSTING,
@@ -16,16 +17,44 @@ from quotemill.forecasting.candidates import (
 )
 from quotemill.forecasting.features import Validation
 from quotemill.operators import sessions
+from quotemill.operators.checks import EXAMPLES_IN_ERROR
+from quotemill.operators.selection import Symbols
 from quotemill.plans import forecasting
+from quotemill.plans.forecasting import ForecastSettings
 from quotemill.queries.snapshot import load, new_run, warehouse_with
 from quotemill.sources import catalog
+from quotemill.sources.scratch import checkpointed
+
+log = logging.getLogger(__name__)
 
 
 def forecast_next_30_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose and refit a model per symbol, and forecast 30 sessions with an 80% band."""
     warehouse = warehouse_with(spark, data_dir, catalog.DAILY_BARS)
     holidays = load(spark, data_dir, "holidays")
-    return forecasting.forecast(warehouse, new_run(spark), holidays, source=catalog.DAILY_BARS)
+    every = forecasting.forecast(warehouse, new_run(spark), holidays, source=catalog.DAILY_BARS)
+    return every.drop("overflows")
+
+
+def forecast_from_stored_models(
+    spark: SparkSession, data_dir: str, symbols: Symbols = None
+) -> DataFrame:
+    """Forecast 30 sessions from the newest bars with each symbol's stored model and band."""
+    warehouse = warehouse_with(spark, data_dir, catalog.DAILY_BARS, catalog.STORED_MODELS)
+    holidays, settings = load(spark, data_dir, "holidays"), ForecastSettings(retrain=False)
+    every = forecasting.forecast(
+        warehouse, new_run(spark), holidays, symbols, settings, source=catalog.DAILY_BARS
+    )
+    return every.where("NOT overflows").drop("overflows")
+
+
+def check_model_drift(
+    spark: SparkSession, data_dir: str, limit: float = drift.DRIFT_LIMIT
+) -> DataFrame:
+    """Each stored model's errors on the bars since its training, and whether it needs another."""
+    return drift.model_drift(
+        load(spark, data_dir, "stored_models"), load(spark, data_dir, "daily_bars"), limit
+    )
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +158,7 @@ def cross_validate_models(
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the candidates per symbol, refit and store each winner, and return the scores."""
     series = load(spark, data_dir, "daily_bars")
-    return forecasting.train_models(warehouse_with(spark, data_dir), series)
+    return forecasting.train_models(warehouse_with(spark, data_dir), series, new_run(spark))
 
 
 def fit_shared_model(
@@ -141,7 +170,11 @@ def fit_shared_model(
 
 def backtest_learned_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's last 30 bars beside the linear model's forecast of them."""
-    return paths.backtest(load(spark, data_dir, "daily_bars"))
+    steps = checkpointed(paths.backtest(load(spark, data_dir, "daily_bars")))
+    overflowing = steps.where("overflowed").select("symbol").distinct()
+    if examples := [symbol for (symbol,) in overflowing.take(EXAMPLES_IN_ERROR)]:
+        log.warning("%d paths overflow and stop moving, such as %s", overflowing.count(), examples)
+    return steps.drop("overflowed")
 
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

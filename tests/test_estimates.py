@@ -57,12 +57,22 @@ def test_calibrated_bands_hold_four_fifths_of_past_errors_at_each_horizon(spark)
     misses = {f"S{n}": (n - 50) / 1000 for n in range(1, 101)}
     closes = [bar_rows([101 * (1 + miss), 102 * (1 + 3 * miss)], s) for s, miss in misses.items()]
     history = [row for symbol in misses for row in forecast_rows(symbol, steps=3)]
-    bands = accuracy.calibrated_bands(
+    tables = (
         frame(spark, schemas.FORECAST_BATCH, forecast_rows(steps=3)),
         frame(spark, schemas.FORECAST_HISTORY, history),
         bars(spark, *closes),
     )
-    rows = records(bands, "horizon_day")
+    assert accuracy.calibrated_bands(*tables, min_scored_rows=101).where("is_calibrated").isEmpty()
+    rows = records(accuracy.calibrated_bands(*tables), "horizon_day")
     assert [row["is_calibrated"] for row in rows] == [True, True, False]
     assert [row["pred_low_80"] for row in rows] == pytest.approx([101 * 0.96, 102 * 0.88, 98])
     assert [row["pred_high_80"] for row in rows] == pytest.approx([101 * 1.04, 102 * 1.12, 108])
+
+
+def test_the_waiting_forecasts_get_bands_that_widen_with_the_horizon(spark, larger_sample_dir):
+    bands = serving.calibrate_forecast_bands(spark, larger_sample_dir).toPandas()
+    calibrated = bands[bands.is_calibrated]
+    widths = (calibrated.pred_high_80 - calibrated.pred_low_80) / calibrated.pred_close
+    by_horizon = widths.groupby(calibrated.horizon_day).mean()
+    assert (bands.pred_low_80 <= bands.pred_high_80).all()
+    assert by_horizon.iloc[-5:].mean() > by_horizon.iloc[:5].mean() > 0

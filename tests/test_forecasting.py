@@ -169,3 +169,13 @@ def test_the_shared_model_covers_short_series_without_looking_ahead(spark, kind)
     )
     assert whole.where("symbol = 'NEW'").count() == 9
     assert_same(whole.where(F.col("date") < end), truncated)
+
+
+def test_the_shared_model_can_see_changes_of_any_size(spark):
+    rows = bar_rows([10, 30] * 60)
+    limited, unlimited = (
+        shared.predict_with_shared_model(bars(spark, rows), rows[100]["date"], None, largest)
+        for largest in (0.5, None)
+    )
+    assert max(column(limited, "prediction")) == approx(15, rel=0.01)
+    assert max(column(unlimited, "prediction")) == approx(30, rel=0.01)
