@@ -44,7 +44,7 @@ STREAMS = {
     "monthly-bars": (raw_log.upsert_monthly_bars, schemas.RAW_BARS),
     "latest-indicators": (clean_bars.upsert_latest_indicators, schemas.DAILY_BARS),
     "price-alerts": (clean_bars.upsert_price_alerts, schemas.DAILY_BARS),
-    "forecast-scores": (clean_bars.append_forecast_scores, schemas.DAILY_BARS),
+    "forecast-scores": (clean_bars.upsert_forecast_scores, schemas.DAILY_BARS),
 }
 
 
@@ -170,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
     option("--files-per-batch", type=int, default=100_000)
 
-    option = on_warehouse("maintain", _maintain, "compact the log and Z-order the other tables")
+    option = on_warehouse("maintain", _maintain, "compact the partitions that have many files")
     option("--file-megabytes", type=int, default=maintenance.TARGET_FILE_BYTES // 1024**2)
 
     commands.add_parser("list", help="list the queries")

@@ -13,7 +13,7 @@ from quotemill.queries.snapshot import load, table_path, warehouse_with
 from quotemill.schemas import BAR_VALUES
 from quotemill.session import default_settings
 from quotemill.sources import catalog, feeds, landing
-from quotemill.sources.tables import TableSpec
+from quotemill.sources.specs import TableSpec
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming import clean_bars, raw_log
 from quotemill.streaming.runner import StreamRunner
@@ -79,9 +79,9 @@ def stream_price_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published forecasts, scored as the actual closes stream in."""
-    job = clean_bars.append_forecast_scores
+    job = clean_bars.upsert_forecast_scores
     warehouse = _replay(spark, data_dir, "daily_bars", job, catalog.FORECAST_HISTORY)
-    return warehouse.read(catalog.FORECAST_SCORES)
+    return warehouse.read(catalog.FORECAST_SCORES).drop("ingestion_ts")
 
 
 def _replay(

@@ -13,7 +13,7 @@ from quotemill.operators.accuracy import scored_forecasts
 from quotemill.operators.merge import latest_per_key
 from quotemill.schemas import BAR_KEY, INDICATORS
 from quotemill.sources import catalog
-from quotemill.sources.scratch import cached, written_out
+from quotemill.sources.scratch import written_out
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.runner import StreamRunner
 
@@ -37,9 +37,7 @@ def upsert_latest_indicators(
         recent = indicators.newest_bars(known, indicators.LONG_WINDOW)
         newest = (F.max_by(name, "date").alias(name) for name in ("date", "close", *INDICATORS))
         kept = F.sort_array(F.collect_list(F.struct(*bar))).alias("recent_bars")
-        rows = indicators.daily_indicators(recent).groupBy("symbol").agg(*newest, kept)
-        with cached(rows):
-            table.upsert(rows)
+        table.upsert(indicators.daily_indicators(recent).groupBy("symbol").agg(*newest, kept))
 
     return runner.for_each_batch(bars.select("symbol", *bar), update)
 
@@ -77,10 +75,9 @@ def upsert_price_alerts(
 
 
 def _with_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The newest version of each stored or arriving bar of the batch's symbols, split by symbol."""
+    """The newest version of each stored or arriving bar of the batch's symbols."""
     relevant = stored.join(batch.select("symbol").distinct(), "symbol", "left_semi")
-    known = relevant.unionByName(batch).repartition("symbol")
-    return latest_per_key(known, BAR_KEY, ["ingestion_ts"])
+    return latest_per_key(relevant.unionByName(batch), BAR_KEY, ["ingestion_ts"])
 
 
 def _touched_years(timeline: DataFrame, is_touched: Column, threshold_pct: float) -> DataFrame:
@@ -113,18 +110,20 @@ def _alert_changes(touched: DataFrame, alerts: DataFrame) -> DataFrame:
     return raised.unionByName(withdrawn.withColumn("withdrawn", F.lit(True)))
 
 
-def append_forecast_scores(
+def upsert_forecast_scores(
     warehouse: Warehouse, bars: DataFrame, runner: StreamRunner
 ) -> StreamingQuery:
-    """Score the forecasts that each arriving close settles; a restated close scores them again.
+    """Score the forecasts that each arriving close settles; a restated close replaces the scores.
 
     Each batch reads the history as it is then, and only the months that its bars fall into.
     """
     scores = warehouse.table(catalog.FORECAST_SCORES).create()
 
-    def score(batch: DataFrame, batch_id: str) -> None:
+    def score(batch: DataFrame, _: str) -> None:
         history = warehouse.table(catalog.FORECAST_HISTORY)
         months = history.spec.partitions_of(batch.selectExpr("date AS forecast_date"))
-        scores.append(scored_forecasts(history.read(months), batch), once=batch_id)
+        closes = latest_per_key(batch, BAR_KEY, ["ingestion_ts"])
+        scored = scored_forecasts(history.read(months), closes, "ingestion_ts")
+        scores.upsert(scored, version=F.struct("ingestion_ts", "actual_close"))
 
-    return runner.for_each_batch(bars.select(*BAR_KEY, "close"), score)
+    return runner.for_each_batch(bars.select(*BAR_KEY, "close", "ingestion_ts"), score)

@@ -161,9 +161,19 @@ def test_each_forecast_is_scored_once(spark, warehouse, stream_of, run_interrupt
     batch = frame(spark, schemas.FORECAST_BATCH, forecast_rows())
     publishing.publish_history(warehouse, batch, RUN)
     stream = stream_of(schemas.DAILY_BARS, *([bar] for bar in bar_rows([106, 90, 103])))
-    scores = run_interrupted(clean_bars.append_forecast_scores, stream, catalog.FORECAST_SCORES)
+    scores = run_interrupted(clean_bars.upsert_forecast_scores, stream, catalog.FORECAST_SCORES)
     assert sorted(scores.select("horizon_day", "error", "in_band").collect()) == [
         (1, 5, True),
         (2, -12, False),
         (3, 0, True),
     ]
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["in order", "restatement first"])
+def test_a_restated_close_leaves_one_score(spark, warehouse, stream_of, run_interrupted, step):
+    batch = frame(spark, schemas.FORECAST_BATCH, forecast_rows())
+    publishing.publish_history(warehouse, batch, RUN)
+    first, restated = bar_rows([106]), [bar_rows([90])[0] | {"ingestion_ts": LATER}] * 2
+    stream = stream_of(schemas.DAILY_BARS, *[first, restated][::step])
+    scores = run_interrupted(clean_bars.upsert_forecast_scores, stream, catalog.FORECAST_SCORES)
+    assert column(scores, "actual_close") == [90]
