@@ -14,6 +14,8 @@ from quotemill.runs import Run, as_utc
 
 # A path whose predictions deviate by less than this is flat: its model has learned nothing.
 FLAT_THRESHOLD = 0.0001
+# A prediction over so many times the last close, or under so small a part of it, is implausible.
+PLAUSIBLE_RATIO = 2.0
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
 # The reasons for which a symbol's serving rows fail the audit, in the order they are tried.
@@ -38,13 +40,16 @@ def is_sound_forecast() -> Column:
     return F.coalesce(sound, F.lit(False))
 
 
-def path_summary(forecasts: DataFrame, flat_threshold: float = FLAT_THRESHOLD) -> DataFrame:
-    """Per symbol: rows, bad rows, last horizon, the deviation of its predictions and flatness."""
+def path_summary(
+    forecasts: DataFrame, flat_threshold: float = FLAT_THRESHOLD, *aggregates: Column
+) -> DataFrame:
+    """Per symbol: rows, bad rows, last horizon, deviation, flatness and any ``aggregates``."""
     summary = forecasts.groupBy("symbol").agg(
         F.count("*").alias("forecast_rows"),
         F.count_if(~is_sound_forecast()).alias("bad_rows"),
         F.max("horizon_day").alias("forecast_horizon"),
         F.stddev_samp(finite_or_null("pred_close")).alias("pred_std"),
+        *aggregates,
     )
     is_flat = F.coalesce(F.col("pred_std") < flat_threshold, F.lit(False))
     return summary.withColumn("is_flat", is_flat)
@@ -77,6 +82,41 @@ def check_batch(
     return findings
 
 
+def check_plausibility(
+    batch: DataFrame, bars: DataFrame, limit: float = PLAUSIBLE_RATIO, enforce: bool = False
+) -> DataFrame:
+    """Compare each waiting path with its symbol's last close; with ``enforce``, raise on a failure.
+
+    A recursive forecast can run away or collapse while all its rows are sound. A finite prediction
+    is implausible if its ratio to the close is above ``limit`` or below the inverse of that.
+    """
+    if limit < 1:
+        raise ValueError("The limit is a ratio of at least 1")
+    closes = bars.groupBy("symbol").agg(F.max_by("close", "date").alias("last_close"))
+    ratio = F.when(F.col("last_close") > 0, finite_or_null("pred_close") / F.col("last_close"))
+    implausible = (ratio > limit) | (ratio < 1 / limit)
+    failures = [
+        ("no_usable_close", "(last_close > 0) IS NOT TRUE"),
+        ("no_prediction", "checked_rows = 0"),
+        ("implausible", "implausible_rows > 0"),
+    ]
+    findings = (
+        join_summary(batch, closes, ["symbol"], "left")
+        .groupBy("symbol")
+        .agg(
+            F.max("last_close").alias("last_close"),
+            F.count(ratio).alias("checked_rows"),
+            F.min(ratio).alias("min_ratio"),
+            F.max(ratio).alias("max_ratio"),
+            F.count_if(implausible).alias("implausible_rows"),
+            F.min(F.when(implausible, F.col("horizon_day"))).alias("first_implausible_horizon"),
+        )
+        .withColumn("failed_check", first_label(failures))
+        .withColumn("passed", F.isnull("failed_check"))
+    )
+    return checks.enforce(findings, "the forecasts' plausibility") if enforce else findings
+
+
 def refused_symbols(batch: DataFrame) -> DataFrame:
     """The symbols with any unsound row, which are not published at all."""
     return batch.where(~is_sound_forecast()).select("symbol").distinct()

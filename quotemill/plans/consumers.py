@@ -24,9 +24,11 @@ def latest_forecasts(warehouse: Warehouse, symbols: Symbols = None) -> DataFrame
     """Each symbol's next-day forecast, from the consumers' view."""
     table = warehouse.table(catalog.FORECAST_LATEST)
     view = f"{table.namespace}.{catalog.LATEST_VIEW}"
+    # Reading the table also moves the view on to a version that another session has published.
+    columns = table.read().drop("run_id").columns
     if not warehouse.spark.catalog.tableExists(view):
         table.expose_view(catalog.LATEST_VIEW)
-    return only_symbols(warehouse.spark.table(view), symbols).drop("run_id")
+    return only_symbols(warehouse.spark.table(view), symbols).select(*columns)
 
 
 def forecast_history(warehouse: Warehouse, symbols: Symbols = None) -> DataFrame:
@@ -64,7 +66,7 @@ def price_range(
     warehouse: Warehouse, first: date, last: date, symbols: Symbols = None
 ) -> DataFrame:
     """Close, volume and adjusted close from ``first`` through ``last``, by symbol and date."""
-    bars = warehouse.table(catalog.DAILY_BARS).read(range(first.year, last.year + 1))
+    bars = warehouse.table(catalog.DAILY_BARS).read_between(*map(catalog.month_of, (first, last)))
     in_range = only_symbols(bars, symbols).where(F.col("date").between(first, last))
     return in_range.select(*BAR_KEY, "close", "volume", "adj_close").orderBy(*BAR_KEY)
 
@@ -90,9 +92,21 @@ def newest_clean_bars(warehouse: Warehouse, count: int = 20) -> DataFrame:
     return most_recent(warehouse.read(catalog.DAILY_BARS), ("date", "symbol"), count)
 
 
+def newest_indicators(warehouse: Warehouse, count: int = 20, symbols: Symbols = None) -> DataFrame:
+    """The stored indicator rows with the latest dates, each date's in order of symbol."""
+    stored = only_symbols(warehouse.read(catalog.DAILY_INDICATORS), symbols)
+    return stored.orderBy(F.desc("date"), "symbol").limit(count)
+
+
 def newest_quality_reports(warehouse: Warehouse, count: int = 20) -> DataFrame:
-    """The most recent verdicts of the quality report."""
-    return most_recent(warehouse.read(catalog.QUALITY_REPORT), ("report_ts", "symbol"), count)
+    """The most recent verdicts of the quality report, each audit's in order of symbol."""
+    reports = warehouse.read(catalog.QUALITY_REPORT)
+    return reports.orderBy(F.desc("report_ts"), "symbol", "run_id").limit(count)
+
+
+def serving_status(warehouse: Warehouse, symbols: Symbols = None) -> DataFrame:
+    """Each symbol's last finished publish."""
+    return only_symbols(warehouse.read(catalog.SERVING_STATUS), symbols)
 
 
 def _raw_bars(warehouse: Warehouse) -> DataFrame:

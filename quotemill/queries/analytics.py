@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import indicators, resample
+from quotemill.operators import indicators, portfolio, resample
 from quotemill.operators.selection import Symbols, only_symbols
 from quotemill.plans import analytics, consumers
 from quotemill.queries.snapshot import load, warehouse_with
@@ -66,6 +66,13 @@ def intraday_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample.intraday_to_daily(load(spark, data_dir, "raw_bars"))
 
 
+def track_equal_weight_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return, value and drawdown, on every session, of all symbols held in equal weights."""
+    return portfolio.equal_weight_portfolio(
+        load(spark, data_dir, "daily_bars"), load(spark, data_dir, "holidays")
+    )
+
+
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how widely daily returns spread across all symbols in each month."""
     return indicators.monthly_return_quantiles(load(spark, data_dir, "daily_bars"))

@@ -3,6 +3,7 @@
 from quotemill.queries.common_sql import (
     CLASSIFIED,
     INDICATOR_COLUMNS,
+    SESSIONS,
     indicators_over,
     month_start,
     months_over,
@@ -159,3 +160,28 @@ ORDER BY symbol, date
 """
 
 NEWEST_CLEAN_BARS = "SELECT * FROM daily_bars ORDER BY date DESC, symbol DESC LIMIT 20"
+
+EQUAL_WEIGHT_PORTFOLIO = f"""
+WITH {SESSIONS},
+prices AS (
+    SELECT symbol, date,
+        adj_close / lag(adj_close) OVER (PARTITION BY symbol ORDER BY date) - 1 AS change
+    FROM daily_bars JOIN sessions USING (date)
+    WHERE adj_close > 0
+),
+held AS (
+    SELECT symbol, date
+    FROM (SELECT symbol, min(date) AS bought, max(date) AS sold FROM prices GROUP BY symbol)
+    JOIN sessions ON date > bought AND date <= sold
+),
+days AS (
+    SELECT date, count(*) AS holdings, count(*) - count(change) AS unpriced_holdings,
+        100 * avg(coalesce(change, 0)) AS return_pct,
+        100 * product(1 + avg(coalesce(change, 0))) OVER (ORDER BY date) AS portfolio_value
+    FROM held LEFT JOIN prices USING (symbol, date)
+    GROUP BY date
+)
+SELECT *, (portfolio_value / greatest(100, max(portfolio_value) OVER (ORDER BY date)) - 1) * 100
+    AS drawdown_pct
+FROM days
+"""

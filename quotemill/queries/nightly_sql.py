@@ -1,5 +1,6 @@
 """The result of the nightly data stages, stated in DuckDB SQL."""
 
+from quotemill.queries.analytics_sql import TECHNICAL_FEATURES
 from quotemill.queries.common_sql import INDICATOR_COLUMNS, MERGED, NEXT_LOAD, indicators_over
 
 INDICATORS_AFTER_LOAD = f"""
@@ -10,3 +11,14 @@ SELECT * FROM (
     SELECT symbol, date, close, volume, ingestion_ts, {INDICATOR_COLUMNS} FROM indicators
 )
 """
+
+FEATURES_AFTER_LOAD = f"""
+WITH {NEXT_LOAD},
+grown_log AS (SELECT * FROM raw_bars UNION ALL BY NAME SELECT * FROM next_load),
+merged_bars AS (WITH raw_bars AS (SELECT * FROM grown_log), {MERGED} SELECT * FROM merged)
+SELECT * FROM (
+    WITH daily_bars AS (SELECT * FROM merged_bars), {indicators_over("daily_bars")}
+    SELECT symbol, date, close, sma_20, sma_50, features.* EXCLUDE (symbol, date)
+    FROM indicators JOIN ({TECHNICAL_FEATURES}) features USING (symbol, date)
+)
+"""

@@ -59,6 +59,15 @@ def check_forecast_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_forecast_plausibility(
+    spark: SparkSession, data_dir: str, limit: float = serving.PLAUSIBLE_RATIO
+) -> DataFrame:
+    """Whether each waiting forecast stays between half and twice its symbol's last close."""
+    return serving.check_plausibility(
+        load(spark, data_dir, "forecast_batch"), load(spark, data_dir, "daily_bars"), limit
+    )
+
+
 def check_forecast_freshness(
     spark: SparkSession, data_dir: str, clock: datetime = CLOCK, max_age: timedelta | None = None
 ) -> DataFrame:

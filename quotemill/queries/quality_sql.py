@@ -183,3 +183,29 @@ SELECT symbol, table_name, CASE
 FROM expected LEFT JOIN written USING (symbol, table_name)
 WHERE problem IS NOT NULL
 """
+
+PLAUSIBILITY_FINDINGS = """
+WITH ratios AS (
+    SELECT symbol, horizon_day,
+        (SELECT arg_max(close, date) FROM daily_bars WHERE symbol = b.symbol) AS last_close,
+        pred_close
+    FROM forecast_batch b
+),
+totals AS (
+    SELECT symbol, any_value(last_close) AS last_close, count(ratio) AS checked_rows,
+        min(ratio) AS min_ratio, max(ratio) AS max_ratio,
+        count(*) FILTER (ratio NOT BETWEEN 0.5 AND 2) AS implausible_rows,
+        min(horizon_day) FILTER (ratio NOT BETWEEN 0.5 AND 2) AS first_implausible_horizon
+    FROM (
+        SELECT *, if(last_close > 0 AND isfinite(pred_close), pred_close / last_close, NULL) ratio
+        FROM ratios
+    )
+    GROUP BY symbol
+)
+SELECT *, CASE
+        WHEN last_close IS NULL OR last_close <= 0 THEN 'no_usable_close'
+        WHEN checked_rows = 0 THEN 'no_prediction'
+        WHEN implausible_rows > 0 THEN 'implausible'
+    END AS failed_check, failed_check IS NULL AS passed
+FROM totals
+"""

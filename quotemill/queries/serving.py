@@ -64,6 +64,16 @@ def query_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.forecast_metrics(warehouse_with(spark, data_dir, catalog.SERVING_METRICS))
 
 
+def query_serving_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's last finished publish, as the status table has it."""
+    return consumers.serving_status(warehouse_with(spark, data_dir, catalog.SERVING_STATUS))
+
+
+def query_earliest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 published forecasts for the earliest days, as a look at where the history starts."""
+    return consumers.earliest_forecasts(warehouse_with(spark, data_dir, catalog.FORECAST_HISTORY))
+
+
 def query_forecast_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All published forecasts, in order of the day predicted."""
     return consumers.forecast_history(warehouse_with(spark, data_dir, catalog.FORECAST_HISTORY))

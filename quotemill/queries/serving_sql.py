@@ -103,3 +103,9 @@ WHERE isfinite(pred_close) AND pred_close > 0
 WINDOW publishes AS (PARTITION BY symbol, forecast_date ORDER BY forecast_ts, horizon_day DESC)
 QUALIFY previous_horizon_day IS NOT NULL
 """
+
+SERVING_STATUS = "SELECT * FROM serving_status"
+
+EARLIEST_FORECASTS = """
+SELECT * EXCLUDE (run_id) FROM forecast_history ORDER BY forecast_date, symbol, horizon_day LIMIT 30
+"""

@@ -1,12 +1,14 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import SparkSession
 
 from quotemill import schemas
 from quotemill.errors import EmptyInputError, MissingTableError, QualityError
 from quotemill.operators import serving
 from quotemill.plans import consumers, publishing
 from quotemill.sources import catalog
+from quotemill.sources.folders import StoragePath
 from quotemill.sources.tables import Table
 from tests.support.builders import (
     NEXT_RUN,
@@ -58,6 +60,50 @@ def test_history_grows_with_each_new_forecast_but_not_with_a_repeat(spark, wareh
     assert column(view, "next_trading_day") == [date(2023, 1, 3)]
 
 
+@pytest.mark.parametrize("after", [False, True])
+@pytest.mark.parametrize(
+    "owner, step, when",
+    [
+        (StoragePath, "write_text", lambda *_: True),
+        (StoragePath, "move_to", lambda *_: True),
+        (SparkSession, "sql", lambda _, statement: statement.startswith("ALTER")),
+        (SparkSession, "sql", lambda _, statement: statement.startswith("CREATE")),
+    ],
+    ids=["staging", "rename", "relocation", "view"],
+)
+def test_the_view_stays_whole_wherever_a_publish_stops(spark, warehouse, owner, step, when, after):
+    batch = frame(spark, schemas.FORECAST_BATCH, forecast_rows("A") + forecast_rows("B"))
+    publishing.publish_latest(warehouse, batch, RUN)
+    with stop_at(owner, step, after=after, when=when):
+        publishing.publish_latest(warehouse, batch, NEXT_RUN)
+    spark.catalog.refreshTable(warehouse.table(catalog.FORECAST_LATEST).name)
+    old_or_new = ([RUN.clock] * 2, [NEXT_RUN.clock] * 2)
+    view = spark.sql(f"SELECT * FROM {warehouse.namespaces.serving}.{catalog.LATEST_VIEW}")
+    assert column(view, "exposed_ts") in old_or_new
+    assert column(consumers.latest_forecasts(warehouse), "exposed_ts") in old_or_new
+
+
+def test_each_share_of_a_run_is_audited_and_enforced(spark, warehouse):
+    set_waiting(warehouse, forecast_rows("GOOD"))
+    publishing.publish(warehouse, RUN)
+    unfinished = frame(spark, schemas.FORECAST_BATCH, forecast_rows("BAD"))
+    publishing.publish_history(warehouse, unfinished, RUN)
+    with pytest.raises(QualityError, match="BAD"):
+        for symbol in ("GOOD", "BAD"):
+            publishing.report_quality(warehouse, RUN, [symbol], enforce=True)
+    assert column(publishing.report_quality(warehouse, RUN, ["GOOD"], True), "symbol") == ["GOOD"]
+
+
+def test_a_diverging_path_is_implausible_from_where_it_passes_the_limit(spark):
+    rows = (row | {"pred_close": 2.0 ** row["horizon_day"]} for row in forecast_rows(steps=5))
+    batch, closes = frame(spark, schemas.FORECAST_BATCH, rows), bars(spark, bar_rows([50, 2]))
+    (finding,) = serving.check_plausibility(batch, closes).collect()
+    assert finding == ("AAA", 2, 5, 1, 16, 3, 3, "implausible", False)
+    serving.check_plausibility(batch, closes, limit=16, enforce=True)
+    with pytest.raises(QualityError, match="implausible"):
+        serving.check_plausibility(batch, closes, enforce=True)
+
+
 def test_one_bad_row_refuses_its_symbol_and_no_other(warehouse):
     unsound = forecast_rows("BAD")
     unsound[-1]["pred_close"] = 0.0
