@@ -6,12 +6,15 @@ are. In them a null text is an empty one, rows that share an id are one document
 an id goes. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.llm import queries
 from quotemill.llm.documents import take_documents
 from quotemill.llm.exact_dedup import exact_duplicates
 from quotemill.llm.simhash import simhash_duplicates
+from quotemill.session import build_session
 from quotemill.sources.scratch import checkpointed
 
 
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpointed(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the places of the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
