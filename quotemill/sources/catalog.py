@@ -12,15 +12,18 @@ from quotemill.schemas import BAR_KEY
 from quotemill.sources.specs import TableSpec
 
 SYMBOL_BUCKETS = 16
+# Earlier years are sparse and change only by backfills, so each of them is a single partition.
+FIRST_MONTHLY_YEAR = 2024
 
 
 def month_of(day: date) -> int:
     """The partition of a day in the tables that are partitioned by month."""
-    return day.year * 100 + day.month
+    return day.year * 100 + (day.month if day.year >= FIRST_MONTHLY_YEAR else 0)
 
 
 def _by_month(partition: str, day: str) -> dict[str, str]:
-    return {"partition_by": partition, "partition_sql": f"year({day}) * 100 + month({day})"}
+    month = f"if(year({day}) >= {FIRST_MONTHLY_YEAR}, month({day}), 0)"
+    return {"partition_by": partition, "partition_sql": f"year({day}) * 100 + {month}"}
 
 
 _SYMBOL = ("symbol",)

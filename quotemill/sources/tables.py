@@ -21,6 +21,9 @@ from quotemill.sources.staging import TableFolder
 # Notes in a version's folder: the schema of its files, and the path and schema of attached files.
 _SCHEMA, _BASE = "_schema", "_base"
 
+Partitions = Collection[Partition] | None
+"""Some of a table's partitions; None stands for the whole table."""
+
 
 class Table:
     """One table in the catalog. ``read`` sees a write whole or not at all, or else raises."""
@@ -64,12 +67,9 @@ class Table:
             self._folder.add_version(lambda staged: (staged / _BASE).write_text(base))
         return self
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The table's current rows, or only those in the given partitions."""
-        rows = self._scan()
-        if partitions is not None:
-            rows = self.spec.with_partition(rows).where(self._lies_in(partitions))
-        return rows.drop(*self.spec.hidden_columns)
+        return self._within(self._scan(), partitions).drop(*self.spec.hidden_columns)
 
     def read_between(self, first: Partition, last: Partition) -> DataFrame:
         """The rows in the partitions from ``first`` through ``last``."""
@@ -140,12 +140,12 @@ class Table:
         self._folder.add_version(save)
         self._announce()
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Put ``rows``, in the tasks and order they come in, in place of ``own_rows(partitions)``.
+    def replace_partitions(self, rows: DataFrame, partitions: Partitions) -> None:
+        """Put ``rows``, in the tasks and order they come in, in place of some partitions.
 
-        In a log this does not count as an append, so there it must only rearrange the rows.
+        In a log this does not count as an append, so there it must only rearrange ``own_rows``.
         """
-        if not self.spec.partition_by:
+        if partitions is None or not self.spec.partition_by:
             self.overwrite(rows, arranged=True)
             return
 
@@ -178,12 +178,12 @@ class Table:
         # The files that are read must be the very ones that are then replaced.
         self.create()._announce()
         with cached(spec.typed(rows)) as rows:
-            stored = self._to_change(spec.partitions_of(rows))
-            changed = spec.partitions_of(merge.effective_rows(stored, rows, key, version))
-            if changed:
-                relevant = rows.where(self._lies_in(changed))
-                merged = merge.merge_if_newer(self._to_change(changed), relevant, key, version)
-                self._store_changed(spec.in_file_order(merged), changed)
+            touched = spec.typed(self.read(self._to_rewrite(rows)))
+            changed = self._to_rewrite(merge.effective_rows(touched, rows, key, version))
+            if changed != []:
+                stored, incoming = spec.typed(self.read(changed)), self._within(rows, changed)
+                merged = merge.merge_if_newer(stored, incoming, key, version)
+                self.replace_partitions(spec.in_file_order(merged), changed)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows that match a row of ``groups``.
@@ -191,9 +191,10 @@ class Table:
         ``rows`` must belong to these groups, and a group to one partition; no other is rewritten.
         """
         self.create()._announce()
-        if changed := self.spec.partitions_of(groups):
-            result = merge.replace_groups(self._to_change(changed), self.spec.typed(rows), groups)
-            self._store_changed(self.spec.gathered(result), changed)
+        if (changed := self._to_rewrite(groups)) != []:
+            stored, incoming = self.spec.typed(self.read(changed)), self.spec.typed(rows)
+            result = merge.replace_groups(stored, incoming, groups)
+            self.replace_partitions(self.spec.gathered(result), changed)
 
     def expose_view(self, view: str) -> None:
         """Create or replace a view of all columns, in the table's namespace."""
@@ -202,22 +203,19 @@ class Table:
             f"CREATE OR REPLACE VIEW {self.namespace}.{view} AS SELECT {columns} FROM {self.name}"
         )
 
-    def _to_change(self, partitions: Collection[Partition]) -> DataFrame:
-        """The rows that a change to ``partitions`` rewrites: of attached files, that is all."""
-        return self.spec.typed(self.read(None if self._base() else partitions))
-
-    def _store_changed(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Put ``rows`` in place of ``_to_change(partitions)``."""
-        if self._base():
-            self.overwrite(rows, arranged=True)
-        else:
-            self.replace_partitions(rows, partitions)
+    def _to_rewrite(self, rows: DataFrame) -> list[Partition] | None:
+        """The partitions that changing ``rows`` rewrites: of attached files, all."""
+        return None if self._base() else self.spec.partitions_of(rows)
 
-    def _lies_in(self, partitions: Collection[Partition]) -> Column:
+    def _within(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
+        if partitions is None:
+            return rows
         if not (column := self.spec.partition_by):
-            return F.lit(bool(partitions))
-        listed = F.col(column).isin([value for value in partitions if value is not None])
-        return listed | F.isnull(column) if None in partitions else listed
+            return rows if partitions else rows.limit(0)
+        wanted = F.col(column).isin([value for value in partitions if value is not None])
+        if None in partitions:
+            wanted |= F.isnull(column)
+        return self.spec.with_partition(rows).where(wanted)
 
     def _save(self, rows: DataFrame, folder: StoragePath, append_number: int) -> None:
         if not self.spec.key:
