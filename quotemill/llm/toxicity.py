@@ -147,7 +147,10 @@ def _within_postings(labelled: DataFrame, settings: ToxicitySettings) -> DataFra
 def _calibration(trial_votes: DataFrame, examples: DataFrame) -> list[float]:
     rows = trial_votes.join(F.broadcast(examples), "doc_id").select("vote", "label").collect()
     votes, outcomes = np.array(sorted(rows), float).reshape(-1, 2).T
-    return fit_calibration(logit(votes), outcomes, CALIBRATION_PENALTY).tolist()
+    # Platt's targets: a trial without a single error still proves only so much.
+    toxic, harmless = outcomes.sum(), (1 - outcomes).sum()
+    targets = np.where(outcomes == 1, (toxic + 1) / (toxic + 2), 1 / (harmless + 2))
+    return fit_calibration(logit(votes), targets, CALIBRATION_PENALTY).tolist()
 
 
 def _vote(vectors: DataFrame, voters: Voters) -> DataFrame:
