@@ -10,10 +10,10 @@ from tests.support.builders import column
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
-    # The first twenty are junk on purpose; then come clean texts, a copy and a near copy.
+    # The first twenty are junk on purpose; then come clean texts, a copy and one two bits off.
     texts = [f"{seed} ### " * 200 for seed in range(20)]
     texts += [prose(seed, 50 * seed) for seed in range(20, 120)]
-    texts += [texts[50].replace("\n", "\n\n"), texts[119] + " Tane."]
+    texts += [texts[50].replace("\n", "\n\n"), texts[119] + " Kavo."]
     tables = {
         "documents": [(i, text, "abc"[i % 3]) for i, text in enumerate(texts)],
         "labels": [(i, int(i >= 20), 0) for i in range(5, 100)],
