@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.components import connected_components
 from quotemill.llm.documents import whole_text
+from quotemill.session import task_count
 from quotemill.sources.scratch import checkpointed
 
 BITS = 64
@@ -50,7 +51,8 @@ def close_fingerprints(nodes: DataFrame, max_distance: int) -> DataFrame:
     if max_distance < 0:
         raise ValueError("The distance cannot be negative")
     flips = F.explode(F.lit(_ball((max_distance + 1) // 2))).alias("flips")
-    variants = nodes.select("node", "fingerprint", flips).selectExpr(
+    spread = nodes.repartition(task_count(nodes.sparkSession), "node")
+    variants = spread.select("node", "fingerprint", flips).selectExpr(
         "node", "fingerprint", "fingerprint ^ flips AS variant"
     )
     central = F.expr("bit_count(fingerprint ^ variant)") <= max_distance // 2
