@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.documents import labelled_sample, whole_text
 from quotemill.llm.logistic import fit_calibration, logit
 from quotemill.llm.neighbour_votes import Voters
+from quotemill.session import task_count
 from quotemill.sources.scratch import checkpointed
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -161,4 +162,5 @@ def _vote(vectors: DataFrame, voters: Voters) -> DataFrame:
             votes = pa.RecordBatch.from_struct_array(pa.array(voters.votes(batch), result))
             yield votes.add_column(0, "doc_id", batch["doc_id"])
 
-    return vectors.select("doc_id", "terms", "counts").mapInArrow(vote, VOTES)
+    spread = vectors.repartition(task_count(vectors.sparkSession), "doc_id")
+    return spread.select("doc_id", "terms", "counts").mapInArrow(vote, VOTES)
