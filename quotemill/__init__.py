@@ -5,4 +5,4 @@ from DataFrames to DataFrames, ``sources`` reads and writes storage, ``plans`` a
 put them together as jobs, and ``queries`` runs each job over a folder of Parquet tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

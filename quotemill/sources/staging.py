@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
+from quotemill.errors import QuotemillError
 from quotemill.sources.folders import StoragePath
 
 Save = Callable[[StoragePath], Sequence[str] | None]
@@ -36,6 +37,8 @@ class TableFolder:
     def live(self) -> StoragePath | None:
         """The folder of the current version, if there is one."""
         versions = (self._root / "versions").names()
+        if not versions and (self._root / "data").exists():
+            raise QuotemillError(f"{self._root} has the layout of release 0.1; load it anew")
         return self._root / f"versions/{versions[-1]}" if versions else None
 
     def superseded(self) -> list[StoragePath]:
