@@ -51,16 +51,20 @@ def close_fingerprints(nodes: DataFrame, max_distance: int) -> DataFrame:
     if max_distance < 0:
         raise ValueError("The distance cannot be negative")
     flips = F.explode(F.lit(_ball((max_distance + 1) // 2))).alias("flips")
-    spread = nodes.repartition(task_count(nodes.sparkSession), "node")
-    variants = spread.select("node", "fingerprint", flips).selectExpr(
-        "node", "fingerprint", "fingerprint ^ flips AS variant"
+    spread = nodes.repartition(task_count(nodes.sparkSession), "fingerprint")
+    # These rows are most of what is shuffled, so they carry no more than restores the fingerprint.
+    variants = spread.select("*", flips).selectExpr("fingerprint ^ flips AS variant", "flips")
+    central = F.when(F.bit_count("flips") <= max_distance // 2, F.col("own"))
+    met = variants.withColumn("own", F.expr("variant ^ flips")).withColumn(
+        "hub", F.min(central).over(Window.partitionBy("variant"))
+    )
+    pairs = met.where("own != hub").select("own", "hub").distinct()
+    return (
+        pairs.where(F.expr("bit_count(own ^ hub)") <= max_distance)
+        .join(nodes.selectExpr("fingerprint AS own", "node AS a"), "own")
+        .join(nodes.selectExpr("fingerprint AS hub", "node AS b"), "hub")
+        .select("a", "b")
     )
-    central = F.expr("bit_count(fingerprint ^ variant)") <= max_distance // 2
-    hub = F.min(F.when(central, F.struct("node", "fingerprint")))
-    met = variants.withColumn("hub", hub.over(Window.partitionBy("variant")))
-    pairs = met.where("node != hub.node").select("node", "fingerprint", "hub").distinct()
-    verified = pairs.where(F.expr("bit_count(fingerprint ^ hub.fingerprint)") <= max_distance)
-    return verified.selectExpr("node AS a", "hub.node AS b")
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
