@@ -19,7 +19,7 @@ UNWANTED_PATHS = """
     /track/click /claim-prize /crack/keygen
 """.split()
 
-# Names typical of reference, news, science, public, technical and personal sites.
+# Names typical of library, news, science, public, technical and personal sites.
 WANTED_SITES = """
     encyclopedia open-library city-museum state-university research-institute science-journal
     daily-news the-morning-herald weather-service health-ministry national-archives public-radio

@@ -77,13 +77,20 @@ def score_toxicity(
 
 
 def _examples(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """The ``doc_id`` and ``label`` of each different labelled text, and if it is ``held_back``."""
+    """The ``doc_id`` and ``label`` of each different labelled text, and if it is ``held_back``.
+
+    ``share`` is how much of the example each row with its id counts for.
+    """
     present = labels.join(texts.select("doc_id"), "doc_id", "semi")
     sample = labelled_sample(present, settings.max_examples, settings.seed)
-    content = F.xxhash64("text").alias("content")
-    different = texts.join(F.broadcast(sample), "doc_id").groupBy(content, "label")
-    firsts = different.agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id", "label")
-    return firsts.agg((F.min("content") % HOLD_BACK_ONE_IN == 0).alias("held_back"))
+    return (
+        texts.join(F.broadcast(sample), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.min(F.xxhash64("text")).alias("content"), (1 / F.count("*")).alias("share"))
+        .groupBy("content", "label")
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("share", "doc_id").alias("share"))
+        .withColumn("held_back", F.col("content") % HOLD_BACK_ONE_IN == 0)
+    )
 
 
 def _terms(text: Column) -> Column:
@@ -114,7 +121,8 @@ def _vocabulary(texts: DataFrame, examples: DataFrame, max_terms: int) -> DataFr
 
 def _lowest_likely_rate(used: Column) -> Column:
     """The lower end of Wilson's interval for the share of label 1 among a group's ``used`` rows."""
-    rows, toxic, z = F.count_if(used), F.count_if(used & (F.col("label") == 1)), STANDARD_ERRORS
+    share, z = F.when(used, F.col("share")).otherwise(0), STANDARD_ERRORS
+    rows, toxic = F.sum(share), F.sum(share * F.col("label"))
     variance = toxic * (rows - toxic) / F.greatest(rows, F.lit(1))
     return (toxic + z * z / 2 - z * F.sqrt(variance + z * z / 4)) / (rows + z * z)
 

@@ -63,6 +63,15 @@ def test_insults_are_caught_anywhere_in_a_text_with_true_evidence(spark, setting
         assert voter["cosine"] == pytest.approx(units[doc_id] @ units[voter["doc_id"]])
 
 
+def test_copies_and_repeats_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    rows = [(seed, " ".join([prose(seed, 60), *insults(seed)])) for seed in range(300)]
+    rows += [(300, "grub tulip")] * 40 + [(doc_id, "snarf daisy") for doc_id in range(306, 546, 6)]
+    docs = table(spark, "doc_id long, text string", [*rows, (-1, "tulip daisy")])
+    labels = table(spark, "doc_id long, label int", [(i, int(i % 6 == 0)) for i, _ in rows])
+    (flowers,) = score_toxicity(docs, labels).where("doc_id = -1").collect()
+    assert flowers.score < 0.1 and not flowers.evidence
+
+
 def test_a_few_hundred_labels_already_leave_clean_documents_alone(spark, larger_sample_dir):
     truth = {row["doc_id"]: row["toxic"] for row in stored(larger_sample_dir, "labels")}
     scores = queries.toxicity_scores(spark, larger_sample_dir).where("held_out").collect()
