@@ -17,6 +17,37 @@ from quotemill.llm.documents import whole_text
 CONTEXT_BEFORE, CONTEXT_AFTER = 48, 24
 SUPPORT_BONUS, OPPOSITION_PENALTY = 0.3, 0.2
 
+# The countries whose IBANs have each length, as registered under ISO 13616.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# What follows the check digits. The country's own length is tried first, so that a currency or a
+# year after the number is not read as part of it; then any length, for other countries.
+IBAN_ACCOUNTS = (
+    *(
+        rf"(?<=(?:{countries.replace(' ', '|')})..)(?:\x20?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ),
+    r"(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?",
+)
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -71,7 +102,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
+        rf"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{{2}}(?:{'|'.join(IBAN_ACCOUNTS)})\b",
         validators.is_iban,
         score=0.8,
         supporting=("iban", "account", "bank", "konto", "compte", "cuenta"),

@@ -69,6 +69,12 @@ CASES = [
     ("pay DE89 3704 0044 0532 0130 00 now", "pay <iban> now", [0.8]),
     ("IBAN: GB82WEST12345698765432.", "IBAN: <iban>.", [1.0]),
     ("IBAN: GB82WEST12345698765433.", None, []),
+    ("IBAN BE68 5390 0754 7034 BIC GKCCBEBB", "IBAN <iban> BIC GKCCBEBB", [1.0]),
+    ("ES9121000418450200051332 EUR 20", "<iban> EUR 20", [0.8]),
+    ("AT61 1904 3002 3457 3201 2024", "<iban> 2024", [0.8]),
+    ("BE68539007547034 BE68539007547034", "<iban> <iban>", [0.8, 0.8]),
+    ("BE68 5390 0754 7035 BIC", None, []),
+    ("to ZZ70 WEST 1234 5678 AB", "to <iban>", [0.8]),
     ("4111-1111-1111-1112", None, []),
     ("4111-1111-1111-1111", "<card>", [0.7]),
     ("4111-1111-1111-1111 (Visa)", "<card> (Visa)", [1.0]),
