@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quotemill.errors import QuotemillError
 from quotemill.llm.flow import Pattern, Source, capped_targets, min_cost_flow
+from quotemill.llm.repeats import number_repeats
 from quotemill.sources.scratch import checkpointed
 
 MIN_BUCKET_DOCUMENTS = 256
@@ -60,7 +61,7 @@ def mix_sources(
     """
     sources = F.array_sort(F.array_distinct(F.coalesce("sources", F.array())))
     size = F.greatest(F.col("size").cast("long"), F.lit(0))
-    sized = checkpointed(
+    sized = number_repeats(
         docs.select("doc_id", size.alias("size"), F.to_json(sources).alias("pattern"))
     )
     patterns = _membership_patterns(sized, max_patterns)
@@ -106,12 +107,12 @@ def _select(sized: DataFrame, plans: DataFrame, seed: int) -> DataFrame:
     """Give each document a position on its tape, and a copy for each stretch that passes there.
 
     The seed deals a pattern's n documents into about sqrt(n) buckets that follow one another on
-    the tape, so no task sees more than that of a hot source. Only a bucket in which a stretch
-    ends has to put its documents in order; all others are taken or left whole.
+    the tape, so no task sees more than that of a hot source or a repeated row. Only a bucket in
+    which a stretch ends has to put its documents in order; all others are taken or left whole.
     """
     dealt = (
         sized.join(plans, "pattern")
-        .withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
+        .withColumn("draw", F.xxhash64("doc_id", "size", "copy", F.lit(seed)))
         .withColumn("bucket", F.pmod("draw", "buckets"))
     )
     so_far = F.sum("words").over(Window.partitionBy("pattern").orderBy("bucket"))
@@ -123,7 +124,7 @@ def _select(sized: DataFrame, plans: DataFrame, seed: int) -> DataFrame:
         .join(plans, "pattern")
         .selectExpr("pattern", "bucket", "position", f"{cuts} AS cuts")
     )
-    rows = dealt.drop("tape", "buckets", "shares").join(buckets, ["pattern", "bucket"])
+    rows = dealt.drop("copy", "tape", "buckets", "shares").join(buckets, ["pattern", "bucket"])
     lined_up = rows.where("size(cuts) > 0").groupBy("pattern", "bucket")
     placed = rows.where("size(cuts) = 0").unionByName(lined_up.applyInArrow(_line_up, rows.schema))
 

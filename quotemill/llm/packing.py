@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.sources.scratch import checkpointed
+from quotemill.llm.repeats import number_repeats
 
 # A sequence's id is its shard times this, plus its number in the shard.
 SEQUENCE_IDS_PER_SHARD = 2**32
@@ -31,10 +31,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000) ->
     as it occurs, and ``copy`` numbers the repeats. Input columns with these three names are
     replaced, and an empty table gives no rows.
     """
-    pieces = pieces.drop("copy", "sequence_id", "offset")
-    counted = pieces.select(F.struct("*").alias("row")).groupBy("row").count()
-    copies = F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("copy")
-    numbered = checkpointed(counted.select("row.*", copies))
+    numbered = number_repeats(pieces.drop("copy", "sequence_id", "offset"))
     shards = max(1, math.ceil(numbered.count() / shard_pieces))
     shard = F.pmod(F.xxhash64("doc_id", "piece", "copy"), F.lit(shards))
 
