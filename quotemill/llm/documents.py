@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.sources.scratch import checkpointed
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+# As a hash table, so many ids and their decisions take some 60 MB.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def whole_text(column: str = "text") -> Column:
@@ -28,16 +32,38 @@ def labelled_sample(labels: DataFrame, size: int, seed: int) -> DataFrame:
     return unique.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(size)
 
 
-def take_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+def take_documents(
+    docs: DataFrame, decisions: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS
+) -> DataFrame:
     """Each document, with all its columns, as often as ``decisions`` (doc_id, copies) says.
 
-    A document without a decision goes. Of rows that share an id, the one with the longest text
-    stands for all, and the largest of their decisions holds. Texts are shuffled once.
+    A document without an id or a decision goes. Of rows that share an id, the one with the longest
+    text stands for all, and the largest of their decisions holds.
+
+    If ids are unique and at most ``max_broadcast_ids`` documents go or repeat, their ids travel
+    and the texts stay where they are. Otherwise texts are shuffled once, with the same result.
     """
-    rows = docs.select("doc_id", F.struct("*").alias("document"))
-    longest_first = Window.partitionBy("doc_id").orderBy(
-        F.length("document.text").desc(), "document.text"
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("document"))
+    exceptions = checkpointed(_exceptions(rows, decisions))
+    count, shared_ids = exceptions.selectExpr("count(*)", "count_if(rows > 1)").first()
+    if shared_ids:
+        longest_first = Window.partitionBy("doc_id").orderBy(
+            F.length("document.text").desc(), "document.text"
+        )
+        rows = rows.withColumn("place", F.row_number().over(longest_first)).where("place = 1")
+    if count <= max_broadcast_ids:
+        exceptions = F.broadcast(exceptions)
+    copies = F.array_repeat("document", F.coalesce("copies", F.lit(1)))
+    return rows.join(exceptions, "doc_id", "left").select(F.inline(copies))
+
+
+def _exceptions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The ``doc_id``, ``rows`` and ``copies`` of each document that is not one row taken once."""
+    present = docs.select("doc_id", F.lit(True).alias("present"))
+    wanted = decisions.select("doc_id", F.col("copies").cast("int"))
+    return (
+        present.unionByName(wanted, allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(F.expr("count(present) AS rows"), F.expr("coalesce(max(copies), 0) AS copies"))
+        .where("rows > 1 OR (rows = 1 AND copies != 1)")
     )
-    unique = rows.withColumn("place", F.row_number().over(longest_first)).where("place = 1")
-    wanted = decisions.groupBy("doc_id").agg(F.max(F.col("copies").cast("int")).alias("copies"))
-    return unique.join(wanted, "doc_id").select(F.inline(F.array_repeat("document", "copies")))
