@@ -34,21 +34,21 @@ class Voters:
             len(idf),
         )
 
-    def votes(self, docs: pa.Table | pa.RecordBatch) -> Iterator[tuple[float, list[tuple]]]:
-        """For each of ``docs`` (terms, counts): the weighted share of label 1, and who voted.
+    def votes(self, docs: pa.Table | pa.RecordBatch) -> Iterator[tuple[float, float, list[tuple]]]:
+        """For each of ``docs`` (terms, counts): the say for label 1, all the say, and who voted.
 
-        The share is strictly between 0 and 1. Without any neighbour it is the background rate:
+        Their ratio is strictly between 0 and 1. Without any neighbour it is the background rate:
         the share of label 1 among the examples that have no term either.
         """
         for terms, weights in self._unit_vectors(docs):
             if not len(terms):
-                yield self.background, []
+                yield BACKGROUND_WEIGHT * self.background, BACKGROUND_WEIGHT, []
                 continue
             found, cosines = self.index.nearest(terms, weights, self.neighbours)
             say, labels = cosines**2, self.labels[found]
             in_favour = say @ labels + BACKGROUND_WEIGHT * self.background
             voters = zip(self.ids[found].tolist(), labels.tolist(), cosines.tolist())
-            yield in_favour / (say.sum() + BACKGROUND_WEIGHT), list(voters)
+            yield in_favour, say.sum() + BACKGROUND_WEIGHT, list(voters)
 
     def _unit_vectors(self, docs: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         for listed, counts in zip(docs["terms"], docs["counts"]):

@@ -97,13 +97,18 @@ def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and evidence, learned without the labels of the held-out fifth."""
+
+    def over(space: str, neighbours: str) -> Column:
+        return F.transform(neighbours, lambda it: it.withField("over", F.lit(space)))
+
     docs, labels = load(spark, data_dir, "documents"), training_labels(spark, data_dir, "toxic")
+    evidence = F.concat(over("telling_terms", "evidence"), over("all_words", "text_evidence"))
     return score_toxicity(docs, labels).select(
         "doc_id",
         held_out("toxic"),
         "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
-        F.to_json("evidence").alias("evidence"),
+        F.to_json(evidence).alias("evidence"),
     )
 
 

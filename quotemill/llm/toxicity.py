@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
 A few words make a text toxic, and among all its words they would not decide who its neighbours
-are. So the TF-IDF space is spanned by the terms that the labels show to matter, as is usual for
-nearest-neighbour classifiers of text (Yang and Pedersen, 1997). In it the search is exact.
+are. So the main TF-IDF space is spanned by the terms that the labels show to matter, as is usual
+for nearest-neighbour classifiers of text (Yang and Pedersen, 1997). Every document is also compared
+with every example on all their words, so that a close one votes too. Both searches are exact.
 """
 
 from collections.abc import Iterator
@@ -16,25 +17,26 @@ from pyspark.sql import functions as F
 from quotemill.llm.documents import labelled_sample, whole_text
 from quotemill.llm.logistic import fit_calibration, logit
 from quotemill.llm.neighbour_votes import Voters
+from quotemill.llm.text_neighbours import NEIGHBOUR, NEIGHBOURS, nearest_texts, terms
 from quotemill.session import task_count
 from quotemill.sources.scratch import checkpointed
 
-TERM = r"[\p{L}\p{M}\p{N}]+"
 # A term matters if the odds that an example with it is toxic are so many times those of any
 # example, even when taken so many standard errors lower than they were counted.
 MIN_ODDS_RATIO, STANDARD_ERRORS = 8.0, 2.0
 # One example in so many is held back from a trial run, whose votes on them calibrate the scores.
 HOLD_BACK_ONE_IN = 4
 CALIBRATION_PENALTY = 1.0
-VOTES = "doc_id long, vote double, evidence array<struct<doc_id long, label int, cosine double>>"
+VOTES = f"doc_id long, in_favour double, say double, evidence {NEIGHBOURS}"
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """How many ``neighbours`` vote, and the bounds on the model that every executor holds.
 
-    At most ``max_examples`` labelled documents are drawn by ``seed``, and fewer if their vectors
-    would have over ``max_postings`` entries in all. At most ``max_terms`` terms span the space.
+    At most ``max_examples`` labelled documents are drawn by ``seed``, and each is indexed on all
+    its words. The index of telling terms has at most ``max_postings`` entries.
+    At most ``max_terms`` terms count as telling.
     """
 
     neighbours: int = 10
@@ -49,11 +51,12 @@ def score_toxicity(
 ) -> DataFrame:
     """Score ``docs`` (doc_id, text) by the nearest of those that ``labels`` (doc_id, label) marks.
 
-    Gives ``doc_id``, ``score`` (the calibrated chance of label 1) and ``evidence``: the neighbours'
-    ids, labels and cosines, nearest first. Document frequencies are counted over all documents.
+    Gives ``doc_id``, ``score`` (the calibrated chance of label 1) and the neighbours' ids, labels
+    and cosines, nearest first: ``evidence`` over the telling terms and ``text_evidence`` over all
+    words. Document frequencies are counted over all documents.
 
-    A null or empty text, like any without a term that matters, has no evidence and scores the
-    rate of label 1 among such examples. Equal texts score the same and count as one example. Rows
+    A null or empty text has no evidence and scores the rate of label 1 among the examples without
+    a telling term. Equal texts score the same and count as one example. Rows
     that share an id are read as one document, and a row without an id is left out. Without labels
     every score is 0.25, and an empty table gives no rows.
     """
@@ -69,11 +72,14 @@ def score_toxicity(
     known = _within_postings(labelled, settings).toArrow().sort_by("doc_id")
     held_back = known["held_back"].to_numpy()
     trial = Voters(known.filter(~held_back), trial_idf, settings.neighbours)
-    slope, offset = _calibration(_vote(labelled.where("held_back"), trial), examples)
+    similar = nearest_texts(texts, examples, settings.neighbours + 1)
+    trial_votes = _vote(labelled.where("held_back"), trial, similar.where("trial"))
+    slope, offset = _calibration(trial_votes, examples)
 
-    voted = _vote(vectors, Voters(known, idf, settings.neighbours))
+    voted = _vote(vectors, Voters(known, idf, settings.neighbours), similar.where("NOT trial"))
     margin = slope * F.log(F.col("vote") / (1 - F.col("vote"))) + offset
-    return voted.select("doc_id", (1 / (1 + F.exp(-margin))).alias("score"), "evidence")
+    score = (1 / (1 + F.exp(-margin))).alias("score")
+    return voted.select("doc_id", score, "evidence", "text_evidence")
 
 
 def _examples(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
@@ -93,10 +99,6 @@ def _examples(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -
     )
 
 
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
-
-
 def _vocabulary(texts: DataFrame, examples: DataFrame, max_terms: int) -> DataFrame:
     """Each ``term`` that matters in the ``final`` run or in the ``trial``, with its ``number``."""
     runs = {"final": F.lit(True), "trial": ~F.col("held_back")}
@@ -104,7 +106,7 @@ def _vocabulary(texts: DataFrame, examples: DataFrame, max_terms: int) -> DataFr
         *(F.avg(F.when(used, F.col("label"))).alias(run) for run, used in runs.items())
     ).first()
     labelled = texts.join(F.broadcast(examples), "doc_id")
-    uses = labelled.withColumn("term", F.explode(F.array_distinct(_terms(F.col("text")))))
+    uses = labelled.withColumn("term", F.explode(F.array_distinct(terms(F.col("text")))))
     rates = uses.groupBy("term").agg(
         *(_lowest_likely_rate(used).alias(run) for run, used in runs.items())
     )
@@ -129,7 +131,7 @@ def _lowest_likely_rate(used: Column) -> Column:
 
 def _term_counts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Every document's ``terms`` by number, ascending, and their ``counts``."""
-    uses = texts.select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
+    uses = texts.select("doc_id", F.explode(terms(F.col("text"))).alias("term"))
     hits = uses.join(F.broadcast(vocabulary), "term").select("doc_id", "number")
     with_silent = hits.unionByName(texts.select("doc_id"), allowMissingColumns=True)
     counted = with_silent.groupBy("doc_id", "number").count()
@@ -162,13 +164,32 @@ def _calibration(trial_votes: DataFrame, examples: DataFrame) -> list[float]:
     return fit_calibration(logit(votes), targets, CALIBRATION_PENALTY).tolist()
 
 
-def _vote(vectors: DataFrame, voters: Voters) -> DataFrame:
+def _vote(vectors: DataFrame, voters: Voters, similar: DataFrame) -> DataFrame:
+    """Each document's ``vote``: the weighted share of label 1 among both kinds of neighbours."""
+
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        voter = pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "cosine": pa.float64()})
-        result = pa.struct({"vote": pa.float64(), "evidence": pa.list_(voter)})
+        sums = {"in_favour": pa.float64(), "say": pa.float64()}
+        result = pa.struct(sums | {"evidence": pa.list_(NEIGHBOUR)})
         for batch in batches:
             votes = pa.RecordBatch.from_struct_array(pa.array(voters.votes(batch), result))
             yield votes.add_column(0, "doc_id", batch["doc_id"])
 
     spread = vectors.repartition(task_count(vectors.sparkSession), "doc_id")
-    return spread.select("doc_id", "terms", "counts").mapInArrow(vote, VOTES)
+    votes = spread.select("doc_id", "terms", "counts").mapInArrow(vote, VOTES)
+    return _with_text_votes(votes.join(similar, "doc_id"), voters.neighbours)
+
+
+def _with_text_votes(votes: DataFrame, neighbours: int) -> DataFrame:
+    """Let the ``nearest`` texts vote, by how far they stand out from the next one (Dudani, 1976).
+
+    Long texts all have high cosines through their common words, which alone must give no say.
+    """
+    voters = F.slice("nearest", 1, neighbours)
+    usual = F.coalesce(F.get("nearest", neighbours)["cosine"], F.lit(0.0))
+
+    def say(voter: Column) -> Column:
+        return F.coalesce(F.try_divide(voter["cosine"] - usual, 1 - usual), F.lit(1.0)) ** 2
+
+    in_favour = F.aggregate(voters, "in_favour", lambda sum_, it: sum_ + say(it) * it["label"])
+    in_all = F.aggregate(voters, "say", lambda sum_, it: sum_ + say(it))
+    return votes.withColumns({"vote": in_favour / in_all, "text_evidence": voters})

@@ -1,5 +1,8 @@
 """The insults here are invented words, made up for the tests."""
 
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -72,6 +75,36 @@ def test_copies_and_repeats_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert flowers.score < 0.1 and not flowers.evidence
 
 
+def test_a_close_example_votes_though_none_of_its_words_is_telling(spark):
+    # Made up for the test: a rant of words that are all common in harmless texts.
+    rant = "ka vo pi den " * 20
+    texts = [" ".join([prose(seed, 60), *insults(seed)]) for seed in range(300)]
+    docs = documents(spark, [*texts, rant, rant + "ne ri"])
+    labels = table(spark, "doc_id long, label int", [(i, int(i % 6 == 0)) for i in range(301)])
+    (echo,) = score_toxicity(docs, labels).where("doc_id = 301").collect()
+    assert echo.score > 0.5
+    assert echo.text_evidence[0][:2] == (300, 1) and echo.text_evidence[0].cosine > 0.99
+
+
+def test_every_document_gets_the_neighbours_of_a_full_scan_over_all_words(spark):
+    rows = [(seed, " ".join([prose(seed, 60), *insults(seed)])) for seed in range(200)]
+    rows += [rows[3], (150, prose(1000, 30))]
+    labels = table(spark, "doc_id long, label int", [(i, int(i % 6 == 0)) for i in range(100)])
+    docs = table(spark, "doc_id long, text string", rows)
+    scored = records(score_toxicity(docs, labels, ToxicitySettings(max_postings=5)), "doc_id")
+
+    bags = [Counter() for _ in range(200)]
+    for doc_id, text in rows:
+        bags[doc_id].update(re.findall(r"\w+", text.lower()))
+    counts = np.array([[bag[word] for bag in bags] for word in set().union(*bags)]).T
+    vectors = counts * (1 + np.log(201 / (1 + np.count_nonzero(counts, axis=0))))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for row, cosines in zip(scored, (units @ units[:100].T).round(12), strict=True):
+        best = np.argsort(-cosines, kind="stable")[:10]
+        assert [voter["doc_id"] for voter in row["text_evidence"]] == best.tolist()
+        assert [voter["cosine"] for voter in row["text_evidence"]] == pytest.approx(cosines[best])
+
+
 def test_a_few_hundred_labels_already_leave_clean_documents_alone(spark, larger_sample_dir):
     truth = {row["doc_id"]: row["toxic"] for row in stored(larger_sample_dir, "labels")}
     scores = queries.toxicity_scores(spark, larger_sample_dir).where("held_out").collect()
