@@ -23,17 +23,22 @@ class BlockMaxIndex:
         order = np.argsort(cells, kind="stable")
         self.slots = (examples[order] % BLOCK_EXAMPLES).astype(np.uint8)
         self.weights = weights[order]
-        postings = np.bincount(cells, minlength=term_count * self.blocks)
-        self.starts = np.append(0, np.cumsum(postings)).astype(np.int32)
-        self.maxima = np.zeros((term_count, self.blocks))
-        np.maximum.at(self.maxima.reshape(-1), cells, weights)
+        # Only cells with postings are kept, so the size does not grow with terms times blocks.
+        filled, firsts = np.unique(cells[order], return_index=True)
+        self.cells = np.append(filled, term_count * self.blocks)
+        self.starts = np.append(firsts, [len(cells)] * 2)
+        self.maxima = np.maximum.reduceat(self.weights, firsts)
+        self.first_cells = filled.searchsorted(np.arange(term_count + 1) * self.blocks)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """The ``k`` examples with the largest positive dot product, and the products, descending.
 
         A tie goes to the earlier example.
         """
-        bounds = weights @ self.maxima[terms]
+        firsts = self.first_cells[terms]
+        term_of, cells = _ranges(firsts, self.first_cells[terms + 1] - firsts)
+        most = weights[term_of] * self.maxima[cells]
+        bounds = np.bincount(self.cells[cells] % self.blocks, most, self.blocks)
         unread = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
         examples, products, at_once = np.empty(0, np.int64), np.empty(0), k
         while len(unread):
@@ -52,12 +57,18 @@ class BlockMaxIndex:
     def _score(self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The dot products of all examples in ``blocks``, block after block."""
         cells = (blocks[:, None] + terms.astype(np.int64) * self.blocks).ravel()
-        firsts, lengths = self.starts[cells], self.starts[cells + 1] - self.starts[cells]
-        cell_of = np.repeat(np.arange(len(cells)), lengths)
-        postings = np.arange(len(cell_of)) + (firsts - np.cumsum(lengths) + lengths)[cell_of]
+        places = self.cells.searchsorted(cells)
+        firsts, filled = self.starts[places], self.cells[places] == cells
+        cell_of, postings = _ranges(firsts, (self.starts[places + 1] - firsts) * filled)
         block_of, term_of = np.divmod(cell_of, len(terms))
         return np.bincount(
             block_of * BLOCK_EXAMPLES + self.slots[postings],
             self.weights[postings] * weights[term_of],
             len(blocks) * BLOCK_EXAMPLES,
         )
+
+
+def _ranges(firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all numbers in some ranges: which range each is in, and the number."""
+    range_of = np.repeat(np.arange(len(firsts)), lengths)
+    return range_of, np.arange(len(range_of)) + (firsts - np.cumsum(lengths) + lengths)[range_of]

@@ -1,6 +1,7 @@
 """Labelled examples as TF-IDF vectors, and the weighted vote of those nearest to a document."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,21 +13,34 @@ BACKGROUND_WEIGHT = 0.25
 
 
 class Voters:
-    """An index of ``examples`` (doc_id, label, terms, counts), weighted by ``idf``.
+    """An index of ``examples`` (doc_id, label, group, part, terms, counts).
 
-    Terms whose ``idf`` is 0 are left out, here and in the documents that are voted on.
+    A term is weighted by its ``idf`` and by how ``telling`` it is, from 0 to 1. A group of near
+    copies counts as one example, of which each member is a ``part``. ``toxic`` (doc_id, terms)
+    has all examples with label 1, in the index or not.
     """
 
-    def __init__(self, examples: pa.Table, idf: np.ndarray, neighbours: int) -> None:
-        self.idf, self.neighbours = idf, neighbours
-        ids, labels = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
+    def __init__(
+        self,
+        examples: pa.Table,
+        toxic: pa.Table,
+        idf: np.ndarray,
+        telling: np.ndarray,
+        neighbours: int,
+    ) -> None:
+        self.idf, self.telling, self.neighbours = idf, telling, neighbours
+        worst = (telling[terms.values.to_numpy()].max(initial=0) for terms in toxic["terms"])
+        self.worst = dict(zip(toxic["doc_id"].to_pylist(), map(float, worst)))
+        ids, labels, groups, parts = (
+            examples[name].to_numpy() for name in ("doc_id", "label", "group", "part")
+        )
         vectors = list(self._unit_vectors(examples))
+        silent = parts * [1 - telling[terms].max(initial=0) for terms, _ in vectors]
+        self.background = (silent @ labels + 0.5) / (silent.sum() + 2)
         # Examples with the same heaviest term share blocks, which keeps the blocks' bounds tight.
         heaviest = np.array([terms[w.argmax()] if len(w) else -1 for terms, w in vectors], int)
-        silent = heaviest < 0
-        self.background = (labels[silent].sum() + 0.5) / (silent.sum() + 2)
-        order = np.lexsort((ids, heaviest))[silent.sum() :]
-        self.ids, self.labels = ids[order], labels[order]
+        order = np.lexsort((ids, heaviest))[(heaviest < 0).sum() :]
+        self.ids, self.labels, self.groups = ids[order], labels[order], groups[order]
         self.index = BlockMaxIndex(
             np.repeat(np.arange(len(order)), [len(vectors[row][0]) for row in order]),
             np.concatenate([np.empty(0, int), *(vectors[row][0] for row in order)]),
@@ -34,25 +48,55 @@ class Voters:
             len(idf),
         )
 
-    def votes(self, docs: pa.Table | pa.RecordBatch) -> Iterator[tuple[float, float, list[tuple]]]:
-        """For each of ``docs`` (terms, counts): the say for label 1, all the say, and who voted.
+    def votes(self, docs: pa.RecordBatch) -> Iterator[tuple[float, list[tuple], list[tuple]]]:
+        """For each of ``docs``: the weighted share of label 1, and who voted by terms and by text.
+
+        ``docs`` have ``terms``, ``counts`` and their ``nearest`` whole texts, one more than vote.
+        The share is strictly between 0 and 1. Without any neighbour it is the background rate:
+        the share of label 1 among the examples, as far as they have no telling term either.
+        """
+        for (terms, weights), nearest in zip(self._unit_vectors(docs), _tuples(docs["nearest"])):
+            worst, voters = float(self.telling[terms].max(initial=0)), []
+            in_favour, in_all = BACKGROUND_WEIGHT * self.background, BACKGROUND_WEIGHT
+            for say, label in self._text_votes(nearest, worst):
+                in_favour, in_all = in_favour + say * label, in_all + say
+            if len(terms):
+                found, cosines = self._nearest_of_each_group(terms, weights)
+                # A cosine alone would give a document's weak terms the say of strong ones.
+                say, labels = (cosines * worst) ** 2, self.labels[found]
+                in_favour, in_all = in_favour + say @ labels, in_all + say.sum()
+                voters = list(zip(self.ids[found].tolist(), labels.tolist(), cosines.tolist()))
+            yield in_favour / in_all, voters, nearest[: self.neighbours]
+
+    def _text_votes(self, nearest: list[tuple], worst: float) -> Iterator[tuple[float, int]]:
+        """The say and label of whole texts, by how far they stand out from the next (Dudani, 1976).
 
-        Their ratio is strictly between 0 and 1. Without any neighbour it is the background rate:
-        the share of label 1 among the examples that have no term either.
+        Long texts all have high cosines through their common words, which alone must give no say.
+        Nor must a toxic example's harmless words: it loses its say as far as it has a more telling
+        term than the document's ``worst``.
         """
-        for terms, weights in self._unit_vectors(docs):
-            if not len(terms):
-                yield BACKGROUND_WEIGHT * self.background, BACKGROUND_WEIGHT, []
-                continue
-            found, cosines = self.index.nearest(terms, weights, self.neighbours)
-            say, labels = cosines**2, self.labels[found]
-            in_favour = say @ labels + BACKGROUND_WEIGHT * self.background
-            voters = zip(self.ids[found].tolist(), labels.tolist(), cosines.tolist())
-            yield in_favour, say.sum() + BACKGROUND_WEIGHT, list(voters)
+        usual = nearest[self.neighbours][2] if len(nearest) > self.neighbours else 0
+        for doc_id, label, cosine in nearest[: self.neighbours]:
+            closeness = (cosine - usual) / (1 - usual) if usual < 1 else 1
+            yield closeness**2 * (1 - max(self.worst.get(doc_id, 0) - worst, 0)), label
+
+    def _nearest_of_each_group(self, terms: np.ndarray, weights: np.ndarray) -> tuple:
+        wanted = 2 * self.neighbours
+        while True:
+            found, cosines = self.index.nearest(terms, weights, wanted)
+            firsts = np.sort(np.unique(self.groups[found], return_index=True)[1])[: self.neighbours]
+            if len(firsts) == self.neighbours or len(found) < wanted:
+                return found[firsts], cosines[firsts]
+            wanted *= 8
 
     def _unit_vectors(self, docs: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         for listed, counts in zip(docs["terms"], docs["counts"]):
             terms = listed.values.to_numpy()
-            weights = counts.values.to_numpy() * self.idf[terms]
+            weights = counts.values.to_numpy() * self.idf[terms] * self.telling[terms]
             known = weights > 0
             yield terms[known], weights[known] / np.sqrt(weights @ weights)
+
+
+def _tuples(lists: pa.ListArray) -> Iterator[list[tuple]]:
+    rows = zip(*(field.to_numpy().tolist() for field in lists.flatten().flatten()))
+    return (list(islice(rows, length)) for length in lists.value_lengths().to_pylist())

@@ -15,7 +15,9 @@ from quotemill.sources.scratch import checkpointed
 TERM = r"[\p{L}\p{M}\p{N}]+"
 NEIGHBOURS = "array<struct<doc_id long, label int, cosine double>>"
 NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "cosine": pa.float64()})
-NUMBERED = "doc_id long, label int, held_back boolean, words array<int>, counts array<int>"
+NUMBERED = (
+    "doc_id long, label int, group long, held_back boolean, words array<int>, counts array<int>"
+)
 FOUND = (
     f"doc_id long, trial boolean, nearest {NEIGHBOURS}, known_square double,"
     " new_words array<long>, new_counts array<long>"
@@ -45,7 +47,7 @@ def nearest_texts(texts: DataFrame, examples: DataFrame, k: int) -> DataFrame:
     total, shared_ids = rows.count(), checkpointed(rows.where("count > 1").select("doc_id"))
     if texts.rdd.getNumPartitions() < context.defaultParallelism:
         texts = texts.repartition(context.defaultParallelism)
-    marks = F.broadcast(examples.select("doc_id", "label", "held_back"))
+    marks = F.broadcast(examples.select("doc_id", "label", "group", "held_back"))
     docs = _words(texts, shared_ids).join(marks, "doc_id", "left")
 
     hashes, having = _example_words(docs)

@@ -1,9 +1,9 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
 A few words make a text toxic, and among all its words they would not decide who its neighbours
-are. So the main TF-IDF space is spanned by the terms that the labels show to matter, as is usual
-for nearest-neighbour classifiers of text (Yang and Pedersen, 1997). Every document is also compared
-with every example on all their words, so that a close one votes too. Both searches are exact.
+are. So in the main TF-IDF space each term is weighted by how telling the labels show it to be.
+Every document is also compared with every example on all their words, so that a close one votes
+too. Both searches are exact.
 """
 
 from collections.abc import Iterator
@@ -16,18 +16,21 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.documents import labelled_sample, whole_text
 from quotemill.llm.logistic import fit_calibration, logit
+from quotemill.llm.near_copies import first_of_group, signature
 from quotemill.llm.neighbour_votes import Voters
-from quotemill.llm.text_neighbours import NEIGHBOUR, NEIGHBOURS, nearest_texts, terms
+from quotemill.llm.text_neighbours import NEIGHBOUR, NEIGHBOURS, hashed_terms, nearest_texts, terms
 from quotemill.session import task_count
 from quotemill.sources.scratch import checkpointed
 
-# A term matters if the odds that an example with it is toxic are so many times those of any
-# example, even when taken so many standard errors lower than they were counted.
-MIN_ODDS_RATIO, STANDARD_ERRORS = 8.0, 2.0
+# The odds that an example with a term is toxic are taken so many standard errors lower than they
+# were counted. Its weight rises from 0, at the odds of any example, to 1 at so many times those.
+FULL_ODDS_RATIO, STANDARD_ERRORS = 8.0, 2.0
+# It rises slowly at first, as the many weak terms would otherwise drown the few strong ones.
+WEIGHT_POWER = 3
 # One example in so many is held back from a trial run, whose votes on them calibrate the scores.
 HOLD_BACK_ONE_IN = 4
 CALIBRATION_PENALTY = 1.0
-VOTES = f"doc_id long, in_favour double, say double, evidence {NEIGHBOURS}"
+VOTES = f"doc_id long, vote double, evidence {NEIGHBOURS}, text_evidence {NEIGHBOURS}"
 
 
 @dataclass(frozen=True)
@@ -36,13 +39,11 @@ class ToxicitySettings:
 
     At most ``max_examples`` labelled documents are drawn by ``seed``, and each is indexed on all
     its words. The index of telling terms has at most ``max_postings`` entries.
-    At most ``max_terms`` terms count as telling.
     """
 
     neighbours: int = 10
     max_examples: int = 50_000
     max_postings: int = 2_000_000
-    max_terms: int = 4096
     seed: int = 42
 
 
@@ -56,27 +57,30 @@ def score_toxicity(
     words. Document frequencies are counted over all documents.
 
     A null or empty text has no evidence and scores the rate of label 1 among the examples without
-    a telling term. Equal texts score the same and count as one example. Rows
-    that share an id are read as one document, and a row without an id is left out. Without labels
-    every score is 0.25, and an empty table gives no rows.
+    a telling term. Equal texts score the same. Copies and near copies with one label count as one
+    example, and only the nearest of them votes. Rows that share an id are read as one document,
+    and a row without an id is left out. Without labels every score is 0.25, and an empty table
+    gives no rows.
     """
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), whole_text().alias("text")
     )
     examples = checkpointed(_examples(texts, labels, settings))
-    vocabulary = checkpointed(_vocabulary(texts, examples, settings.max_terms))
+    vocabulary = checkpointed(_vocabulary(texts, examples))
     vectors = checkpointed(_term_counts(texts, vocabulary))
-    idf, trial_idf = _inverse_frequencies(vectors, vocabulary)
+    idf, telling, trial_telling = _term_weights(vectors, vocabulary)
 
     labelled = vectors.join(F.broadcast(examples), "doc_id")
-    known = _within_postings(labelled, settings).toArrow().sort_by("doc_id")
+    known = _within_postings(_distinct_in_groups(labelled), settings).toArrow().sort_by("doc_id")
+    toxic = labelled.where("label = 1").select("doc_id", "terms").toArrow()
     held_back = known["held_back"].to_numpy()
-    trial = Voters(known.filter(~held_back), trial_idf, settings.neighbours)
+    trial = Voters(known.filter(~held_back), toxic, idf, trial_telling, settings.neighbours)
     similar = nearest_texts(texts, examples, settings.neighbours + 1)
-    trial_votes = _vote(labelled.where("held_back"), trial, similar.where("trial"))
-    slope, offset = _calibration(trial_votes, examples)
+    tried = labelled.where("held_back AND doc_id = `group`")
+    slope, offset = _calibration(_vote(tried, trial, similar.where("trial")), examples)
 
-    voted = _vote(vectors, Voters(known, idf, settings.neighbours), similar.where("NOT trial"))
+    voters = Voters(known, toxic, idf, telling, settings.neighbours)
+    voted = _vote(vectors, voters, similar.where("NOT trial"))
     margin = slope * F.log(F.col("vote") / (1 - F.col("vote"))) + offset
     score = (1 / (1 + F.exp(-margin))).alias("score")
     return voted.select("doc_id", score, "evidence", "text_evidence")
@@ -85,50 +89,86 @@ def score_toxicity(
 def _examples(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """The ``doc_id`` and ``label`` of each different labelled text, and if it is ``held_back``.
 
-    ``share`` is how much of the example each row with its id counts for.
+    Near copies form a ``group`` of some ``members``, named by its smallest id and held back as a
+    whole. ``share`` is how much of its group each row with the example's id counts for.
     """
     present = labels.join(texts.select("doc_id"), "doc_id", "semi")
     sample = labelled_sample(present, settings.max_examples, settings.seed)
-    return (
-        texts.join(F.broadcast(sample), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.min(F.xxhash64("text")).alias("content"), (1 / F.count("*")).alias("share"))
-        .groupBy("content", "label")
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("share", "doc_id").alias("share"))
-        .withColumn("held_back", F.col("content") % HOLD_BACK_ONE_IN == 0)
+    signed = texts.join(F.broadcast(sample), "doc_id").withColumns(
+        {"content": F.xxhash64("text"), "signature": signature(hashed_terms(F.col("text")))}
     )
-
-
-def _vocabulary(texts: DataFrame, examples: DataFrame, max_terms: int) -> DataFrame:
-    """Each ``term`` that matters in the ``final`` run or in the ``trial``, with its ``number``."""
+    different = (
+        signed.groupBy("doc_id", "label")
+        .agg(F.min(F.struct("content", "signature")).alias("text"), F.count("*").alias("rows"))
+        .groupBy("text", "label")
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("rows", "doc_id").alias("rows"))
+        .select("doc_id", "label", "rows", "text.*")
+        .toArrow()
+        .sort_by("doc_id")
+    )
+    first = first_of_group(different["signature"], different["label"].to_numpy())
+    members = np.bincount(first)[first]
+    examples = {
+        "doc_id": different["doc_id"].to_numpy(),
+        "label": different["label"].to_numpy(),
+        "group": different["doc_id"].to_numpy()[first],
+        "members": members,
+        "share": 1 / (members * different["rows"].to_numpy()),
+        "held_back": different["content"].to_numpy()[first] % HOLD_BACK_ONE_IN == 0,
+    }
+    return texts.sparkSession.createDataFrame(pa.table(examples))
+
+
+def _vocabulary(texts: DataFrame, examples: DataFrame) -> DataFrame:
+    """Each ``term`` with a weight in the ``final`` run or in the ``trial``, and its ``number``.
+
+    Harmless words stand in toxic examples too. So terms are weighed twice, and the second time an
+    example counts against a term only in the ratio of its odds to those of the example's worst.
+    """
     runs = {"final": F.lit(True), "trial": ~F.col("held_back")}
-    base_rates = examples.agg(
+    groups = examples.where("doc_id = `group`")
+    base_rates = groups.agg(
         *(F.avg(F.when(used, F.col("label"))).alias(run) for run, used in runs.items())
     ).first()
-    labelled = texts.join(F.broadcast(examples), "doc_id")
-    uses = labelled.withColumn("term", F.explode(F.array_distinct(terms(F.col("text")))))
-    rates = uses.groupBy("term").agg(
-        *(_lowest_likely_rate(used).alias(run) for run, used in runs.items())
-    )
 
-    def matters(run: str) -> Column:
-        rate, base = F.col(run), base_rates[run] or 0.0
-        return rate * (1 - base) > MIN_ODDS_RATIO * base * (1 - rate) + 1e-9
+    def total(run: str, amount: Column) -> Column:
+        return F.sum(F.when(runs[run], F.col("share") * amount).otherwise(0))
 
-    best_first = (F.greatest(*runs).desc(), "term")
-    chosen = rates.where(matters("final") | matters("trial")).orderBy(*best_first).limit(max_terms)
+    def weight(run: str, toxic: Column, harmless: Column) -> Column:
+        return _telling(_lowest_likely_rate(toxic, harmless), base_rates[run] or 0.0).alias(run)
+
+    def blame(run: str) -> Column:
+        return FULL_ODDS_RATIO ** (F.col(run) - F.max(run).over(Window.partitionBy("doc_id")))
+
+    labelled, label = texts.join(F.broadcast(examples), "doc_id"), F.col("label")
+    uses = labelled.withColumn("term", F.explode(F.array_distinct(terms(F.col("text")))))
+    alone = uses.groupBy("term").agg(
+        *(weight(run, total(run, label), total(run, 1 - label)) for run in runs),
+        *(total(run, 1 - label).alias(f"harmless_{run}") for run in runs),
+    )
+    weighs = F.greatest(*runs) > 0
+    suspects = uses.where("label = 1").join(alone.where(weighs), "term")
+    blamed = suspects.withColumns({run: blame(run) for run in runs}).groupBy("term")
+    weights = blamed.agg(
+        *(weight(run, total(run, F.col(run)), F.max(f"harmless_{run}")) for run in runs)
+    )
     number = F.row_number().over(Window.orderBy("term")) - 1
-    return chosen.select("term", number.alias("number"), *(matters(run).alias(run) for run in runs))
+    return weights.where(weighs).select("term", number.alias("number"), *runs)
 
 
-def _lowest_likely_rate(used: Column) -> Column:
-    """The lower end of Wilson's interval for the share of label 1 among a group's ``used`` rows."""
-    share, z = F.when(used, F.col("share")).otherwise(0), STANDARD_ERRORS
-    rows, toxic = F.sum(share), F.sum(share * F.col("label"))
-    variance = toxic * (rows - toxic) / F.greatest(rows, F.lit(1))
+def _lowest_likely_rate(toxic: Column, harmless: Column) -> Column:
+    """The lower end of Wilson's interval for the share of toxic examples."""
+    rows, z = toxic + harmless, STANDARD_ERRORS
+    variance = F.coalesce(F.try_divide(toxic * harmless, rows), F.lit(0))
     return (toxic + z * z / 2 - z * F.sqrt(variance + z * z / 4)) / (rows + z * z)
 
 
+def _telling(rate: Column, base_rate: float) -> Column:
+    """A term's weight, rounded so that it does not hang on the order in which shares add up."""
+    ratio = F.greatest(F.try_divide(rate * (1 - base_rate), base_rate * (1 - rate)), F.lit(1))
+    return F.round(F.least(F.log(FULL_ODDS_RATIO, ratio), F.lit(1)) ** WEIGHT_POWER, 9)
+
+
 def _term_counts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Every document's ``terms`` by number, ascending, and their ``counts``."""
     uses = texts.select("doc_id", F.explode(terms(F.col("text"))).alias("term"))
@@ -140,13 +180,19 @@ def _term_counts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return listed.selectExpr("doc_id", "entries.number AS terms", "entries.count AS counts")
 
 
-def _inverse_frequencies(vectors: DataFrame, vocabulary: DataFrame) -> tuple[np.ndarray, ...]:
-    """Each term's smoothed IDF for the final run and for the trial; 0 where it does not matter."""
+def _term_weights(vectors: DataFrame, vocabulary: DataFrame) -> tuple[np.ndarray, ...]:
+    """Each term's smoothed IDF, and how telling it is in the final run and in the trial."""
     frequencies = vectors.select(F.explode("terms").alias("number")).groupBy("number").count()
     rows = frequencies.join(F.broadcast(vocabulary), "number").drop("term").collect()
     _, having, final, trial = np.array(sorted(rows), float).reshape(-1, 4).T
     idf = 1 + np.log((1 + vectors.count()) / (1 + having))
-    return idf * final, idf * trial
+    return idf, final, trial
+
+
+def _distinct_in_groups(labelled: DataFrame) -> DataFrame:
+    """One example for those of a group that have the same vector, and which ``part`` they are."""
+    alike = labelled.groupBy("group", "label", "held_back", "terms", "counts")
+    return alike.agg(F.min("doc_id").alias("doc_id"), F.expr("count(*) / max(members) AS part"))
 
 
 def _within_postings(labelled: DataFrame, settings: ToxicitySettings) -> DataFrame:
@@ -168,28 +214,11 @@ def _vote(vectors: DataFrame, voters: Voters, similar: DataFrame) -> DataFrame:
     """Each document's ``vote``: the weighted share of label 1 among both kinds of neighbours."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {"in_favour": pa.float64(), "say": pa.float64()}
-        result = pa.struct(sums | {"evidence": pa.list_(NEIGHBOUR)})
+        listed = pa.list_(NEIGHBOUR)
+        result = pa.struct({"vote": pa.float64(), "evidence": listed, "text_evidence": listed})
         for batch in batches:
             votes = pa.RecordBatch.from_struct_array(pa.array(voters.votes(batch), result))
             yield votes.add_column(0, "doc_id", batch["doc_id"])
 
-    spread = vectors.repartition(task_count(vectors.sparkSession), "doc_id")
-    votes = spread.select("doc_id", "terms", "counts").mapInArrow(vote, VOTES)
-    return _with_text_votes(votes.join(similar, "doc_id"), voters.neighbours)
-
-
-def _with_text_votes(votes: DataFrame, neighbours: int) -> DataFrame:
-    """Let the ``nearest`` texts vote, by how far they stand out from the next one (Dudani, 1976).
-
-    Long texts all have high cosines through their common words, which alone must give no say.
-    """
-    voters = F.slice("nearest", 1, neighbours)
-    usual = F.coalesce(F.get("nearest", neighbours)["cosine"], F.lit(0.0))
-
-    def say(voter: Column) -> Column:
-        return F.coalesce(F.try_divide(voter["cosine"] - usual, 1 - usual), F.lit(1.0)) ** 2
-
-    in_favour = F.aggregate(voters, "in_favour", lambda sum_, it: sum_ + say(it) * it["label"])
-    in_all = F.aggregate(voters, "say", lambda sum_, it: sum_ + say(it))
-    return votes.withColumns({"vote": in_favour / in_all, "text_evidence": voters})
+    spread = vectors.join(similar, "doc_id").repartition(task_count(vectors.sparkSession))
+    return spread.select("doc_id", "terms", "counts", "nearest").mapInArrow(vote, VOTES)

@@ -20,13 +20,14 @@ ROUNDING_ERROR = 1e-4
 
 
 class WordIndex:
-    """All ``examples`` (doc_id, label, held_back, words, counts); words are places in ``idf``."""
+    """All ``examples`` (doc_id, label, group, held_back, words, counts); words index ``idf``."""
 
     def __init__(self, examples: pa.Table, idf: np.ndarray) -> None:
         self.idf = idf
-        self.ids, self.labels, self.held_back = (
-            examples[name].to_numpy() for name in ("doc_id", "label", "held_back")
+        self.ids, self.labels, self.groups, self.held_back = (
+            examples[name].to_numpy() for name in ("doc_id", "label", "group", "held_back")
         )
+        self.one_per_group = np.flatnonzero(self.ids == self.groups)
         having, largest = np.zeros(len(idf), np.int64), 0
         for words, counts in _vectors(examples):
             having[words] += 1
@@ -51,7 +52,8 @@ class WordIndex:
         """For each of ``texts``, the id, label and cosine of the ``k`` nearest examples.
 
         A text is its words, their weights as a unit vector, and whether it is on trial, in which
-        case it does not see the examples that are held back. A tie goes to the smaller id.
+        case it does not see the examples that are held back. A group of near copies is there once,
+        with its nearest member. A tie goes to the smaller id.
         """
         for some in batched(texts, TEXTS_AT_ONCE):
             common = np.zeros((len(some), self.common_counts.shape[1]))
@@ -86,11 +88,13 @@ class WordIndex:
 
     def _contenders(self, rough: np.ndarray, k: int) -> np.ndarray:
         """The examples that may be among the nearest ``k`` once rounding is undone."""
-        floor = np.partition(rough, -k)[-k] if len(rough) >= k else 0
+        reached = rough[self.one_per_group]
+        floor = np.partition(reached, -k)[-k] if len(reached) >= k else 0
         return np.flatnonzero(rough > floor * (1 - ROUNDING_ERROR))
 
     def _best(self, rows: np.ndarray, cosines: np.ndarray, k: int) -> list[tuple]:
-        best = np.lexsort((self.ids[rows], -cosines))[:k]
+        order = np.lexsort((self.ids[rows], -cosines))
+        best = order[np.sort(np.unique(self.groups[rows[order]], return_index=True)[1])[:k]]
         rows, cosines = rows[best], cosines[best]
         return list(zip(self.ids[rows].tolist(), self.labels[rows].tolist(), cosines.tolist()))
 

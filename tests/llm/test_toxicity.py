@@ -105,6 +105,30 @@ def test_every_document_gets_the_neighbours_of_a_full_scan_over_all_words(spark)
         assert [voter["cosine"] for voter in row["text_evidence"]] == pytest.approx(cosines[best])
 
 
+def test_a_third_of_the_labels_being_near_copies_of_one_toxic_text_changes_no_verdict(spark):
+    texts = [" ".join([prose(seed, 60), *insults(seed)]) for seed in range(420)]
+    # Made up for the test: one toxic text with other white space, or with one more word.
+    body = prose(1000, 60) + " tulip daisy"
+    texts += [body + (f" v{i} " if i % 2 else " " * (i + 1)) + "grub" for i in range(60)]
+    marked = [(i, int(i % 6 == 0)) for i in range(120)] + [(i, 1) for i in range(420, 480)]
+    docs = documents(spark, [*texts, prose(1001, 60) + " tulip daisy"])
+    scored = records(score_toxicity(docs, table(spark, "doc_id long, label int", marked)), "doc_id")
+    expected = [seed % 6 == 0 for seed in range(420)] + [True] * 60 + [False]
+    assert [row["score"] > 0.5 for row in scored] == expected
+    for row in scored:
+        for voters in (row["evidence"], row["text_evidence"]):
+            assert sum(voter["doc_id"] >= 420 for voter in voters) <= 1
+
+
+def test_every_telling_term_counts_however_many_there_are(spark):
+    words = [f"blort{number}" for number in range(4200)]
+    texts = [" ".join(np.random.default_rng(seed).permutation(words)) for seed in range(8)]
+    texts += [*(prose(seed, 60) for seed in range(8, 200)), *words]
+    labels = table(spark, "doc_id long, label int", [(i, int(i < 8)) for i in range(200)])
+    scored = score_toxicity(documents(spark, texts), labels)
+    assert scored.where("doc_id >= 200 AND size(evidence) = 8").count() == len(words)
+
+
 def test_a_few_hundred_labels_already_leave_clean_documents_alone(spark, larger_sample_dir):
     truth = {row["doc_id"]: row["toxic"] for row in stored(larger_sample_dir, "labels")}
     scores = queries.toxicity_scores(spark, larger_sample_dir).where("held_out").collect()
