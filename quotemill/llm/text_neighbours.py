@@ -9,15 +9,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.word_index import WordIndex
+from quotemill.llm.word_index import PackedIndex, pack
 from quotemill.sources.scratch import checkpointed
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 NEIGHBOURS = "array<struct<doc_id long, label int, cosine double>>"
 NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "cosine": pa.float64()})
-NUMBERED = (
-    "doc_id long, label int, group long, held_back boolean, words array<int>, counts array<int>"
-)
 FOUND = (
     f"doc_id long, trial boolean, nearest {NEIGHBOURS}, known_square double,"
     " new_words array<long>, new_counts array<long>"
@@ -52,8 +49,10 @@ def nearest_texts(texts: DataFrame, examples: DataFrame, k: int) -> DataFrame:
 
     hashes, having = _example_words(docs)
     vocabulary = context.broadcast(hashes)
-    numbered = docs.where("label IS NOT NULL").mapInArrow(partial(_number, vocabulary), NUMBERED)
-    index = context.broadcast(WordIndex(numbered.toArrow(), 1 + np.log((1 + total) / (1 + having))))
+    labelled = docs.where("label IS NOT NULL")
+    batches = labelled.mapInArrow(partial(_number, vocabulary), "packed binary")
+    idf = 1 + np.log((1 + total) / (1 + having))
+    index = context.broadcast(PackedIndex([packed for (packed,) in batches.collect()], idf))
     runs = "explode(if(held_back, array(false, true), array(false))) AS trial"
     asked = docs.selectExpr("doc_id", "words", "repeats", runs)
     found = checkpointed(asked.mapInArrow(partial(_search, vocabulary, index, k), FOUND))
@@ -100,7 +99,8 @@ def _number(vocabulary: Broadcast, batches: Batches) -> Batches:
         words = pa.array([vocabulary.value.searchsorted(words) for words, _ in counted], lists)
         counts = pa.array([counts for _, counts in counted], lists)
         marks = batch.drop_columns(["words", "repeats"])
-        yield marks.append_column("words", words).append_column("counts", counts)
+        numbered = marks.append_column("words", words).append_column("counts", counts)
+        yield pa.record_batch({"packed": [pack(numbered)]})
 
 
 def _search(vocabulary: Broadcast, index: Broadcast, k: int, batches: Batches) -> Batches:
@@ -119,7 +119,7 @@ def _search(vocabulary: Broadcast, index: Broadcast, k: int, batches: Batches) -
         found = {
             "doc_id": batch["doc_id"],
             "trial": batch["trial"],
-            "nearest": pa.array(index.value.nearest(asked, k), pa.list_(NEIGHBOUR)),
+            "nearest": pa.array(index.value.index.nearest(asked, k), pa.list_(NEIGHBOUR)),
             "known_square": pa.array(squares, pa.float64()),
             "new_words": pa.array(new_words, pa.list_(pa.int64())),
             "new_counts": pa.array(new_counts, pa.list_(pa.int64())),

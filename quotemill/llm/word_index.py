@@ -10,6 +10,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import feather
 
 from quotemill.llm.block_max import DECIMALS
 
@@ -19,13 +20,26 @@ COMMON_WORDS, TEXTS_AT_ONCE = 512, 128
 ROUNDING_ERROR = 1e-4
 
 
+class PackedIndex:
+    """Batches of examples from ``pack``, which become an index only where they are searched."""
+
+    def __init__(self, examples: list[bytes], idf: np.ndarray) -> None:
+        self.examples, self.idf = examples, idf
+
+    @cached_property
+    def index(self) -> "WordIndex":
+        """The index, built on first use."""
+        return WordIndex(self.examples, self.idf)
+
+
 class WordIndex:
     """All ``examples`` (doc_id, label, group, held_back, words, counts); words index ``idf``."""
 
-    def __init__(self, examples: pa.Table, idf: np.ndarray) -> None:
+    def __init__(self, examples: list[bytes], idf: np.ndarray) -> None:
         self.idf = idf
         self.ids, self.labels, self.groups, self.held_back = (
-            examples[name].to_numpy() for name in ("doc_id", "label", "group", "held_back")
+            np.array([value.as_py() for (value,) in _rows(examples, name)], kind)
+            for name, kind in {"doc_id": int, "label": int, "group": int, "held_back": bool}.items()
         )
         self.one_per_group = np.flatnonzero(self.ids == self.groups)
         having, largest = np.zeros(len(idf), np.int64), 0
@@ -36,10 +50,10 @@ class WordIndex:
         self.columns = np.full(len(idf), -1, np.int16)
         self.columns[common], having[common] = np.arange(len(common)), 0
         self.starts = np.append(0, having.cumsum())
-        self.holders = np.zeros(self.starts[-1], np.min_scalar_type(len(examples)))
+        self.holders = np.zeros(self.starts[-1], np.min_scalar_type(len(self.ids)))
         self.counts = np.zeros(self.starts[-1], np.min_scalar_type(largest))
-        self.common_counts = np.zeros((len(examples), len(common)), self.counts.dtype)
-        self.scales, free = np.zeros(len(examples)), self.starts.copy()
+        self.common_counts = np.zeros((len(self.ids), len(common)), self.counts.dtype)
+        self.scales, free = np.zeros(len(self.ids)), self.starts.copy()
         for row, (words, counts) in enumerate(_vectors(examples)):
             self.scales[row] = 1 / (np.linalg.norm(counts * idf[words]) or 1)
             rare = self.columns[words] < 0
@@ -99,6 +113,19 @@ class WordIndex:
         return list(zip(self.ids[rows].tolist(), self.labels[rows].tolist(), cosines.tolist()))
 
 
-def _vectors(examples: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for words, counts in zip(examples["words"], examples["counts"]):
+def pack(examples: pa.RecordBatch) -> bytes:
+    """Some examples, compressed."""
+    sink = pa.BufferOutputStream()
+    feather.write_feather(pa.table(examples), sink, compression="zstd")
+    return sink.getvalue().to_pybytes()
+
+
+def _rows(examples: list[bytes], *columns: str) -> Iterator[tuple[pa.Scalar, ...]]:
+    for packed in examples:
+        batch = feather.read_table(pa.BufferReader(packed), list(columns))
+        yield from zip(*(batch[name] for name in columns))
+
+
+def _vectors(examples: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for words, counts in _rows(examples, "words", "counts"):
         yield words.values.to_numpy(), counts.values.to_numpy()
