@@ -6,6 +6,7 @@ from quotemill.operators import layout
 from quotemill.plans import analytics
 from quotemill.sources import catalog
 from tests.support.builders import bar_rows, bars, column, random_walk
+from tests.support.compare import assert_same
 
 SYMBOLS, BARS, ROWS_PER_TASK = 60, 20, 100
 
@@ -26,3 +27,11 @@ def test_features_are_built_in_tasks_of_bounded_size(warehouse, many_symbols):
     warehouse.table(catalog.DAILY_BARS).overwrite(many_symbols)
     assert analytics.build_technical_features(warehouse).count() == SYMBOLS * BARS
     assert most_rows_in_a_file(warehouse.table(catalog.TECHNICAL_FEATURES)) <= 2 * ROWS_PER_TASK
+
+
+def test_an_upsert_merges_in_tasks_of_bounded_size(warehouse, many_symbols):
+    table = warehouse.table(catalog.DAILY_BARS)
+    table.overwrite(many_symbols.where("symbol != 'S0'"))
+    table.upsert(many_symbols.where("symbol = 'S0'"))
+    assert_same(table.read(), many_symbols)
+    assert most_rows_in_a_file(table) <= 2 * ROWS_PER_TASK
