@@ -34,8 +34,3 @@ def preceding(bars: int) -> WindowSpec:
 def so_far() -> WindowSpec:
     """This bar and all earlier ones."""
     return by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def all_earlier() -> WindowSpec:
-    """All bars before this one."""
-    return by_date().rowsBetween(Window.unboundedPreceding, -1)

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.windows import all_earlier, by_date
+from quotemill.functions.windows import by_date
 
 LARGEST_SCALE = 1e200
 
@@ -29,6 +29,9 @@ def with_decayed_sums(numbered: DataFrame, terms: Mapping[str, Column], decay: f
     block_size = int(math.log(LARGEST_SCALE) / -math.log(decay))
     in_block = Window.partitionBy("symbol", "_block").orderBy("date")
     in_block = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Blocks follow the dates, and naming them in the order lets both windows share one sort.
+    earlier = Window.partitionBy("symbol").orderBy("_block", "date")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     shrink = F.col("_shrink")
     blocks = numbered.selectExpr(
         "*",
@@ -40,7 +43,7 @@ def with_decayed_sums(numbered: DataFrame, terms: Mapping[str, Column], decay: f
 
     def with_carry(name: str) -> Column:
         block_end = F.expr(f"if(bar_number % {block_size} = 0, {name}, NULL)")
-        carry = F.last(block_end, ignorenulls=True).over(all_earlier())
+        carry = F.last(block_end, ignorenulls=True).over(earlier)
         return F.col(name) + F.coalesce(carry, F.lit(0.0)) * shrink * decay
 
     return blocks.withColumns({name: with_carry(name) for name in terms}).drop("_block", "_shrink")

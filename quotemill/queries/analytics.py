@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import indicators, portfolio, resample
+from quotemill.operators.layout import bounded_shuffle
 from quotemill.operators.selection import Symbols, only_symbols
 from quotemill.plans import analytics, consumers
 from quotemill.queries.snapshot import load, warehouse_with
@@ -29,31 +30,31 @@ def build_technical_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relative_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-bar relative strength index, with the average gain and loss behind it."""
-    strength = indicators.with_relative_strength(load(spark, data_dir, "daily_bars"))
+    strength = indicators.with_relative_strength(_series(spark, data_dir))
     return strength.select(*BAR_KEY, "avg_gain", "avg_loss", "rsi_14")
 
 
 def macd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12- and 26-bar exponential averages, their difference, its signal and histogram."""
-    lines = indicators.with_macd(load(spark, data_dir, "daily_bars"))
+    lines = indicators.with_macd(_series(spark, data_dir))
     return lines.select(*BAR_KEY, "ema_12", "ema_26", "macd", "macd_signal", "macd_histogram")
 
 
 def price_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's absolute and percentage change over ten bars."""
-    momentum = indicators.with_momentum(load(spark, data_dir, "daily_bars"))
+    momentum = indicators.with_momentum(_series(spark, data_dir))
     return momentum.select(*BAR_KEY, "close", "momentum_10", "momentum_10_pct")
 
 
 def rolling_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume-weighted average price of the last 20 bars."""
-    weighted = indicators.with_vwap(load(spark, data_dir, "daily_bars"))
+    weighted = indicators.with_vwap(_series(spark, data_dir))
     return weighted.select(*BAR_KEY, "typical_price", "volume_20", "vwap_20")
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a symbol's 20-bar average crosses its 50-bar average."""
-    return indicators.moving_average_crossovers(load(spark, data_dir, "daily_bars"))
+    return indicators.moving_average_crossovers(_series(spark, data_dir))
 
 
 def monthly_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +103,7 @@ def query_price_range(
 def most_recent_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 clean bars with the latest dates, as a look at the last merge."""
     return consumers.newest_clean_bars(warehouse_with(spark, data_dir, catalog.DAILY_BARS))
+
+
+def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bounded_shuffle(load(spark, data_dir, "daily_bars"), ["symbol"])

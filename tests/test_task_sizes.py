@@ -1,12 +1,15 @@
 """What a task holds must not grow with the table, and rows are shuffled no more than needed."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.operators import layout
 from quotemill.plans import analytics
+from quotemill.queries.analytics import macd_lines
 from quotemill.sources import catalog
 from tests.support.builders import bar_rows, bars, column, random_walk
 from tests.support.compare import assert_same
+from tests.test_scaling import final_plan
 
 SYMBOLS, BARS, ROWS_PER_TASK = 60, 20, 100
 
@@ -35,3 +38,10 @@ def test_an_upsert_merges_in_tasks_of_bounded_size(warehouse, many_symbols):
     table.upsert(many_symbols.where("symbol = 'S0'"))
     assert_same(table.read(), many_symbols)
     assert most_rows_in_a_file(table) <= 2 * ROWS_PER_TASK
+
+
+def test_smoothing_sorts_once_per_average_in_tasks_of_bounded_size(spark, many_symbols, tmp_path):
+    many_symbols.write.parquet(f"{tmp_path}/daily_bars.parquet")
+    lines = macd_lines(spark, str(tmp_path))
+    assert final_plan(lines).count("Sort [") == 1 + 3
+    assert max(column(lines.groupBy(F.spark_partition_id()).count(), "count")) <= 3 * ROWS_PER_TASK
