@@ -204,16 +204,25 @@ def unrepaired_rejects(raw: DataFrame, stored: DataFrame) -> DataFrame:
 def weekly_versions(raw: DataFrame) -> DataFrame:
     """The newest version of each bar within each UTC week of ingestion, from Monday on.
 
-    ``deliveries`` counts the week's valid rows for the bar; ``is_new`` marks its first week.
+    ``deliveries`` counts the week's valid rows for the bar.
     """
-    versions = latest_per_key(
+    return latest_per_key(
         _dated_valid_rows(raw).withColumn("week_start", F.trunc(utc_day("ingestion_ts"), "week")),
         [*BAR_KEY, "week_start"],
         clean.VERSION_ORDER,
         F.count("*").alias("deliveries"),
     )
+
+
+def weekly_counts(versions: DataFrame) -> DataFrame:
+    """Per week of ``weekly_versions``: its rows, and its bars that are new or were seen before."""
     first_week = F.min("week_start").over(Window.partitionBy(*BAR_KEY))
-    return versions.withColumn("is_new", F.col("week_start") == first_week)
+    marked = versions.withColumn("is_new", F.col("week_start") == first_week)
+    return marked.groupBy("week_start").agg(
+        F.expr("sum(deliveries) AS batch_rows"),
+        F.expr("count_if(is_new) AS inserted_keys"),
+        F.expr("count_if(NOT is_new) AS updated_keys"),
+    )
 
 
 def _dated_valid_rows(raw: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.operators import layout
+from quotemill.operators import layout, merge
 from quotemill.plans import analytics
 from quotemill.queries.analytics import macd_lines
 from quotemill.sources import catalog
-from tests.support.builders import bar_rows, bars, column, random_walk
+from tests.support.builders import at, bar_rows, bars, column, random_walk
 from tests.support.compare import assert_same
 from tests.test_scaling import final_plan
 
@@ -45,3 +45,20 @@ def test_smoothing_sorts_once_per_average_in_tasks_of_bounded_size(spark, many_s
     lines = macd_lines(spark, str(tmp_path))
     assert final_plan(lines).count("Sort [") == 1 + 3
     assert max(column(lines.groupBy(F.spark_partition_id()).count(), "count")) <= 3 * ROWS_PER_TASK
+
+
+def test_rows_newer_than_all_stored_ones_are_merged_without_a_join(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(merge, "effective_rows", lambda *_: pytest.fail("Rows were compared"))
+    table, (bar,) = warehouse.table(catalog.DAILY_BARS), bar_rows([1])
+    for close, day in ((1.0, "2024-01-01"), (2.0, "2024-01-08")):
+        table.upsert(bars(spark, [bar | {"close": close, "ingestion_ts": at(day)}]), "ingestion_ts")
+    assert column(table.read(), "close") == [2]
+
+
+def test_a_newer_row_for_a_bar_without_a_version_rewrites_nothing(spark, warehouse):
+    table, (first, second) = warehouse.table(catalog.DAILY_BARS), bar_rows([1, 2])
+    stored = [first | {"ingestion_ts": None}, second | {"ingestion_ts": at("2024-01-01")}]
+    table.overwrite(bars(spark, stored))
+    before = set(table.files().collect())
+    table.upsert(bars(spark, [first | {"ingestion_ts": at("2024-01-08")}]), "ingestion_ts")
+    assert set(table.files().collect()) == before
