@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import month_start
 from quotemill.functions.numbers import percent_change
 from quotemill.functions.windows import by_date, so_far, trailing, whole_series
+from quotemill.operators.layout import bounded_shuffle
 from quotemill.operators.quantiles import approx_quantiles
 from quotemill.operators.selection import first_per_group
 from quotemill.operators.smoothing import (
@@ -143,7 +144,8 @@ def affected_indicators(bars: DataFrame, is_fresh: Column) -> DataFrame:
     Only the bars within a window's reach of a fresh one go through the moving aggregates.
     """
     reach = LONG_WINDOW - 1
-    touched = bars.join(bars.where(is_fresh).select("symbol").distinct(), "symbol", "left_semi")
+    fresh_symbols = bars.where(is_fresh).select("symbol").distinct()
+    touched = bounded_shuffle(bars, ["symbol"]).join(fresh_symbols, "symbol", "left_semi")
     counted = touched.withColumn("_fresh", F.count_if(is_fresh).over(so_far()))
     before_window = F.lag("_fresh", LONG_WINDOW, 0).over(by_date())
     series_total = F.max("_fresh").over(whole_series())

@@ -56,16 +56,23 @@ def overlaps(
 
 
 def effective_rows(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: Column | str | None = None
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    version: Column | str | None = None,
+    count: int | None = None,
 ) -> DataFrame:
     """The incoming rows by which ``merge_if_newer`` would change anything."""
+    count = stored.count() + incoming.count() if count is None else count
 
     def described(rows: DataFrame, side: str) -> DataFrame:
         whole = F.struct(*stored.columns).alias("row")
-        return rows.select(F.struct(whole, _version(version).alias("version")).alias(side))
+        versioned = F.struct(whole, _version(version).alias("version")).alias(side)
+        # Within a struct, nulls are equal to each other.
+        keyed = rows.select(F.struct(*key).alias("_key"), versioned)
+        return bounded_shuffle(keyed, ["_key"], count)
 
-    same_key = F.expr(" AND ".join(f"new.row.{name} <=> old.row.{name}" for name in key))
-    paired = described(incoming, "new").join(described(stored, "old"), same_key, "left")
+    paired = described(incoming, "new").join(described(stored, "old"), "_key", "left")
     changes = "old IS NULL OR (new.version >= old.version AND new.row != old.row)"
     return paired.where(changes).select("new.row.*")
 

@@ -217,7 +217,9 @@ class Table:
         changed = [it for it in touched if overlaps[it].surely_changes]
         if doubtful := [it for it in touched if not overlaps[it].surely_changes]:
             stored, incoming = spec.typed(self.read(doubtful)), self._within(rows, doubtful)
-            changed += spec.partitions_of(merge.effective_rows(stored, incoming, key, version))
+            count = sum(overlaps[it].rows for it in doubtful)
+            effective = merge.effective_rows(stored, incoming, key, version, count)
+            changed += spec.partitions_of(effective)
         return changed, sum(overlaps[it].rows for it in changed)
 
     def _to_rewrite(self, rows: DataFrame) -> list[Partition] | None:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.operators import layout, merge
+from quotemill.operators import indicators, layout, merge
 from quotemill.plans import analytics
 from quotemill.queries.analytics import macd_lines
 from quotemill.sources import catalog
@@ -62,3 +62,16 @@ def test_a_newer_row_for_a_bar_without_a_version_rewrites_nothing(spark, warehou
     before = set(table.files().collect())
     table.upsert(bars(spark, [first | {"ingestion_ts": at("2024-01-08")}]), "ingestion_ts")
     assert set(table.files().collect()) == before
+
+
+def test_a_refresh_computes_and_compares_in_tasks_of_bounded_size(many_symbols):
+    refreshed = indicators.affected_indicators(many_symbols, F.col("close") > 0)
+    restated = many_symbols.withColumn("close", F.col("close") + 1).coalesce(1)
+    for rows in (refreshed, merge.effective_rows(many_symbols, restated, ["symbol", "date"])):
+        sizes = column(rows.groupBy(F.spark_partition_id()).count(), "count")
+        assert sum(sizes) == SYMBOLS * BARS and max(sizes) <= 3 * ROWS_PER_TASK
+
+
+def test_an_unchanged_row_with_a_null_in_its_key_has_no_effect(spark):
+    rows = bars(spark, bar_rows([1, 2], symbol=None))
+    assert merge.effective_rows(rows, rows, ["symbol", "date"]).count() == 0
