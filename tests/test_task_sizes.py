@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.operators import indicators, layout, merge
-from quotemill.plans import analytics
+from quotemill.plans import analytics, maintenance
 from quotemill.queries.analytics import macd_lines
 from quotemill.sources import catalog
-from tests.support.builders import at, bar_rows, bars, column, random_walk
+from tests.support.builders import at, bar_rows, bars, column, random_walk, raw_log, raw_row
 from tests.support.compare import assert_same
 from tests.test_scaling import final_plan
 
@@ -75,3 +75,17 @@ def test_a_refresh_computes_and_compares_in_tasks_of_bounded_size(many_symbols):
 def test_an_unchanged_row_with_a_null_in_its_key_has_no_effect(spark):
     rows = bars(spark, bar_rows([1, 2], symbol=None))
     assert merge.effective_rows(rows, rows, ["symbol", "date"]).count() == 0
+
+
+def test_compaction_sorts_no_two_partitions_in_one_task(spark, warehouse, monkeypatch):
+    instants = [None, *(at(f"2024-01-{day}") for day in range(10, 20))]
+    table, sizes = warehouse.table(catalog.RAW_BARS), []
+    for _ in range(2):
+        table.append(raw_log(spark, *(raw_row(ingestion_ts=instant) for instant in instants)))
+
+    def note_task_sizes(rows, _):
+        sizes.extend(column(rows.groupBy(F.spark_partition_id()).count(), "count"))
+
+    monkeypatch.setattr(table, "replace_partitions", note_task_sizes)
+    maintenance.compact(table)
+    assert sizes == [2] * len(instants)
