@@ -89,3 +89,14 @@ def test_compaction_sorts_no_two_partitions_in_one_task(spark, warehouse, monkey
     monkeypatch.setattr(table, "replace_partitions", note_task_sizes)
     maintenance.compact(table)
     assert sizes == [2] * len(instants)
+
+
+def test_indicators_are_written_by_the_tasks_that_compute_them(warehouse, many_symbols):
+    warehouse.table(catalog.DAILY_BARS).overwrite(many_symbols)
+    assert analytics.build_daily_indicators(warehouse).count() == SYMBOLS * BARS
+    assert most_rows_in_a_file(warehouse.table(catalog.DAILY_INDICATORS)) <= 2 * ROWS_PER_TASK
+
+
+def test_deduplication_shuffles_by_the_key_itself(many_symbols):
+    winners = merge.latest_per_key(many_symbols, ["symbol", "date"], ["ingestion_ts"])
+    assert "Exchange hashpartitioning(symbol#" in final_plan(winners)
