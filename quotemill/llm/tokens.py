@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -35,27 +34,28 @@ def token_pieces(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
-    cut = partial(_cut, definition=definition, capacity=capacity, end_id=end_id, by_word=by_word)
+    tokenizer = Tokenizer.from_file(str(tokenizer_file))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # A worker builds a broadcast tokenizer once. One built in each task would leave memory behind.
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    cut = partial(_cut, tokenizer=shared, capacity=capacity, end_id=end_id, by_word=by_word)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(cut, PIECES)
 
 
 def _cut(
     batches: Iterator[pa.RecordBatch],
-    definition: Broadcast,
+    tokenizer: Broadcast,
     capacity: int,
     end_id: int,
     by_word: bool,
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_buffer(definition.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
     kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64()}
     row_type = pa.struct({**kinds, "ids": pa.binary()})
     end, size = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
     for batch in batches:
-        encoded = (_encode_by_word if by_word else _encode)(tokenizer, batch["text"])
+        encoded = (_encode_by_word if by_word else _encode)(tokenizer.value, batch["text"])
         for doc_ids in _slices(batch["doc_id"], DOCUMENTS_AT_ONCE):
             rows = []
             for doc_id, ids in zip(doc_ids.to_pylist(), encoded):
@@ -64,6 +64,9 @@ def _cut(
                     part = packed[start * size : (start + capacity) * size]
                     rows.append((doc_id, piece, start, len(part) // size, part))
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+        # Workers outlive their tasks, and Arrow would keep the room that the batch's words took.
+        encoded.close()
+        pa.default_memory_pool().release_unused()
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
