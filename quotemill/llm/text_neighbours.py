@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.word_index import PackedIndex, pack
-from quotemill.sources.scratch import checkpointed
+from quotemill.sources.scratch import checkpointed, written_out
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 NEIGHBOURS = "array<struct<doc_id long, label int, cosine double>>"
@@ -52,7 +52,10 @@ def nearest_texts(texts: DataFrame, examples: DataFrame, k: int) -> DataFrame:
     labelled = docs.where("label IS NOT NULL")
     batches = labelled.mapInArrow(partial(_number, vocabulary), "packed binary")
     idf = 1 + np.log((1 + total) / (1 + having))
-    index = context.broadcast(PackedIndex([packed for (packed,) in batches.collect()], idf))
+    del hashes, having
+    pa.default_memory_pool().release_unused()
+    with written_out(batches) as stored:
+        index = PackedIndex(context, (packed for (packed,) in stored.toLocalIterator()), idf)
     runs = "explode(if(held_back, array(false, true), array(false))) AS trial"
     asked = docs.selectExpr("doc_id", "words", "repeats", runs)
     found = checkpointed(asked.mapInArrow(partial(_search, vocabulary, index, k), FOUND))
@@ -103,15 +106,16 @@ def _number(vocabulary: Broadcast, batches: Batches) -> Batches:
         yield pa.record_batch({"packed": [pack(numbered)]})
 
 
-def _search(vocabulary: Broadcast, index: Broadcast, k: int, batches: Batches) -> Batches:
+def _search(vocabulary: Broadcast, index: PackedIndex, k: int, batches: Batches) -> Batches:
     """Search on the words that some example has; the others are new, and are passed on."""
     for batch in batches:
         hashes, asked, squares, new_words, new_counts = vocabulary.value, [], [], [], []
+        examples = index.index
         for (words, counts), trial in zip(_counted(batch), batch["trial"].to_pylist()):
             places = hashes.searchsorted(words)
             known = places < len(hashes)
             known[known] = hashes[places[known]] == words[known]
-            weights = counts[known] * index.value.idf[places[known]]
+            weights = counts[known] * examples.idf[places[known]]
             squares.append((weights**2).sum())
             asked.append((places[known], weights / np.sqrt(squares[-1]), trial))
             new_words.append(words[~known])
@@ -119,7 +123,7 @@ def _search(vocabulary: Broadcast, index: Broadcast, k: int, batches: Batches) -
         found = {
             "doc_id": batch["doc_id"],
             "trial": batch["trial"],
-            "nearest": pa.array(index.value.index.nearest(asked, k), pa.list_(NEIGHBOUR)),
+            "nearest": pa.array(examples.nearest(asked, k), pa.list_(NEIGHBOUR)),
             "known_square": pa.array(squares, pa.float64()),
             "new_words": pa.array(new_words, pa.list_(pa.int64())),
             "new_counts": pa.array(new_counts, pa.list_(pa.int64())),

@@ -66,6 +66,8 @@ def score_toxicity(
         F.col("doc_id").cast("long"), whole_text().alias("text")
     )
     examples = checkpointed(_examples(texts, labels, settings))
+    # Arrow would keep the room that the examples' signatures took.
+    pa.default_memory_pool().release_unused()
     vocabulary = checkpointed(_vocabulary(texts, examples))
     vectors = checkpointed(_term_counts(texts, vocabulary))
     idf, telling, trial_telling = _term_weights(vectors, vocabulary)

@@ -11,6 +11,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyarrow import feather
+from pyspark import SparkContext
 
 from quotemill.llm.block_max import DECIMALS
 
@@ -21,15 +22,28 @@ ROUNDING_ERROR = 1e-4
 
 
 class PackedIndex:
-    """Batches of examples from ``pack``, which become an index only where they are searched."""
+    """Batches of examples from ``pack``, which become an index only where they are searched.
 
-    def __init__(self, examples: list[bytes], idf: np.ndarray) -> None:
-        self.examples, self.idf = examples, idf
+    Each batch is broadcast as it arrives, so the sender never holds them all.
+    """
 
-    @cached_property
+    def __init__(self, context: SparkContext, examples: Iterable[bytes], idf: np.ndarray) -> None:
+        self._examples = [context.broadcast(packed) for packed in examples]
+        # A worker keeps a broadcast value from task to task, and with it the index once built.
+        self._kept = context.broadcast({"idf": idf})
+
+    @property
     def index(self) -> "WordIndex":
-        """The index, built on first use."""
-        return WordIndex(self.examples, self.idf)
+        """The index, built on a worker's first use."""
+        kept = self._kept.value
+        if "index" not in kept:
+            kept["index"] = WordIndex([packed.value for packed in self._examples], kept["idf"])
+        return kept["index"]
+
+    def destroy(self) -> None:
+        """Free all that was broadcast."""
+        for shared in (*self._examples, self._kept):
+            shared.destroy()
 
 
 class WordIndex:

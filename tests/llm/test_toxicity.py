@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from quotemill.llm import queries
 from quotemill.llm.block_max import BlockMaxIndex
 from quotemill.llm.toxicity import ToxicitySettings, score_toxicity
+from quotemill.llm.word_index import PackedIndex
 from tests.llm.corpus import documents, prose, stored, table
 from tests.support.builders import records
 
@@ -142,3 +144,10 @@ def test_awkward_texts_get_scores_that_depend_on_the_text_alone(spark, awkward_c
     rows = stored(awkward_corpus, "documents")
     scored = {(row["text"] or "", scores[row["doc_id"]]) for row in rows}
     assert len(scored) == len(dict(scored)) and all(0 < score < 1 for score in scores.values())
+
+
+def test_each_batch_of_examples_is_sent_on_before_the_next_is_fetched():
+    sent = []
+    batches = (bytes([len(sent)]) for _ in range(3))
+    PackedIndex(SimpleNamespace(broadcast=sent.append), batches, np.ones(1))
+    assert sent[:3] == [bytes([0]), bytes([1]), bytes([2])]
