@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.word_index import PackedIndex, pack
+from quotemill.session import default_settings
 from quotemill.sources.scratch import checkpointed, written_out
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -17,8 +18,10 @@ NEIGHBOURS = "array<struct<doc_id long, label int, cosine double>>"
 NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "cosine": pa.float64()})
 FOUND = (
     f"doc_id long, trial boolean, nearest {NEIGHBOURS}, known_square double,"
-    " new_words array<long>, new_counts array<long>"
+    " new_words array<long>, new_counts array<long>, terms array<int>, counts array<long>"
 )
+# By default, a batch of documents' words takes tens of megabytes in the JVM and again in Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -33,11 +36,15 @@ def hashed_terms(text: Column) -> Column:
     return F.transform(terms(text), lambda term: F.xxhash64(term))
 
 
-def nearest_texts(texts: DataFrame, examples: DataFrame, k: int) -> DataFrame:
+def nearest_texts(texts: DataFrame, examples: DataFrame, k: int, listed: DataFrame) -> DataFrame:
     """For each ``doc_id`` of ``texts``, the ``k`` ``nearest`` of ``examples`` that share a word.
 
     An example that is ``held_back`` has a second row, marked ``trial``, with its nearest among
     those that are not. Every word counts, and document frequencies cover all documents.
+
+    Splitting texts into words is costly, so the same pass gives each document's ``terms`` among
+    those ``listed`` (term, number), by number and ascending, and their ``counts``. Listed terms
+    must be words of the examples.
     """
     context = texts.sparkSession.sparkContext
     rows = texts.groupBy("doc_id").count()
@@ -48,19 +55,21 @@ def nearest_texts(texts: DataFrame, examples: DataFrame, k: int) -> DataFrame:
     docs = _words(texts, shared_ids).join(marks, "doc_id", "left")
 
     hashes, having = _example_words(docs)
-    vocabulary = context.broadcast(hashes)
-    labelled = docs.where("label IS NOT NULL")
+    vocabulary, numbers = context.broadcast(hashes), context.broadcast(_numbers(hashes, listed))
+    labelled = _words(texts.join(marks, "doc_id", "semi"), shared_ids).join(marks, "doc_id")
     batches = labelled.mapInArrow(partial(_number, vocabulary), "packed binary")
     idf = 1 + np.log((1 + total) / (1 + having))
     del hashes, having
     pa.default_memory_pool().release_unused()
-    with written_out(batches) as stored:
+    with default_settings(texts.sparkSession, SMALL_BATCHES), written_out(batches) as stored:
         index = PackedIndex(context, (packed for (packed,) in stored.toLocalIterator()), idf)
     runs = "explode(if(held_back, array(false, true), array(false))) AS trial"
     asked = docs.selectExpr("doc_id", "words", "repeats", runs)
-    found = checkpointed(asked.mapInArrow(partial(_search, vocabulary, index, k), FOUND))
-    index.destroy()
-    vocabulary.destroy()
+    search = partial(_search, vocabulary, numbers, index, k)
+    with default_settings(texts.sparkSession, SMALL_BATCHES):
+        found = checkpointed(asked.mapInArrow(search, FOUND))
+    for shared in (index, vocabulary, numbers):
+        shared.destroy()
     return _with_new_words(found, total)
 
 
@@ -88,6 +97,14 @@ def _example_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return words["word"].to_numpy(), words["docs"].to_numpy()
 
 
+def _numbers(hashes: np.ndarray, listed: DataFrame) -> np.ndarray:
+    """For each of the words in ``hashes``, its number if it is ``listed``, and else -1."""
+    words = listed.select(F.xxhash64("term").alias("word"), "number").toArrow()
+    numbers = np.full(len(hashes), -1, np.int32)
+    numbers[hashes.searchsorted(words["word"].to_numpy())] = words["number"].to_numpy()
+    return numbers
+
+
 def _counted(docs: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for words, repeats in zip(docs["words"], docs["repeats"]):
         if repeats.is_valid:
@@ -106,20 +123,28 @@ def _number(vocabulary: Broadcast, batches: Batches) -> Batches:
         yield pa.record_batch({"packed": [pack(numbered)]})
 
 
-def _search(vocabulary: Broadcast, index: PackedIndex, k: int, batches: Batches) -> Batches:
+def _search(
+    vocabulary: Broadcast, numbers: Broadcast, index: PackedIndex, k: int, batches: Batches
+) -> Batches:
     """Search on the words that some example has; the others are new, and are passed on."""
     for batch in batches:
         hashes, asked, squares, new_words, new_counts = vocabulary.value, [], [], [], []
-        examples = index.index
+        examples, listed, listed_counts = index.index, [], []
         for (words, counts), trial in zip(_counted(batch), batch["trial"].to_pylist()):
             places = hashes.searchsorted(words)
             known = places < len(hashes)
             known[known] = hashes[places[known]] == words[known]
-            weights = counts[known] * examples.idf[places[known]]
-            squares.append((weights**2).sum())
-            asked.append((places[known], weights / np.sqrt(squares[-1]), trial))
             new_words.append(words[~known])
             new_counts.append(counts[~known])
+            places, counts = places[known], counts[known]
+            weights = counts * examples.idf[places]
+            squares.append((weights**2).sum())
+            asked.append((places, weights / np.sqrt(squares[-1]), trial))
+            number = numbers.value[places]
+            (hits,) = (number >= 0).nonzero()
+            hits = hits[number[hits].argsort()]
+            listed.append(number[hits])
+            listed_counts.append(counts[hits])
         found = {
             "doc_id": batch["doc_id"],
             "trial": batch["trial"],
@@ -127,6 +152,8 @@ def _search(vocabulary: Broadcast, index: PackedIndex, k: int, batches: Batches)
             "known_square": pa.array(squares, pa.float64()),
             "new_words": pa.array(new_words, pa.list_(pa.int64())),
             "new_counts": pa.array(new_counts, pa.list_(pa.int64())),
+            "terms": pa.array(listed, pa.list_(pa.int32())),
+            "counts": pa.array(listed_counts, pa.list_(pa.int64())),
         }
         yield pa.record_batch(found)
 
@@ -144,4 +171,5 @@ def _with_new_words(found: DataFrame, total: int) -> DataFrame:
     )
     factor = F.expr("sqrt(known_square / (known_square + coalesce(new_square, 0)))")
     nearest = F.transform("nearest", lambda it: it.withField("cosine", it["cosine"] * factor))
-    return found.join(squares, "doc_id", "left").select("doc_id", "trial", nearest.alias("nearest"))
+    lengthened = found.join(squares, "doc_id", "left")
+    return lengthened.select("doc_id", "trial", "terms", "counts", nearest.alias("nearest"))

@@ -69,7 +69,8 @@ def score_toxicity(
     # Arrow would keep the room that the examples' signatures took.
     pa.default_memory_pool().release_unused()
     vocabulary = checkpointed(_vocabulary(texts, examples))
-    vectors = checkpointed(_term_counts(texts, vocabulary))
+    similar = nearest_texts(texts, examples, settings.neighbours + 1, vocabulary)
+    vectors = similar.where("NOT trial").select("doc_id", "terms", "counts")
     idf, telling, trial_telling = _term_weights(vectors, vocabulary)
 
     labelled = vectors.join(F.broadcast(examples), "doc_id")
@@ -77,12 +78,12 @@ def score_toxicity(
     toxic = labelled.where("label = 1").select("doc_id", "terms").toArrow()
     held_back = known["held_back"].to_numpy()
     trial = Voters(known.filter(~held_back), toxic, idf, trial_telling, settings.neighbours)
-    similar = nearest_texts(texts, examples, settings.neighbours + 1)
-    tried = labelled.where("held_back AND doc_id = `group`")
-    slope, offset = _calibration(_vote(tried, trial, similar.where("trial")), examples)
+    groups = F.broadcast(examples.where("doc_id = `group`"))
+    tried = similar.where("trial").join(groups, "doc_id", "semi")
+    slope, offset = _calibration(_vote(tried, trial), examples)
 
     voters = Voters(known, toxic, idf, telling, settings.neighbours)
-    voted = _vote(vectors, voters, similar.where("NOT trial"))
+    voted = _vote(similar.where("NOT trial"), voters)
     margin = slope * F.log(F.col("vote") / (1 - F.col("vote"))) + offset
     score = (1 / (1 + F.exp(-margin))).alias("score")
     return voted.select("doc_id", score, "evidence", "text_evidence")
@@ -171,17 +172,6 @@ def _telling(rate: Column, base_rate: float) -> Column:
     return F.round(F.least(F.log(FULL_ODDS_RATIO, ratio), F.lit(1)) ** WEIGHT_POWER, 9)
 
 
-def _term_counts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Every document's ``terms`` by number, ascending, and their ``counts``."""
-    uses = texts.select("doc_id", F.explode(terms(F.col("text"))).alias("term"))
-    hits = uses.join(F.broadcast(vocabulary), "term").select("doc_id", "number")
-    with_silent = hits.unionByName(texts.select("doc_id"), allowMissingColumns=True)
-    counted = with_silent.groupBy("doc_id", "number").count()
-    entry = F.when(F.col("number").isNotNull(), F.struct("number", "count"))
-    listed = counted.groupBy("doc_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return listed.selectExpr("doc_id", "entries.number AS terms", "entries.count AS counts")
-
-
 def _term_weights(vectors: DataFrame, vocabulary: DataFrame) -> tuple[np.ndarray, ...]:
     """Each term's smoothed IDF, and how telling it is in the final run and in the trial."""
     frequencies = vectors.select(F.explode("terms").alias("number")).groupBy("number").count()
@@ -212,7 +202,7 @@ def _calibration(trial_votes: DataFrame, examples: DataFrame) -> list[float]:
     return fit_calibration(logit(votes), targets, CALIBRATION_PENALTY).tolist()
 
 
-def _vote(vectors: DataFrame, voters: Voters, similar: DataFrame) -> DataFrame:
+def _vote(similar: DataFrame, voters: Voters) -> DataFrame:
     """Each document's ``vote``: the weighted share of label 1 among both kinds of neighbours."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,5 +212,5 @@ def _vote(vectors: DataFrame, voters: Voters, similar: DataFrame) -> DataFrame:
             votes = pa.RecordBatch.from_struct_array(pa.array(voters.votes(batch), result))
             yield votes.add_column(0, "doc_id", batch["doc_id"])
 
-    spread = vectors.join(similar, "doc_id").repartition(task_count(vectors.sparkSession))
+    spread = similar.repartition(task_count(similar.sparkSession))
     return spread.select("doc_id", "terms", "counts", "nearest").mapInArrow(vote, VOTES)

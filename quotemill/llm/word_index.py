@@ -1,12 +1,12 @@
 """An index of examples on all their words, for the exact nearest ones by TF-IDF cosine.
 
 Whole texts all share their common words, so block maxima would rule out next to nothing. Instead
-every example is scored: on the common words by a matrix product, and on the rest from postings.
+every example is scored on the rarer words from postings, and a short sketch bounds what the common
+words can add. Those are looked up only for the examples that the bound leaves in the running.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import cached_property
-from itertools import batched
+from itertools import batched, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +15,12 @@ from pyspark import SparkContext
 
 from quotemill.llm.block_max import DECIMALS
 
-# These two trade memory for speed; no result depends on them.
-COMMON_WORDS, TEXTS_AT_ONCE = 512, 128
+# These trade memory for speed; no result depends on them.
+COMMON_WORDS, DIRECTIONS, TEXTS_AT_ONCE, CELLS_AT_ONCE = 512, 94, 64, 32_768
 # More than single precision can be off in a sum over the common words.
 ROUNDING_ERROR = 1e-4
+# Where a sketch holds the length of all that its directions miss.
+_REST = -2
 
 
 class PackedIndex:
@@ -52,29 +54,20 @@ class WordIndex:
     def __init__(self, examples: list[bytes], idf: np.ndarray) -> None:
         self.idf = idf
         self.ids, self.labels, self.groups, self.held_back = (
-            np.array([value.as_py() for (value,) in _rows(examples, name)], kind)
+            np.concatenate([np.empty(0, kind), *(it[name] for it in _unpacked(examples, name))])
             for name, kind in {"doc_id": int, "label": int, "group": int, "held_back": bool}.items()
         )
-        self.one_per_group = np.flatnonzero(self.ids == self.groups)
+        self.names_its_group = (self.ids == self.groups).astype(np.float32)
         having, largest = np.zeros(len(idf), np.int64), 0
-        for words, counts in _vectors(examples):
-            having[words] += 1
-            largest = max(largest, counts.max(initial=0))
-        common = np.argsort(-having, kind="stable")[:COMMON_WORDS]
+        for batch in _unpacked(examples, "words", "counts"):
+            np.add.at(having, batch["words"].flatten().to_numpy(), 1)
+            largest = batch["counts"].flatten().to_numpy().max(initial=largest)
+        self.common = np.argsort(-having, kind="stable")[:COMMON_WORDS].copy()
         self.columns = np.full(len(idf), -1, np.int16)
-        self.columns[common], having[common] = np.arange(len(common)), 0
+        self.columns[self.common], having[self.common] = np.arange(len(self.common)), 0
         self.starts = np.append(0, having.cumsum())
-        self.holders = np.zeros(self.starts[-1], np.min_scalar_type(len(self.ids)))
-        self.counts = np.zeros(self.starts[-1], np.min_scalar_type(largest))
-        self.common_counts = np.zeros((len(self.ids), len(common)), self.counts.dtype)
-        self.scales, free = np.zeros(len(self.ids)), self.starts.copy()
-        for row, (words, counts) in enumerate(_vectors(examples)):
-            self.scales[row] = 1 / (np.linalg.norm(counts * idf[words]) or 1)
-            rare = self.columns[words] < 0
-            self.common_counts[row, self.columns[words[~rare]]] = counts[~rare]
-            places = free[words[rare]]
-            self.holders[places], self.counts[places] = row, counts[rare]
-            free[words[rare]] += 1
+        self._fill(examples, largest)
+        self._sketch_examples()
 
     def nearest(self, texts: Iterable[tuple], k: int) -> Iterator[list[tuple]]:
         """For each of ``texts``, the id, label and cosine of the ``k`` nearest examples.
@@ -83,48 +76,97 @@ class WordIndex:
         case it does not see the examples that are held back. A group of near copies is there once,
         with its nearest member. A tie goes to the smaller id.
         """
+        room = np.empty((TEXTS_AT_ONCE, len(self.ids)), np.float32)
         for some in batched(texts, TEXTS_AT_ONCE):
-            common = np.zeros((len(some), self.common_counts.shape[1]))
+            common = np.zeros((len(some), len(self.common)))
             for row, (words, weights, _) in zip(common, some):
                 columns = self.columns[words]
-                row[columns[columns >= 0]] = (weights * self.idf[words])[columns >= 0]
-            products = common.astype(np.float32) @ self._scaled_common.T
-            for row, product, (words, weights, trial) in zip(common, products, some):
+                row[columns[columns >= 0]] = weights[columns >= 0]
+            sketches = self._sketch(common)
+            bounds = np.matmul(sketches, self.sketches, out=room[: len(some)])
+            common *= self.idf[self.common]
+            for row, sketch, bound, (words, weights, trial) in zip(common, sketches, bounds, some):
                 rare = self._rare_part(words, weights * self.idf[words])
-                rough = rare.astype(np.float32) + product
+                bound += rare.astype(np.float32)
                 if trial:
-                    rough[self.held_back] = 0
-                close = self._contenders(rough, k)
-                exact = (self.common_counts[close] * row).sum(axis=1) * self.scales[close]
-                yield self._best(close, (exact + rare[close]).round(DECIMALS), k)
+                    bound *= ~self.held_back
+                guess = (bound - sketch[_REST] * self.sketches[_REST]) * self.names_its_group
+                reached = np.sort(self._cosines(_among_the_highest(guess, 3 * k), row, rare))
+                floor = reached[-k] * (1 - ROUNDING_ERROR) if len(reached) >= k else 0
+                close = (bound > np.float32(floor)).nonzero()[0]
+                cosines = self._cosines(close, row, rare)
+                best = self._best(close[cosines > floor], cosines[cosines > floor], k)
+                yield self._described(best, row, rare)
+
+    def _fill(self, examples: list[bytes], largest: int) -> None:
+        """Keep the common words' counts as a matrix, and the others' as (example, count) pairs."""
+        count, free = len(self.ids), self.starts.copy()
+        self.postings = np.zeros((self.starts[-1], 2), np.min_scalar_type(max(count, largest)))
+        self.common_counts = np.zeros((count, len(self.common)), np.min_scalar_type(largest))
+        self.scales, (holders, held) = np.zeros(count), self.postings.T
+        for row, (words, counts) in enumerate(_vectors(examples)):
+            self.scales[row] = 1 / (np.linalg.norm(counts * self.idf[words]) or 1)
+            columns = self.columns[words]
+            rare = columns < 0
+            self.common_counts[row, columns[~rare]] = counts[~rare]
+            places = free[words[rare]]
+            holders[places], held[places], free[words[rare]] = row, counts[rare], places + 1
+
+    def _sketch_examples(self) -> None:
+        """Find the directions in which the examples' common words lie most, and sketch them all."""
+
+        def vectors() -> Iterator[tuple[slice, np.ndarray]]:
+            for rows in _slices(len(self.ids), len(self.common)):
+                counts = self.common_counts[rows]
+                yield rows, counts * self.idf[self.common] * self.scales[rows, None]
+
+        moments = np.zeros((len(self.common), len(self.common)))
+        for _, part in islice(vectors(), 0, None, 8):
+            moments += part.T @ part
+        self.directions = np.linalg.eigh(moments).eigenvectors[:, -DIRECTIONS:].copy()
+        self.sketches = np.empty((self.directions.shape[1] + 2, len(self.ids)), np.float32)
+        for rows, part in vectors():
+            self.sketches[:, rows] = self._sketch(part).T
 
-    @cached_property
-    def _scaled_common(self) -> np.ndarray:
-        return np.multiply(self.common_counts, self.scales[:, None], dtype=np.float32)
+    def _sketch(self, vectors: np.ndarray) -> np.ndarray:
+        """Short vectors whose dot products are never below those of ``vectors``.
+
+        They hold the parts along ``directions``, the length of the rest, and room for rounding.
+        """
+        along, squares = vectors @ self.directions, np.vecdot(vectors, vectors)
+        rest = np.sqrt(np.maximum(squares - np.vecdot(along, along), 0))
+        return np.column_stack([along, rest, np.sqrt(ROUNDING_ERROR * squares)]).astype(np.float32)
 
     def _rare_part(self, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        firsts, ends = self.starts[words], self.starts[words + 1]
-        spans = [slice(a, b) for a, b in zip(firsts.tolist(), ends.tolist()) if a < b]
-        sums = np.zeros(len(self.ids))
-        if spans:
-            products = weights.repeat(ends - firsts)
-            products *= np.concatenate([self.counts[span] for span in spans])
-            holders = np.concatenate([self.holders[span] for span in spans], dtype=np.intp)
-            np.add.at(sums, holders, products)
-            sums *= self.scales
+        firsts, ends, flat = self.starts[words], self.starts[words + 1], self.postings.ravel().data
+        spans = [flat[a:b] for a, b in zip((2 * firsts).tolist(), (2 * ends).tolist())]
+        lengths, sums = ends - firsts, np.zeros(len(self.ids))
+        piece = lengths.cumsum() // CELLS_AT_ONCE
+        for a, b in pairwise([0, *((piece[1:] != piece[:-1]).nonzero()[0] + 1).tolist(), None]):
+            pairs = np.frombuffer(b"".join(spans[a:b]), self.postings.dtype)
+            products = pairs[1::2].astype(float)
+            products *= weights[a:b].repeat(lengths[a:b])
+            np.add.at(sums, pairs[::2].astype(np.intp), products)
+        sums *= self.scales
         return sums
 
-    def _contenders(self, rough: np.ndarray, k: int) -> np.ndarray:
-        """The examples that may be among the nearest ``k`` once rounding is undone."""
-        reached = rough[self.one_per_group]
-        floor = np.partition(reached, -k)[-k] if len(reached) >= k else 0
-        return np.flatnonzero(rough > floor * (1 - ROUNDING_ERROR))
+    def _best(self, rows: np.ndarray, cosines: np.ndarray, k: int) -> np.ndarray:
+        rows = rows[np.lexsort((self.ids[rows], -cosines.round(DECIMALS)))]
+        return rows[np.sort(np.unique(self.groups[rows], return_index=True)[1])[:k]]
 
-    def _best(self, rows: np.ndarray, cosines: np.ndarray, k: int) -> list[tuple]:
-        order = np.lexsort((self.ids[rows], -cosines))
-        best = order[np.sort(np.unique(self.groups[rows[order]], return_index=True)[1])[:k]]
-        rows, cosines = rows[best], cosines[best]
-        return list(zip(self.ids[rows].tolist(), self.labels[rows].tolist(), cosines.tolist()))
+    def _described(self, rows: np.ndarray, common: np.ndarray, rare: np.ndarray) -> list[tuple]:
+        # Unlike a matrix product, this gives equal texts equal cosines to the last bit.
+        cosines = (self.common_counts[rows] * common).sum(axis=1) * self.scales[rows] + rare[rows]
+        found = (self.ids[rows], self.labels[rows], cosines.round(DECIMALS))
+        return list(zip(*(each.tolist() for each in found)))
+
+    def _cosines(self, rows: np.ndarray, common: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        (columns,), sums = common.nonzero(), np.empty(len(rows))
+        firsts, weights = rows[:, None] * len(common), common[columns]
+        for some in _slices(len(rows), len(columns)):
+            counts = self.common_counts.take(firsts[some] + columns, mode="wrap")
+            sums[some] = counts.astype(float) @ weights
+        return sums * self.scales[rows] + rare[rows]
 
 
 def pack(examples: pa.RecordBatch) -> bytes:
@@ -134,12 +176,29 @@ def pack(examples: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _rows(examples: list[bytes], *columns: str) -> Iterator[tuple[pa.Scalar, ...]]:
+def _unpacked(examples: list[bytes], *columns: str) -> Iterator[pa.RecordBatch]:
     for packed in examples:
-        batch = feather.read_table(pa.BufferReader(packed), list(columns))
-        yield from zip(*(batch[name] for name in columns))
+        table = feather.read_table(pa.BufferReader(packed), list(columns), use_threads=False)
+        yield from table.to_batches()
 
 
 def _vectors(examples: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for words, counts in _rows(examples, "words", "counts"):
-        yield words.values.to_numpy(), counts.values.to_numpy()
+    for batch in _unpacked(examples, "words", "counts"):
+        words, counts = (batch[name].values.to_numpy() for name in ("words", "counts"))
+        for first, end in pairwise(batch["words"].offsets.to_pylist()):
+            yield words[first:end].astype(np.intp), counts[first:end]
+
+
+def _slices(rows: int, columns: int) -> Iterator[slice]:
+    """The rows of a matrix, so many at a time as stay in the processor's cache."""
+    step = CELLS_AT_ONCE // max(columns, 1)
+    return (slice(first, first + step) for first in range(0, rows, step))
+
+
+def _among_the_highest(values: np.ndarray, count: int) -> np.ndarray:
+    """The places of up to ``count`` high, positive values, found without ordering them all."""
+    width = max(1, len(values) // (8 * count))
+    runs = values[: len(values) - len(values) % width].reshape(-1, width)
+    peaks = runs.argmax(axis=1) + np.arange(0, runs.size, width)
+    peaks = peaks[values[peaks].argsort()[-count:]]
+    return peaks[values[peaks] > 0]

@@ -1,16 +1,18 @@
 """The insults here are invented words, made up for the tests."""
 
 import re
+import tracemalloc
 from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quotemill.llm import queries
 from quotemill.llm.block_max import BlockMaxIndex
 from quotemill.llm.toxicity import ToxicitySettings, score_toxicity
-from quotemill.llm.word_index import PackedIndex
+from quotemill.llm.word_index import PackedIndex, WordIndex, pack
 from tests.llm.corpus import documents, prose, stored, table
 from tests.support.builders import records
 
@@ -151,3 +153,48 @@ def test_each_batch_of_examples_is_sent_on_before_the_next_is_fetched():
     batches = (bytes([len(sent)]) for _ in range(3))
     PackedIndex(SimpleNamespace(broadcast=sent.append), batches, np.ones(1))
     assert sent[:3] == [bytes([0]), bytes([1]), bytes([2])]
+
+
+def word_bags(count: int, length: int, seed: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Words numbered below 3000 and their counts; the lower a number, the more common its word."""
+    random = np.random.default_rng(seed)
+    texts = (3000 ** random.random(size) for size in random.integers(length, size=count))
+    return [np.unique(words.astype(np.int32), return_counts=True) for words in texts]
+
+
+def packed_examples(bags: list[tuple], groups: np.ndarray) -> list[bytes]:
+    ids, (words, counts) = np.arange(len(bags)), zip(*bags)
+    marks = {"doc_id": ids, "label": groups % 2, "group": groups, "held_back": groups % 4 == 0}
+    examples = pa.table(marks | {"words": list(words), "counts": list(counts)})
+    return [pack(batch) for batch in examples.to_batches(500)]
+
+
+def test_searching_on_all_words_takes_less_than_two_kilobytes_an_example():
+    bags = word_bags(20_000, 40, seed=1)
+    examples = packed_examples(bags, np.arange(len(bags)))
+    asked = [(words, counts / np.linalg.norm(counts), False) for words, counts in bags[:200]]
+    tracemalloc.start()
+    try:
+        found = list(WordIndex(examples, np.ones(3000)).nearest(asked, 10))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [bool(nearest) for nearest in found] == [len(words) > 0 for words, *_ in asked]
+    assert peak < 2000 * len(bags)
+
+
+@pytest.mark.parametrize("k, trial", [(1, False), (10, False), (10, True), (5000, False)])
+def test_bounding_the_common_words_loses_no_neighbour(k, trial):
+    bags, idf = word_bags(2060, 150, seed=2), 1 + np.log1p(np.arange(3000))
+    groups = np.where(np.arange(2000) % 3 == 1, 1, np.arange(2000))
+    index = WordIndex(packed_examples(bags[:2000], groups), idf)
+    units = np.zeros((len(bags), len(idf)))
+    for unit, (words, counts) in zip(units, bags):
+        unit[words] = counts * idf[words] / np.linalg.norm(counts * idf[words])
+    asked = [(unit.nonzero()[0], unit[unit > 0], trial) for unit in units[1960:]]
+    scanned = (units[1960:] @ units[:2000].T).round(12) * ~(trial & (groups % 4 == 0))
+    for nearest, cosines in zip(index.nearest(asked, k), scanned, strict=True):
+        order = np.argsort(-cosines, kind="stable")[: np.count_nonzero(cosines)]
+        best = order[np.sort(np.unique(groups[order], return_index=True)[1])[:k]]
+        assert [doc_id for doc_id, *_ in nearest] == best.tolist()
+        np.testing.assert_allclose([cosine for *_, cosine in nearest], cosines[best], atol=2e-12)
