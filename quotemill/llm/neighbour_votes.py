@@ -1,7 +1,7 @@
 """Labelled examples as TF-IDF vectors, and the weighted vote of those nearest to a document."""
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -90,11 +90,14 @@ class Voters:
             wanted *= 8
 
     def _unit_vectors(self, docs: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-        for listed, counts in zip(docs["terms"], docs["counts"]):
-            terms = listed.values.to_numpy()
-            weights = counts.values.to_numpy() * self.idf[terms] * self.telling[terms]
-            known = weights > 0
-            yield terms[known], weights[known] / np.sqrt(weights @ weights)
+        for batch in pa.table(docs).to_batches():
+            terms, counts = (batch[name].flatten().to_numpy() for name in ("terms", "counts"))
+            weights = counts * self.idf[terms] * self.telling[terms]
+            ends = batch["terms"].value_lengths().to_numpy().cumsum().tolist()
+            for first, end in pairwise([0, *ends]):
+                own = weights[first:end]
+                known = own > 0
+                yield terms[first:end][known], own[known] / np.sqrt(own @ own)
 
 
 def _tuples(lists: pa.ListArray) -> Iterator[list[tuple]]:

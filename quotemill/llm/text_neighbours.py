@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -105,19 +106,42 @@ def _numbers(hashes: np.ndarray, listed: DataFrame) -> np.ndarray:
     return numbers
 
 
-def _counted(docs: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for words, repeats in zip(docs["words"], docs["repeats"]):
-        if repeats.is_valid:
-            yield words.values.to_numpy(), repeats.values.to_numpy()
-        else:
-            yield np.unique(words.values.to_numpy(), return_counts=True)
+def _counted(docs: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Where each document's words begin; its different words, ascending; and their counts."""
+    words = docs["words"].flatten().to_numpy().copy()
+    offsets = np.append(0, docs["words"].value_lengths().to_numpy().cumsum())
+    for first, end in pairwise(offsets.tolist()):
+        words[first:end].sort()
+    begins = np.ones(len(words) + 1, bool)
+    begins[1:-1] = words[1:] != words[:-1]
+    begins[offsets] = True
+    (firsts,) = begins.nonzero()
+    offsets, counts = firsts.searchsorted(offsets), np.diff(firsts)
+    has_repeats = docs["repeats"].is_valid().to_numpy(zero_copy_only=False)
+    counts[has_repeats.repeat(np.diff(offsets))] = docs["repeats"].flatten().to_numpy()
+    return offsets, words[firsts[:-1]], counts
+
+
+def _places(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where each of ``words`` is in ``hashes``, or -1. Each different word is looked up once."""
+    coded = pa.array(words).dictionary_encode()
+    different = coded.dictionary.to_numpy()
+    order, places = different.argsort(), np.empty(len(different), np.intp)
+    places[order] = hashes.searchsorted(different[order])
+    known = places < len(hashes)
+    known[known] = hashes[places[known]] == different[known]
+    return np.where(known, places, -1).take(coded.indices.to_numpy())
+
+
+def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
 def _number(vocabulary: Broadcast, batches: Batches) -> Batches:
     for batch in batches:
-        counted, lists = list(_counted(batch)), pa.list_(pa.int32())
-        words = pa.array([vocabulary.value.searchsorted(words) for words, _ in counted], lists)
-        counts = pa.array([counts for _, counts in counted], lists)
+        offsets, words, counts = _counted(batch)
+        words = _lists(offsets, _places(vocabulary.value, words).astype(np.int32))
+        counts = _lists(offsets, counts.astype(np.int32))
         marks = batch.drop_columns(["words", "repeats"])
         numbered = marks.append_column("words", words).append_column("counts", counts)
         yield pa.record_batch({"packed": [pack(numbered)]})
@@ -128,32 +152,30 @@ def _search(
 ) -> Batches:
     """Search on the words that some example has; the others are new, and are passed on."""
     for batch in batches:
-        hashes, asked, squares, new_words, new_counts = vocabulary.value, [], [], [], []
-        examples, listed, listed_counts = index.index, [], []
-        for (words, counts), trial in zip(_counted(batch), batch["trial"].to_pylist()):
-            places = hashes.searchsorted(words)
-            known = places < len(hashes)
-            known[known] = hashes[places[known]] == words[known]
-            new_words.append(words[~known])
-            new_counts.append(counts[~known])
-            places, counts = places[known], counts[known]
-            weights = counts * examples.idf[places]
-            squares.append((weights**2).sum())
-            asked.append((places, weights / np.sqrt(squares[-1]), trial))
-            number = numbers.value[places]
-            (hits,) = (number >= 0).nonzero()
-            hits = hits[number[hits].argsort()]
-            listed.append(number[hits])
-            listed_counts.append(counts[hits])
+        examples, (offsets, words, counts) = index.index, _counted(batch)
+        places = _places(vocabulary.value, words)
+        (new,), (known,) = (places < 0).nonzero(), (places >= 0).nonzero()
+        new_words = _lists(new.searchsorted(offsets), words[new])
+        new_counts = _lists(new.searchsorted(offsets), counts[new])
+        offsets, places, counts = known.searchsorted(offsets), places[known], counts[known]
+        weights, asked, squares = counts * examples.idf[places], [], []
+        for (first, end), trial in zip(pairwise(offsets.tolist()), batch["trial"].to_pylist()):
+            own = weights[first:end]
+            squares.append((own**2).sum())
+            own /= np.sqrt(squares[-1])
+            asked.append((places[first:end], own, trial))
+        number = numbers.value[places]
+        (hits,) = (number >= 0).nonzero()
+        in_order = hits[np.lexsort((number[hits], offsets.searchsorted(hits, "right")))]
         found = {
             "doc_id": batch["doc_id"],
             "trial": batch["trial"],
             "nearest": pa.array(examples.nearest(asked, k), pa.list_(NEIGHBOUR)),
             "known_square": pa.array(squares, pa.float64()),
-            "new_words": pa.array(new_words, pa.list_(pa.int64())),
-            "new_counts": pa.array(new_counts, pa.list_(pa.int64())),
-            "terms": pa.array(listed, pa.list_(pa.int32())),
-            "counts": pa.array(listed_counts, pa.list_(pa.int64())),
+            "new_words": new_words,
+            "new_counts": new_counts,
+            "terms": _lists(hits.searchsorted(offsets), number[in_order]),
+            "counts": _lists(hits.searchsorted(offsets), counts[in_order]),
         }
         yield pa.record_batch(found)
 

@@ -16,11 +16,14 @@ from pyspark import SparkContext
 from quotemill.llm.block_max import DECIMALS
 
 # These trade memory for speed; no result depends on them.
-COMMON_WORDS, DIRECTIONS, TEXTS_AT_ONCE, CELLS_AT_ONCE = 512, 94, 64, 32_768
+COMMON_WORDS, DIRECTIONS, TEXTS_AT_ONCE, CELLS_AT_ONCE = 512, 94, 128, 16_384
+FIRST_LOOK = 512
 # More than single precision can be off in a sum over the common words.
 ROUNDING_ERROR = 1e-4
 # Where a sketch holds the length of all that its directions miss.
 _REST = -2
+# A common word's count takes one byte; what is beyond that goes to the postings.
+_MOST_IN_MATRIX = 255
 
 
 class PackedIndex:
@@ -48,25 +51,89 @@ class PackedIndex:
             shared.destroy()
 
 
+class _Postings:
+    """For each word, the examples that have it: so many that have it ``once``, so many ``more``.
+
+    Most have it once, and those need no count to be stored, fetched or multiplied.
+    """
+
+    def __init__(self, once: np.ndarray, more: np.ndarray, largest: int) -> None:
+        sizes = np.column_stack([once, 2 * more])
+        self.starts = np.zeros(sizes.size + 1, np.min_scalar_type(sizes.sum()))
+        sizes.cumsum(dtype=self.starts.dtype, out=self.starts[1:])
+        self.entries = np.zeros(self.starts[-1], np.min_scalar_type(largest))
+
+    def fill(self, uses: Iterable[tuple[np.ndarray, ...]]) -> None:
+        """Enter batches of examples, words and counts."""
+        free = self.starts.copy()
+        for rows, words, counts in uses:
+            keys = np.sort((2 * words + (counts > 1)) << 32 | np.arange(len(words)))
+            lists, order = keys >> 32, keys & (2**32 - 1)
+            firsts = np.diff(lists, prepend=-1).nonzero()[0]
+            earlier = np.arange(len(lists)) - firsts.repeat(np.diff(firsts, append=len(lists)))
+            widths = 1 + (lists & 1)
+            places, (more,) = free[lists] + earlier * widths, (widths > 1).nonzero()
+            free[lists[firsts]] = np.maximum.reduceat(places + widths, firsts)
+            self.entries[places] = rows[order]
+            self.entries[places[more] + 1] = counts[order[more]]
+
+    def add_up(self, words: np.ndarray, weights: np.ndarray, sums: np.ndarray) -> None:
+        """Set each example's place in ``sums`` to its counts of ``words`` times ``weights``."""
+        firsts, middles, ends = self.starts[2 * words + np.arange(3)[:, None]].astype(int)
+        # With a dtype that came out of a pickle, add.at would be many times slower.
+        weights = weights.astype(float)
+        sums.fill(0)
+        for holders, products in self._pieces(firsts, middles, weights, 1):
+            np.add.at(sums, holders.astype(np.intp), products)
+        for pairs, products in self._pieces(middles, ends, weights, 2):
+            products *= pairs[1::2]
+            np.add.at(sums, pairs[::2].astype(np.intp), products)
+
+    def _pieces(
+        self, firsts: np.ndarray, ends: np.ndarray, weights: np.ndarray, width: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The postings of some lists and the weight of each, so many as stay in the cache."""
+        (filled,), flat = (ends > firsts).nonzero(), self.entries.data
+        firsts, ends, weights = firsts[filled], ends[filled], weights[filled]
+        spans = [flat[a:b] for a, b in zip(firsts.tolist(), ends.tolist())]
+        lengths = (ends - firsts) // width
+        piece = lengths.cumsum() // CELLS_AT_ONCE
+        for a, b in pairwise([0, *((piece[1:] != piece[:-1]).nonzero()[0] + 1).tolist(), None]):
+            entries = np.frombuffer(b"".join(spans[a:b]), self.entries.dtype)
+            yield entries, weights[a:b].repeat(lengths[a:b])
+
+
 class WordIndex:
     """All ``examples`` (doc_id, label, group, held_back, words, counts); words index ``idf``."""
 
     def __init__(self, examples: list[bytes], idf: np.ndarray) -> None:
         self.idf = idf
-        self.ids, self.labels, self.groups, self.held_back = (
+        marks = (
             np.concatenate([np.empty(0, kind), *(it[name] for it in _unpacked(examples, name))])
             for name, kind in {"doc_id": int, "label": int, "group": int, "held_back": bool}.items()
         )
-        self.names_its_group = (self.ids == self.groups).astype(np.float32)
-        having, largest = np.zeros(len(idf), np.int64), 0
-        for batch in _unpacked(examples, "words", "counts"):
-            np.add.at(having, batch["words"].flatten().to_numpy(), 1)
-            largest = batch["counts"].flatten().to_numpy().max(initial=largest)
+        order = _alike_together(examples)
+        self.ids, self.labels, self.groups, self.held_back = (each[order] for each in marks)
+        row_of = order.argsort()
+        self.names_its_group = self.ids == self.groups
+        (having, more), largest = np.zeros((2, len(idf)), np.int32), len(self.ids)
+        beyond = [np.empty((2, 0), int)]
+        for _, words, counts in _uses(examples, row_of):
+            np.add.at(having, words, np.int32(1))
+            np.add.at(more, words[counts > 1], np.int32(1))
+            over, largest = counts > _MOST_IN_MATRIX, counts.max(initial=largest)
+            beyond.append(np.stack([words[over], counts[over] - _MOST_IN_MATRIX]))
         self.common = np.argsort(-having, kind="stable")[:COMMON_WORDS].copy()
         self.columns = np.full(len(idf), -1, np.int16)
-        self.columns[self.common], having[self.common] = np.arange(len(self.common)), 0
-        self.starts = np.append(0, having.cumsum())
-        self._fill(examples, largest)
+        self.columns[self.common] = np.arange(len(self.common))
+        having[self.common] = more[self.common] = 0
+        words, counts = np.hstack([it[:, self.columns[it[0]] >= 0] for it in beyond])
+        np.add.at(having, words, 1)
+        np.add.at(more, words[counts > 1], 1)
+        self.postings = _Postings(having - more, more, largest)
+        self.common_counts = np.zeros((len(self.ids), len(self.common)), np.uint8)
+        self.scales = np.ones(len(self.ids))
+        self.postings.fill(self._keep_common(*uses) for uses in _uses(examples, row_of))
         self._sketch_examples()
 
     def nearest(self, texts: Iterable[tuple], k: int) -> Iterator[list[tuple]]:
@@ -77,6 +144,7 @@ class WordIndex:
         with its nearest member. A tie goes to the smaller id.
         """
         room = np.empty((TEXTS_AT_ONCE, len(self.ids)), np.float32)
+        rare, scales = np.empty(len(self.ids)), self.scales.astype(np.float32)
         for some in batched(texts, TEXTS_AT_ONCE):
             common = np.zeros((len(some), len(self.common)))
             for row, (words, weights, _) in zip(common, some):
@@ -86,31 +154,27 @@ class WordIndex:
             bounds = np.matmul(sketches, self.sketches, out=room[: len(some)])
             common *= self.idf[self.common]
             for row, sketch, bound, (words, weights, trial) in zip(common, sketches, bounds, some):
-                rare = self._rare_part(words, weights * self.idf[words])
-                bound += rare.astype(np.float32)
+                self.postings.add_up(words, weights * self.idf[words], rare)
+                bound += rare.astype(np.float32) * scales
                 if trial:
                     bound *= ~self.held_back
-                guess = (bound - sketch[_REST] * self.sketches[_REST]) * self.names_its_group
-                reached = np.sort(self._cosines(_among_the_highest(guess, 3 * k), row, rare))
-                floor = reached[-k] * (1 - ROUNDING_ERROR) if len(reached) >= k else 0
-                close = (bound > np.float32(floor)).nonzero()[0]
+                close, floor = self._in_the_running(bound, sketch[_REST], row, rare, k)
                 cosines = self._cosines(close, row, rare)
                 best = self._best(close[cosines > floor], cosines[cosines > floor], k)
                 yield self._described(best, row, rare)
 
-    def _fill(self, examples: list[bytes], largest: int) -> None:
-        """Keep the common words' counts as a matrix, and the others' as (example, count) pairs."""
-        count, free = len(self.ids), self.starts.copy()
-        self.postings = np.zeros((self.starts[-1], 2), np.min_scalar_type(max(count, largest)))
-        self.common_counts = np.zeros((count, len(self.common)), np.min_scalar_type(largest))
-        self.scales, (holders, held) = np.zeros(count), self.postings.T
-        for row, (words, counts) in enumerate(_vectors(examples)):
-            self.scales[row] = 1 / (np.linalg.norm(counts * self.idf[words]) or 1)
-            columns = self.columns[words]
-            rare = columns < 0
-            self.common_counts[row, columns[~rare]] = counts[~rare]
-            places = free[words[rare]]
-            holders[places], held[places], free[words[rare]] = row, counts[rare], places + 1
+    def _keep_common(self, rows: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple:
+        """Note some examples' lengths and common words, and return the uses that are left."""
+        weights = counts * self.idf[words]
+        for first, end in pairwise(np.diff(rows, prepend=-1, append=-1).nonzero()[0].tolist()):
+            self.scales[rows[first]] = 1 / (np.linalg.norm(weights[first:end]) or 1)
+        columns, left = self.columns[words], counts.copy()
+        (common,) = (columns >= 0).nonzero()
+        kept = np.minimum(counts[common], _MOST_IN_MATRIX)
+        self.common_counts[rows[common], columns[common]] = kept
+        left[common] -= kept
+        (rare,) = (left > 0).nonzero()
+        return rows[rare], words[rare], left[rare]
 
     def _sketch_examples(self) -> None:
         """Find the directions in which the examples' common words lie most, and sketch them all."""
@@ -137,36 +201,46 @@ class WordIndex:
         rest = np.sqrt(np.maximum(squares - np.vecdot(along, along), 0))
         return np.column_stack([along, rest, np.sqrt(ROUNDING_ERROR * squares)]).astype(np.float32)
 
-    def _rare_part(self, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        firsts, ends, flat = self.starts[words], self.starts[words + 1], self.postings.ravel().data
-        spans = [flat[a:b] for a, b in zip((2 * firsts).tolist(), (2 * ends).tolist())]
-        lengths, sums = ends - firsts, np.zeros(len(self.ids))
-        piece = lengths.cumsum() // CELLS_AT_ONCE
-        for a, b in pairwise([0, *((piece[1:] != piece[:-1]).nonzero()[0] + 1).tolist(), None]):
-            pairs = np.frombuffer(b"".join(spans[a:b]), self.postings.dtype)
-            products = pairs[1::2].astype(float)
-            products *= weights[a:b].repeat(lengths[a:b])
-            np.add.at(sums, pairs[::2].astype(np.intp), products)
-        sums *= self.scales
-        return sums
+    def _in_the_running(
+        self, bound: np.ndarray, rest: float, common: np.ndarray, rare: np.ndarray, k: int
+    ) -> tuple[np.ndarray, float]:
+        """The examples whose ``bound`` is above a cosine that ``k`` groups pass, and that cosine.
+
+        A first look at the highest bounds mostly finds one that rules all other examples out.
+        """
+        least, floor = _below_the_highest(bound, max(FIRST_LOOK, 3 * k)), 0
+        while True:
+            (rows,) = (bound > least).nonzero()
+            named = rows[self.names_its_group[rows]]
+            if len(named) > 3 * k:
+                guess = bound[named] - rest * self.sketches[_REST][named]
+                named = named[guess.argpartition(-3 * k)[-3 * k :]]
+            if len(named) >= k:
+                reached = np.sort(self._cosines(named, common, rare))[-k]
+                floor = max(floor, reached * (1 - ROUNDING_ERROR))
+            if np.float32(floor) >= least:
+                return rows[bound[rows] > np.float32(floor)], floor
+            least = np.float32(floor)
 
     def _best(self, rows: np.ndarray, cosines: np.ndarray, k: int) -> np.ndarray:
         rows = rows[np.lexsort((self.ids[rows], -cosines.round(DECIMALS)))]
+        if self.names_its_group[rows[:k]].all():
+            return rows[:k]
         return rows[np.sort(np.unique(self.groups[rows], return_index=True)[1])[:k]]
 
     def _described(self, rows: np.ndarray, common: np.ndarray, rare: np.ndarray) -> list[tuple]:
         # Unlike a matrix product, this gives equal texts equal cosines to the last bit.
-        cosines = (self.common_counts[rows] * common).sum(axis=1) * self.scales[rows] + rare[rows]
+        cosines = ((self.common_counts[rows] * common).sum(axis=1) + rare[rows]) * self.scales[rows]
         found = (self.ids[rows], self.labels[rows], cosines.round(DECIMALS))
         return list(zip(*(each.tolist() for each in found)))
 
     def _cosines(self, rows: np.ndarray, common: np.ndarray, rare: np.ndarray) -> np.ndarray:
         (columns,), sums = common.nonzero(), np.empty(len(rows))
-        firsts, weights = rows[:, None] * len(common), common[columns]
-        for some in _slices(len(rows), len(columns)):
-            counts = self.common_counts.take(firsts[some] + columns, mode="wrap")
+        weights = common[columns]
+        for some in _slices(len(rows), len(common) // 8):
+            counts = self.common_counts.take(rows[some], axis=0).take(columns, axis=1, mode="wrap")
             sums[some] = counts.astype(float) @ weights
-        return sums * self.scales[rows] + rare[rows]
+        return (sums + rare[rows]) * self.scales[rows]
 
 
 def pack(examples: pa.RecordBatch) -> bytes:
@@ -182,11 +256,26 @@ def _unpacked(examples: list[bytes], *columns: str) -> Iterator[pa.RecordBatch]:
         yield from table.to_batches()
 
 
-def _vectors(examples: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _alike_together(examples: list[bytes]) -> np.ndarray:
+    """The examples by their most frequent word, which mostly tells the language, and by length.
+
+    In this order, most of a word's postings fall on few places, which stay in the cache.
+    """
+    keys = [np.empty((2, 0), int)]
+    for batch in _unpacked(examples, "words", "counts"):
+        words, counts = (batch[name].flatten().to_numpy() for name in ("words", "counts"))
+        lengths = batch["words"].value_lengths().to_numpy()
+        uses = np.append(counts.astype(int) << 32 | words, 0)
+        keys.append([lengths, np.maximum.reduceat(uses, lengths.cumsum() - lengths) % 2**32])
+    return np.lexsort(np.hstack(keys))
+
+
+def _uses(examples: list[bytes], row_of: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each use of a word, as the example's row, the word and its count; some examples at a time."""
     for batch in _unpacked(examples, "words", "counts"):
-        words, counts = (batch[name].values.to_numpy() for name in ("words", "counts"))
-        for first, end in pairwise(batch["words"].offsets.to_pylist()):
-            yield words[first:end].astype(np.intp), counts[first:end]
+        words, counts = (batch[name].flatten().to_numpy() for name in ("words", "counts"))
+        rows, row_of = np.split(row_of, [len(batch)])
+        yield rows.repeat(batch["words"].value_lengths().to_numpy()), words.astype(np.intp), counts
 
 
 def _slices(rows: int, columns: int) -> Iterator[slice]:
@@ -195,10 +284,10 @@ def _slices(rows: int, columns: int) -> Iterator[slice]:
     return (slice(first, first + step) for first in range(0, rows, step))
 
 
-def _among_the_highest(values: np.ndarray, count: int) -> np.ndarray:
-    """The places of up to ``count`` high, positive values, found without ordering them all."""
-    width = max(1, len(values) // (8 * count))
-    runs = values[: len(values) - len(values) % width].reshape(-1, width)
-    peaks = runs.argmax(axis=1) + np.arange(0, runs.size, width)
-    peaks = peaks[values[peaks].argsort()[-count:]]
-    return peaks[values[peaks] > 0]
+def _below_the_highest(values: np.ndarray, count: int) -> np.float32:
+    """A value with at least about ``count`` of ``values`` above it, found without ordering all."""
+    width = 4 * count
+    if len(values) < width:
+        return np.float32(0)
+    peaks = values[: len(values) - len(values) % width].reshape(-1, width).max(axis=0)
+    return np.partition(peaks, -count)[-count]

@@ -11,6 +11,7 @@ import pytest
 
 from quotemill.llm import queries
 from quotemill.llm.block_max import BlockMaxIndex
+from quotemill.llm.text_neighbours import _search
 from quotemill.llm.toxicity import ToxicitySettings, score_toxicity
 from quotemill.llm.word_index import PackedIndex, WordIndex, pack
 from tests.llm.corpus import documents, prose, stored, table
@@ -198,3 +199,46 @@ def test_bounding_the_common_words_loses_no_neighbour(k, trial):
         best = order[np.sort(np.unique(groups[order], return_index=True)[1])[:k]]
         assert [doc_id for doc_id, *_ in nearest] == best.tolist()
         np.testing.assert_allclose([cosine for *_, cosine in nearest], cosines[best], atol=2e-12)
+
+
+def test_a_batch_of_documents_looks_each_of_its_words_up_once():
+    looked_up = []
+
+    class Hashes(np.ndarray):
+        def searchsorted(self, words):
+            looked_up.extend(words)
+            return np.asarray(self).searchsorted(words)
+
+    examples = packed_examples([(np.arange(3), np.ones(3, int))], np.arange(1))
+    hashes, numbers = np.array([3, 5, 7]).view(Hashes), np.array([1, -1, 0], np.int32)
+    shared = [SimpleNamespace(value=hashes), SimpleNamespace(value=numbers)]
+    docs = {
+        "doc_id": range(60),
+        "trial": [False] * 60,
+        "words": [[7, 3, 9, 7], [], [7, 9]] * 20,
+        "repeats": [None, None, [4, 6]] * 20,
+    }
+    index = SimpleNamespace(index=WordIndex(examples, np.ones(3)))
+    (found,) = _search(*shared, index, 1, [pa.record_batch(docs)])
+    assert found.select(["terms", "counts", "new_words", "new_counts"]).to_pydict() == {
+        "terms": [[0, 1], [], [0]] * 20,
+        "counts": [[2, 1], [], [4]] * 20,
+        "new_words": [[9], [], [9]] * 20,
+        "new_counts": [[1], [], [6]] * 20,
+    }
+    assert looked_up == [3, 7, 9]
+
+
+@pytest.mark.parametrize("most", [255, 256, 257, 70_000])
+def test_a_word_counts_in_full_however_often_an_example_repeats_it(most):
+    bags = [bag for bag in word_bags(2600, 60, seed=3) if len(bag[0])]
+    for _, counts in bags[::7]:
+        counts[[0, -1]] = most
+    units = np.zeros((len(bags), 3000))
+    for unit, (words, counts) in zip(units, bags):
+        unit[words] = counts / np.linalg.norm(counts)
+    index = WordIndex(packed_examples(bags, np.arange(len(bags))), np.ones(3000))
+    asked = [(unit.nonzero()[0], unit[unit > 0], False) for unit in units[:50]]
+    for nearest, cosines in zip(index.nearest(asked, 5), units[:50] @ units.T, strict=True):
+        highest = np.sort(cosines[cosines > 0])[::-1][:5]
+        np.testing.assert_allclose([cosine for *_, cosine in nearest], highest, rtol=0, atol=2e-12)
