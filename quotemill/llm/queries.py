@@ -34,6 +34,8 @@ HELD_OUT = {"quality": (4, 2), "toxic": (5, 0)}
 TOXIC_FROM = 0.5
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER, SEQUENCE_TOKENS, END_ID = "word_bpe_49k.json", 2048, 0
+# That tokenizer never joins these to a letter before them.
+LOOSE_MARKS = ".,;:!?"
 URL_RULES = (
     Rule("block", "net"),
     Rule("allow", "example.net", "/en/"),
@@ -149,7 +151,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     if not (tokenizer_dir := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
         raise QuotemillError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER}")
     tokenizer_file = os.path.join(tokenizer_dir, TOKENIZER)
-    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID, by_word=True)
+    pieces = token_pieces(
+        docs, tokenizer_file, SEQUENCE_TOKENS, END_ID, by_word=True, loose_marks=LOOSE_MARKS
+    )
     packed = pack_pieces(pieces.withColumn("ids", F.crc32("ids")), SEQUENCE_TOKENS)
     return packed.selectExpr(
         "doc_id", "piece", "start", "length", "ids AS ids_crc32", "sequence_id", "offset", "copy"

@@ -1,7 +1,8 @@
 """Turning documents into pieces of token ids that each fit a training sequence."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,18 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 ID_TYPE = np.dtype("<u4")
 DOCUMENTS_AT_ONCE = 256
 WORDS_AT_ONCE = 256
+# These trade memory for speed; no result depends on them.
+TEXT_BYTES_AT_ONCE, REMEMBERED_BYTES = 4 * 2**20, 24 * 2**20
+_SPELLINGS = pa.schema({"word": pa.large_string(), "ids": pa.list_(pa.uint32())})
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_word: bool = False
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int,
+    end_id: int,
+    by_word: bool = False,
+    loose_marks: str = "",
 ) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text), end each with ``end_id``, and cut those that are too long.
 
@@ -29,17 +38,22 @@ def token_pieces(
     ``capacity``. A null or empty text is its end id alone. Rows are taken one by one, so a
     repeated row is repeated and a null id passes through.
 
-    Set ``by_word`` if the tokenizer drops white space and never reads across it. Each different
-    word of a batch is then encoded once, which gives the same ids several times faster.
+    Set ``by_word`` if the tokenizer drops white space and never reads across it. A worker then
+    encodes only the words that it has not met lately, which gives the same ids much faster. It
+    meets fewer if told the ``loose_marks``: ASCII punctuation that the tokenizer reads apart from
+    a letter before it, as if a space were between them.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
+    if not loose_marks.isascii():
+        raise ValueError("Loose marks must be ASCII characters")
     tokenizer = Tokenizer.from_file(str(tokenizer_file))
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A worker builds a broadcast tokenizer once. One built in each task would leave memory behind.
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    cut = partial(_cut, tokenizer=shared, capacity=capacity, end_id=end_id, by_word=by_word)
+    encode = partial(_encode_by_word, loose_marks=loose_marks) if by_word else _encode
+    cut = partial(_cut, tokenizer=shared, capacity=capacity, end_id=end_id, encode=encode)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(cut, PIECES)
 
@@ -49,13 +63,13 @@ def _cut(
     tokenizer: Broadcast,
     capacity: int,
     end_id: int,
-    by_word: bool,
+    encode: Callable[[Tokenizer, pa.Array], Iterator[np.ndarray]],
 ) -> Iterator[pa.RecordBatch]:
     kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64()}
     row_type = pa.struct({**kinds, "ids": pa.binary()})
     end, size = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
     for batch in batches:
-        encoded = (_encode_by_word if by_word else _encode)(tokenizer.value, batch["text"])
+        encoded = encode(tokenizer.value, batch["text"])
         for doc_ids in _slices(batch["doc_id"], DOCUMENTS_AT_ONCE):
             rows = []
             for doc_id, ids in zip(doc_ids.to_pylist(), encoded):
@@ -74,15 +88,61 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
         yield np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, ID_TYPE)
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    vocabulary, documents = _number_words(texts)
-    spellings = pa.concat_arrays(
-        [_spell(tokenizer, words) for words in _slices(vocabulary, WORDS_AT_ONCE)]
-    )
-    for some in _slices(documents, DOCUMENTS_AT_ONCE):
-        spelled, first_words = spellings.take(some.flatten()), some.offsets.to_numpy()
-        first_ids = spelled.offsets.to_numpy()[first_words - first_words[0]]
-        yield from np.split(spelled.values.to_numpy(), first_ids[1:-1])
+def _encode_by_word(
+    tokenizer: Tokenizer, texts: pa.Array, loose_marks: str = ""
+) -> Iterator[np.ndarray]:
+    for part in _parts(texts):
+        vocabulary, documents = _number_words(_set_apart(part, loose_marks))
+        spellings = _recall_or_spell(tokenizer, vocabulary)
+        for some in _slices(documents, DOCUMENTS_AT_ONCE):
+            spelled, first_words = spellings.take(some.flatten()), some.offsets.to_numpy()
+            first_ids = spelled.offsets.to_numpy()[first_words - first_words[0]]
+            yield from np.split(spelled.values.to_numpy(), first_ids[1:-1])
+
+
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of whole texts, of about equal size and about ``TEXT_BYTES_AT_ONCE`` at most."""
+    sizes = pc.binary_length(texts).to_numpy() + 1
+    goals = np.linspace(0, sizes.sum(), sizes.sum() // TEXT_BYTES_AT_ONCE + 2)
+    cuts = np.unique(sizes.cumsum().searchsorted(goals, "right"))
+    return (texts[first:end] for first, end in pairwise(cuts.tolist()))
+
+
+def _set_apart(texts: pa.Array, marks: str) -> pa.LargeStringArray:
+    """``texts`` with a space before each of the ``marks`` that follows an ASCII letter."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    data, offsets = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    is_mark = np.zeros_like(data[1:], bool)
+    for mark in marks.encode():
+        is_mark |= data[1:] == mark
+    (before,) = is_mark.nonzero()
+    places = before[np.strings.isalpha(data[before].view("S1"))] + 1
+    spaced = (offsets + places.searchsorted(offsets), np.insert(data, places, ord(" ")))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, spaced))
+
+
+def _recall_or_spell(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """The ids of each of some different ``words``.
+
+    The spellings last used are kept on the tokenizer, so they last as long as a worker keeps that.
+    """
+    remembered = vars(tokenizer).pop("spellings", _SPELLINGS.empty_table())
+    places = pc.index_in(remembered["word"], words)
+    known, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+    is_new[known] = False
+    recalled = remembered["ids"].filter(places.is_valid()).chunks
+    spelled = [_spell(tokenizer, some) for some in _slices(words.filter(is_new), WORDS_AT_ONCE)]
+    order = np.append(known, is_new.nonzero()).argsort()
+    ids = pa.concat_arrays([*recalled, *spelled]).take(order)
+
+    used = pa.table([words, ids], schema=_SPELLINGS)
+    remembered = pa.concat_tables([used, remembered.filter(places.is_null())])
+    while remembered.nbytes > REMEMBERED_BYTES:
+        remembered = remembered[: len(remembered) * 15 // 16]
+    vars(tokenizer)["spellings"] = remembered
+    return ids
 
 
 def _number_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
