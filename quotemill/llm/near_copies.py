@@ -5,20 +5,23 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotemill.llm.terms import TermSplitter
+
 HASHES, PAIRS_AT_ONCE = 128, 2048
 # Two texts are near copies if they have about this share of all their word pairs in common.
 MIN_RESEMBLANCE = 0.5
 _FACTORS = np.random.default_rng(42).integers(2**64, size=HASHES + 1, dtype=np.uint64) | 1
 
 
-def signature(hashed_words: Column) -> Column:
-    """The MinHash signature, as bytes, of a text given as the hashes of its words."""
+def signature(text: Column, splitter: TermSplitter) -> Column:
+    """The MinHash signature, as bytes, of the words of a text."""
 
     @F.arrow_udf("binary")
     def signatures(texts: pa.Array) -> pa.Array:
-        return pa.array((_signature(text.values.to_numpy()) for text in texts), pa.binary())
+        words = splitter.hashes(texts)
+        return pa.array((_signature(own.values.to_numpy()) for own in words), pa.binary())
 
-    return signatures(hashed_words)
+    return signatures(F.lower(text))
 
 
 def first_of_group(signatures: pa.ChunkedArray, labels: np.ndarray) -> np.ndarray:

@@ -1,10 +1,11 @@
 """Labelled examples as TF-IDF vectors, and the weighted vote of those nearest to a document."""
 
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from quotemill.llm.block_max import BlockMaxIndex
 
@@ -30,7 +31,7 @@ class Voters:
     ) -> None:
         self.idf, self.telling, self.neighbours = idf, telling, neighbours
         worst = (telling[terms.values.to_numpy()].max(initial=0) for terms in toxic["terms"])
-        self.worst = dict(zip(toxic["doc_id"].to_pylist(), map(float, worst)))
+        self.toxic_ids, self.worst = toxic["doc_id"].to_numpy(), np.array([*worst, 0], float)
         ids, labels, groups, parts = (
             examples[name].to_numpy() for name in ("doc_id", "label", "group", "part")
         )
@@ -48,37 +49,47 @@ class Voters:
             len(idf),
         )
 
-    def votes(self, docs: pa.RecordBatch) -> Iterator[tuple[float, list[tuple], list[tuple]]]:
+    def votes(self, docs: pa.RecordBatch) -> tuple[np.ndarray, pa.ListArray, pa.ListArray]:
         """For each of ``docs``: the weighted share of label 1, and who voted by terms and by text.
 
         ``docs`` have ``terms``, ``counts`` and their ``nearest`` whole texts, one more than vote.
         The share is strictly between 0 and 1. Without any neighbour it is the background rate:
         the share of label 1 among the examples, as far as they have no telling term either.
         """
-        for (terms, weights), nearest in zip(self._unit_vectors(docs), _tuples(docs["nearest"])):
-            worst, voters = float(self.telling[terms].max(initial=0)), []
-            in_favour, in_all = BACKGROUND_WEIGHT * self.background, BACKGROUND_WEIGHT
-            for say, label in self._text_votes(nearest, worst):
-                in_favour, in_all = in_favour + say * label, in_all + say
+        (having,) = docs["terms"].value_lengths().to_numpy().nonzero()
+        worst, toxic_say, all_say = np.zeros((3, len(docs)))
+        voters = [[]] * len(docs)
+        for doc, (terms, weights) in zip(having.tolist(), self._unit_vectors(docs.take(having))):
             if len(terms):
+                worst[doc] = self.telling[terms].max()
                 found, cosines = self._nearest_of_each_group(terms, weights)
                 # A cosine alone would give a document's weak terms the say of strong ones.
-                say, labels = (cosines * worst) ** 2, self.labels[found]
-                in_favour, in_all = in_favour + say @ labels, in_all + say.sum()
-                voters = list(zip(self.ids[found].tolist(), labels.tolist(), cosines.tolist()))
-            yield in_favour / in_all, voters, nearest[: self.neighbours]
-
-    def _text_votes(self, nearest: list[tuple], worst: float) -> Iterator[tuple[float, int]]:
+                say, labels = (cosines * worst[doc]) ** 2, self.labels[found]
+                toxic_say[doc], all_say[doc] = say @ labels, say.sum()
+                voters[doc] = list(zip(self.ids[found].tolist(), labels.tolist(), cosines.tolist()))
+        nearest = docs["nearest"]
+        in_favour, in_all = BACKGROUND_WEIGHT * self.background, BACKGROUND_WEIGHT
+        for say, labels in self._text_votes(nearest, worst):
+            in_favour, in_all = in_favour + say * labels, in_all + say
+        shares = (in_favour + toxic_say) / (in_all + all_say)
+        return shares, pa.array(voters, nearest.type), _heads(nearest, self.neighbours)
+
+    def _text_votes(self, nearest: pa.ListArray, worst: np.ndarray) -> Iterator[tuple]:
         """The say and label of whole texts, by how far they stand out from the next (Dudani, 1976).
 
         Long texts all have high cosines through their common words, which alone must give no say.
         Nor must a toxic example's harmless words: it loses its say as far as it has a more telling
-        term than the document's ``worst``.
+        term than the document's ``worst``. All documents' first neighbours come first, and so on.
         """
-        usual = nearest[self.neighbours][2] if len(nearest) > self.neighbours else 0
-        for doc_id, label, cosine in nearest[: self.neighbours]:
-            closeness = (cosine - usual) / (1 - usual) if usual < 1 else 1
-            yield closeness**2 * (1 - max(self.worst.get(doc_id, 0) - worst, 0)), label
+        ids, labels, cosines = nearest.flatten().flatten()
+        places = pc.index_in(ids, pa.array(self.toxic_ids)).fill_null(-1).to_numpy()
+        present = np.arange(self.neighbours + 1) < nearest.value_lengths().to_numpy()[:, None]
+        grid = np.zeros((3, *present.shape))
+        grid[:, present] = self.worst[places], labels.to_numpy(), cosines.to_numpy()
+        *ranks, (_, _, usual) = grid.transpose(2, 0, 1)
+        for own_worst, label, cosine in ranks:
+            closeness = np.divide(cosine - usual, 1 - usual, np.ones(len(usual)), where=usual < 1)
+            yield closeness**2 * (1 - np.maximum(own_worst - worst, 0)), label
 
     def _nearest_of_each_group(self, terms: np.ndarray, weights: np.ndarray) -> tuple:
         wanted = 2 * self.neighbours
@@ -100,6 +111,8 @@ class Voters:
                 yield terms[first:end][known], own[known] / np.sqrt(own @ own)
 
 
-def _tuples(lists: pa.ListArray) -> Iterator[list[tuple]]:
-    rows = zip(*(field.to_numpy().tolist() for field in lists.flatten().flatten()))
-    return (list(islice(rows, length)) for length in lists.value_lengths().to_pylist())
+def _heads(lists: pa.ListArray, count: int) -> pa.ListArray:
+    lengths = lists.value_lengths().to_numpy()
+    ranks = np.arange(lengths.sum()) - (lengths.cumsum() - lengths).repeat(lengths)
+    offsets = np.append(0, np.minimum(lengths, count).cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, lists.flatten().filter(ranks < count))

@@ -1,6 +1,6 @@
 """Every document's nearest labelled examples, by the TF-IDF cosine of their whole texts."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -10,11 +10,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.llm.terms import TermSplitter, count_within, terms
 from quotemill.llm.word_index import PackedIndex, pack
 from quotemill.session import default_settings
 from quotemill.sources.scratch import checkpointed, written_out
 
-TERM = r"[\p{L}\p{M}\p{N}]+"
 NEIGHBOURS = "array<struct<doc_id long, label int, cosine double>>"
 NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "cosine": pa.float64()})
 FOUND = (
@@ -27,17 +27,9 @@ SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 Batches = Iterator[pa.RecordBatch]
 
 
-def terms(text: Column) -> Column:
-    """The runs of letters and digits in a text, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
-
-
-def hashed_terms(text: Column) -> Column:
-    """The 64-bit hashes of a text's ``terms``, in their order."""
-    return F.transform(terms(text), lambda term: F.xxhash64(term))
-
-
-def nearest_texts(texts: DataFrame, examples: DataFrame, k: int, listed: DataFrame) -> DataFrame:
+def nearest_texts(
+    texts: DataFrame, examples: DataFrame, k: int, listed: DataFrame, splitter: TermSplitter
+) -> DataFrame:
     """For each ``doc_id`` of ``texts``, the ``k`` ``nearest`` of ``examples`` that share a word.
 
     An example that is ``held_back`` has a second row, marked ``trial``, with its nearest among
@@ -53,49 +45,57 @@ def nearest_texts(texts: DataFrame, examples: DataFrame, k: int, listed: DataFra
     if texts.rdd.getNumPartitions() < context.defaultParallelism:
         texts = texts.repartition(context.defaultParallelism)
     marks = F.broadcast(examples.select("doc_id", "label", "group", "held_back"))
-    docs = _words(texts, shared_ids).join(marks, "doc_id", "left")
+    docs = _documents(texts, shared_ids).join(marks, "doc_id", "left")
 
-    hashes, having = _example_words(docs)
+    with default_settings(texts.sparkSession, SMALL_BATCHES):
+        hashes, having = _example_words(docs, splitter)
     vocabulary, numbers = context.broadcast(hashes), context.broadcast(_numbers(hashes, listed))
-    labelled = _words(texts.join(marks, "doc_id", "semi"), shared_ids).join(marks, "doc_id")
-    batches = labelled.mapInArrow(partial(_number, vocabulary), "packed binary")
+    labelled = _documents(texts.join(marks, "doc_id", "semi"), shared_ids).join(marks, "doc_id")
+    batches = _map_words(labelled, splitter, partial(_number, vocabulary), "packed binary")
     idf = 1 + np.log((1 + total) / (1 + having))
     del hashes, having
     pa.default_memory_pool().release_unused()
     with default_settings(texts.sparkSession, SMALL_BATCHES), written_out(batches) as stored:
         index = PackedIndex(context, (packed for (packed,) in stored.toLocalIterator()), idf)
     runs = "explode(if(held_back, array(false, true), array(false))) AS trial"
-    asked = docs.selectExpr("doc_id", "words", "repeats", runs)
+    asked = docs.selectExpr("doc_id", "text", "repeats", runs)
     search = partial(_search, vocabulary, numbers, index, k)
     with default_settings(texts.sparkSession, SMALL_BATCHES):
-        found = checkpointed(asked.mapInArrow(search, FOUND))
+        found = checkpointed(_map_words(asked, splitter, search, FOUND))
     for shared in (index, vocabulary, numbers):
         shared.destroy()
     return _with_new_words(found, total)
 
 
-def _words(texts: DataFrame, shared_ids: DataFrame) -> DataFrame:
-    """Each document's ``words``; for one of several rows, each once and with its ``repeats``."""
-
-    def rows(how: str) -> DataFrame:
-        chosen = texts.join(shared_ids, "doc_id", how)
-        return chosen.select("doc_id", hashed_terms(F.col("text")).alias("words"))
-
-    uses = rows("semi").select("doc_id", F.explode("words").alias("word"))
-    entries = F.sort_array(F.collect_list(F.struct("word", "count"))).alias("entries")
-    listed = uses.groupBy("doc_id", "word").count().groupBy("doc_id").agg(entries)
+def _documents(texts: DataFrame, shared_ids: DataFrame) -> DataFrame:
+    """Each ``text`` in lower case; that of several rows has each word once, and its ``repeats``."""
+    single = texts.join(shared_ids, "doc_id", "anti").withColumn("text", F.lower("text"))
+    shared = texts.join(shared_ids, "doc_id", "semi")
+    uses = shared.select("doc_id", F.explode(terms(F.col("text"))).alias("term"))
+    entries = F.sort_array(F.collect_list(F.struct(F.xxhash64("term"), "term", "count")))
+    listed = uses.groupBy("doc_id", "term").count().groupBy("doc_id").agg(entries.alias("entries"))
     merged = shared_ids.join(listed, "doc_id", "left").selectExpr(
-        "doc_id", "coalesce(entries.word, array()) AS words", "entries.count AS repeats"
+        "doc_id", "concat_ws(' ', entries.term) AS text", "entries.count AS repeats"
     )
-    return rows("anti").unionByName(merged, allowMissingColumns=True)
+    return single.unionByName(merged, allowMissingColumns=True)
+
 
+def _map_words(
+    docs: DataFrame, splitter: TermSplitter, work: Callable[[Batches], Batches], schema: str
+) -> DataFrame:
+    """Apply ``work`` to batches of ``docs`` that have hashed ``words`` in place of ``text``."""
 
-def _example_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    def with_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.drop_columns("text").append_column("words", splitter.hashes(batch["text"]))
+
+    return docs.mapInArrow(lambda batches: work(map(with_words, batches)), schema)
+
+
+def _example_words(docs: DataFrame, splitter: TermSplitter) -> tuple[np.ndarray, np.ndarray]:
     """The words of the examples, ascending, and how many of all documents have each."""
-    uses = docs.select("label", F.explode(F.array_distinct("words")).alias("word"))
-    counted = uses.groupBy("word").agg(F.expr("count(*) AS docs"), F.expr("count(label) AS known"))
-    words = counted.where("known > 0").select("word", "docs").toArrow().sort_by("word")
-    return words["word"].to_numpy(), words["docs"].to_numpy()
+    counted = splitter.totals(docs, docs_with=F.lit(1), known=F.col("label").isNotNull())
+    words = counted.where("known > 0").select("word", "docs_with").toArrow().sort_by("word")
+    return words["word"].to_numpy(), words["docs_with"].to_numpy()
 
 
 def _numbers(hashes: np.ndarray, listed: DataFrame) -> np.ndarray:
@@ -108,18 +108,11 @@ def _numbers(hashes: np.ndarray, listed: DataFrame) -> np.ndarray:
 
 def _counted(docs: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Where each document's words begin; its different words, ascending; and their counts."""
-    words = docs["words"].flatten().to_numpy().copy()
     offsets = np.append(0, docs["words"].value_lengths().to_numpy().cumsum())
-    for first, end in pairwise(offsets.tolist()):
-        words[first:end].sort()
-    begins = np.ones(len(words) + 1, bool)
-    begins[1:-1] = words[1:] != words[:-1]
-    begins[offsets] = True
-    (firsts,) = begins.nonzero()
-    offsets, counts = firsts.searchsorted(offsets), np.diff(firsts)
+    offsets, words, counts = count_within(offsets, docs["words"].flatten().to_numpy())
     has_repeats = docs["repeats"].is_valid().to_numpy(zero_copy_only=False)
     counts[has_repeats.repeat(np.diff(offsets))] = docs["repeats"].flatten().to_numpy()
-    return offsets, words[firsts[:-1]], counts
+    return offsets, words, counts
 
 
 def _places(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -181,7 +174,10 @@ def _search(
 
 
 def _with_new_words(found: DataFrame, total: int) -> DataFrame:
-    """New words lengthen a document's vector, and so lower all its cosines by one factor."""
+    """New words lengthen a document's vector, and so lower all its cosines by one factor.
+
+    Examples have none, so reading only the rows of the trial costs no look at them.
+    """
     uses = found.selectExpr("doc_id", "inline(arrays_zip(new_words, new_counts)) AS (word, uses)")
     weight = F.col("uses") * (1 + F.log((1 + total) / (1 + F.col("count"))))
     weighted = uses.join(uses.groupBy("word").count(), "word")
@@ -193,5 +189,9 @@ def _with_new_words(found: DataFrame, total: int) -> DataFrame:
     )
     factor = F.expr("sqrt(known_square / (known_square + coalesce(new_square, 0)))")
     nearest = F.transform("nearest", lambda it: it.withField("cosine", it["cosine"] * factor))
-    lengthened = found.join(squares, "doc_id", "left")
-    return lengthened.select("doc_id", "trial", "terms", "counts", nearest.alias("nearest"))
+    final = found.where("NOT trial").join(squares, "doc_id", "left").withColumn("nearest", nearest)
+
+    def run(rows: DataFrame, trial: bool) -> DataFrame:
+        return rows.select("doc_id", F.lit(trial).alias("trial"), "terms", "counts", "nearest")
+
+    return run(final, False).unionAll(run(found.where("trial"), True))

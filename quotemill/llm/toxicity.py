@@ -18,8 +18,9 @@ from quotemill.llm.documents import labelled_sample, whole_text
 from quotemill.llm.logistic import fit_calibration, logit
 from quotemill.llm.near_copies import first_of_group, signature
 from quotemill.llm.neighbour_votes import Voters
-from quotemill.llm.text_neighbours import NEIGHBOUR, NEIGHBOURS, hashed_terms, nearest_texts, terms
-from quotemill.session import task_count
+from quotemill.llm.terms import TermSplitter, terms
+from quotemill.llm.text_neighbours import NEIGHBOURS, SMALL_BATCHES, nearest_texts
+from quotemill.session import default_settings, task_count
 from quotemill.sources.scratch import checkpointed
 
 # The odds that an example with a term is toxic are taken so many standard errors lower than they
@@ -65,11 +66,13 @@ def score_toxicity(
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), whole_text().alias("text")
     )
-    examples = checkpointed(_examples(texts, labels, settings))
-    # Arrow would keep the room that the examples' signatures took.
-    pa.default_memory_pool().release_unused()
-    vocabulary = checkpointed(_vocabulary(texts, examples))
-    similar = nearest_texts(texts, examples, settings.neighbours + 1, vocabulary)
+    splitter = TermSplitter(docs.sparkSession)
+    with default_settings(docs.sparkSession, SMALL_BATCHES):
+        examples = checkpointed(_examples(texts, labels, settings, splitter))
+        # Arrow would keep the room that the examples' signatures took.
+        pa.default_memory_pool().release_unused()
+        vocabulary = checkpointed(_vocabulary(texts, examples, splitter))
+    similar = nearest_texts(texts, examples, settings.neighbours + 1, vocabulary, splitter)
     vectors = similar.where("NOT trial").select("doc_id", "terms", "counts")
     idf, telling, trial_telling = _term_weights(vectors, vocabulary)
 
@@ -89,7 +92,9 @@ def score_toxicity(
     return voted.select("doc_id", score, "evidence", "text_evidence")
 
 
-def _examples(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
+def _examples(
+    texts: DataFrame, labels: DataFrame, settings: ToxicitySettings, splitter: TermSplitter
+) -> DataFrame:
     """The ``doc_id`` and ``label`` of each different labelled text, and if it is ``held_back``.
 
     Near copies form a ``group`` of some ``members``, named by its smallest id and held back as a
@@ -98,7 +103,7 @@ def _examples(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -
     present = labels.join(texts.select("doc_id"), "doc_id", "semi")
     sample = labelled_sample(present, settings.max_examples, settings.seed)
     signed = texts.join(F.broadcast(sample), "doc_id").withColumns(
-        {"content": F.xxhash64("text"), "signature": signature(hashed_terms(F.col("text")))}
+        {"content": F.xxhash64("text"), "signature": signature(F.col("text"), splitter)}
     )
     different = (
         signed.groupBy("doc_id", "label")
@@ -122,7 +127,7 @@ def _examples(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -
     return texts.sparkSession.createDataFrame(pa.table(examples))
 
 
-def _vocabulary(texts: DataFrame, examples: DataFrame) -> DataFrame:
+def _vocabulary(texts: DataFrame, examples: DataFrame, splitter: TermSplitter) -> DataFrame:
     """Each ``term`` with a weight in the ``final`` run or in the ``trial``, and its ``number``.
 
     Harmless words stand in toxic examples too. So terms are weighed twice, and the second time an
@@ -134,8 +139,8 @@ def _vocabulary(texts: DataFrame, examples: DataFrame) -> DataFrame:
         *(F.avg(F.when(used, F.col("label"))).alias(run) for run, used in runs.items())
     ).first()
 
-    def total(run: str, amount: Column) -> Column:
-        return F.sum(F.when(runs[run], F.col("share") * amount).otherwise(0))
+    def share(run: str, amount: Column) -> Column:
+        return F.when(runs[run], F.col("share") * amount).otherwise(0)
 
     def weight(run: str, toxic: Column, harmless: Column) -> Column:
         return _telling(_lowest_likely_rate(toxic, harmless), base_rates[run] or 0.0).alias(run)
@@ -144,16 +149,20 @@ def _vocabulary(texts: DataFrame, examples: DataFrame) -> DataFrame:
         return FULL_ODDS_RATIO ** (F.col(run) - F.max(run).over(Window.partitionBy("doc_id")))
 
     labelled, label = texts.join(F.broadcast(examples), "doc_id"), F.col("label")
-    uses = labelled.withColumn("term", F.explode(F.array_distinct(terms(F.col("text")))))
-    alone = uses.groupBy("term").agg(
-        *(weight(run, total(run, label), total(run, 1 - label)) for run in runs),
-        *(total(run, 1 - label).alias(f"harmless_{run}") for run in runs),
+    totals = splitter.totals(
+        labelled.withColumn("text", F.lower("text")),
+        **{f"toxic_{run}": share(run, label) for run in runs},
+        **{f"harmless_{run}": share(run, 1 - label) for run in runs},
+    )
+    alone = totals.where("toxic_final > 0").withColumns(
+        {run: weight(run, F.col(f"toxic_{run}"), F.col(f"harmless_{run}")) for run in runs}
     )
-    weighs = F.greatest(*runs) > 0
-    suspects = uses.where("label = 1").join(alone.where(weighs), "term")
+    weighs, term = F.greatest(*runs) > 0, F.explode(F.array_distinct(terms(F.col("text"))))
+    uses = labelled.where("label = 1").withColumn("term", term)
+    suspects = uses.join(alone.where(weighs), F.xxhash64("term") == F.col("word"))
     blamed = suspects.withColumns({run: blame(run) for run in runs}).groupBy("term")
     weights = blamed.agg(
-        *(weight(run, total(run, F.col(run)), F.max(f"harmless_{run}")) for run in runs)
+        *(weight(run, F.sum(share(run, F.col(run))), F.max(f"harmless_{run}")) for run in runs)
     )
     number = F.row_number().over(Window.orderBy("term")) - 1
     return weights.where(weighs).select("term", number.alias("number"), *runs)
@@ -206,11 +215,9 @@ def _vote(similar: DataFrame, voters: Voters) -> DataFrame:
     """Each document's ``vote``: the weighted share of label 1 among both kinds of neighbours."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed = pa.list_(NEIGHBOUR)
-        result = pa.struct({"vote": pa.float64(), "evidence": listed, "text_evidence": listed})
+        names = ["doc_id", "vote", "evidence", "text_evidence"]
         for batch in batches:
-            votes = pa.RecordBatch.from_struct_array(pa.array(voters.votes(batch), result))
-            yield votes.add_column(0, "doc_id", batch["doc_id"])
+            yield pa.record_batch([batch["doc_id"], *voters.votes(batch)], names=names)
 
     spread = similar.repartition(task_count(similar.sparkSession))
     return spread.select("doc_id", "terms", "counts", "nearest").mapInArrow(vote, VOTES)

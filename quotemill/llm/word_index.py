@@ -16,12 +16,12 @@ from pyspark import SparkContext
 from quotemill.llm.block_max import DECIMALS
 
 # These trade memory for speed; no result depends on them.
-COMMON_WORDS, DIRECTIONS, TEXTS_AT_ONCE, CELLS_AT_ONCE = 512, 94, 128, 16_384
-FIRST_LOOK = 512
+COMMON_WORDS, DIRECTIONS, WORD_SETS = 512, 31, 16
+TEXTS_AT_ONCE, CELLS_AT_ONCE, FIRST_LOOK = 128, 16_384, 512
+# About this share of the product of two rests' lengths is slack in a bound; it only steers guesses.
+USUAL_SLACK = 0.7
 # More than single precision can be off in a sum over the common words.
 ROUNDING_ERROR = 1e-4
-# Where a sketch holds the length of all that its directions miss.
-_REST = -2
 # A common word's count takes one byte; what is beyond that goes to the postings.
 _MOST_IN_MATRIX = 255
 
@@ -145,20 +145,25 @@ class WordIndex:
         """
         room = np.empty((TEXTS_AT_ONCE, len(self.ids)), np.float32)
         rare, scales = np.empty(len(self.ids)), self.scales.astype(np.float32)
+        added_up = None
         for some in batched(texts, TEXTS_AT_ONCE):
             common = np.zeros((len(some), len(self.common)))
             for row, (words, weights, _) in zip(common, some):
                 columns = self.columns[words]
                 row[columns[columns >= 0]] = weights[columns >= 0]
-            sketches = self._sketch(common)
+            sketches, rests = self._sketch(common)
             bounds = np.matmul(sketches, self.sketches, out=room[: len(some)])
             common *= self.idf[self.common]
-            for row, sketch, bound, (words, weights, trial) in zip(common, sketches, bounds, some):
-                self.postings.add_up(words, weights * self.idf[words], rare)
-                bound += rare.astype(np.float32) * scales
+            for row, rest, bound, (words, weights, trial) in zip(common, rests, bounds, some):
+                # A text on trial mostly comes right after the same text without.
+                if (text := (words.tobytes(), weights.tobytes())) != added_up:
+                    self.postings.add_up(words, weights * self.idf[words], rare)
+                    added_up = text
+                scaled = rare.astype(np.float32)
+                bound += np.multiply(scaled, scales, out=scaled)
                 if trial:
                     bound *= ~self.held_back
-                close, floor = self._in_the_running(bound, sketch[_REST], row, rare, k)
+                close, floor = self._in_the_running(bound, rest, row, rare, k)
                 cosines = self._cosines(close, row, rare)
                 best = self._best(close[cosines > floor], cosines[cosines > floor], k)
                 yield self._described(best, row, rare)
@@ -185,21 +190,30 @@ class WordIndex:
                 yield rows, counts * self.idf[self.common] * self.scales[rows, None]
 
         moments = np.zeros((len(self.common), len(self.common)))
-        for _, part in islice(vectors(), 0, None, 8):
+        places = np.zeros(len(self.common))
+        for rows, part in islice(vectors(), 0, None, 8):
             moments += part.T @ part
+            places += rows.start * (part * part).sum(axis=0)
         self.directions = np.linalg.eigh(moments).eigenvectors[:, -DIRECTIONS:].copy()
-        self.sketches = np.empty((self.directions.shape[1] + 2, len(self.ids)), np.float32)
+        # Alike examples lie together, so words that lie at the same rows mostly share a language.
+        ranks = (places / np.maximum(moments.diagonal(), 1e-30)).argsort().argsort()
+        self.word_sets = np.eye(WORD_SETS)[ranks * WORD_SETS // max(len(ranks), 1)]
+        width = self.directions.shape[1] + WORD_SETS + 1
+        self.sketches = np.empty((width, len(self.ids)), np.float32)
+        self.rests = np.empty(len(self.ids), np.float32)
         for rows, part in vectors():
-            self.sketches[:, rows] = self._sketch(part).T
+            self.sketches.T[rows], self.rests[rows] = self._sketch(part)
 
-    def _sketch(self, vectors: np.ndarray) -> np.ndarray:
-        """Short vectors whose dot products are never below those of ``vectors``.
+    def _sketch(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Short vectors whose dot products are never below those of ``vectors``, and their rests.
 
-        They hold the parts along ``directions``, the length of the rest, and room for rounding.
+        They hold the parts along ``directions``, the length of the rest in each of the
+        ``word_sets``, and room for rounding. A short text has next to no rest in most sets.
         """
         along, squares = vectors @ self.directions, np.vecdot(vectors, vectors)
-        rest = np.sqrt(np.maximum(squares - np.vecdot(along, along), 0))
-        return np.column_stack([along, rest, np.sqrt(ROUNDING_ERROR * squares)]).astype(np.float32)
+        missed = (vectors - along @ self.directions.T) ** 2 @ self.word_sets
+        sketches = np.column_stack([along, np.sqrt(missed), np.sqrt(ROUNDING_ERROR * squares)])
+        return sketches.astype(np.float32), np.sqrt(missed.sum(axis=1), dtype=np.float32)
 
     def _in_the_running(
         self, bound: np.ndarray, rest: float, common: np.ndarray, rare: np.ndarray, k: int
@@ -213,7 +227,7 @@ class WordIndex:
             (rows,) = (bound > least).nonzero()
             named = rows[self.names_its_group[rows]]
             if len(named) > 3 * k:
-                guess = bound[named] - rest * self.sketches[_REST][named]
+                guess = bound[named] - USUAL_SLACK * rest * self.rests[named]
                 named = named[guess.argpartition(-3 * k)[-3 * k :]]
             if len(named) >= k:
                 reached = np.sort(self._cosines(named, common, rare))[-k]

@@ -11,7 +11,7 @@ import pytest
 
 from quotemill.llm import queries
 from quotemill.llm.block_max import BlockMaxIndex
-from quotemill.llm.text_neighbours import _search
+from quotemill.llm.text_neighbours import FOUND, _search, _with_new_words
 from quotemill.llm.toxicity import ToxicitySettings, score_toxicity
 from quotemill.llm.word_index import PackedIndex, WordIndex, pack
 from tests.llm.corpus import documents, prose, stored, table
@@ -242,3 +242,22 @@ def test_a_word_counts_in_full_however_often_an_example_repeats_it(most):
     for nearest, cosines in zip(index.nearest(asked, 5), units[:50] @ units.T, strict=True):
         highest = np.sort(cosines[cosines > 0])[::-1][:5]
         np.testing.assert_allclose([cosine for *_, cosine in nearest], highest, rtol=0, atol=2e-12)
+
+
+def test_a_text_and_its_trial_share_one_pass_over_the_postings(monkeypatch):
+    bags, passes = [bag for bag in word_bags(600, 150, seed=4) if len(bag[0])], []
+    index = WordIndex(packed_examples(bags, np.arange(len(bags))), np.ones(3000))
+    units = [(words, counts / np.linalg.norm(counts)) for words, counts in bags[:5]]
+    asked = [(*unit, trial) for unit in units for trial in (False, True)]
+    alone, add_up = [next(index.nearest([text], 5)) for text in asked], index.postings.add_up
+    monkeypatch.setattr(index.postings, "add_up", lambda *it: passes.append(1) or add_up(*it))
+    assert list(index.nearest(asked, 5)) == alone
+    assert len(passes) == 5
+
+
+def test_the_trial_does_not_read_the_new_words_of_all_documents(spark):
+    rows = [(1, trial, [(1, 0, 1.0)], 4.0, [], [], [], []) for trial in (False, True)]
+    unreadable = "if(doc_id > 0, raise_error('read'), new_words) AS new_words"
+    found = spark.createDataFrame(rows, FOUND).selectExpr("* EXCEPT (new_words)", unreadable)
+    (tried,) = _with_new_words(found, 1).where("trial").collect()
+    assert tried.nearest == [(1, 0, 1.0)]
