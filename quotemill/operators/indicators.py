refresh_changed_indicators: stop rescanning for what is already known

Symptom: A refresh scanned the clean bars five times and the stored indicators four times, and shuffled both twice.
Evidence: On 2,177,605 bars it read 24,456,723 rows and shuffled 664 MB in 41 stages; 277 MB went to comparing rows just to learn which months change, and 76 MB to a second join on the symbols with fresh bars.
Fix: Reuse what earlier passes know: the reach pass also counts the bars, the repeated semi-join goes, and upsert takes a stamp column so that a month with a newer ingestion time needs no comparison.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1356 -> 1184 s, shuffle 7.41 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 5.38 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5894 -> 4681 s, shuffle 44.79 -> 18.73 GB, spill 0.00 -> 0.00 GB, read 43.82 -> 33.89 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1339 -> 1028 s, shuffle 7.40 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 5.42 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -138,15 +138,16 @@ def recent_indicators(bars: DataFrame, count: int = 50) -> DataFrame:
     return daily_indicators(needed).where(F.col("_age") <= count).drop("_age")
 
 
-def affected_indicators(bars: DataFrame, is_fresh: Column) -> DataFrame:
+def affected_indicators(bars: DataFrame, is_fresh: Column, count: int | None = None) -> DataFrame:
     """The daily indicators of the fresh bars and of every bar whose windows hold a fresh one.
 
-    Only the bars within a window's reach of a fresh one go through the moving aggregates.
+    Only the bars within a window's reach of a fresh one go through the moving aggregates. All
+    bars that have a symbol are shuffled, so leave out symbols known to have no fresh one.
+    ``count``, the number of bars, spares counting them.
     """
     reach = LONG_WINDOW - 1
-    fresh_symbols = bars.where(is_fresh).select("symbol").distinct()
-    touched = bounded_shuffle(bars, ["symbol"]).join(fresh_symbols, "symbol", "left_semi")
-    counted = touched.withColumn("_fresh", F.count_if(is_fresh).over(so_far()))
+    series = bounded_shuffle(bars.where("symbol IS NOT NULL"), ["symbol"], count)
+    counted = series.withColumn("_fresh", F.count_if(is_fresh).over(so_far()))
     before_window = F.lag("_fresh", LONG_WINDOW, 0).over(by_date())
     series_total = F.max("_fresh").over(whole_series())
     within_reach = F.coalesce(F.lead("_fresh", reach).over(by_date()), series_total)

@@ -36,19 +36,26 @@ class Overlap(NamedTuple):
 
 
 def overlaps(
-    stored: DataFrame, incoming: DataFrame, group: Column | str, version: Column | str | None
+    stored: DataFrame,
+    incoming: DataFrame,
+    group: Column | str,
+    version: Column | str | None,
+    stamp: str | None = None,
 ) -> dict[object, Overlap]:
     """What totals alone tell of each ``group``; groups must be few and follow from the key.
 
     A group surely changes if nothing is stored in it, or if an incoming row is newer than all that
-    is. For the others it takes ``effective_rows`` to tell.
+    is: by ``version`` or, in a merge without one, by the column ``stamp``. For the others it takes
+    ``effective_rows`` to tell.
     """
+    age = _version(stamp if version is None else version)
 
     def side(rows: DataFrame, is_stored: bool) -> DataFrame:
-        return rows.select(group, _version(version), F.lit(is_stored)).toDF("part", "age", "stored")
+        described = rows.select(group, age, F.isnull(_version(version)), F.lit(is_stored))
+        return described.toDF("part", "age", "null_version", "stored")
 
     newer = "max(age) FILTER (WHERE NOT stored) > max(age) FILTER (WHERE stored)"
-    sure = f"NOT bool_or(stored) OR ({newer} AND NOT bool_or(stored AND age IS NULL))"
+    sure = f"NOT bool_or(stored) OR ({newer} AND NOT bool_or(stored AND null_version))"
     both = side(stored, True).unionAll(side(incoming, False))
     totals = both.groupBy("part").agg(F.count("*"), F.expr(sure)).collect()
     return {part: Overlap(rows, bool(changes)) for part, rows, changes in totals}

@@ -166,10 +166,14 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", str(live))
         return reader.parquet(*map(str, folders)).drop(APPEND_NUMBER)
 
-    def upsert(self, rows: DataFrame, version: Column | str | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, version: Column | str | None = None, stamp: str | None = None
+    ) -> None:
         """Insert new keys and replace stored rows; with ``version``, only by rows as new or newer.
 
-        Only the partitions in which that changes a row are rewritten.
+        Only the partitions in which that changes a row are rewritten. Without ``version``, they
+        are cheaper to find with ``stamp``, a column that tends to rise with each change, such as
+        the time of a load. It has no say in which row is kept.
         """
         spec = self.spec
         if not spec.key:
@@ -178,7 +182,7 @@ class Table:
         # The files that are read must be the very ones that are then replaced.
         self.create()._announce()
         with cached(spec.typed(rows)) as rows:
-            changed, count = self._changed_by(rows, key, version)
+            changed, count = self._changed_by(rows, key, version, stamp)
             if changed != []:
                 stored, incoming = spec.typed(self.read(changed)), self._within(rows, changed)
                 merged = merge.merge_if_newer(stored, incoming, key, version, count)
@@ -203,7 +207,7 @@ class Table:
         )
 
     def _changed_by(
-        self, rows: DataFrame, key: list[str], version: Column | str | None
+        self, rows: DataFrame, key: list[str], version: Column | str | None, stamp: str | None
     ) -> tuple[list[Partition] | None, int | None]:
         """The partitions that upserting ``rows`` rewrites and, if known, the rows that it merges.
 
@@ -213,7 +217,7 @@ class Table:
         if not (touched := self._to_rewrite(rows)):
             return touched, None
         stored = spec.typed(self.read(touched))
-        overlaps = merge.overlaps(stored, rows, spec.partition_by or F.lit(None), version)
+        overlaps = merge.overlaps(stored, rows, spec.partition_by or F.lit(None), version, stamp)
         changed = [it for it in touched if overlaps[it].surely_changes]
         if doubtful := [it for it in touched if not overlaps[it].surely_changes]:
             stored, incoming = spec.typed(self.read(doubtful)), self._within(rows, doubtful)
