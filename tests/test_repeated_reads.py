@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.operators import indicators, merge
-from quotemill.plans import analytics
+from quotemill.plans import analytics, cleaning
+from quotemill.plans.cleaning import RowCounts
 from quotemill.sources import catalog
-from tests.support.builders import at, bar_rows, bars, column, random_walk
+from quotemill.sources.scratch import cached
+from tests.support.builders import at, bar_rows, bars, column, random_walk, raw_log, raw_row
 from tests.support.compare import assert_same
 from tests.support.metrics import rows_read
 
@@ -84,3 +86,31 @@ def test_a_stamp_has_no_say_in_which_row_is_kept(spark, warehouse):
     before = set(table.files().collect())
     table.upsert(offered, stamp="ingestion_ts")
     assert set(table.files().collect()) == before
+
+
+def test_cleaning_reads_the_log_once_and_its_winners_once(spark, warehouse):
+    valid = [raw_row(source_symbol=f"S{number}") for number in range(2000)]
+    warehouse.table(catalog.RAW_BARS).append(raw_log(spark, *valid, raw_row(volume=-1)))
+    with rows_read(spark) as read:
+        assert cleaning.clean_and_merge(warehouse) == RowCounts(2001, 2000, 1)
+    assert read() < 2.5 * len(valid)
+
+
+@pytest.mark.parametrize("valid, invalid", [(2, 0), (0, 2), (3, 2)])
+def test_cleaning_counts_copies_and_keeps_rejects_without_a_key(spark, warehouse, valid, invalid):
+    keyless = [raw_row(source_symbol=None), raw_row(date=None, ingestion_ts=None)] * invalid
+    warehouse.table(catalog.RAW_BARS).append(raw_log(spark, *[raw_row()] * valid, *keyless))
+    counts = cleaning.clean_and_merge(warehouse)
+    assert counts == RowCounts(valid + len(keyless), valid, len(keyless))
+    assert warehouse.read(catalog.DAILY_BARS).count() == min(valid, 1)
+    issues = column(warehouse.read(catalog.REJECTED_BARS), "quality_issue")
+    assert issues == sorted(["symbol_null", "date_null"] * invalid)
+
+
+def test_an_upsert_uses_the_callers_cache_and_leaves_it_in_place(spark, warehouse, monkeypatch):
+    table = warehouse.table(catalog.DAILY_BARS)
+    with cached(bars(spark, loaded(2)).withColumn("volume", F.lit("7"))) as rows:
+        monkeypatch.setattr(type(rows), "persist", lambda *_: pytest.fail("Rows were cached again"))
+        table.upsert(rows)
+        assert rows.is_cached
+    assert column(table.read(), "volume") == [7, 7]
