@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.operators import indicators, merge
+from quotemill.errors import EmptyInputError
+from quotemill.operators import indicators, merge, resample
 from quotemill.plans import analytics, cleaning
 from quotemill.plans.cleaning import RowCounts
 from quotemill.sources import catalog
@@ -114,3 +115,23 @@ def test_an_upsert_uses_the_callers_cache_and_leaves_it_in_place(spark, warehous
         table.upsert(rows)
         assert rows.is_cached
     assert column(table.read(), "volume") == [7, 7]
+
+
+def test_a_rebuild_takes_its_count_from_the_monthly_pass(spark, warehouse, monkeypatch):
+    undated = loaded(1)[0] | {"date": None}
+    rows = bars(spark, loaded(60), loaded(3, None), loaded(1, "TWICE") * 2, [undated])
+    warehouse.table(catalog.DAILY_BARS).overwrite(rows)
+    counts = note_counts(monkeypatch, analytics)
+    analytics.update_analytics(warehouse)
+    assert_same(warehouse.read(catalog.DAILY_INDICATORS), indicators.daily_indicators(rows))
+    assert_same(warehouse.read(catalog.MONTHLY_BARS), resample.monthly_bars(rows))
+    assert warehouse.read(catalog.MONTHLY_BARS).schema == catalog.MONTHLY_BARS.schema
+    assert counts == [(66, 66)]
+
+
+def test_a_rebuild_from_an_empty_clean_table_writes_neither_table(warehouse):
+    warehouse.table(catalog.DAILY_BARS).create()
+    with pytest.raises(EmptyInputError):
+        analytics.update_analytics(warehouse)
+    for spec in (catalog.DAILY_INDICATORS, catalog.MONTHLY_BARS):
+        assert not warehouse.table(spec).exists()
